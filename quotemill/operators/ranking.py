@@ -18,8 +18,8 @@ from quotemill.session import checkpointed
 # The natural logarithm of any non-zero double lies between these.
 _LEAST_LOG, _GREATEST_LOG = -746.0, 710.0
 
-# Values in one bucket are within 0.4 percent of each other. A group has under a million buckets.
-_BUCKETS_PER_LOG_UNIT = 256
+# Values in one bucket are within 1.6 percent of each other, and no group can have 200,000 buckets.
+_BUCKETS_PER_LOG_UNIT = 64
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], count: int) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import first_not_null, last_not_null
 from quotemill.functions.instants import DAY, HOUR, interval_number
 from quotemill.operators.keyed import lookup_join, union_all
+from quotemill.session import checkpointed
 
 HOT_KEY_ROWS_SETTING = "spark.quotemill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -27,10 +28,7 @@ SLICE_WIDTH = timedelta(minutes=5)
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold too many rows for one task, marked ``_hot`` and ready to be broadcast."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > threshold)
-    largest = crowded.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-    return F.broadcast(largest.select(*keys, F.lit(True).alias("_hot")))
+    return _crowded(rows.groupBy(*keys).count(), keys)
 
 
 def scan_timelines(
@@ -56,7 +54,7 @@ def scan_timelines(
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
 
     summaries = (
-        rows.join(hot, list(keys))
+        rows.join(hot, list(keys), "left_semi")
         .groupBy(*keys, slice_number.alias("_slice"))
         .agg(
             *(last_not_null(value, place).alias(name) for name, value in previous.items()),
@@ -88,66 +86,61 @@ def asof_join(
     keys: Sequence[str],
     probe_time: str,
     point_time: str,
-    *,
-    forward: bool = False,
     hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each probe its key's latest point at or before it; with ``forward``, the first at or after.
+    """Give each probe its key's latest point at or before it, in the struct ``match``; null if there is none.
 
-    The point's columns arrive in the struct ``match``, null if there is none. Points at one instant
-    are ordered by their other columns. Both sides are sorted together, so no pairs are formed. Use
-    ``asof_lookup`` if many probes may share a key and an instant.
+    Points at one instant are ordered by their other columns. Both sides are sorted together, so no
+    pairs are formed. Use ``asof_lookup`` if many probes may share a key and an instant.
     """
     point = F.struct(point_time, *(name for name in points.columns if name not in (*keys, point_time)))
     events = union_all(
         [
-            probes.withColumns({"_at": F.col(probe_time), "_side": F.lit(-1 if forward else 1)}),
-            points.select(*keys, F.col(point_time).alias("_at"), F.lit(0).alias("_side"), point.alias("_point")),
+            probes.withColumns({"_at": F.col(probe_time), "_probe": F.lit(True)}),
+            points.select(*keys, F.col(point_time).alias("_at"), F.lit(False).alias("_probe"), point.alias("_point")),
         ]
     )
-    wanted = {"following" if forward else "previous": {"match": "_point"}}
-    scanned = scan_timelines(events, keys, ["_at", "_side", "_point"], hot=hot, **wanted)
-    return scanned.where(F.col("_side") != 0).select(*probes.columns, "match")
+    scanned = scan_timelines(events, keys, ["_at", "_probe", "_point"], previous={"match": "_point"}, hot=hot)
+    return scanned.where("_probe").select(*probes.columns, "match")
 
 
 def asof_lookup(
-    probes: DataFrame,
-    points: DataFrame,
-    keys: Sequence[str],
-    probe_time: str,
-    point_time: str,
-    *,
-    forward: bool = False,
+    probes: DataFrame, points: DataFrame, keys: Sequence[str], probe_time: str, point_time: str
 ) -> DataFrame:
     """``asof_join`` that resolves each distinct key and instant once, and hands the match to its probes."""
     moment = [*keys, probe_time]
-    matches = asof_join(probes.select(*moment).distinct(), points, keys, probe_time, point_time, forward=forward)
+    matches = asof_join(checkpointed(probes.select(*moment).distinct()), points, keys, probe_time, point_time)
     return lookup_join(probes, matches, moment).select(*probes.columns, "match")
 
 
-def range_join(ranges: DataFrame, points: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Pair each range with its key's points from ``range_from`` to ``range_to``, both included.
+class RangeJoin:
+    """Pairs time ranges with the points of their key. Joins made with one instance share a shuffle of the points.
 
     The join key includes the day, or the hour for a hot key. So a range meets only the points in and
-    next to it, and a hot key's pairs are made by many tasks.
+    next to it, and a hot key's pairs are made by many tasks. ``extents`` has each key's ``count`` of
+    points and their ``first_time`` and ``last_time``.
     """
-    hot = hot_keys(points, keys)
-
-    def cell(moment: Column) -> Column:
-        return F.when(F.col("_hot"), interval_number(moment, HOUR)).otherwise(interval_number(moment, DAY))
-
-    extents = points.groupBy(*keys).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-    start, end = F.greatest("range_from", "_first"), F.least("range_to", "_last")
-    range_cells = (
-        lookup_join(ranges, extents, keys)
-        .where(start <= end)
-        .join(hot, list(keys), "left")
-        .select(*ranges.columns, F.explode(F.sequence(cell(start), cell(end))).alias("_cell"))
-    )
-    point_cells = points.join(hot, list(keys), "left").select(*points.columns, cell(F.col(time)).alias("_cell"))
-    # Size estimates ignore the explode above, so the hint keeps Spark from broadcasting its output.
-    pairs = range_cells.hint("merge").join(point_cells, [*keys, "_cell"])
-    return pairs.where(F.col(time).between(F.col("range_from"), F.col("range_to"))).drop("_cell")
+
+    def __init__(self, points: DataFrame, keys: Sequence[str], time: str):
+        self._keys, self._time = list(keys), F.col(time)
+        spans = F.count("*").alias("count"), F.min(time).alias("first_time"), F.max(time).alias("last_time")
+        self.extents = checkpointed(points.groupBy(*keys).agg(*spans))
+        self._hot = _crowded(self.extents, keys)
+        marked = points.join(self._hot, self._keys, "left")
+        self._points = marked.select(*points.columns, _cell(self._time).alias("_cell"))
+
+    def join(self, ranges: DataFrame) -> DataFrame:
+        """One row per range and point from its ``range_from`` to its ``range_to``, both included."""
+        start, end = F.greatest("range_from", "first_time"), F.least("range_to", "last_time")
+        cells = (
+            lookup_join(ranges, self.extents, self._keys)
+            .where(start <= end)
+            .join(self._hot, self._keys, "left")
+            .select(*ranges.columns, F.explode(F.sequence(_cell(start), _cell(end))).alias("_cell"))
+        )
+        # Size estimates ignore the explode above, so the hint keeps Spark from broadcasting its output.
+        pairs = cells.hint("merge").join(self._points, [*self._keys, "_cell"])
+        return pairs.where(self._time.between(F.col("range_from"), F.col("range_to"))).drop("_cell")
 
 
 def count_in_ranges(ranges: DataFrame, points: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -176,6 +169,16 @@ def count_in_ranges(ranges: DataFrame, points: DataFrame, keys: Sequence[str], t
     return lookup_join(ranges, counts, identity, "left").select(*ranges.columns, F.zeroifnull("points").alias("points"))
 
 
+def _crowded(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    threshold = int(counts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    largest = counts.where(F.col("count") > threshold).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    return F.broadcast(largest.select(*keys, F.lit(True).alias("_hot")))
+
+
+def _cell(time: Column) -> Column:
+    return F.when(F.col("_hot"), interval_number(time, HOUR)).otherwise(interval_number(time, DAY))
+
+
 def _nearest(function: str, name: str, window: WindowSpec) -> Column:
     """``lag`` or ``lead`` past nulls, an option that only their SQL form has."""
     return F.expr(f"{function}(`{name}`) IGNORE NULLS").over(window)

@@ -1,8 +1,8 @@
 -- with: usable_closes
 WITH averages AS (
     SELECT *,
-           CASE WHEN count(*) OVER history >= 5 THEN avg(close_price) OVER (history ROWS 4 PRECEDING) END AS average_5,
-           CASE WHEN count(*) OVER history >= 20 THEN avg(close_price) OVER (history ROWS 19 PRECEDING) END AS average_20,
+           if(count(*) OVER history < 5, NULL, avg(close_price) OVER (history ROWS 4 PRECEDING)) AS average_5,
+           if(count(*) OVER history < 20, NULL, avg(close_price) OVER (history ROWS 19 PRECEDING)) AS average_20,
            CASE
                WHEN average_5 > 1.001 * average_20 THEN 'up'
                WHEN average_5 < 0.999 * average_20 THEN 'down'

@@ -10,5 +10,6 @@ WITH latest AS (
     FROM usable_closes JOIN latest USING (asset_id) JOIN asset_dim USING (asset_id)
     GROUP BY asset_id, asset_type, last_date, last_close
 )
-SELECT *, if(change_30d IS NULL, NULL, rank() OVER (PARTITION BY asset_type ORDER BY change_30d DESC NULLS LAST)) AS rank_30d
+SELECT *, if(change_30d IS NULL, NULL, rank() OVER league) AS rank_30d
 FROM changes
+WINDOW league AS (PARTITION BY asset_type ORDER BY change_30d DESC NULLS LAST)

@@ -1,27 +1,21 @@
-"""Assets measured against each other: on one calendar, in one coin, and pair by pair."""
+"""Assets measured against each other: on one calendar, and in one coin."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.aggregates import pearson
 from quotemill.functions.instants import DAY, shifted, utc_date
 from quotemill.functions.market import rebase_100
 from quotemill.functions.numbers import is_positive
 from quotemill.jobs import job
-from quotemill.operators.keyed import lookup_join
 from quotemill.operators.timeline import asof_lookup
-from quotemill.plans.serving.requests import COMPARISON, named_assets, on_route, read_request_tables
 from quotemill.plans.warehouse.assets import of_type
-from quotemill.plans.warehouse.daily import ASSET_DAY, asset_days, daily_prices, with_close, with_return
+from quotemill.plans.warehouse.daily import ASSET_DAY, asset_days, daily_prices, with_close
 from quotemill.schemas import ASSET_DIM, PRICE_FACT
-from quotemill.session import checkpointed
 from quotemill.settings import CRYPTO
 from quotemill.sources.inputs import read_table
 
-_PAIR = ("asset_id_a", "asset_id_b")
-
 
 @job
 def aligned_daily_comparison(spark: SparkSession, source: str) -> DataFrame:
@@ -36,14 +30,6 @@ def prices_in_lead_coin(spark: SparkSession, source: str, *, max_age: timedelta
     return prices_in_asset(fact, most_quoted_coin(read_table(spark, source, ASSET_DIM), fact), max_age)
 
 
-@job
-def comparison_correlations(spark: SparkSession, source: str, *, min_days: int = 10) -> DataFrame:
-    """Correlate the daily returns of each pair of assets that users have put on one comparison chart."""
-    requests, assets, fact = read_request_tables(spark, source)
-    pairs = checkpointed(compared_pairs(named_assets(on_route(requests, COMPARISON), assets)))
-    return correlate_pairs(pairs, with_return(daily_prices(fact)), min_days)
-
-
 def carry_closes_forward(fact: DataFrame) -> DataFrame:
     """A row per asset and date, from its first close to the table's last date, with the close's age.
 
@@ -89,27 +75,3 @@ def prices_in_asset(fact: DataFrame, lead_id: int | None, max_age: timedelta) ->
         lead["lead_ts"].alias("lead_ts"),
         (F.col("close_price") / lead["lead_price"]).alias("price_in_lead"),
     )
-
-
-def compared_pairs(named: DataFrame) -> DataFrame:
-    """The pairs that some request names together, with the number of such ``requests``.
-
-    A list is as long as one user typed it. Equal lists are counted first, so each is expanded only once.
-    """
-    lists = named.groupBy("request_id").agg(F.sort_array(F.collect_list("asset_id")).alias("ids"))
-    distinct_lists = lists.groupBy("ids").agg(F.count("*").alias("requests"))
-    firsts = distinct_lists.select("*", F.posexplode("ids").alias("index", "asset_id_a"))
-    partners = F.explode(F.slice("ids", F.col("index") + 2, F.size("ids")))
-    return firsts.withColumn("asset_id_b", partners).groupBy(*_PAIR).agg(F.sum("requests").alias("requests"))
-
-
-def correlate_pairs(pairs: DataFrame, returns: DataFrame, min_days: int) -> DataFrame:
-    """Add each pair's ``common_days`` and, given ``min_days`` of them, its Pearson ``correlation``."""
-    days = pairs.select(*_PAIR)
-    for side, keys in (("a", ["asset_id_a"]), ("b", ["asset_id_b", "price_date"])):
-        renames = {"asset_id": f"asset_id_{side}", "return_1d": side}
-        days = days.join(returns.select(*ASSET_DAY, "return_1d").withColumnsRenamed(renames), keys)
-    measured = days.groupBy(*_PAIR).agg(
-        F.count("*").alias("common_days"), F.when(F.count("*") >= min_days, pearson("a", "b")).alias("correlation")
-    )
-    return lookup_join(pairs, measured, _PAIR, "left").fillna(0, ["common_days"])

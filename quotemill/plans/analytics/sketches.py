@@ -16,6 +16,7 @@ from quotemill.sources.inputs import read_table
 from quotemill.sources.warehouse import Warehouse
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
+DEFAULT_RANK_ERROR = 0.0002
 ACTIVITY_WINDOWS = (1, 7, 30)
 
 # A theta sketch of 2^14 entries is exact up to that many assets, and has a standard error of 0.8 percent beyond.
@@ -27,7 +28,7 @@ ACTIVITY_SUMMARIES = TableSpec(
 
 
 @job
-def approx_return_quantiles(spark: SparkSession, source: str, *, rank_error: float = 0.0002) -> DataFrame:
+def approx_return_quantiles(spark: SparkSession, source: str, *, rank_error: float = DEFAULT_RANK_ERROR) -> DataFrame:
     """Estimate the daily distribution of returns over all snapshots of each class, tails included."""
     fact = with_assets(read_table(spark, source, PRICE_FACT), read_table(spark, source, ASSET_DIM), "asset_type")
     return return_quantiles(fact, rank_error)

@@ -4,7 +4,8 @@ Spark deals the series out to tiles of bounded size. A task multiplies one tile
 rows per asset, so pairs of assets never become rows of a table.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import divide_up
-from quotemill.operators.keyed import lookup_join
-from quotemill.plans.models.series import MIN_DAYS, centred_matrix
+from quotemill.operators.keyed import lookup_join, spread
+from quotemill.operators.ranking import top_per_group
+from quotemill.plans.models.series import MIN_DAYS, centred, return_matrix
 from quotemill.session import checkpointed
 
-# A tile has about this many series on each side, and is multiplied in strips that fit the processor's cache.
+# A tile has about this many series on each side, and is multiplied in strips to keep its memory small.
 TILE_SIDE = 4096
 _STRIP_CELLS = 200_000
 
@@ -24,6 +26,14 @@ _STRIP_CELLS = 200_000
 _CONSTANT = 1e-12
 
 
+class Search(NamedTuple):
+    """Every seeker is to meet every target that has the same value in the column ``cell``."""
+
+    seekers: DataFrame
+    targets: DataFrame
+    cell: str
+
+
 def with_originals(series: DataFrame) -> DataFrame:
     """The series that vary, each with the ``original_id`` of the first asset whose series is identical.
 
@@ -41,23 +51,24 @@ def originals(series: DataFrame) -> DataFrame:
     return series.where(F.col("asset_id") == F.col("original_id")).drop("original_id")
 
 
+def best_matches(search: Search, count: int) -> DataFrame:
+    """Each seeker's ``count`` most correlated targets, which may include itself; ties go to the smallest id."""
+    schema = "asset_id long, match_id long, correlation double"
+    per_tile = compare_in_tiles(search, lambda tile: _best_in_tile(tile, count), schema)
+    return top_per_group(per_tile, ["asset_id"], [F.desc("correlation"), "match_id"], count).drop("position")
+
+
 def compare_in_tiles(
-    seekers: DataFrame,
-    targets: DataFrame,
-    cell: Sequence[str],
-    keep: Callable[[pa.Table], pa.Table],
-    schema: str,
-    *,
-    symmetric: bool = False,
+    search: Search, keep: Callable[[pa.Table], pa.Table], schema: str, *, one_way: bool = False
 ) -> DataFrame:
-    """Run ``keep`` on tiles in which every seeker meets every target of its ``cell`` exactly once.
+    """Run ``keep`` on tiles that together cover the search. A crowded cell becomes a grid of tiles.
 
-    A crowded cell becomes a grid of tiles. With ``symmetric``, both sides are the same assets and a
-    pair need meet only one way, so half of the grid is left out.
+    ``one_way`` says that a pair need meet only once, which halves a search of assets among themselves.
     """
+    seekers, targets, cell = search
 
     def shards(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*cell).agg(divide_up(F.count("*"), TILE_SIDE).alias(name))
+        return side.groupBy(cell).agg(divide_up(F.count("*"), TILE_SIDE).alias(name))
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("asset_id"), F.col(count))
@@ -66,18 +77,17 @@ def compare_in_tiles(
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     def dealt(side: DataFrame, seeks: bool, row: Column, column: Column) -> DataFrame:
-        return lookup_join(side, grids, cell).select(
-            *cell, "asset_id", "days", "returns", F.lit(seeks).alias("seeks"), row.alias("row"), column.alias("column")
+        return lookup_join(side, grids, [cell]).select(
+            cell, "asset_id", "days", "returns", F.lit(seeks).alias("seeks"), row.alias("row"), column.alias("column")
         )
 
-    grids = shards(seekers, "rows").join(shards(targets, "columns"), list(cell))
-    members = dealt(seekers, True, own("rows"), every("columns")).union(dealt(targets, False, every("rows"), own("columns")))
-    if symmetric:
+    grids = shards(seekers, "rows").join(shards(targets, "columns"), cell)
+    along_rows = dealt(seekers, True, own("rows"), every("columns"))
+    along_columns = dealt(targets, False, every("rows"), own("columns"))
+    members = along_rows.union(along_columns)
+    if one_way and seekers is targets:
         members = members.where(F.col("row") <= F.col("column"))
-    tile = [*cell, "row", "column"]
-    # Tiles are heavy for their size in bytes, so a fixed count keeps Spark from merging them into few tasks.
-    tasks = seekers.sparkSession.sparkContext.defaultParallelism
-    return members.repartition(tasks, *tile).groupBy(*tile).applyInArrow(lambda rows: keep(rows), schema)
+    return spread(members, [cell, "row", "column"]).groupBy(cell, "row", "column").applyInArrow(keep, schema)
 
 
 def tile_correlations(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -90,7 +100,8 @@ def tile_correlations(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray,
     ids, seeks = tile["asset_id"].to_numpy(), tile["seeks"].to_numpy()
     if seeks.all():
         return
-    _, values, present = centred_matrix(tile)
+    _, returns = return_matrix(tile)
+    values, present = centred(returns), (~np.isnan(returns)).astype(float)
     y, has_y = values[~seeks].T.copy(), present[~seeks].T.copy()
     y_squared, seekers = y * y, np.flatnonzero(seeks)
     height = max(1, _STRIP_CELLS // y.shape[1])
@@ -106,3 +117,16 @@ def tile_correlations(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray,
         defined = (days >= MIN_DAYS) & (spread_x > _CONSTANT * squares_x) & (spread_y > _CONSTANT * squares_y)
         correlations[~defined] = -np.inf
         yield ids[strip], ids[~seeks], correlations
+
+
+def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for seekers, targets, correlations in tile_correlations(tile):
+        rows = np.arange(len(seekers))
+        for _ in range(count):
+            columns = correlations.argmax(axis=1)
+            best = correlations[rows, columns]
+            defined = best > -np.inf
+            found.append((seekers[defined], targets[columns][defined], best[defined].clip(-1, 1)))
+            correlations[rows, columns] = -np.inf
+    return pa.table([np.concatenate(parts) for parts in zip(*found)], names=["asset_id", "match_id", "correlation"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs import job
-from quotemill.plans.models.series import centred_matrix, read_class_series
+from quotemill.plans.models.series import centred, read_class_series, return_matrix
 
 
 @job
@@ -36,9 +36,10 @@ def _gram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lower triangle of each class's Gram matrix over one batch of assets."""
     for batch in batches:
         for asset_type in batch["asset_type"].unique():
-            calendar, values, _ = centred_matrix(batch.filter(pc.equal(batch["asset_type"], asset_type)))
-            rows, columns = np.tril_indices(len(calendar))
-            cells = [pa.repeat(asset_type, len(rows)), calendar[rows], calendar[columns], (values.T @ values)[rows, columns]]
+            calendar, returns = return_matrix(batch.filter(pc.equal(batch["asset_type"], asset_type)))
+            values, (rows, columns) = centred(returns), np.tril_indices(len(calendar))
+            products = (values.T @ values)[rows, columns]
+            cells = [pa.repeat(asset_type, len(rows)), calendar[rows], calendar[columns], products]
             yield pa.record_batch(cells, names=["asset_type", "day", "other_day", "product"])
 
 

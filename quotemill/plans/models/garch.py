@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs import job
+from quotemill.operators.keyed import spread
 from quotemill.plans.models.series import return_series
 from quotemill.plans.warehouse.daily import read_daily
 
@@ -30,8 +31,7 @@ def volatility_model_per_asset(spark: SparkSession, source: str) -> DataFrame:
 def fit_garch(series: DataFrame) -> DataFrame:
     """Maximize each asset's Gaussian likelihood. An asset whose returns are all zero has no model."""
     moving = series.where(F.exists("returns", lambda change: change != 0)).select("asset_id", "returns")
-    # A fit is heavy for its size in bytes, so a fixed count keeps Spark from merging them into few tasks.
-    return moving.repartition(series.sparkSession.sparkContext.defaultParallelism, "asset_id").mapInArrow(_fit_batches, _FIT)
+    return spread(moving, ["asset_id"]).mapInArrow(_fit_batches, _FIT)
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,8 +48,8 @@ def _fit(series: pa.RecordBatch) -> pa.RecordBatch:
     squares[observed] = pc.list_flatten(series["returns"]).to_numpy() ** 2
 
     coarse = np.mgrid[0:1:_GRID_STEP, 0:1:_GRID_STEP].reshape(2, -1)
-    around = np.mgrid[-2:3, -2:3].reshape(2, -1) * _GRID_STEP
-    grids = [coarse[:, coarse.sum(axis=0) <= MAX_PERSISTENCE], *(around / 2 ** (level + 1) for level in range(_REFINEMENTS))]
+    finer = (np.mgrid[-2:3, -2:3].reshape(2, -1) * _GRID_STEP / 2**level for level in range(1, _REFINEMENTS + 1))
+    grids = [coarse[:, coarse.sum(axis=0) <= MAX_PERSISTENCE], *finer]
     alpha = beta = np.zeros(len(series))
     for alpha_steps, beta_steps in grids:
         alphas, betas = (alpha[:, None] + alpha_steps).clip(0), (beta[:, None] + beta_steps).clip(0)

@@ -1,141 +1,40 @@
-"""Each asset's most similar assets, by the correlation of daily returns.
+"""Each asset's most similar assets, by the correlation of daily returns."""
 
-A small class is searched in full. In a large one, k-means sorts the series into cells, and an asset
-looks only in the cells nearest to it. How many it needs depends on the market, so that is measured
-on a sample of assets whose true peers are found in full. Reported correlations are always exact.
-"""
-
-import math
-from functools import partial
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs import job
 from quotemill.operators.keyed import lookup_join, union_all
 from quotemill.operators.ranking import top_per_group
-from quotemill.plans.models.correlation import compare_in_tiles, originals, tile_correlations, with_originals
+from quotemill.plans.models.cells import plan_searches
+from quotemill.plans.models.correlation import best_matches, originals, with_originals
 from quotemill.plans.models.series import read_class_series
-from quotemill.session import checkpointed
-
-FULL_SEARCH_LIMIT = 20_000
-TARGET_RECALL = 0.96
-
-_CALIBRATION_ASSETS = 500
-_TRAINING_ASSETS_PER_CELL = 40
 
 
 @job
 def correlated_peers(
-    spark: SparkSession, source: str, *, count: int = 5, full_search_limit: int = FULL_SEARCH_LIMIT
+    spark: SparkSession, source: str, *, count: int = 5, full_search_limit: int | None = 20_000
 ) -> DataFrame:
-    """Suggest for every asset the ``count`` assets of its class whose daily returns are most like its own."""
+    """Suggest for every asset the ``count`` assets of its class whose daily returns are most like its own.
+
+    In a class with more than ``full_search_limit`` distinct series, an asset is compared only with
+    those near it, which misses about 4 percent of the true peers. Correlations are always exact.
+    """
     return find_peers(read_class_series(spark, source), count, full_search_limit)
 
 
-def find_peers(series: DataFrame, count: int, full_search_limit: int = FULL_SEARCH_LIMIT) -> DataFrame:
+def find_peers(series: DataFrame, count: int, full_search_limit: int | None) -> DataFrame:
     """Up to ``count`` rows per asset, by descending correlation and then ascending ``peer_id``."""
     series = with_originals(series)
-    distinct = originals(series)
-    # An asset finds itself too, so every step keeps one more than is wanted.
-    keep = count + 1
-    sizes = distinct.groupBy("asset_type").count().collect()
-    large = {asset_type: size for asset_type, size in sizes if size > full_search_limit}
-    small = distinct.where(~F.col("asset_type").isin(list(large)))
-    searches = [_best_matches(small, small, ["asset_type"], keep)]
-    for asset_type, size in large.items():
-        searches.append(_search_nearby_cells(distinct.where(F.col("asset_type") == asset_type), size, keep))
+    # An asset finds itself too, so every step before the last keeps one more than is wanted.
+    keep, order = count + 1, [F.desc("correlation"), "peer_id"]
+    searches = plan_searches(originals(series), count, full_search_limit)
+    matches = union_all(best_matches(search, keep) for search in searches).withColumnRenamed("asset_id", "original_id")
 
     copies = series.select("original_id", "asset_id")
-    first_copies = top_per_group(copies, ["original_id"], ["asset_id"], keep).toDF("match_id", "peer_id", "place")
-    candidates = lookup_join(union_all(searches), first_copies, ["match_id"]).withColumnRenamed("asset_id", "original_id")
-    order = [F.desc("correlation"), "peer_id"]
-    shortlists = top_per_group(candidates, ["original_id"], order, keep)
+    first_copies = top_per_group(copies.toDF("match_id", "peer_id"), ["match_id"], ["peer_id"], keep)
+    shortlists = top_per_group(lookup_join(matches, first_copies, ["match_id"]), ["original_id"], order, keep)
     others = lookup_join(copies, shortlists, ["original_id"]).where(F.col("asset_id") != F.col("peer_id"))
     return top_per_group(others, ["asset_id"], order, count).select(
         "asset_id", "peer_id", F.col("position").alias("peer_rank"), "correlation"
     )
-
-
-def _search_nearby_cells(series: DataFrame, size: int, keep: int) -> DataFrame:
-    """The best matches within one large class, from as many cells per asset as the target recall takes."""
-    directed = series.withColumn("direction", _direction(series))
-    cells = max(2, math.isqrt(size))
-    training = _sample(directed, cells * _TRAINING_ASSETS_PER_CELL, size)
-    features = checkpointed(training.select(array_to_vector(F.col("direction")).alias("features")))
-    centres = np.array(KMeans(k=cells, initMode="random", maxIter=5, seed=0).fit(features).clusterCenters())
-
-    homes = checkpointed(directed.withColumn("cell", _nearest_cells(centres, 1)[0]).drop("direction"))
-    probes = _cells_needed(_sample(directed, _CALIBRATION_ASSETS, size), homes, centres, keep)
-    nearby = checkpointed(directed.withColumn("cells", _nearest_cells(centres, probes)).drop("direction"))
-    matches = _best_matches(nearby.withColumn("cell", F.explode("cells")), homes, ["cell"], keep)
-    return _leading(matches, keep)
-
-
-def _cells_needed(sample: DataFrame, homes: DataFrame, centres: np.ndarray, keep: int) -> int:
-    """How many of its nearest cells an asset must search to reach the target share of its true peers."""
-    true_peers = _leading(_best_matches(sample, homes, ["asset_type"], keep), keep)
-    located = (
-        true_peers.where(F.col("asset_id") != F.col("match_id"))
-        .join(homes.select(F.col("asset_id").alias("match_id"), "cell"), "match_id")
-        .join(sample.select("asset_id", _nearest_cells(centres, len(centres)).alias("cells")), "asset_id")
-    )
-    (needed,) = located.agg(F.percentile(F.array_position("cells", F.col("cell")), TARGET_RECALL)).first()
-    return math.ceil(needed or len(centres))
-
-
-def _direction(series: DataFrame) -> Column:
-    """A series as a unit vector over its class's calendar, centred, with zeros on the days it lacks."""
-    calendar = sorted(day for (day,) in series.select(F.explode("days")).distinct().collect())
-
-    @F.pandas_udf("array<float>")
-    def direction(days: pd.Series, returns: pd.Series) -> pd.Series:
-        vectors = np.zeros((len(days), len(calendar)), np.float32)
-        for vector, own_days, own_returns in zip(vectors, days, returns):
-            centred = own_returns - own_returns.mean()
-            vector[np.searchsorted(calendar, own_days)] = centred / np.linalg.norm(centred)
-        return pd.Series(list(vectors))
-
-    return direction("days", "returns")
-
-
-def _nearest_cells(centres: np.ndarray, count: int) -> Column:
-    axes = (centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12)).T.astype(np.float32)
-
-    @F.pandas_udf("array<int>")
-    def nearest(directions: pd.Series) -> pd.Series:
-        return pd.Series(list(np.argsort(-np.stack(directions) @ axes, axis=1)[:, :count].astype(np.int32)))
-
-    return nearest("direction")
-
-
-def _sample(series: DataFrame, wanted: int, size: int) -> DataFrame:
-    return series.where(F.pmod(F.hash("asset_id"), F.lit(size)) < wanted)
-
-
-def _leading(matches: DataFrame, keep: int) -> DataFrame:
-    return top_per_group(matches, ["asset_id"], [F.desc("correlation"), "match_id"], keep).drop("position")
-
-
-def _best_matches(seekers: DataFrame, targets: DataFrame, cell: list[str], keep: int) -> DataFrame:
-    schema = "asset_id long, match_id long, correlation double"
-    return compare_in_tiles(seekers, targets, cell, partial(_best_in_tile, keep=keep), schema)
-
-
-def _best_in_tile(tile: pa.Table, keep: int) -> pa.Table:
-    """Each seeker's ``keep`` best targets. ``argmax`` takes the first, which is the smallest id, on ties."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for seekers, targets, correlations in tile_correlations(tile):
-        rows = np.arange(len(seekers))
-        for _ in range(keep):
-            columns = correlations.argmax(axis=1)
-            best = correlations[rows, columns]
-            defined = best > -np.inf
-            found.append((seekers[defined], targets[columns][defined], best[defined].clip(-1, 1)))
-            correlations[rows, columns] = -np.inf
-    return pa.table([np.concatenate(parts) for parts in zip(*found)], names=["asset_id", "match_id", "correlation"])

@@ -62,7 +62,8 @@ def _with_turbulence(days: pd.DataFrame) -> pd.DataFrame:
         variances = (states[:, :, None] * errors).sum(axis=1).mean(axis=0).clip(0.05)
         misfit = 0.5 * (errors / variances).sum(axis=2)
         counts = moves + _PRIOR_TRANSITIONS
-        states, moves = _smooth(np.exp(misfit.min(axis=1, keepdims=True) - misfit), counts / counts.sum(axis=1)[:, None])
+        likelihoods = np.exp(misfit.min(axis=1, keepdims=True) - misfit)
+        states, moves = _smooth(likelihoods, counts / counts.sum(axis=1, keepdims=True))
     return days.assign(turbulent_probability=states[:, means[:, 0].argmax()])
 
 

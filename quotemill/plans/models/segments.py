@@ -35,7 +35,8 @@ def asset_segments(spark: SparkSession, source: str, *, count: int = 5, warehous
     points = profiles.withColumn("point", _scaled(house.store("asset_segment_scaling", feature_scaling(profiles))))
     clustered = points.withColumn("cluster", _nearest(learn_centres(points, count)))
 
-    centres = clustered.groupBy("cluster").agg(F.count("*").alias("assets"), *(F.avg(name).alias(name) for name in FEATURES))
+    means = (F.avg(name).alias(name) for name in FEATURES)
+    centres = clustered.groupBy("cluster").agg(F.count("*").alias("assets"), *means)
     calmest_first = [row["cluster"] for row in centres.orderBy("volatility", *FEATURES).take(count)]
     segment = F.array_position(F.lit(calmest_first), F.col("cluster")).cast("int").alias("segment")
     house.store("asset_segment_centres", centres.select(segment, "assets", *FEATURES))
@@ -94,5 +95,6 @@ def _scaled(scaling: DataFrame) -> Column:
 
 def _nearest(centres: Sequence[Point]) -> Column:
     """The number of the centre nearest to ``point``."""
-    distances = F.array(*(sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres))
+    point = F.col("point")
+    distances = F.array(*(sum((point[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres))
     return F.array_position(distances, F.array_min(distances)) if centres else F.lit(0)

@@ -15,11 +15,11 @@ from quotemill.sources.inputs import read_table
 MIN_DAYS = 30
 
 
-def return_series(daily: DataFrame) -> DataFrame:
+def return_series(daily: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """Per asset with enough history, its ``days`` since the epoch and its ``returns``, in date order."""
     entry = F.struct(F.unix_date("price_date").alias("day"), "return_1d")
     packed = with_return(daily).groupBy("asset_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return packed.where(F.size("entries") >= MIN_DAYS).select(
+    return packed.where(F.size("entries") >= min_days).select(
         "asset_id", F.col("entries.day").alias("days"), F.col("entries.return_1d").alias("returns")
     )
 
@@ -29,13 +29,19 @@ def read_class_series(spark: SparkSession, source: str) -> DataFrame:
     return with_assets(return_series(read_daily(spark, source)), read_table(spark, source, ASSET_DIM), "asset_type")
 
 
-def centred_matrix(series: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The days that occur, each asset's returns less their mean (0 where missing), and 1 where not missing."""
-    calendar, column = np.unique(pc.list_flatten(series["days"]).to_numpy(), return_inverse=True)
-    row = np.repeat(np.arange(len(series)), pc.list_value_length(series["days"]).to_numpy())
+def return_matrix(series: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The days that occur, and a row of returns per asset with NaN on the days that it lacks."""
+    days = pc.list_flatten(series["days"])
+    calendar = np.sort(days.unique().to_numpy())
+    row = np.repeat(np.arange(len(series)), pc.list_value_length(series["days"]).fill_null(0).to_numpy())
     returns = np.full((len(series), len(calendar)), np.nan)
-    returns[row, column] = pc.list_flatten(series["returns"]).to_numpy()
-    # Taking off one of its own values first turns a constant series into exact zeros.
-    returns -= np.nanmin(returns, axis=1, keepdims=True)
-    returns -= np.nanmean(returns, axis=1, keepdims=True)
-    return calendar, np.nan_to_num(returns), (~np.isnan(returns)).astype(float)
+    returns[row, np.searchsorted(calendar, days.to_numpy())] = pc.list_flatten(series["returns"]).to_numpy()
+    return calendar, returns
+
+
+def centred(returns: np.ndarray) -> np.ndarray:
+    """Each row less its mean, with 0 in place of NaN."""
+    # Taking off one of its own values first turns a constant row into exact zeros.
+    offsets = returns - np.fmin.reduce(returns, axis=1, keepdims=True, initial=np.inf)
+    counts = (~np.isnan(returns)).sum(axis=1, keepdims=True)
+    return np.nan_to_num(offsets - np.nansum(offsets, axis=1, keepdims=True) / counts.clip(1))

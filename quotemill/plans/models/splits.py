@@ -42,8 +42,8 @@ def detect_splits(closes: DataFrame) -> DataFrame:
     nearby = levels.withColumn("nearby", F.collect_list("level").over(asset_days().rowsBetween(-2, 2)))
     # Next to an end of the history there are four levels. The three that centre on the day keep the count odd.
     first = F.when(F.row_number().over(asset_days()) == 2, 1).otherwise(2)
-    odd = nearby.withColumn("nearby", F.when(F.size("nearby") == 4, F.slice("nearby", first, 3)).otherwise(F.col("nearby")))
-    smooth = odd.withColumn("median", F.sort_array("nearby")[F.shiftright(F.size("nearby"), 1)])
+    odd = F.when(F.size("nearby") == 4, F.slice("nearby", first, 3)).otherwise(F.col("nearby"))
+    smooth = nearby.withColumn("median", F.sort_array(odd)[F.shiftright(F.size(odd), 1)])
 
     error = F.col("level") - F.col("median")
     return smooth.withColumn("step", F.lag("median").over(asset_days()) - F.col("median")).select(

@@ -4,7 +4,8 @@ WITH names AS (
     FROM staged_snapshots WHERE name IS NOT NULL AND ingestion_time IS NOT NULL
     GROUP BY ALL
 ), renames AS (
-    SELECT * FROM names QUALIFY name IS DISTINCT FROM lag(name) OVER (PARTITION BY asset_type, symbol ORDER BY valid_from)
+    SELECT * FROM names
+    QUALIFY name IS DISTINCT FROM lag(name) OVER (PARTITION BY asset_type, symbol ORDER BY valid_from)
 )
 SELECT asset_type, symbol, (row_number() OVER history)::INT AS version, name, valid_from,
        lead(valid_from) OVER history AS valid_to

@@ -1,5 +1,6 @@
 WITH neighbours AS (
-    SELECT *, lag(usable IGNORE NULLS) OVER history AS previous_close, lead(usable IGNORE NULLS) OVER history AS next_close
+    SELECT *, lag(usable IGNORE NULLS) OVER history AS previous_close,
+           lead(usable IGNORE NULLS) OVER history AS next_close
     FROM (SELECT *, if(isfinite(close_price) AND close_price > 0, close_price, NULL) AS usable FROM intraday_price_fact)
     WINDOW history AS (PARTITION BY asset_id ORDER BY snapshot_ts)
 )

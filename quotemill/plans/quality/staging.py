@@ -10,7 +10,7 @@ from quotemill.functions.numbers import divide_up
 from quotemill.jobs import job
 from quotemill.operators.ranking import value_at_rank, value_distribution
 from quotemill.operators.timeline import hot_keys, scan_timelines
-from quotemill.plans.warehouse.assets import with_assets
+from quotemill.plans.warehouse.assets import with_asset_ids
 from quotemill.plans.warehouse.load import DEFAULT_LOOKBACK
 from quotemill.plans.warehouse.staged import SNAPSHOT_KEY, read_staged, timed_snapshots
 from quotemill.schemas import ASSET_DIM, ASSET_KEY, PRICE_FACT, STOCK_OHLCV
@@ -23,8 +23,7 @@ def reconcile_staging_with_fact(spark: SparkSession, source: str) -> DataFrame:
     """Show per asset and day which staged snapshots never reached the fact, and which prices disagree."""
     staged = timed_snapshots(read_staged(spark, source))
     fact = open_table(spark, source, PRICE_FACT)
-    stored = with_assets(fact.read(fact.days_of(staged)), read_table(spark, source, ASSET_DIM), *ASSET_KEY)
-    return reconcile(staged, stored)
+    return reconcile(staged, read_table(spark, source, ASSET_DIM), fact.read(fact.days_of(staged)))
 
 
 @job
@@ -39,28 +38,31 @@ def ingestion_lag_profile(spark: SparkSession, source: str, *, late_after: timed
     return lag_profile(read_table(spark, source, STOCK_OHLCV), late_after)
 
 
-def reconcile(staged: DataFrame, stored: DataFrame) -> DataFrame:
+def reconcile(staged: DataFrame, assets: DataFrame, fact: DataFrame) -> DataFrame:
     """Count each staged asset-day's instants by the side they are on, and by whether prices agree.
 
-    An instant agrees if any of its deliveries has the stored price. Grouping the two sides together
-    treats null as equal to null and NaN to NaN, and shrinks repeated deliveries before the shuffle.
+    An instant agrees if any of its deliveries has the stored price; null equals null and NaN equals
+    NaN. What is only stored follows from the day's count, which spares a full outer join.
     """
-    reading = [*SNAPSHOT_KEY, "close_price"]
-    sides = staged.select(*reading, F.lit(True).alias("staged")).union(stored.select(*reading, F.lit(False)))
-    is_staged, is_stored = F.col("staged"), F.col("stored")
-    prices = sides.groupBy(*reading).agg(F.bool_or(is_staged).alias("staged"), F.bool_or(~is_staged).alias("stored"))
-    instants = prices.groupBy(*SNAPSHOT_KEY).agg(
-        F.bool_or(is_staged).alias("staged"),
-        F.bool_or(is_stored).alias("stored"),
-        F.bool_or(is_staged & is_stored).alias("agrees"),
+    day = utc_date("snapshot_ts").alias("price_date")
+    prices = with_asset_ids(staged.select(*SNAPSHOT_KEY, "close_price").distinct(), assets, "left")
+    stored = fact.select(*PRICE_FACT.keys, F.struct("close_price").alias("stored"))
+    agrees = F.when(F.col("stored").isNotNull(), F.col("close_price").eqNullSafe(F.col("stored.close_price")))
+    days = (
+        prices.join(stored, list(PRICE_FACT.keys), "left")
+        .groupBy("asset_id", *SNAPSHOT_KEY)
+        .agg(F.bool_or(agrees).alias("agrees"))
+        .groupBy("asset_id", *ASSET_KEY, day)
+        .agg(
+            F.count_if(F.col("agrees").isNull()).alias("staged_only"),
+            F.count_if("agrees").alias("agreeing"),
+            F.count_if(~F.col("agrees")).alias("differing"),
+        )
     )
-    days = instants.groupBy(*ASSET_KEY, utc_date("snapshot_ts").alias("price_date")).agg(
-        F.count_if(~is_stored).alias("staged_only"),
-        F.count_if(~is_staged).alias("stored_only"),
-        F.count_if("agrees").alias("agreeing"),
-        F.count_if(is_staged & is_stored & ~F.col("agrees")).alias("differing"),
+    stored_only = F.zeroifnull("count") - F.col("agreeing") - F.col("differing")
+    return days.join(fact.groupBy("asset_id", day).count(), ["asset_id", "price_date"], "left").select(
+        *ASSET_KEY, "price_date", "staged_only", stored_only.alias("stored_only"), "agreeing", "differing"
     )
-    return days.where(F.col("staged_only") + F.col("agreeing") + F.col("differing") > 0)
 
 
 def name_versions(staged: DataFrame) -> DataFrame:

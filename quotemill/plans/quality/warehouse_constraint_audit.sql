@@ -8,7 +8,8 @@ LEFT JOIN (
     UNION ALL
     SELECT 'dim_type', coalesce(asset_type, '') NOT IN ('crypto', 'stock') FROM asset_dim
     UNION ALL
-    SELECT 'dim_unique', count(*) OVER (PARTITION BY asset_id) > 1 OR count(*) OVER (PARTITION BY asset_type, symbol) > 1
+    SELECT 'dim_unique',
+           count(*) OVER (PARTITION BY asset_id) > 1 OR count(*) OVER (PARTITION BY asset_type, symbol) > 1
     FROM asset_dim
     UNION ALL
     SELECT 'fact_required', asset_id IS NULL OR snapshot_ts IS NULL FROM intraday_price_fact

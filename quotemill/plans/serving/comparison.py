@@ -13,7 +13,7 @@ from quotemill.functions.instants import as_utc
 from quotemill.functions.market import parse_symbol_list, rebase_100
 from quotemill.jobs import job
 from quotemill.operators.keyed import lookup_join
-from quotemill.operators.timeline import asof_lookup, range_join
+from quotemill.operators.timeline import RangeJoin
 from quotemill.plans.serving.requests import COMPARISON, coverage, named_assets, on_route, read_request_tables
 from quotemill.schemas import ASSET_DIM, ASSET_KEY, PRICE_FACT
 from quotemill.settings import DEFAULT_NOW, DEFAULT_RANGE
@@ -27,8 +27,9 @@ def indexed_comparison(spark: SparkSession, source: str) -> DataFrame:
     ``unanswered_comparisons`` reports the requests that get no rows here.
     """
     requests, assets, fact = read_request_tables(spark, source)
-    series = with_bases(named_assets(on_route(requests, COMPARISON), assets), fact)
-    return _rebased(range_join(series, _closes(fact), ["asset_id"], "snapshot_ts"), "request_id")
+    closes = RangeJoin(_closes(fact), ["asset_id"], "snapshot_ts")
+    series = with_bases(named_assets(on_route(requests, COMPARISON), assets), closes)
+    return _rebased(closes.join(series), "request_id")
 
 
 @job
@@ -36,7 +37,7 @@ def unanswered_comparisons(spark: SparkSession, source: str) -> DataFrame:
     """List the comparisons whose list is blank, or that find no asset, no data or no usable base price."""
     requests, assets, fact = read_request_tables(spark, source)
     requests = on_route(requests, COMPARISON)
-    answered = with_bases(named_assets(requests, assets), fact)
+    answered = with_bases(named_assets(requests, assets), RangeJoin(_closes(fact), ["asset_id"], "snapshot_ts"))
     reason = F.when(F.col("outcome") == "found", "no_base_price").otherwise(F.col("outcome"))
     failed = coverage(requests, assets, fact).join(answered, "request_id", "left_anti")
     return failed.select("request_id", reason.alias("reason"))
@@ -62,21 +63,23 @@ def indexed_all_assets(
     return rebase_assets(assets, fact)
 
 
-def with_bases(ranges: DataFrame, fact: DataFrame) -> DataFrame:
+def with_bases(ranges: DataFrame, closes: RangeJoin) -> DataFrame:
     """The asset ranges that have a usable ``base``.
 
-    Finding it before the range join means that the joined points, by far the most rows, are never shuffled.
+    Finding it in a pass of its own means that the joined points, by far the most rows, are never shuffled.
     """
-    first = asof_lookup(ranges, _closes(fact), ["asset_id"], "range_from", "snapshot_ts", forward=True)
-    usable = (F.col("match.snapshot_ts") <= F.col("range_to")) & (F.col("match.close_price") != 0)
-    return first.where(usable).select(*ranges.columns, F.col("match.close_price").alias("base"))
+    return _bases(closes.join(ranges), *ranges.columns)
 
 
 def rebase_assets(assets: DataFrame, fact: DataFrame) -> DataFrame:
     """Rebase each of ``assets`` at its first price in ``fact``."""
     closes = _closes(fact)
-    bases = closes.groupBy("asset_id").agg(F.min_by("close_price", "snapshot_ts").alias("base"))
-    return _rebased(lookup_join(closes, bases.where(F.col("base") != 0).join(assets, "asset_id"), ["asset_id"]))
+    return _rebased(lookup_join(closes, _bases(closes, "asset_id").join(assets, "asset_id"), ["asset_id"]))
+
+
+def _bases(closes: DataFrame, *series: str) -> DataFrame:
+    bases = closes.groupBy(*series).agg(F.min_by("close_price", "snapshot_ts").alias("base"))
+    return bases.where(F.col("base") != 0)
 
 
 def _closes(fact: DataFrame) -> DataFrame:

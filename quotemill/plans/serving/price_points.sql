@@ -1,7 +1,8 @@
 -- with: named_assets
 WITH history AS (
     SELECT *, max(snapshot_ts) OVER request AS last_ts,
-           asset_type = 'stock' AND NOT bool_or(snapshot_ts BETWEEN range_from AND range_to) OVER request AS used_fallback
+           asset_type = 'stock'
+               AND NOT bool_or(snapshot_ts BETWEEN range_from AND range_to) OVER request AS used_fallback
     FROM named_assets JOIN intraday_price_fact USING (asset_id)
     WHERE route = 'prices'
     WINDOW request AS (PARTITION BY request_id)

@@ -9,10 +9,10 @@ from quotemill.functions.instants import as_utc, floor_time, shift_time_range, s
 from quotemill.functions.numbers import is_finite
 from quotemill.jobs import job
 from quotemill.operators.keyed import lookup_join
-from quotemill.operators.timeline import count_in_ranges, range_join
+from quotemill.operators.timeline import RangeJoin
 from quotemill.plans.serving.requests import PRICES, coverage, named_assets, on_route, read_request_tables
 from quotemill.plans.warehouse.assets import of_type
-from quotemill.schemas import ASSET_DIM, ASSET_KEY, PRICE_FACT
+from quotemill.schemas import ASSET_DIM, ASSET_KEY, DOUBLE, INSTANT, PRICE_FACT, columns
 from quotemill.settings import DEFAULT_NOW, DEFAULT_RANGE, STOCK
 from quotemill.sources.inputs import open_table, read_table
 
@@ -34,9 +34,9 @@ def price_series(spark: SparkSession, source: str) -> DataFrame:
 def price_points(spark: SparkSession, source: str) -> DataFrame:
     """Answer all price history requests with one row per point, for ranges too long to nest in a row."""
     requests, assets, fact = read_request_tables(spark, source)
-    ranges = resolve_ranges(named_assets(on_route(requests, PRICES), assets), fact)
-    points = range_join(ranges, fact.select("asset_id", *POINT), ["asset_id"], "snapshot_ts")
-    return points.select("request_id", *_HEADER, *POINT)
+    points = _points_in_range(fact)
+    ranges = resolve_ranges(named_assets(on_route(requests, PRICES), assets), points)
+    return points.join(ranges).select("request_id", *_HEADER, *POINT)
 
 
 @job
@@ -44,7 +44,7 @@ def unanswered_price_requests(spark: SparkSession, source: str) -> DataFrame:
     """List the price requests that are invalid, name an unknown asset, or find no data even by fallback."""
     requests, assets, fact = read_request_tables(spark, source)
     requests = on_route(requests, PRICES)
-    rescued = resolve_ranges(named_assets(requests, assets), fact).where("used_fallback")
+    rescued = resolve_ranges(named_assets(requests, assets), _points_in_range(fact)).where("used_fallback")
     failed = coverage(requests, assets, fact).where(F.col("outcome") != "found")
     return failed.join(rescued, "request_id", "left_anti").select("request_id", F.col("outcome").alias("reason"))
 
@@ -83,23 +83,22 @@ def chart_downsample(spark: SparkSession, source: str, *, width: timedelta = tim
     return outline_points(read_table(spark, source, PRICE_FACT), width)
 
 
-def resolve_ranges(ranges: DataFrame, fact: DataFrame) -> DataFrame:
+def resolve_ranges(ranges: DataFrame, points: RangeJoin) -> DataFrame:
     """Drop inverted ranges, and end each empty stock range at the stock's latest snapshot, keeping its width.
 
     That snapshot may be later than the range. Coins trade around the clock and never fall back.
     """
     proper = ranges.where(F.col("range_from") <= F.col("range_to"))
-    latest = fact.groupBy("asset_id").agg(F.max("snapshot_ts").alias("last_ts"))
-    counted = lookup_join(count_in_ranges(proper, fact, ["asset_id"], "snapshot_ts"), latest, ["asset_id"])
-    falls_back = (F.col("asset_type") == STOCK) & (F.col("points") == 0)
-    new_from, new_to = shift_time_range("range_from", "range_to", "last_ts")
-    return counted.withColumns(
-        {
-            "used_fallback": falls_back,
-            "range_from": F.when(falls_back, new_from).otherwise(F.col("range_from")),
-            "range_to": F.when(falls_back, new_to).otherwise(F.col("range_to")),
-        }
-    ).drop("points", "last_ts")
+    served = points.join(of_type(proper, STOCK)).groupBy("request_id").agg(F.lit(True).alias("served"))
+    known = lookup_join(proper.join(served, "request_id", "left"), points.extents, ["asset_id"])
+    falls_back = (F.col("asset_type") == STOCK) & F.col("served").isNull()
+    new_from, new_to = shift_time_range("range_from", "range_to", "last_time")
+    return known.select(
+        *ranges.drop("range_from", "range_to").columns,
+        falls_back.alias("used_fallback"),
+        F.when(falls_back, new_from).otherwise(F.col("range_from")).alias("range_from"),
+        F.when(falls_back, new_to).otherwise(F.col("range_to")).alias("range_to"),
+    )
 
 
 def nest_points(points: DataFrame, *header: str) -> DataFrame:
@@ -113,13 +112,21 @@ def outline_points(fact: DataFrame, width: timedelta) -> DataFrame:
     This is M4 aggregation (Jugel et al., 2014). Equal closes go to the earliest snapshot.
     """
     time, close = F.col("snapshot_ts"), F.col("close_price")
-    point = F.struct(time, close)
-    corners = F.array(
-        F.min_by(point, time),
-        F.max_by(point, time),
-        F.min_by(point, F.struct(close, time)),
-        F.min_by(point, F.struct(-close, time)),
+    buckets = (
+        fact.where(is_finite(close))
+        .groupBy("asset_id", floor_time(time, width).alias("bucket_start"))
+        .agg(
+            F.struct(F.min(time), F.min_by(close, time)).alias("first"),
+            F.struct(F.max(time), F.max_by(close, time)).alias("last"),
+            F.struct(F.min_by(time, F.struct(close, time)), F.min(close)).alias("lowest"),
+            F.struct(F.min_by(time, F.struct(-close, time)), F.max(close)).alias("highest"),
+        )
     )
-    buckets = fact.where(is_finite(close)).groupBy("asset_id", floor_time(time, width).alias("bucket_start"))
-    kept = buckets.agg(corners.alias("corners")).select("*", F.inline(F.array_distinct("corners")))
+    point = columns(snapshot_ts=INSTANT, close_price=DOUBLE)
+    corners = F.array(*(F.col(role).cast(point) for role in ("first", "last", "lowest", "highest")))
+    kept = buckets.select("asset_id", "bucket_start", F.inline(F.array_distinct(corners)))
     return kept.select("asset_id", "snapshot_ts", "bucket_start", "close_price")
+
+
+def _points_in_range(fact: DataFrame) -> RangeJoin:
+    return RangeJoin(fact.select("asset_id", *POINT), ["asset_id"], "snapshot_ts")

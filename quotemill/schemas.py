@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass, replace
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -35,6 +37,10 @@ class TableSpec:
     def column_names(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly this table's columns and types."""
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+
     def extended(self, extra: T.StructType, **changes: object) -> "TableSpec":
         """This table with ``extra`` columns at the end, and any other attribute changed."""
         return replace(self, schema=T.StructType([*self.schema, *extra]), **changes)

@@ -34,13 +34,13 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._handle)
 
-    def rename(self, target: "Folder") -> "Folder":
-        """Give the folder a path that is not taken yet, and return it under that path."""
+    def rename(self, target: "Folder") -> None:
+        """Give the folder a path that is not taken yet."""
         if target.exists() or not self._file_system.rename(self._handle, target._handle):
             raise OSError(f"could not rename {self.path} to {target.path}")
-        return target
 
     def remove(self) -> None:
+        """Delete the folder and all in it. Only for folders that the same run has made."""
         self._file_system.delete(self._handle, True)
 
     @property

@@ -9,20 +9,27 @@ A table has one writer at a time, and needs a file system that renames folders a
 """
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from quotemill.functions.instants import as_utc, instant, shifted, utc_date
 from quotemill.operators.keyed import keep_greatest, upsert
 from quotemill.schemas import TableSpec
+from quotemill.session import cached
 from quotemill.sources.folders import Folder
 
 DAY_COLUMN = "utc_date"
 
+# How Spark spells null in a folder name.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+# ``None`` is the day of the rows that have no time.
+Days = Collection[date | None]
+Change = Callable[[DataFrame], DataFrame]
 Audit = Callable[[DataFrame], None]
 
 
@@ -46,13 +53,11 @@ class Table:
         return self.root / f"{self.spec.name}.parquet"
 
     def exists(self) -> bool:
-        return self.folder.exists() or self._approved_draft() is not None
+        return self.folder.exists() or self._stopped_attempt() is not None
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or those of the given UTC dates."""
-        rows = self._rows()
-        if days is not None:
-            rows = rows.where(F.col(DAY_COLUMN).isin(list(days)))
+        rows = self._rows() if days is None else self._rows().where(_on(days))
         return rows.select(*self.spec.column_names)
 
     def read_between(self, start: datetime | None, end: datetime | None = None) -> DataFrame:
@@ -75,19 +80,14 @@ class Table:
         span = (F.timestamp_micros(F.lit(edge).cast("long")) for edge in (first, last))
         return self.read(days).where(F.col(self.spec.dated_by).between(*span))
 
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key is in ``rows``."""
-        keys = list(self.spec.keys)
-        return self.read_near(rows, self.spec.dated_by).join(rows.select(*keys).distinct(), keys, "left_semi")
-
-    def days_of(self, rows: DataFrame) -> list[date]:
+    def days_of(self, rows: DataFrame) -> set[date | None]:
         """The UTC dates under which ``rows`` would be stored. The calendar bounds their number."""
-        return sorted(day for (day,) in rows.select(utc_date(self.spec.dated_by)).distinct().collect())
+        return {day for (day,) in rows.select(utc_date(self.spec.dated_by)).distinct().collect()}
 
-    def days_from(self, first: date) -> list[date]:
+    def days_from(self, first: date) -> set[date]:
         """The stored days from ``first`` on."""
         later = self._rows().where(F.col(DAY_COLUMN) >= first)
-        return sorted(day for (day,) in later.select(DAY_COLUMN).distinct().collect())
+        return {day for (day,) in later.select(DAY_COLUMN).distinct().collect()}
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored. A key's timestamp never changes, so few files are read."""
@@ -96,37 +96,39 @@ class Table:
         return rows.join(self.read_near(rows, self.spec.dated_by), list(self.spec.keys), "left_anti")
 
     def create(self) -> None:
-        """Store the seed, or an empty table. A table that exists stays as it is."""
-        if self.exists():
-            self._finish_stopped_run()
-        else:
-            self.rewrite(lambda seed: seed)
+        """Store the seed, or an empty table. A table that exists keeps its rows."""
+        self.rewrite_days(lambda seed: seed, days=())
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored, so that a repeated or resumed run adds nothing twice."""
-        self._finish_stopped_run()
-        fresh = self.unseen(self._declared(rows))
-        if not self.folder.exists():
+        self._prepare_to_write()
+        fresh = self.unseen(self.spec.conform(rows))
+        if self.folder.exists():
+            self._writer(self._arranged(fresh)).mode("append").parquet(self.folder.path)
+            self.refresh_catalog()
+        else:
             self.rewrite(lambda seed: seed.unionByName(fresh))
-            return
-        self._writer(self._arranged(fresh)).mode("append").parquet(self.folder.path)
-        self.refresh_catalog()
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows of every key in ``rows``, and add the new keys."""
-        rows = self._declared(rows)
-        self.rewrite(lambda stored: upsert(stored, rows, self.spec.keys), touching=rows)
+        if self.seed is None and not self.exists():
+            self.replace(rows)
+            return
+        with cached(self.spec.conform(rows)) as incoming:
+            # Once computed, their true size is known, and Spark broadcasts the keys only if they are few.
+            incoming.count()
+            self.rewrite(lambda stored: upsert(stored, incoming, self.spec.keys), touching=incoming)
 
-    def merge_greatest(self, rows: DataFrame, order: Collection[str]) -> None:
+    def merge_greatest(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Keep per key whichever stored or given row has the greatest ``order``. Safe to repeat."""
-        rows = self._declared(rows)
+        rows = self.spec.conform(rows)
         self.rewrite(lambda stored: keep_greatest(stored.unionByName(rows), self.spec.keys, order), touching=rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self.rewrite(lambda _: rows)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], touching: DataFrame | None = None) -> None:
+    def rewrite(self, change: Change, touching: DataFrame | None = None) -> None:
         """Replace the stored rows with ``change(stored rows)``.
 
         With ``touching``, only the days on which those rows fall are read and written, so ``change``
@@ -135,15 +137,15 @@ class Table:
         by_day = touching is not None and self.spec.dated_by and self.exists()
         self.rewrite_days(change, self.days_of(touching) if by_day else None)
 
-    def rewrite_days(self, change: Callable[[DataFrame], DataFrame], days: Collection[date] | None) -> None:
+    def rewrite_days(self, change: Change, days: Days | None) -> None:
         """``rewrite`` for the given days, or for all. The first write of a table always covers all."""
-        self._finish_stopped_run()
+        self._prepare_to_write()
         is_new = not self.folder.exists()
         if is_new:
             days = None
         elif days is not None and not days:
             return
-        attempt = self._drafts / uuid.uuid4().hex
+        attempt = self._attempts / uuid.uuid4().hex
         draft = attempt / "draft"
         try:
             self._writer(self._arranged(change(self.read(days)))).parquet(draft.path)
@@ -155,7 +157,10 @@ class Table:
         if is_new:
             draft.rename(self.folder)
         else:
-            self._mark_emptied_days(draft, days)
+            # An overwrite by day skips the days that have no rows left, so the draft names them.
+            for day in _days_in(self.folder) - _days_in(draft):
+                if days is None or day in days:
+                    _day_folder(draft / "_emptied", day).create()
             draft.rename(attempt / "approved")
             self._publish(attempt)
         attempt.remove()
@@ -169,61 +174,49 @@ class Table:
             catalog.refreshTable(self.catalog_name)
 
     @property
-    def _drafts(self) -> Folder:
+    def _attempts(self) -> Folder:
         return self.root / "_drafts" / self.spec.name
 
-    def _approved_draft(self) -> Folder | None:
+    def _stopped_attempt(self) -> Folder | None:
         """The attempt of a run that stopped while publishing, if there is one."""
-        attempts = (self._drafts / name for name in self._drafts.names())
+        attempts = (self._attempts / name for name in self._attempts.names())
         return next((attempt for attempt in attempts if (attempt / "approved").exists()), None)
 
-    def _finish_stopped_run(self) -> None:
-        if attempt := self._approved_draft():
+    def _prepare_to_write(self) -> None:
+        loose_files = [name for name in self.folder.names() if not name.startswith((f"{DAY_COLUMN}=", "_", "."))]
+        if self.spec.dated_by and loose_files:
+            raise ValueError(f"{self.folder.path} is not laid out by day; import it into a new warehouse first")
+        if attempt := self._stopped_attempt():
             self._publish(attempt)
 
-    def _mark_emptied_days(self, draft: Folder, days: Collection[date] | None) -> None:
-        """Note the rewritten days that have no rows left, which an overwrite by day would skip."""
-        emptied = set(_day_folders(self.folder)) - set(_day_folders(draft))
-        if days is not None:
-            emptied &= {f"{DAY_COLUMN}={day}" for day in days}
-        for name in emptied:
-            (draft / "_emptied" / name).create()
-
     def _publish(self, attempt: Folder) -> None:
         draft = attempt / "approved"
         rows = self._scan(draft)
-        overwrite = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        overwrite.parquet(self.folder.path)
-        for name in _day_folders(draft / "_emptied"):
-            rows.drop(DAY_COLUMN).limit(0).write.mode("overwrite").parquet((self.folder / name).path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        for day in _days_in(draft / "_emptied"):
+            rows.drop(DAY_COLUMN).limit(0).write.mode("overwrite").parquet(_day_folder(self.folder, day).path)
         draft.rename(attempt / "published")
         self.refresh_catalog()
 
     def _rows(self) -> DataFrame:
-        attempt = self._approved_draft()
-        if attempt:
+        if attempt := self._stopped_attempt():
             return self._rows_with(attempt / "approved")
         if self.folder.exists():
             return self._scan(self.folder)
-        empty = self.root.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.spec.schema))
-        empty = empty.limit(0)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema)
+        empty = self.root.spark.range(1).select(*nulls).limit(0)
         return self._dated(empty if self.seed is None else empty.unionByName(self.seed, allowMissingColumns=True))
 
     def _rows_with(self, draft: Folder) -> DataFrame:
         """The table as it will be once ``draft`` is published."""
         if not self.spec.dated_by:
             return self._scan(draft)
-        replaced = _day_folders(draft) + _day_folders(draft / "_emptied")
-        day = F.coalesce(F.col(DAY_COLUMN).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
-        kept = self._scan(self.folder).where(~F.concat(F.lit(f"{DAY_COLUMN}="), day).isin(replaced))
-        return kept.unionByName(self._scan(draft))
+        replaced = _days_in(draft) | _days_in(draft / "_emptied")
+        return self._scan(self.folder).where(_on(_days_in(self.folder) - replaced)).unionByName(self._scan(draft))
 
     def _scan(self, folder: Folder) -> DataFrame:
         return self._dated(folder.spark.read.schema(self.spec.schema).parquet(folder.path))
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))
-
     def _dated(self, rows: DataFrame) -> DataFrame:
         """Add the day to rows that did not get it from a folder name."""
         if not self.spec.dated_by or DAY_COLUMN in rows.columns:
@@ -232,7 +225,7 @@ class Table:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather rows into files of even size: a busy day is split over tasks, quiet days share one."""
-        rows = self._dated(self._declared(rows))
+        rows = self._dated(self.spec.conform(rows))
         return rows.hint("rebalance", DAY_COLUMN) if self.spec.dated_by else rows.hint("rebalance")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -241,5 +234,15 @@ class Table:
         return (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*folders)
 
 
-def _day_folders(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if name.startswith(f"{DAY_COLUMN}=")]
+def _on(days: Days) -> Column:
+    dated = F.col(DAY_COLUMN).isin(sorted(day for day in days if day))
+    return dated | F.col(DAY_COLUMN).isNull() if None in days else dated
+
+
+def _day_folder(table: Folder, day: date | None) -> Folder:
+    return table / f"{DAY_COLUMN}={day or _NO_DAY}"
+
+
+def _days_in(table: Folder) -> set[date | None]:
+    values = (name.partition("=")[2] for name in table.names() if name.startswith(f"{DAY_COLUMN}="))
+    return {None if value == _NO_DAY else date.fromisoformat(value) for value in values}

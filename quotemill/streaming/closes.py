@@ -60,7 +60,8 @@ def stream_settled_closes(
 
 def close_batch(house: Warehouse, snapshots: DataFrame, _batch_id: int) -> None:
     """Let one batch of snapshots compete with the stored closes of their days."""
-    house.table(LIVE_CLOSES).merge_greatest(snapshots.withColumn("price_date", utc_date("snapshot_ts")), CLOSE_PRECEDENCE)
+    dated = snapshots.withColumn("price_date", utc_date("snapshot_ts"))
+    house.table(LIVE_CLOSES).merge_greatest(dated, CLOSE_PRECEDENCE)
 
 
 def _as_daily(closes: DataFrame) -> DataFrame:

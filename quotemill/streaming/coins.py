@@ -136,7 +136,7 @@ def alert_batch(house: Warehouse, arrived: DataFrame, _batch_id: int) -> None:
     readings.merge_greatest(arrived, ["percent_change_24h"])
     day_ends.merge_greatest(arrived.withColumn("day", day), _READING_PRECEDENCE)
 
-    days, reopened = readings.days_from(touched_days[0]), day >= F.col("since")
+    days, reopened = readings.days_from(min(touched_days)), day >= F.col("since")
     since = arrived.groupBy("id").agg(F.min(day).alias("since"))
     recent = lookup_join(readings.read(days), since, ["id"]).where(reopened)
     before = keep_greatest(day_ends.read().drop("day").join(since, "id").where(~reopened), ["id"], _READING_PRECEDENCE)

@@ -38,7 +38,9 @@ from quotemill.streaming.runner import run_batches, stream_staged
 LOADED_NAMES = TableSpec(
     "streamed_names", columns(asset_type=TEXT, symbol=TEXT, ingestion_time=INSTANT, name=TEXT), keys=ASSET_KEY
 )
-LOADED_DELIVERIES = TableSpec("streamed_deliveries", STAGED_SNAPSHOT, keys=SNAPSHOT_KEY, dated_by="snapshot_ts")
+LOADED_DELIVERIES = TableSpec("streamed_deliveries", STAGED_SNAPSHOT).extended(
+    columns(batch_id=LONG), keys=SNAPSHOT_KEY, dated_by="snapshot_ts"
+)
 
 UNTIMED = TableSpec(
     "streamed_untimed_tickers", columns(batch_id=LONG, symbol=TEXT, name=TEXT, **MEASURE_TYPES), keys=("batch_id",)
@@ -97,16 +99,16 @@ def stage_batch(house: Warehouse, payloads: DataFrame, _batch_id: int) -> None:
 
 
 def load_batch(house: Warehouse, staged: DataFrame, batch_id: int) -> None:
-    """Merge one batch of conformed rows: the assets first, then the best delivery so far of each snapshot."""
+    """Merge one batch of conformed rows: the assets first, then the deliveries that beat all earlier ones."""
     house.table(UNTIMED).upsert(staged.where(F.col("snapshot_ts").isNull()).withColumn("batch_id", F.lit(batch_id)))
 
     names = house.table(LOADED_NAMES)
     names.merge_greatest(staged, NAME_PRECEDENCE)
     merge_assets(house, names.read())
 
-    snapshots, deliveries = timed_snapshots(staged), house.table(LOADED_DELIVERIES)
-    deliveries.merge_greatest(snapshots, DELIVERY_PRECEDENCE)
-    merge_snapshots(house, deliveries.read_matching(snapshots))
+    deliveries = house.table(LOADED_DELIVERIES)
+    deliveries.merge_greatest(timed_snapshots(staged).withColumn("batch_id", F.lit(batch_id)), DELIVERY_PRECEDENCE)
+    merge_snapshots(house, deliveries.read_near(staged, "snapshot_ts").where(F.col("batch_id") == batch_id))
 
 
 def correct_batch(house: Warehouse, bars: DataFrame, batch_id: int) -> None:

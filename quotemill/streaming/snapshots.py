@@ -12,6 +12,7 @@ from quotemill.plans.serving.publish import newest_batch, publish_batches, publi
 from quotemill.plans.warehouse.staged import STAGED_SNAPSHOT, conform
 from quotemill.schemas import ASSET_KEY, CRYPTO_TICKERS, LONG, MOVER_RECORD, STOCK_OHLCV, TEXT, TableSpec, columns
 from quotemill.sources.inputs import stream_table
+from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.closes import CLOSE_PRECEDENCE
 from quotemill.streaming.runner import run_batches
@@ -19,6 +20,7 @@ from quotemill.streaming.runner import run_batches
 LATEST_SNAPSHOTS = TableSpec("latest_snapshots", STAGED_SNAPSHOT).extended(columns(name=TEXT), keys=ASSET_KEY)
 
 _STAGING = (CRYPTO_TICKERS, STOCK_OHLCV)
+NEWEST_ROWS = [spec.extended(columns(batch_id=LONG), name=f"newest_{spec.name}", dated_by=None) for spec in _STAGING]
 
 
 @job
@@ -42,16 +44,15 @@ def refresh_batch(house: Warehouse, staged: DataFrame, batch_id: int) -> None:
     moves = latest.read().withColumnRenamed("return_24h", "return_1d").select(*MOVER_RECORD.names)
     publish_movers(house.snapshots, rank_movers(moves))
 
-    newest = (_keep_newest(house, spec, rows, batch_id) for spec, rows in zip(_STAGING, arrived))
+    newest = (_keep_newest(house.table(spec), rows, batch_id) for spec, rows in zip(NEWEST_ROWS, arrived))
     publish_batches(house.snapshots, *newest)
 
 
-def _keep_newest(house: Warehouse, staging: TableSpec, rows: DataFrame, batch_id: int) -> DataFrame:
+def _keep_newest(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
     """The rows of the greatest ingestion time so far, which may have arrived over several batches.
 
     Repeated rows count, so a replay is recognized by its batch id and replaces its own earlier rows.
     """
-    table = house.table(staging.extended(columns(batch_id=LONG), name=f"newest_{staging.name}", dated_by=None))
     stamped = rows.withColumn("batch_id", F.lit(batch_id))
     table.rewrite(lambda stored: newest_batch(stored.where(F.col("batch_id") != batch_id).unionByName(stamped)))
     return table.read().drop("batch_id")

@@ -1,9 +1,16 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import wraps
 from pathlib import Path
 
 import pytest
 
 from quotemill.session import build_session
+from quotemill.sources.table import Table
+from tests.odd_tables import write_odd_tables
+from tests.support import STOPS, Stop
+
+_SIDE_BY_SIDE = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +49,51 @@ def source(tmp_path) -> str:
 @pytest.fixture
 def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture(scope="session")
+def odd_source(tmp_path_factory) -> str:
+    """Small tables full of nulls, NaN, repeats, ties and broken payloads."""
+    source = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(source, seed=1)
+    return source
+
+
+@pytest.fixture(params=["sample", "odd_source"])
+def any_source(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def side_by_side(request):
+    """Give a test with the parameter ``name`` its ``compute(name)``, computed along with its siblings'.
+
+    On small tables a job mostly waits for Spark's scheduler, so running several at once saves minutes.
+    """
+
+    def result_of(compute):
+        if _SIDE_BY_SIDE not in request.node.stash:
+            with ThreadPoolExecutor(6) as pool:
+                for item in request.session.items:
+                    if item.function is request.function:
+                        item.stash[_SIDE_BY_SIDE] = pool.submit(compute, item.callspec.params["name"])
+        return request.node.stash[_SIDE_BY_SIDE].result()
+
+    return result_of
+
+
+@pytest.fixture(autouse=True)
+def stoppable_writes(monkeypatch):
+    """Make table writes obey ``stop_before_writing``."""
+
+    def stoppable(write):
+        @wraps(write)
+        def write_or_stop(table, *arguments, **options):
+            if (table.root.path.removeprefix("file:"), table.spec.name) in STOPS:
+                raise Stop
+            write(table, *arguments, **options)
+
+        return write_or_stop
+
+    for method in ("rewrite_days", "append_new"):
+        monkeypatch.setattr(Table, method, stoppable(getattr(Table, method)))

@@ -14,7 +14,8 @@ SYMBOLS = ["A", "a", "A ", "B", "BRK.B", "C-D", "Ðx", "ÐX", "币", "🚀", "
 NAMES = [None, "Old", "old", "New", " New ", 'Q "x", \\', "Ünï 🚀", "Ｚ"]
 PRICES = [None, NAN, INF, -INF, 0.0, -2.5, 1e-9, 1.0, 2.0, 2.0, 4.0, 5.0, 10.0, 10.0, 25.0, 64.0]
 RETURNS = [None, NAN, INF, 0.0, 0.0, 0.125, 0.125, -0.125, -0.125, 0.05, -0.5, 0.015625]
-NUMBER_TEXTS = [None, "", "n/a", "1,204.5", "3.1%", "NaN", "Infinity", "1.5d", "0x10", "1_0", " 7 ", "-2.5e1", ".5", "3."]
+NOT_NUMBERS = [None, "", "n/a", "1,204.5", "3.1%", "NaN", "Infinity", "1.5d", "0x10", "1_0"]
+NUMBER_TEXTS = [*NOT_NUMBERS, " 7 ", "-2.5e1", ".5", "3."]
 JSON_NUMBERS = [*NUMBER_TEXTS, True, [1], {"a": 1}, 0, 3, -3, 2.75, -2.75, 4.0, 1e-7, 2**31, "12"]
 JSON_TIMES = [
     None,
@@ -115,7 +116,8 @@ def write_odd_tables(source: str, seed: int) -> None:
         return maybe(moment()), pick(SYMBOLS), pick(NAMES), moment(), *measures
 
     def request(number):
-        entries = (pick(["", " ", "\t", "\u00a0", "\u3000"]) + pick([*SYMBOLS, "", "zz"]) for _ in range(rng.randrange(5)))
+        padding = ["", " ", "\t", "\u00a0", "\u3000"]
+        entries = (pick(padding) + pick([*SYMBOLS, "", "zz"]) for _ in range(rng.randrange(5)))
         route, kind = pick(["prices", "prices", "comparison", "other"]), mostly(pick(["crypto", "stock"]), [None, "x"])
         named = maybe(pick(SYMBOLS)), maybe(" ,".join(entries))
         return number, moment(), route, kind, *named, pick([None, moment()]), pick([None, moment()])
@@ -123,18 +125,22 @@ def write_odd_tables(source: str, seed: int) -> None:
     def provider_bar(_):
         return pick(SYMBOLS[2:]), moment(), *(mostly(pick(PRICES[4:]), PRICES) for _ in range(5))
 
+    def quote(number):
+        return number, pick(SYMBOLS[:-3]), moment(), *(mostly(pick(NUMBER_TEXTS[-4:]), NOT_NUMBERS) for _ in range(3))
+
+    def trade(number):
+        return number, pick(SYMBOLS[:4]), moment(), pick(PRICES), pick([None, -1, 0, 1, 3, 100])
+
+    def payload(number):
+        return number, mostly(pick(["crypto", "stock"]), ["Stock", "a/b", "", "7"]), moment(), body()
+
     write(schemas.COMPANIES, 40, company, repeats=True)
     write(schemas.UNIVERSE, len(SYMBOLS) - 1, lambda n: (SYMBOLS[n], pick(NAMES), pick(PRICES)))
     write(schemas.CRYPTO_TICKERS, 600, ticker, repeats=True)
     write(schemas.STOCK_OHLCV, 600, staged_bar, repeats=True)
     write(schemas.PROVIDER_BARS, 600, provider_bar, repeats=True)
-    write(schemas.PROVIDER_QUOTES, 300, lambda n: (n, pick(SYMBOLS[:-3]), moment(), *rng.choices(NUMBER_TEXTS[6:], k=3)))
-    write(
-        schemas.TRADE_PRINTS,
-        400,
-        lambda n: (n, pick(SYMBOLS[:4]), moment(), pick(PRICES), pick([None, -1, 0, 1, 3, 100])),
-        repeats=True,
-    )
-    write(schemas.RAW_PAYLOADS, 200, lambda n: (n, mostly(pick(["crypto", "stock"]), ["Stock", "a/b", "", "7"]), moment(), body()))
+    write(schemas.PROVIDER_QUOTES, 300, quote)
+    write(schemas.TRADE_PRINTS, 400, trade, repeats=True)
+    write(schemas.RAW_PAYLOADS, 200, payload)
     write(schemas.CACHE_WRITES, 200, lambda n: (n, moment(), pick(CACHE_KEYS), body()))
     write(schemas.API_REQUESTS, 300, request)

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with each other and with DuckDB."""
 
+import inspect
 import math
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
@@ -52,8 +53,8 @@ def stored_rows(source: str, spec: TableSpec) -> list[dict]:
 def rows_of(result: DataFrame | pa.Table, *names: str) -> list[tuple]:
     """A result as tuples in a fixed order, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = (table[name].to_pylist() for name in names or table.column_names)
-    return sorted(zip(*columns), key=_sort_key)
+    columns = table.select(names).columns if names else table.columns
+    return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
 
 def assert_rows(actual: DataFrame | list[tuple], expected: Iterable[tuple]) -> None:
@@ -76,34 +77,65 @@ def query(source: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_statement(result: DataFrame, job: Job, source: str) -> int:
-    """Compare a job's result with its SQL statement, and return the number of rows."""
-    actual, expected = result.toArrow(), query(source, statement_for(job))
+def assert_matches_statement(result: DataFrame | pa.Table, job: Job, source: str) -> None:
+    """Compare a job's result with what its SQL statement gives."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = query(source, statement_for(job))
     assert actual.column_names == expected.column_names
     assert_rows(rows_of(actual), rows_of(expected))
-    return len(expected)
+
+
+def needs_arguments(job: Job) -> bool:
+    """True if the job cannot run on a session and a source alone."""
+    options = list(inspect.signature(job).parameters.values())[2:]
+    return any(option.default is option.empty for option in options)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session on the same Spark, with settings of its own."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query, and return the plan that adaptive execution ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
+
+class Stop(Exception):
+    """Stands for a run that is killed."""
+
+
+# The pairs of warehouse and table name at which a write raises ``Stop``.
+STOPS: set[tuple[str, str]] = set()
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
+def stop_before_writing(spec: TableSpec, warehouse: str) -> Iterator[None]:
+    """Within the block, a job stops when it comes to write this table of this warehouse."""
+    STOPS.add((warehouse, spec.name))
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        STOPS.remove((warehouse, spec.name))
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is not None, value) for value in row if not isinstance(value, float | list | dict | None)]
-    doubles = [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
-    return [str(value.astimezone(UTC) if isinstance(value, datetime) else value) for _, value in exact], doubles
+    """Exact columns first, so that noise in a double cannot change the order of rows."""
+    exact = ("" if isinstance(value, float | list | dict) else _plain(value) for value in row)
+    doubles = (f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row)
+    return *exact, *doubles
+
+
+def _plain(value: object) -> str:
+    return str(value.astimezone(UTC) if isinstance(value, datetime) else value)
 
 
 def _same(left: object, right: object) -> bool:

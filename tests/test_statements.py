@@ -1,16 +1,18 @@
-"""Every job that SQL can state gives the same rows as its statement."""
+"""Every job that SQL can state gives the same rows as its statement, and every job can take empty tables."""
+
+import inspect
 
 import pytest
 
 from quotemill.jobs import all_jobs
 from quotemill.operators.timeline import HOT_KEY_ROWS_SETTING
 from quotemill.statements import statement_for
-from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_statement, settings
+from tests.support import SOURCE_TABLES, add_file, assert_matches_statement, assert_rows, needs_arguments, session_with
 
-STATED_JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if statement_for(job)]
+JOBS = {name: job for name, job in all_jobs().items() if not needs_arguments(job)}
+STATED = [name for name, job in JOBS.items() if statement_for(job)]
 
-# What a large cluster may bring: another zone, no small tables to broadcast, and keys that count as hot.
+# What a large cluster may bring: another zone, no table small enough to broadcast, and hot keys.
 HARSH_SESSION = {
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -19,18 +21,41 @@ HARSH_SESSION = {
 
 
 @pytest.fixture(scope="module")
-def odd_source(tmp_path_factory):
-    source = str(tmp_path_factory.mktemp("odd"))
-    write_odd_tables(source, seed=1)
+def empty_source(tmp_path_factory):
+    source = str(tmp_path_factory.mktemp("empty"))
+    for spec in SOURCE_TABLES:
+        add_file(source, spec)
     return source
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_sample_tables(spark, sample, job):
-    assert assert_matches_statement(job(spark, sample), job, sample) > 0
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_tables(spark, sample, side_by_side, name):
+    result = side_by_side(lambda name: JOBS[name](spark, sample).toArrow())
+    assert_matches_statement(result, JOBS[name], sample)
+    assert len(result) > 0
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows_in_a_harsh_session(spark, odd_source, side_by_side, name):
+    result = side_by_side(lambda name: JOBS[name](session_with(spark, HARSH_SESSION), odd_source).toArrow())
+    assert_matches_statement(result, JOBS[name], odd_source)
+    assert len(result) > 0
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty_source, side_by_side, name):
+    result = side_by_side(lambda name: JOBS[name](spark, empty_source).toArrow())
+    if name in STATED:
+        assert_matches_statement(result, JOBS[name], empty_source)
+    else:
+        assert len(result) == 0
+
+
+@pytest.mark.parametrize("wrong", [[(1, 0.500001)], [(1, None)], [(2, 0.5)], [], [(1, 0.5), (1, 0.5)]])
+def test_the_comparison_notices_a_difference(wrong):
+    with pytest.raises(AssertionError):
+        assert_rows(wrong, [(1, 0.5)])
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_odd_rows_in_a_harsh_session(spark, odd_source, job):
-    with settings(spark, HARSH_SESSION):
-        assert assert_matches_statement(job(spark, odd_source), job, odd_source) > 0
+def test_every_job_says_what_it_does():
+    assert all(inspect.getdoc(job) for job in all_jobs().values())

@@ -76,8 +76,7 @@ def latest_stock_records(universe: DataFrame, bars: DataFrame, quotes: DataFrame
         chosen = F.broadcast(chosen)
     named_bars = bars.where(is_complete_bar()).join(chosen, "symbol")
     last_bars = keep_greatest(named_bars, ["symbol"], ["bar_ts", *BAR_PRECEDENCE])
-    last_quotes = keep_greatest(quotes.join(chosen, "symbol", "left_semi"), ["symbol"], ["fetched_at", "quote_id"])
-    records = last_bars.join(last_quotes.select("symbol", *quote_figures()), "symbol", "left")
+    records = last_bars.join(latest_quotes(quotes.join(chosen, "symbol", "left_semi")), "symbol", "left")
     formatted = records.withColumns({"datetime": iso_seconds("bar_ts"), "volume": drop_fraction("volume")})
     return formatted.select(*BAR_RECORD.names)
 
@@ -107,6 +106,12 @@ def bars_with_known_quotes(universe: DataFrame, bars: DataFrame, quotes: DataFra
     )
 
 
+def latest_quotes(quotes: DataFrame) -> DataFrame:
+    """The time and figures of each symbol's last quote."""
+    latest = keep_greatest(quotes, ["symbol"], ["fetched_at", "quote_id"])
+    return latest.select("symbol", "fetched_at", *quote_figures())
+
+
 def quote_figures() -> list[Column]:
     """``volume_usd`` and ``return_24h`` from a quote's text fields."""
     return [

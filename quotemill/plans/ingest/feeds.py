@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from quotemill.schemas import (
     TableSpec,
     columns,
 )
-from quotemill.session import cached
+from quotemill.session import cached, run_together
 from quotemill.settings import CRYPTO, STOCK
 from quotemill.sources.inputs import read_table
 from quotemill.sources.warehouse import Warehouse
@@ -104,14 +105,13 @@ def stage_payloads(house: Warehouse, payloads: DataFrame, feeds: Sequence[Feed]
     """
     ledger = house.table(LEDGER)
     payloads = ledger.unseen(payloads)
-    verdicts = [screen_strangers(payloads, feeds)]
     with ExitStack() as stack:
-        for feed in feeds:
-            screened = stack.enter_context(cached(screen_records(payloads, feed)))
-            house.table(feed.staging).append_new(screened.where("accepted"))
-            verdicts.append(screened.select(*QUARANTINE.column_names, "accepted"))
-        house.table(QUARANTINE).append_new(union_all(verdicts).where(F.col("reason").isNotNull()))
-        ledger.append_new(ledger_entries(union_all(verdicts)))
+        screened = [stack.enter_context(cached(screen_records(payloads, feed))) for feed in feeds]
+        verdicts = union_all([*screened, screen_strangers(payloads, feeds)])
+        appends = [(feed.staging, records.where("accepted")) for feed, records in zip(feeds, screened)]
+        appends.append((QUARANTINE, verdicts.where(F.col("reason").isNotNull())))
+        run_together(house.spark, *(partial(house.table(spec).append_new, rows) for spec, rows in appends))
+        ledger.append_new(ledger_entries(verdicts))
 
 
 def screen_records(payloads: DataFrame, feed: Feed) -> DataFrame:

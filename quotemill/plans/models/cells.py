@@ -40,7 +40,7 @@ def _nearby_search(series: DataFrame, size: int, matches: int) -> Search:
     directed = series.withColumn("direction", _direction(series))
 
     def sample(wanted: int) -> DataFrame:
-        return checkpointed(directed.where(F.pmod(F.hash("asset_id"), F.lit(size)) < wanted))
+        return checkpointed(directed.sample(min(1.0, wanted / size), seed=wanted))
 
     cells = min(_MAX_CELLS, max(2, math.isqrt(size)))
     training = sample(cells * _TRAINING_ASSETS_PER_CELL).select(array_to_vector(F.col("direction")).alias("features"))

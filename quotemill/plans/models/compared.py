@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.jobs import job
 from quotemill.operators.keyed import lookup_join
 from quotemill.plans.models.series import centred, return_matrix, return_series
-from quotemill.plans.serving.requests import COMPARISON, named_assets, on_route, read_request_tables
+from quotemill.plans.serving.requests import COMPARISON, named_assets, read_request_tables
 from quotemill.plans.warehouse.daily import daily_prices
 from quotemill.session import checkpointed
 
@@ -20,8 +20,8 @@ _PAIR = ("asset_id_a", "asset_id_b")
 @job
 def comparison_correlations(spark: SparkSession, source: str, *, min_days: int = 10) -> DataFrame:
     """Correlate the daily returns of each pair of assets that some request names together."""
-    requests, assets, fact = read_request_tables(spark, source)
-    pairs = compared_pairs(named_assets(on_route(requests, COMPARISON), assets))
+    requests, assets, fact = read_request_tables(spark, source, COMPARISON)
+    pairs = compared_pairs(named_assets(requests, assets))
     return correlate_pairs(pairs, checkpointed(return_series(daily_prices(fact), min_days=1)), min_days)
 
 

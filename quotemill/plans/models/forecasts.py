@@ -7,9 +7,9 @@ its quality beside a baseline's. Features look only backwards.
 
 from datetime import date
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ BIG_MOVE = 0.05
 # Added before taking logarithms, because a pegged coin's volatility is zero.
 _FLOOR = 0.001
 
+_WEIGHT_DECIMALS = 9
+
 
 @job
 def volatility_forecast(
@@ -49,10 +51,8 @@ def volatility_forecast(
         scored = later.withColumn("forecast", F.col("volatility_20"))
     else:
         regression = LinearRegression(solver="normal", regParam=1e-4)
-        model = _train(house, "volatility_forecast", regression, training.withColumn("label", _log("actual")))
-        # Ten decimals hide the last digits, which vary with the order in which training sums arrive.
-        forecast = F.round(F.greatest(F.exp("prediction") - _FLOOR, F.lit(0.0)), 10)
-        scored = model.transform(_with_features(later)).withColumn("forecast", forecast)
+        log_forecast = _train(house, "volatility_forecast", regression, training, _log("actual"))
+        scored = later.withColumn("forecast", F.greatest(F.exp(log_forecast) - _FLOOR, F.lit(0.0)))
     house.store("volatility_forecast_report", forecast_errors(scored, training))
     return scored.select(*ASSET_DAY, "actual", "forecast")
 
@@ -71,10 +71,9 @@ def big_move_classifier(
     if training.isEmpty():
         scored = later.withColumn("probability", F.col("big_move_share"))
     else:
-        regression = LogisticRegression(family="binomial", regParam=1e-4, probabilityCol="chances")
-        labelled = training.withColumn("label", F.col("big_move").cast("double"))
-        model = _train(house, "big_move_classifier", regression, labelled)
-        scored = model.transform(_with_features(later)).withColumn("probability", vector_to_array(F.col("chances"))[1])
+        regression = LogisticRegression(family="binomial", regParam=1e-4)
+        log_odds = _train(house, "big_move_classifier", regression, training, F.col("big_move").cast("double"))
+        scored = later.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
     house.store("big_move_classifier_report", classifier_quality(scored, training))
     return scored.select(*ASSET_DAY, "big_move", "probability")
 
@@ -139,18 +138,21 @@ def classifier_quality(scored: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def _train(house: Warehouse, name: str, estimator: Estimator, labelled: DataFrame) -> Model:
-    """Fit a model, save it, and return it as loaded from there."""
-    path = (house.root / "models" / name).path
-    model = estimator.fit(_with_features(labelled).select("features", "label"))
-    model.write().overwrite().save(path)
-    return type(model).load(path)
-
+def _train(house: Warehouse, name: str, estimator: Estimator, training: DataFrame, label: Column) -> Column:
+    """Fit and save a linear model, and return its score as an expression built from the saved copy.
 
-def _with_features(rows: DataFrame) -> DataFrame:
+    The last digits of a weight vary with the order in which training sums arrive. Cutting them off
+    makes the scores repeatable.
+    """
     is_coin = (F.col("asset_type") == CRYPTO).cast("double")
-    sizes = map(_log, ("volatility_5", "volatility_20", "usual_move"))
-    return rows.withColumn("features", array_to_vector(F.array(*sizes, is_coin)))
+    features = [_log("volatility_5"), _log("volatility_20"), _log("usual_move"), is_coin]
+    path = (house.root / "models" / name).path
+    fitted = estimator.fit(training.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label")))
+    fitted.write().overwrite().save(path)
+
+    saved = type(fitted).load(path)
+    weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in (saved.intercept, *saved.coefficients))
+    return sum(weight * feature for weight, feature in zip(weights, [F.lit(1.0), *features]))
 
 
 def _log(name: str) -> Column:

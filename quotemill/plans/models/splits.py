@@ -32,7 +32,14 @@ def split_adjusted_comparison(spark: SparkSession, source: str) -> DataFrame:
     ``adjusted_close`` is in today's shares. Where ``repaired`` is true, the stored close was a bad
     tick, and the adjusted one is what the returns imply.
     """
-    return adjust_for_splits(detect_splits(with_close(of_type(read_daily(spark, source, *ASSET_KEY), STOCK))))
+    return adjust_for_splits(detect_splits(_stock_closes(spark, source)))
+
+
+@job
+def share_splits(spark: SparkSession, source: str) -> DataFrame:
+    """List the share splits that the closes reveal, each with its first day and its new shares per old."""
+    splits = detect_splits(_stock_closes(spark, source)).where(F.col("split_ratio").isNotNull())
+    return splits.select("asset_id", "symbol", "price_date", "split_ratio")
 
 
 def detect_splits(closes: DataFrame) -> DataFrame:
@@ -70,6 +77,10 @@ def adjust_for_splits(closes: DataFrame) -> DataFrame:
     )
 
 
+def _stock_closes(spark: SparkSession, source: str) -> DataFrame:
+    return with_close(of_type(read_daily(spark, source, *ASSET_KEY), STOCK))
+
+
 def _split_ratio(step: Column) -> Column:
     """The ratio that a drop in the level stands for: 3 or 5 for 2, a whole number for 1, or the reverse."""
     size = F.exp(F.abs(step))

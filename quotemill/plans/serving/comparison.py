@@ -14,33 +14,32 @@ from quotemill.functions.market import parse_symbol_list, rebase_100
 from quotemill.jobs import job
 from quotemill.operators.keyed import lookup_join
 from quotemill.operators.timeline import RangeJoin
-from quotemill.plans.serving.requests import COMPARISON, coverage, named_assets, on_route, read_request_tables
+from quotemill.plans.serving.requests import COMPARISON, named_assets, read_request_tables, unanswered
 from quotemill.schemas import ASSET_DIM, ASSET_KEY, PRICE_FACT
+from quotemill.session import checkpointed
 from quotemill.settings import DEFAULT_NOW, DEFAULT_RANGE
 from quotemill.sources.inputs import read_table, read_table_between
+from quotemill.sources.warehouse import Warehouse
 
 
 @job
-def indexed_comparison(spark: SparkSession, source: str) -> DataFrame:
+def indexed_comparison(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Answer all comparison requests at once, with a row per request, asset and priced snapshot.
 
-    ``unanswered_comparisons`` reports the requests that get no rows here.
+    The requests that get no rows are stored with the reason in ``unanswered_comparisons``.
     """
-    requests, assets, fact = read_request_tables(spark, source)
-    closes = RangeJoin(_closes(fact), ["asset_id"], "snapshot_ts")
-    series = with_bases(named_assets(on_route(requests, COMPARISON), assets), closes)
+    requests, assets, fact = read_request_tables(spark, source, COMPARISON)
+    closes = _closes_in_range(fact)
+    series = checkpointed(with_bases(named_assets(requests, assets), closes))
+    Warehouse(spark, warehouse).store("unanswered_comparisons", unanswered(requests, assets, series))
     return _rebased(closes.join(series), "request_id")
 
 
 @job
 def unanswered_comparisons(spark: SparkSession, source: str) -> DataFrame:
-    """List the comparisons whose list is blank, or that find no asset, no data or no usable base price."""
-    requests, assets, fact = read_request_tables(spark, source)
-    requests = on_route(requests, COMPARISON)
-    answered = with_bases(named_assets(requests, assets), RangeJoin(_closes(fact), ["asset_id"], "snapshot_ts"))
-    reason = F.when(F.col("outcome") == "found", "no_base_price").otherwise(F.col("outcome"))
-    failed = coverage(requests, assets, fact).join(answered, "request_id", "left_anti")
-    return failed.select("request_id", reason.alias("reason"))
+    """List the comparisons whose list is blank, that name no known asset, or that find no usable prices."""
+    requests, assets, fact = read_request_tables(spark, source, COMPARISON)
+    return unanswered(requests, assets, with_bases(named_assets(requests, assets), _closes_in_range(fact)))
 
 
 @job
@@ -86,5 +85,9 @@ def _closes(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("close_price").isNotNull()).select(*PRICE_FACT.keys, "close_price")
 
 
+def _closes_in_range(fact: DataFrame) -> RangeJoin:
+    return RangeJoin(_closes(fact), ["asset_id"], "snapshot_ts")
+
+
 def _rebased(points: DataFrame, *leading: str) -> DataFrame:
     return points.select(*leading, *ASSET_KEY, "snapshot_ts", "name", rebase_100("close_price", "base").alias("value"))

@@ -7,6 +7,7 @@ worst one payload long, which bounds every window here.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def movers_dashboard_refresh(spark: SparkSession, source: str, *, warehouse: str
             (F.col(panel.detail) if panel.detail else F.lit(None)).cast("double").alias("detail"),
         )
 
-    return union_all(run_together(spark, refresh, PANELS))
+    return union_all(run_together(spark, *(partial(refresh, panel) for panel in PANELS)))
 
 
 def board(movers: DataFrame, lists: Sequence[str] = ("scope",)) -> DataFrame:

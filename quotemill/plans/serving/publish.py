@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.jobs import job
 from quotemill.plans.serving.movers import current_movers
+from quotemill.plans.warehouse.staged import STAGING
 from quotemill.schemas import CRYPTO_TICKERS, INT, MOVER_RECORD, STOCK_OHLCV, columns
 from quotemill.settings import CRYPTO, SCOPES, STOCK
 from quotemill.sources.inputs import read_table
@@ -19,7 +20,7 @@ _LISTED_MOVER = columns(position=INT, **{field.name: field.dataType for field in
 def publish_latest_batches(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Publish each class's newest staged batch, and return the main fields of both as read back."""
     store = Warehouse(spark, warehouse).snapshots
-    publish_batches(store, *(newest_batch(read_table(spark, source, spec)) for spec in (CRYPTO_TICKERS, STOCK_OHLCV)))
+    publish_batches(store, *(newest_batch(read_table(spark, source, spec)) for spec in STAGING))
     return published_batches(store)
 
 

@@ -18,7 +18,7 @@ COMPARISON = "comparison"
 @job
 def request_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Validate every chart request, fill in its range, and count the assets and points it would find."""
-    return coverage(*read_request_tables(spark, source))
+    return coverage(*read_request_tables(spark, source, PRICES, COMPARISON))
 
 
 @job
@@ -27,10 +27,10 @@ def approx_popular_symbols(spark: SparkSession, source: str, *, min_share: float
     return popular_symbols(read_table(spark, source, API_REQUESTS), min_share)
 
 
-def read_request_tables(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """A source's parsed requests, dimension and fact."""
+def read_request_tables(spark: SparkSession, source: str, *routes: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A source's parsed requests of the given kinds, its dimension and its fact."""
     requests, assets, fact = (read_table(spark, source, spec) for spec in (API_REQUESTS, ASSET_DIM, PRICE_FACT))
-    return parse_requests(requests), assets, fact
+    return parse_requests(requests.where(F.col("route").isin(*routes))), assets, fact
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -43,9 +43,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     is_exact = F.col("asset_type").isin(*ASSET_TYPES) & F.col("symbol").isNotNull()
     symbols = F.when(~is_prices, parse_symbol_list("symbols")).when(is_exact, F.array("symbol"))
     range_from, range_to = default_time_range("date_from", "date_to", "requested_at")
-    return requests.where(F.col("route").isin(PRICES, COMPARISON)).select(
+    return requests.select(
         "request_id",
-        "route",
         range_from.alias("range_from"),
         range_to.alias("range_to"),
         F.when(is_prices, F.col("asset_type")).alias("wanted_type"),
@@ -53,11 +52,6 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def on_route(requests: DataFrame, route: str) -> DataFrame:
-    """The requests of one kind."""
-    return requests.where(F.col("route") == route)
-
-
 def named_assets(requests: DataFrame, assets: DataFrame) -> DataFrame:
     """One row per parsed request and asset that it names, with the request's range."""
     entries = requests.withColumn("symbol", F.explode("symbols")).join(assets, "symbol")
@@ -73,6 +67,14 @@ def coverage(requests: DataFrame, assets: DataFrame, fact: DataFrame) -> DataFra
     return covered.select("request_id", "range_from", "range_to", _outcome().alias("outcome"), "assets", "points")
 
 
+def unanswered(requests: DataFrame, assets: DataFrame, answered: DataFrame) -> DataFrame:
+    """The parsed requests that are not in ``answered``, as ``invalid``, ``unknown_symbol`` or ``no_data``."""
+    failed = requests.join(answered, "request_id", "left_anti")
+    known = named_assets(requests, assets).groupBy("request_id").agg(F.lit("no_data").alias("reason"))
+    reason = F.when(F.size("symbols") == 0, "invalid").otherwise(F.coalesce("reason", F.lit("unknown_symbol")))
+    return failed.join(known, "request_id", "left").select("request_id", reason.alias("reason"))
+
+
 def popular_symbols(requests: DataFrame, min_share: float) -> DataFrame:
     """The symbols with at least ``min_share`` of all mentions, known to the warehouse or not.
 

@@ -10,43 +10,43 @@ from quotemill.functions.numbers import is_finite
 from quotemill.jobs import job
 from quotemill.operators.keyed import lookup_join
 from quotemill.operators.timeline import RangeJoin
-from quotemill.plans.serving.requests import PRICES, coverage, named_assets, on_route, read_request_tables
+from quotemill.plans.serving.requests import PRICES, named_assets, read_request_tables, unanswered
 from quotemill.plans.warehouse.assets import of_type
 from quotemill.schemas import ASSET_DIM, ASSET_KEY, DOUBLE, INSTANT, PRICE_FACT, columns
+from quotemill.session import checkpointed
 from quotemill.settings import DEFAULT_NOW, DEFAULT_RANGE, STOCK
 from quotemill.sources.inputs import open_table, read_table
+from quotemill.sources.warehouse import Warehouse
 
 POINT = ("snapshot_ts", "close_price", "volume", "volume_usd")
 _HEADER = (*ASSET_KEY, "name", "used_fallback")
 
 
 @job
-def price_series(spark: SparkSession, source: str) -> DataFrame:
+def price_series(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Answer all price history requests at once, each with one array of points in time order.
 
     Stocks do not trade at night or at weekends, so an empty stock range moves to the stock's last
-    data. ``unanswered_price_requests`` reports the requests that get no row here.
+    data. The requests that get no row are stored with the reason in ``unanswered_price_requests``.
     """
-    return nest_points(price_points(spark, source), "request_id", *_HEADER)
+    return nest_points(price_points(spark, source, warehouse=warehouse), "request_id", *_HEADER)
 
 
 @job
-def price_points(spark: SparkSession, source: str) -> DataFrame:
-    """Answer all price history requests with one row per point, for ranges too long to nest in a row."""
-    requests, assets, fact = read_request_tables(spark, source)
+def price_points(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
+    """Do what ``price_series`` does, but with one row per point, for ranges too long to nest in a row."""
+    requests, assets, fact = read_request_tables(spark, source, PRICES)
     points = _points_in_range(fact)
-    ranges = resolve_ranges(named_assets(on_route(requests, PRICES), assets), points)
+    ranges = checkpointed(answerable_ranges(named_assets(requests, assets), points))
+    Warehouse(spark, warehouse).store("unanswered_price_requests", unanswered(requests, assets, ranges))
     return points.join(ranges).select("request_id", *_HEADER, *POINT)
 
 
 @job
 def unanswered_price_requests(spark: SparkSession, source: str) -> DataFrame:
     """List the price requests that are invalid, name an unknown asset, or find no data even by fallback."""
-    requests, assets, fact = read_request_tables(spark, source)
-    requests = on_route(requests, PRICES)
-    rescued = resolve_ranges(named_assets(requests, assets), _points_in_range(fact)).where("used_fallback")
-    failed = coverage(requests, assets, fact).where(F.col("outcome") != "found")
-    return failed.join(rescued, "request_id", "left_anti").select("request_id", F.col("outcome").alias("reason"))
+    requests, assets, fact = read_request_tables(spark, source, PRICES)
+    return unanswered(requests, assets, answerable_ranges(named_assets(requests, assets), _points_in_range(fact)))
 
 
 @job
@@ -83,17 +83,18 @@ def chart_downsample(spark: SparkSession, source: str, *, width: timedelta = tim
     return outline_points(read_table(spark, source, PRICE_FACT), width)
 
 
-def resolve_ranges(ranges: DataFrame, points: RangeJoin) -> DataFrame:
-    """Drop inverted ranges, and end each empty stock range at the stock's latest snapshot, keeping its width.
+def answerable_ranges(ranges: DataFrame, points: RangeJoin) -> DataFrame:
+    """The ranges that hold points, after ending each empty stock range at the stock's latest snapshot.
 
-    That snapshot may be later than the range. Coins trade around the clock and never fall back.
+    The range keeps its width, and the snapshot may be later than it. Coins trade around the clock and
+    never fall back; nor do inverted ranges.
     """
     proper = ranges.where(F.col("range_from") <= F.col("range_to"))
-    served = points.join(of_type(proper, STOCK)).groupBy("request_id").agg(F.lit(True).alias("served"))
+    served = points.join(proper).groupBy("request_id").agg(F.lit(True).alias("served"))
     known = lookup_join(proper.join(served, "request_id", "left"), points.extents, ["asset_id"])
     falls_back = (F.col("asset_type") == STOCK) & F.col("served").isNull()
     new_from, new_to = shift_time_range("range_from", "range_to", "last_time")
-    return known.select(
+    return known.where(F.col("served") | falls_back).select(
         *ranges.drop("range_from", "range_to").columns,
         falls_back.alias("used_fallback"),
         F.when(falls_back, new_from).otherwise(F.col("range_from")).alias("range_from"),
@@ -109,7 +110,7 @@ def nest_points(points: DataFrame, *header: str) -> DataFrame:
 def outline_points(fact: DataFrame, width: timedelta) -> DataFrame:
     """Up to four snapshots per asset and bucket, which draw the same line as all of them.
 
-    This is M4 aggregation (Jugel et al., 2014). Equal closes go to the earliest snapshot.
+    The method is that of Jugel et al. (2014). Equal closes go to the earliest snapshot.
     """
     time, close = F.col("snapshot_ts"), F.col("close_price")
     buckets = (

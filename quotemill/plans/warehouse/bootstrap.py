@@ -22,7 +22,7 @@ def warehouse_bootstrap(spark: SparkSession, source: str, *, warehouse: str | No
     """
     specs = [spec for members in CATALOG_SCHEMAS.values() for spec in members]
     house = Warehouse(spark, warehouse, source=source, adopt=specs)
-    run_together(spark, Table.create, [house.table(spec) for spec in specs])
+    run_together(spark, *(house.table(spec).create for spec in specs))
     declare_catalog(house)
     return catalog_inventory(house)
 

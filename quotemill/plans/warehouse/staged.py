@@ -12,6 +12,7 @@ from quotemill.schemas import ASSET_KEY, CRYPTO_TICKERS, INSTANT, MEASURE_TYPES,
 from quotemill.settings import CRYPTO, STOCK
 from quotemill.sources.inputs import read_table, read_table_between
 
+STAGING = (CRYPTO_TICKERS, STOCK_OHLCV)
 SNAPSHOT_KEY = (*ASSET_KEY, "snapshot_ts")
 STAGED_SNAPSHOT = columns(asset_type=TEXT, symbol=TEXT, snapshot_ts=INSTANT, ingestion_time=INSTANT, **MEASURE_TYPES)
 
@@ -53,13 +54,13 @@ def conform(tickers: DataFrame, bars: DataFrame) -> DataFrame:
 
 def read_staged(spark: SparkSession, source: str) -> DataFrame:
     """All staged rows of a source, conformed."""
-    return conform(*(read_table(spark, source, spec) for spec in (CRYPTO_TICKERS, STOCK_OHLCV)))
+    return conform(*(read_table(spark, source, spec) for spec in STAGING))
 
 
 def read_fresh(spark: SparkSession, source: str, now: datetime, lookback: timedelta) -> DataFrame:
     """The conformed rows ingested strictly after ``now - lookback``, including any stamped after now."""
     start = as_utc(now) - lookback + timedelta(microseconds=1)
-    return conform(*(read_table_between(spark, source, spec, start) for spec in (CRYPTO_TICKERS, STOCK_OHLCV)))
+    return conform(*(read_table_between(spark, source, spec, start) for spec in STAGING))
 
 
 def timed_snapshots(staged: DataFrame) -> DataFrame:

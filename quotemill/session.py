@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -65,10 +65,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together[Item, Result](
-    spark: SparkSession, step: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Run ``step`` on a few independent items at once, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(len(items)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
-        return [future.result() for future in futures]
+def run_together[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run a few independent steps at once, so that their Spark jobs share the cluster, and wait for all."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

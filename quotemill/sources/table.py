@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from quotemill.functions.instants import as_utc, instant, shifted, utc_date
-from quotemill.operators.keyed import keep_greatest, upsert
+from quotemill.operators.keyed import keep_greatest, union_all, upsert
 from quotemill.schemas import TableSpec
 from quotemill.session import cached
 from quotemill.sources.folders import Folder
@@ -56,18 +56,19 @@ class Table:
         return self.folder.exists() or self._stopped_attempt() is not None
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """All rows, or those of the given UTC dates."""
-        rows = self._rows() if days is None else self._rows().where(_on(days))
-        return rows.select(*self.spec.column_names)
+        """All rows, or those of the given UTC dates. Other days' folders are not even listed."""
+        if folders := self._day_folders():
+            return self._scan(*(folder for day, folder in folders.items() if days is None or day in days))
+        rows = self._unfiled_rows()
+        return rows if days is None else rows.where(_is_one_of(utc_date(self.spec.dated_by), days))
 
     def read_between(self, start: datetime | None, end: datetime | None = None) -> DataFrame:
-        """The rows dated from ``start`` to ``end``, both included. Other days' folders are not opened."""
-        rows, day, time = self._rows(), F.col(DAY_COLUMN), F.col(self.spec.dated_by)
-        if start is not None:
-            rows = rows.where((day >= as_utc(start).date()) & (time >= instant(start)))
-        if end is not None:
-            rows = rows.where((day <= as_utc(end).date()) & (time <= instant(end)))
-        return rows.select(*self.spec.column_names)
+        """The rows dated from ``start`` to ``end``, both included."""
+        first, last = as_utc(start).date() if start else date.min, as_utc(end).date() if end else date.max
+        stored, time = self.days(), F.col(self.spec.dated_by)
+        rows = self.read({day for day in stored if first <= day <= last} if stored else None)
+        rows = rows.where(time >= instant(start)) if start else rows
+        return rows.where(time <= instant(end)) if end else rows
 
     def read_near(self, rows: DataFrame, time: str, margin: timedelta = timedelta()) -> DataFrame:
         """At least the stored rows within ``margin``, under half a day, of some ``time`` in ``rows``."""
@@ -80,15 +81,14 @@ class Table:
         span = (F.timestamp_micros(F.lit(edge).cast("long")) for edge in (first, last))
         return self.read(days).where(F.col(self.spec.dated_by).between(*span))
 
+    def days(self) -> set[date]:
+        """The dates that have a folder."""
+        return {day for day in self._day_folders() if day}
+
     def days_of(self, rows: DataFrame) -> set[date | None]:
         """The UTC dates under which ``rows`` would be stored. The calendar bounds their number."""
         return {day for (day,) in rows.select(utc_date(self.spec.dated_by)).distinct().collect()}
 
-    def days_from(self, first: date) -> set[date]:
-        """The stored days from ``first`` on."""
-        later = self._rows().where(F.col(DAY_COLUMN) >= first)
-        return {day for (day,) in later.select(DAY_COLUMN).distinct().collect()}
-
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored. A key's timestamp never changes, so few files are read."""
         if self.seed is None and not self.exists():
@@ -150,7 +150,7 @@ class Table:
         try:
             self._writer(self._arranged(change(self.read(days)))).parquet(draft.path)
             if self.audit:
-                self.audit(self._scan(draft).select(*self.spec.column_names))
+                self.audit(self._scan(draft))
         except Exception:
             attempt.remove()
             raise
@@ -158,7 +158,7 @@ class Table:
             draft.rename(self.folder)
         else:
             # An overwrite by day skips the days that have no rows left, so the draft names them.
-            for day in _days_in(self.folder) - _days_in(draft):
+            for day in _days_in(self.folder).keys() - _days_in(draft):
                 if days is None or day in days:
                     _day_folder(draft / "_emptied", day).create()
             draft.rename(attempt / "approved")
@@ -192,36 +192,35 @@ class Table:
     def _publish(self, attempt: Folder) -> None:
         draft = attempt / "approved"
         rows = self._scan(draft)
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        overwrite = self._writer(self._dated(rows)).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        overwrite.parquet(self.folder.path)
         for day in _days_in(draft / "_emptied"):
-            rows.drop(DAY_COLUMN).limit(0).write.mode("overwrite").parquet(_day_folder(self.folder, day).path)
+            self._scan().write.mode("overwrite").parquet(_day_folder(self.folder, day).path)
         draft.rename(attempt / "published")
         self.refresh_catalog()
 
-    def _rows(self) -> DataFrame:
+    def _day_folders(self) -> dict[date | None, Folder]:
+        """Where each day's rows are. An approved draft already counts as published."""
+        folders = _days_in(self.folder)
+        if attempt := self._stopped_attempt():
+            folders |= _days_in(attempt / "approved") | _days_in(attempt / "approved" / "_emptied")
+        return folders
+
+    def _unfiled_rows(self) -> DataFrame:
+        """The rows of a table that has no day folders."""
         if attempt := self._stopped_attempt():
-            return self._rows_with(attempt / "approved")
+            return self._scan(attempt / "approved")
         if self.folder.exists():
             return self._scan(self.folder)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema)
-        empty = self.root.spark.range(1).select(*nulls).limit(0)
-        return self._dated(empty if self.seed is None else empty.unionByName(self.seed, allowMissingColumns=True))
-
-    def _rows_with(self, draft: Folder) -> DataFrame:
-        """The table as it will be once ``draft`` is published."""
-        if not self.spec.dated_by:
-            return self._scan(draft)
-        replaced = _days_in(draft) | _days_in(draft / "_emptied")
-        return self._scan(self.folder).where(_on(_days_in(self.folder) - replaced)).unionByName(self._scan(draft))
+        return self._scan() if self.seed is None else union_all([self._scan(), self.seed])
 
-    def _scan(self, folder: Folder) -> DataFrame:
-        return self._dated(folder.spark.read.schema(self.spec.schema).parquet(folder.path))
+    def _scan(self, *folders: Folder) -> DataFrame:
+        rows = self.root.spark.read.schema(self.spec.schema).parquet(*(folder.path for folder in folders))
+        # The limit tells the optimizer that a scan of nothing is empty.
+        return rows.select(*self.spec.column_names) if folders else rows.limit(0)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
-        """Add the day to rows that did not get it from a folder name."""
-        if not self.spec.dated_by or DAY_COLUMN in rows.columns:
-            return rows
-        return rows.withColumn(DAY_COLUMN, utc_date(self.spec.dated_by))
+        return rows.withColumn(DAY_COLUMN, utc_date(self.spec.dated_by)) if self.spec.dated_by else rows
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather rows into files of even size: a busy day is split over tasks, quiet days share one."""
@@ -234,15 +233,16 @@ class Table:
         return (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*folders)
 
 
-def _on(days: Days) -> Column:
-    dated = F.col(DAY_COLUMN).isin(sorted(day for day in days if day))
-    return dated | F.col(DAY_COLUMN).isNull() if None in days else dated
+def _is_one_of(day: Column, days: Days) -> Column:
+    dated = day.isin(sorted(filter(None, days)))
+    return dated | day.isNull() if None in days else dated
 
 
 def _day_folder(table: Folder, day: date | None) -> Folder:
     return table / f"{DAY_COLUMN}={day or _NO_DAY}"
 
 
-def _days_in(table: Folder) -> set[date | None]:
+def _days_in(table: Folder) -> dict[date | None, Folder]:
     values = (name.partition("=")[2] for name in table.names() if name.startswith(f"{DAY_COLUMN}="))
-    return {None if value == _NO_DAY else date.fromisoformat(value) for value in values}
+    days = (None if value == _NO_DAY else date.fromisoformat(value) for value in values)
+    return {day: _day_folder(table, day) for day in days}

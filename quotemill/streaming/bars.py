@@ -25,6 +25,7 @@ from quotemill.schemas import (
     TableSpec,
     columns,
 )
+from quotemill.session import run_together
 from quotemill.settings import BAR_WIDTH
 from quotemill.sources.inputs import stream_table
 from quotemill.sources.warehouse import Warehouse
@@ -98,8 +99,7 @@ def match_batch(house: Warehouse, arrivals: DataFrame, _batch_id: int) -> None:
     new_bars = arrivals.where(F.col("quote_id").isNull()).select(*SEEN_BARS.column_names).distinct()
     new_quotes = arrivals.where(F.col("quote_id").isNotNull())
     bars, quotes = house.table(SEEN_BARS), house.table(SEEN_QUOTES)
-    bars.append_new(new_bars)
-    quotes.append_new(new_quotes)
+    run_together(house.spark, lambda: bars.append_new(new_bars), lambda: quotes.append_new(new_quotes))
 
     times = arrivals.select(F.coalesce("bar_ts", "fetched_at").alias("time"))
     touched = union_all([_bar_slots(new_bars), _quote_slots(new_quotes)]).select("symbol", "slot").distinct()

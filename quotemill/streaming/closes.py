@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from quotemill.functions.instants import DAY, micros, utc_date
 from quotemill.jobs import job
 from quotemill.plans.warehouse.daily import DAILY_MEASURES
-from quotemill.plans.warehouse.staged import DELIVERY_PRECEDENCE, STAGED_SNAPSHOT, timed_snapshots
+from quotemill.plans.warehouse.staged import DELIVERY_PRECEDENCE, STAGED_SNAPSHOT, STAGING, conform, timed_snapshots
 from quotemill.schemas import ASSET_KEY, DATE, TableSpec, columns
+from quotemill.sources.inputs import stream_table
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.runner import run_batches, run_stream, stream_staged
+from quotemill.streaming.runner import run_batches, run_stream
 
 # The later snapshot wins, and then the later delivery of it.
 CLOSE_PRECEDENCE = ("snapshot_ts", *DELIVERY_PRECEDENCE)
@@ -27,7 +28,7 @@ def stream_daily_close(
 ) -> DataFrame:
     """Keep each asset's close of each UTC day current, today's included, as staged rows arrive."""
     house = Warehouse(spark, warehouse)
-    run_batches(timed_snapshots(stream_staged(spark, source)), close_batch, house, "daily_close", every)
+    run_batches(_snapshots(spark, source), close_batch, house, "daily_close", every)
     return _as_daily(house.table(LIVE_CLOSES).read())
 
 
@@ -47,7 +48,7 @@ def stream_settled_closes(
     """
     house = Warehouse(spark, warehouse)
     settled = _as_daily(
-        timed_snapshots(stream_staged(spark, source))
+        _snapshots(spark, source)
         .withWatermark("snapshot_ts", f"{micros(grace)} microseconds")
         .groupBy(*ASSET_KEY, F.window("snapshot_ts", "1 day"))
         .agg(F.max(F.struct(*CLOSE_PRECEDENCE)).alias("last"))
@@ -64,5 +65,9 @@ def close_batch(house: Warehouse, snapshots: DataFrame, _batch_id: int) -> None:
     house.table(LIVE_CLOSES).merge_greatest(dated, CLOSE_PRECEDENCE)
 
 
+def _snapshots(spark: SparkSession, source: str) -> DataFrame:
+    return timed_snapshots(conform(*(stream_table(spark, source, spec) for spec in STAGING)))
+
+
 def _as_daily(closes: DataFrame) -> DataFrame:
     return closes.withColumnRenamed("return_24h", "return_1d").select(*ASSET_KEY, "price_date", *DAILY_MEASURES)

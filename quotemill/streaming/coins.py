@@ -11,7 +11,7 @@ from quotemill.jobs import job
 from quotemill.operators.keyed import keep_greatest, lookup_join
 from quotemill.operators.timeline import scan_timelines
 from quotemill.schemas import CRYPTO_TICKERS, DATE, DOUBLE, INSTANT, LONG, TEXT, TableSpec, columns
-from quotemill.session import checkpointed
+from quotemill.session import checkpointed, run_together
 from quotemill.sources.inputs import stream_table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.runner import run_batches
@@ -83,7 +83,7 @@ def session_batch(house: Warehouse, tickers: DataFrame, batch_id: int) -> None:
     def merge(stored: DataFrame) -> DataFrame:
         return join_stretches(stored.unionByName(stretches.join(stored, ["id", "batch_id"], "left_anti")))
 
-    sessions.rewrite_days(merge, {*tick_days, *sessions.days_from(first_day)})
+    sessions.rewrite_days(merge, {*tick_days, *(day for day in sessions.days() if day >= first_day)})
 
 
 def tick_stretches(tickers: DataFrame) -> DataFrame:
@@ -133,10 +133,14 @@ def alert_batch(house: Warehouse, arrived: DataFrame, _batch_id: int) -> None:
     if not touched_days:
         return
     day = utc_date("ingestion_time")
-    readings.merge_greatest(arrived, ["percent_change_24h"])
-    day_ends.merge_greatest(arrived.withColumn("day", day), _READING_PRECEDENCE)
+    run_together(
+        house.spark,
+        lambda: readings.merge_greatest(arrived, ["percent_change_24h"]),
+        lambda: day_ends.merge_greatest(arrived.withColumn("day", day), _READING_PRECEDENCE),
+    )
 
-    days, reopened = readings.days_from(min(touched_days)), day >= F.col("since")
+    days = {stored for stored in readings.days() if stored >= min(touched_days)}
+    reopened = day >= F.col("since")
     since = arrived.groupBy("id").agg(F.min(day).alias("since"))
     recent = lookup_join(readings.read(days), since, ["id"]).where(reopened)
     before = keep_greatest(day_ends.read().drop("day").join(since, "id").where(~reopened), ["id"], _READING_PRECEDENCE)

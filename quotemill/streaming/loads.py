@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs import job
+from quotemill.operators.constraints import missing_values
 from quotemill.plans.ingest.feeds import LEDGER, stage_payloads
 from quotemill.plans.warehouse.assets import NAME_PRECEDENCE, merge_assets, with_asset_ids
-from quotemill.plans.warehouse.load import merge_snapshots, named_snapshots, store_facts
+from quotemill.plans.warehouse.load import UNTIMED_TICKERS, merge_snapshots, named_snapshots, store_facts
 from quotemill.plans.warehouse.staged import (
     DELIVERY_PRECEDENCE,
     SNAPSHOT_KEY,
     STAGED_SNAPSHOT,
+    STAGING,
+    conform,
     conform_stock,
     timed_snapshots,
 )
@@ -30,9 +33,10 @@ from quotemill.schemas import (
     TableSpec,
     columns,
 )
+from quotemill.session import run_together
 from quotemill.sources.inputs import stream_table
 from quotemill.sources.warehouse import STAR_SCHEMA, Warehouse
-from quotemill.streaming.runner import run_batches, stream_staged
+from quotemill.streaming.runner import run_batches, stream_together, take_apart
 
 # Neither the dimension nor the fact keeps ingestion times, so these two remember what a late row has to beat.
 LOADED_NAMES = TableSpec(
@@ -42,9 +46,7 @@ LOADED_DELIVERIES = TableSpec("streamed_deliveries", STAGED_SNAPSHOT).extended(
     columns(batch_id=LONG), keys=SNAPSHOT_KEY, dated_by="snapshot_ts"
 )
 
-UNTIMED = TableSpec(
-    "streamed_untimed_tickers", columns(batch_id=LONG, symbol=TEXT, name=TEXT, **MEASURE_TYPES), keys=("batch_id",)
-)
+UNTIMED = UNTIMED_TICKERS.extended(columns(batch_id=LONG), name="streamed_untimed_tickers", keys=("batch_id",))
 CORRECTIONS = TableSpec(
     "bar_corrections",
     columns(
@@ -77,7 +79,7 @@ def stream_intraday_load(
 ) -> DataFrame:
     """Merge both staging streams into the dimension and the fact, however late a row is, and return the fact."""
     house = Warehouse(spark, warehouse, source=source, adopt=STAR_SCHEMA)
-    run_batches(stream_staged(spark, source), load_batch, house, "intraday_load", every)
+    run_batches(stream_together(spark, source, STAGING), load_batch, house, "intraday_load", every)
     return named_snapshots(house)
 
 
@@ -98,16 +100,22 @@ def stage_batch(house: Warehouse, payloads: DataFrame, _batch_id: int) -> None:
     stage_payloads(house, payloads)
 
 
-def load_batch(house: Warehouse, staged: DataFrame, batch_id: int) -> None:
-    """Merge one batch of conformed rows: the assets first, then the deliveries that beat all earlier ones."""
-    house.table(UNTIMED).upsert(staged.where(F.col("snapshot_ts").isNull()).withColumn("batch_id", F.lit(batch_id)))
+def load_batch(house: Warehouse, arrived: DataFrame, batch_id: int) -> None:
+    """Merge one batch of both tables: the assets first, then the deliveries that beat all earlier ones."""
+    untimed, names, deliveries = (house.table(spec) for spec in (UNTIMED, LOADED_NAMES, LOADED_DELIVERIES))
+    tickers, bars = take_apart(arrived)
+    staged, stamp = conform(tickers, bars), {"batch_id": F.lit(batch_id)}
 
-    names = house.table(LOADED_NAMES)
-    names.merge_greatest(staged, NAME_PRECEDENCE)
-    merge_assets(house, names.read())
+    def merge_names() -> None:
+        names.merge_greatest(staged, NAME_PRECEDENCE)
+        merge_assets(house, names.read())
 
-    deliveries = house.table(LOADED_DELIVERIES)
-    deliveries.merge_greatest(timed_snapshots(staged).withColumn("batch_id", F.lit(batch_id)), DELIVERY_PRECEDENCE)
+    run_together(
+        house.spark,
+        merge_names,
+        lambda: untimed.upsert(missing_values(tickers, ["ingestion_time"]).withColumns(stamp)),
+        lambda: deliveries.merge_greatest(timed_snapshots(staged).withColumns(stamp), DELIVERY_PRECEDENCE),
+    )
     merge_snapshots(house, deliveries.read_near(staged, "snapshot_ts").where(F.col("batch_id") == batch_id))
 
 

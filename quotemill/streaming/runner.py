@@ -1,22 +1,28 @@
 """Starting a stream and waiting for it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotemill.plans.warehouse.staged import conform
-from quotemill.schemas import CRYPTO_TICKERS, STOCK_OHLCV
+from quotemill.operators.keyed import union_all
+from quotemill.schemas import TableSpec
 from quotemill.sources.inputs import stream_table
 from quotemill.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[Warehouse, DataFrame, int], None]
 
 
-def stream_staged(spark: SparkSession, source: str) -> DataFrame:
-    """Both staging tables as one conformed stream."""
-    return conform(*(stream_table(spark, source, spec) for spec in (CRYPTO_TICKERS, STOCK_OHLCV)))
+def stream_together(spark: SparkSession, source: str, specs: Sequence[TableSpec]) -> DataFrame:
+    """Several tables as one stream, so that they share batches. Each travels in a column of its own name."""
+    return union_all(stream_table(spark, source, spec).select(F.struct("*").alias(spec.name)) for spec in specs)
+
+
+def take_apart(rows: DataFrame) -> list[DataFrame]:
+    """The tables of ``stream_together``, from that stream or from one of its batches."""
+    return [rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in rows.columns]
 
 
 def run_batches(stream: DataFrame, handle: BatchHandler, house: Warehouse, name: str, every: timedelta | None) -> None:

@@ -1,26 +1,24 @@
 """Continuous publishing of the mover lists and the latest batches."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs import job
-from quotemill.operators.keyed import union_all
 from quotemill.plans.serving.movers import rank_movers
 from quotemill.plans.serving.publish import newest_batch, publish_batches, publish_movers, published_movers
-from quotemill.plans.warehouse.staged import STAGED_SNAPSHOT, conform
-from quotemill.schemas import ASSET_KEY, CRYPTO_TICKERS, LONG, MOVER_RECORD, STOCK_OHLCV, TEXT, TableSpec, columns
-from quotemill.sources.inputs import stream_table
+from quotemill.plans.warehouse.staged import STAGED_SNAPSHOT, STAGING, conform
+from quotemill.schemas import ASSET_KEY, LONG, MOVER_RECORD, TEXT, TableSpec, columns
+from quotemill.session import run_together
 from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.closes import CLOSE_PRECEDENCE
-from quotemill.streaming.runner import run_batches
+from quotemill.streaming.runner import run_batches, stream_together, take_apart
 
 LATEST_SNAPSHOTS = TableSpec("latest_snapshots", STAGED_SNAPSHOT).extended(columns(name=TEXT), keys=ASSET_KEY)
-
-_STAGING = (CRYPTO_TICKERS, STOCK_OHLCV)
-NEWEST_ROWS = [spec.extended(columns(batch_id=LONG), name=f"newest_{spec.name}", dated_by=None) for spec in _STAGING]
+NEWEST_ROWS = [spec.extended(columns(batch_id=LONG), name=f"newest_{spec.name}", dated_by=None) for spec in STAGING]
 
 
 @job
@@ -29,30 +27,29 @@ def stream_snapshot_refresh(
 ) -> DataFrame:
     """Republish the mover lists and latest batches whenever rows are staged, and return the last lists."""
     house = Warehouse(spark, warehouse)
-    # Each table travels in a column of its own name, so that one stream carries both with all their columns.
-    staged = union_all(stream_table(spark, source, spec).select(F.struct("*").alias(spec.name)) for spec in _STAGING)
-    run_batches(staged, refresh_batch, house, "snapshot_refresh", every)
+    run_batches(stream_together(spark, source, STAGING), refresh_batch, house, "snapshot_refresh", every)
     return published_movers(house.snapshots).drop("name")
 
 
 def refresh_batch(house: Warehouse, staged: DataFrame, batch_id: int) -> None:
     """Fold one batch into the stored latest rows, and publish all five snapshots from them."""
-    arrived = [staged.where(F.col(spec.name).isNotNull()).select(f"{spec.name}.*") for spec in _STAGING]
-
-    latest = house.table(LATEST_SNAPSHOTS)
-    latest.merge_greatest(conform(*arrived).where(F.col("snapshot_ts").isNotNull()), CLOSE_PRECEDENCE)
+    arrived = take_apart(staged)
+    snapshots, latest = conform(*arrived).where(F.col("snapshot_ts").isNotNull()), house.table(LATEST_SNAPSHOTS)
+    newest = [house.table(spec) for spec in NEWEST_ROWS]
+    run_together(
+        house.spark,
+        lambda: latest.merge_greatest(snapshots, CLOSE_PRECEDENCE),
+        *(partial(_keep_newest, table, rows, batch_id) for table, rows in zip(newest, arrived)),
+    )
     moves = latest.read().withColumnRenamed("return_24h", "return_1d").select(*MOVER_RECORD.names)
     publish_movers(house.snapshots, rank_movers(moves))
-
-    newest = (_keep_newest(house.table(spec), rows, batch_id) for spec, rows in zip(NEWEST_ROWS, arrived))
-    publish_batches(house.snapshots, *newest)
+    publish_batches(house.snapshots, *(table.read().drop("batch_id") for table in newest))
 
 
-def _keep_newest(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """The rows of the greatest ingestion time so far, which may have arrived over several batches.
+def _keep_newest(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Keep the rows of the greatest ingestion time so far, which may have arrived over several batches.
 
     Repeated rows count, so a replay is recognized by its batch id and replaces its own earlier rows.
     """
     stamped = rows.withColumn("batch_id", F.lit(batch_id))
     table.rewrite(lambda stored: newest_batch(stored.where(F.col("batch_id") != batch_id).unionByName(stamped)))
-    return table.read().drop("batch_id")

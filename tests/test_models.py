@@ -15,7 +15,7 @@ from quotemill.plans.models.groups import comovement_groups
 from quotemill.plans.models.peers import correlated_peers
 from quotemill.plans.models.regimes import market_regimes
 from quotemill.plans.models.segments import FEATURES, asset_segments
-from quotemill.plans.models.splits import split_adjusted_comparison
+from quotemill.plans.models.splits import share_splits, split_adjusted_comparison
 from quotemill.plans.quality.prices import bad_price_ticks
 from quotemill.plans.warehouse.daily import daily_close
 from quotemill.schemas import ASSET_DIM, PRICE_FACT
@@ -242,7 +242,7 @@ def test_splits_are_undone_but_crashes_and_bad_ticks_are_not_splits(spark, sourc
     write_market(source, "stock", series)
 
     adjusted = split_adjusted_comparison(spark, source)
-    splits = adjusted.where("split_ratio IS NOT NULL").select("asset_id", "price_date", "split_ratio")
+    splits = share_splits(spark, source).drop("symbol")
     assert_rows(splits, [(1, date(2024, 1, 11), 4.0), (2, date(2024, 1, 6), 1.5), (2, date(2024, 1, 29), 0.1)])
     expected = [(key, value, value) for key in distortions for value in true_values]
     assert_rows(adjusted.select("asset_id", "adjusted_close", "value"), expected)

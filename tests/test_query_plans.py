@@ -58,6 +58,7 @@ def test_a_time_range_opens_only_its_days_of_a_warehouse(spark, small_sample, wa
     house = Warehouse(spark, warehouse, source=small_sample, adopt=STAR_SCHEMA)
     for spec in STAR_SCHEMA:
         house.table(spec).create()
-    plan = executed_plan(indexed_all_assets(spark, warehouse))
-    assert re.search(r"PartitionFilters: \[.*utc_date#\d+ >= 2024-03-06", plan)
-    assert "GreaterThanOrEqual(snapshot_ts" in plan
+    week = indexed_all_assets(spark, warehouse)
+    days = set(re.findall(r"utc_date=([\d-]+)", " ".join(week.inputFiles())))
+    assert days == {f"2024-03-{day:02}" for day in range(6, 14)}
+    assert "GreaterThanOrEqual(snapshot_ts" in executed_plan(week)

@@ -6,9 +6,9 @@ import pytest
 from quotemill.plans.serving import dashboard
 from quotemill.plans.serving.cache import cache_error_messages, read_top_movers
 from quotemill.plans.serving.catalog import asset_catalog
-from quotemill.plans.serving.comparison import indexed_all_assets, indexed_comparison, unanswered_comparisons
+from quotemill.plans.serving.comparison import indexed_all_assets, indexed_comparison
 from quotemill.plans.serving.publish import publish_top_movers
-from quotemill.plans.serving.series import price_history, price_series, unanswered_price_requests
+from quotemill.plans.serving.series import price_history, price_series
 from quotemill.schemas import API_REQUESTS, ASSET_DIM, CACHE_WRITES, PRICE_FACT
 from tests.support import NAN, add_file, assert_rows, at, rows_of
 
@@ -24,7 +24,7 @@ def market(source):
     return source
 
 
-def test_only_an_empty_stock_range_falls_back(spark, market):
+def test_only_an_empty_stock_range_falls_back(spark, market, warehouse):
     cases = [
         ("stock", "A", at("01-06 00:00"), at("01-07 00:00")),
         ("stock", "A", at("01-01 00:00"), at("01-01 00:00")),
@@ -36,11 +36,11 @@ def test_only_an_empty_stock_range_falls_back(spark, market):
         ("fund", "A", None, None),
     ]
     add_file(market, API_REQUESTS, [(n, DAYS[4], "prices", *case[:2], None, *case[2:]) for n, case in enumerate(cases)])
-    answers = rows_of(price_series(spark, market), "request_id", "used_fallback", "points")
+    answers = rows_of(price_series(spark, market, warehouse=warehouse), "request_id", "used_fallback", "points")
     times = [(request, moved, [point["snapshot_ts"] for point in points]) for request, moved, points in answers]
     assert times == [(0, True, DAYS[3:]), (1, True, DAYS[4:]), (2, False, [DAYS[3]])]
-    reasons = ["empty_range", "empty_range", "empty_range", "unknown_symbol", "invalid"]
-    assert_rows(unanswered_price_requests(spark, market), enumerate(reasons, start=3))
+    reasons = ["no_data", "no_data", "no_data", "unknown_symbol", "invalid"]
+    assert_rows(spark.read.parquet(f"{warehouse}/unanswered_price_requests.parquet"), enumerate(reasons, start=3))
 
 
 def test_one_assets_history_falls_back_the_same_way(spark, market):
@@ -56,12 +56,13 @@ def test_one_assets_history_falls_back_the_same_way(spark, market):
         history("fund", None, DAYS[1])
 
 
-def test_a_zero_base_drops_the_series_and_a_negative_one_stays(spark, market):
+def test_a_zero_base_drops_the_series_and_a_negative_one_stays(spark, market, warehouse):
     expected = [("stock", 100.0), ("stock", 150.0), ("stock", 50.0), ("crypto", 100.0), ("crypto", -50.0)]
     lists = [" a, ,b,C,A", "b,c", " , ", "zz"]
     add_file(market, API_REQUESTS, [(n, DAYS[4], "comparison", None, None, text) for n, text in enumerate(lists)])
-    assert_rows(indexed_comparison(spark, market).select("asset_type", "value"), expected)
-    assert_rows(unanswered_comparisons(spark, market), [(1, "no_base_price"), (2, "invalid"), (3, "unknown_symbol")])
+    assert_rows(indexed_comparison(spark, market, warehouse=warehouse).select("asset_type", "value"), expected)
+    report = spark.read.parquet(f"{warehouse}/unanswered_comparisons.parquet")
+    assert_rows(report, [(1, "no_data"), (2, "invalid"), (3, "unknown_symbol")])
     one_chart = indexed_all_assets(spark, market, symbols=lists[0], end=DAYS[4])
     assert_rows(one_chart.select("asset_type", "value"), expected)
     with pytest.raises(ValueError, match="no symbol"):
@@ -83,6 +84,11 @@ def test_a_broken_write_hides_the_good_one_before_it(spark, source):
     message = "Error loading all top movers from cache. Please wait a few minutes and refresh the dashboard."
     assert_rows(errors.where("write_id IS NOT NULL"), [("asset:top_movers:all", 1, message)])
     assert errors.count() == 5
+    assert_rows(read_top_movers(spark, source, current_only=True), [])
+
+    add_file(source, CACHE_WRITES, [(2, DAYS[1], "asset:top_movers:all", payloads[0])])
+    assert_rows(read_top_movers(spark, source, scope="all", current_only=True).select("write_id"), [(2,)])
+    assert_rows(cache_error_messages(spark, source, current_only=True).where("write_id IS NOT NULL"), [])
 
 
 def test_the_dashboard_replaces_its_nine_tables(spark, source, warehouse):

@@ -4,11 +4,12 @@ import argparse
 import inspect
 import re
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import get_args
 
 from quotemill.jobs import all_jobs
 from quotemill.session import build_session
+from quotemill.settings import DEFAULT_NOW
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -65,6 +66,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action="store_true")
         return
     read, shape = _READERS[kind]
-    required = parameter.default is parameter.empty
-    hint = None if required or parameter.default is None else f"default: {parameter.default}"
-    command.add_argument(flag, type=read, metavar=shape, required=required, default=argparse.SUPPRESS, help=hint)
+    if parameter.default is parameter.empty:
+        command.add_argument(flag, type=read, metavar=shape, required=True)
+    elif parameter.default is DEFAULT_NOW:
+        command.add_argument(flag, type=read, metavar=shape, default=datetime.now(UTC), help="default: now, in UTC")
+    else:
+        hint = None if parameter.default is None else "default: %(default)s"
+        command.add_argument(flag, type=read, metavar=shape, default=parameter.default, help=hint)

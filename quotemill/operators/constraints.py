@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.keyed import lookup_join, union_all
+from quotemill.operators.keyed import union_all
+from quotemill.operators.skew import lookup_join
 
 
 class ConstraintError(ValueError):

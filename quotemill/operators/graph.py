@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.keyed import lookup_join
+from quotemill.operators.skew import lookup_join
 from quotemill.session import checkpointed
 
 

@@ -1,4 +1,4 @@
-"""Choosing, merging and looking up rows by key."""
+"""Stacking rows, and choosing and merging them by key."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -26,20 +26,3 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the stored rows of every incoming key, even with nulls, and add the new keys."""
     return stored.join(incoming, list(keys), "left_anti").unionByName(incoming).select(*stored.columns)
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that may have a hot key to a computed table with one or a few rows per key.
-
-    Adaptive execution broadcasts the lookup if it measures small, and otherwise splits hot keys over
-    many tasks. It can split only a join that reads two plain shuffles, which a lookup still
-    partitioned by its own aggregation is not. Rebalancing the lookup restores that shape.
-    """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
-
-
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal rows that are heavy work for their bytes to all tasks, where Spark would merge them into few."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions import ColumnLike
-from quotemill.operators.keyed import lookup_join
+from quotemill.operators.skew import lookup_join
 from quotemill.session import checkpointed
 
 # The natural logarithm of any non-zero double lies between these.

@@ -14,23 +14,13 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import first_not_null, last_not_null
 from quotemill.functions.instants import DAY, HOUR, interval_number
-from quotemill.operators.keyed import lookup_join, union_all
+from quotemill.operators.keyed import union_all
+from quotemill.operators.skew import hot_keys, hot_keys_by_count, lookup_join
 from quotemill.session import checkpointed
 
-HOT_KEY_ROWS_SETTING = "spark.quotemill.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-
-# This bounds the broadcast list. A key that misses it holds under 1/100,000 of the rows.
-MAX_HOT_KEYS = 100_000
-
 SLICE_WIDTH = timedelta(minutes=5)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold too many rows for one task, marked ``_hot`` and ready to be broadcast."""
-    return _crowded(rows.groupBy(*keys).count(), keys)
-
-
 def scan_timelines(
     rows: DataFrame,
     keys: Sequence[str],
@@ -114,7 +104,7 @@ def asof_lookup(
 
 
 class RangeJoin:
-    """Pairs time ranges with the points of their key. Joins made with one instance share a shuffle of the points.
+    """Pairs time ranges with the points of their key.
 
     The join key includes the day, or the hour for a hot key. So a range meets only the points in and
     next to it, and a hot key's pairs are made by many tasks. ``extents`` has each key's ``count`` of
@@ -125,7 +115,7 @@ class RangeJoin:
         self._keys, self._time = list(keys), F.col(time)
         spans = F.count("*").alias("count"), F.min(time).alias("first_time"), F.max(time).alias("last_time")
         self.extents = checkpointed(points.groupBy(*keys).agg(*spans))
-        self._hot = _crowded(self.extents, keys)
+        self._hot = hot_keys_by_count(self.extents, keys)
         marked = points.join(self._hot, self._keys, "left")
         self._points = marked.select(*points.columns, _cell(self._time).alias("_cell"))
 
@@ -169,12 +159,6 @@ def count_in_ranges(ranges: DataFrame, points: DataFrame, keys: Sequence[str], t
     return lookup_join(ranges, counts, identity, "left").select(*ranges.columns, F.zeroifnull("points").alias("points"))
 
 
-def _crowded(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    threshold = int(counts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    largest = counts.where(F.col("count") > threshold).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-    return F.broadcast(largest.select(*keys, F.lit(True).alias("_hot")))
-
-
 def _cell(time: Column) -> Column:
     return F.when(F.col("_hot"), interval_number(time, HOUR)).otherwise(interval_number(time, DAY))
 

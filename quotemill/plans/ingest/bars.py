@@ -15,7 +15,8 @@ from quotemill.jobs import job
 from quotemill.operators.constraints import any_null
 from quotemill.operators.keyed import keep_greatest
 from quotemill.operators.reshape import fields_to_rows
-from quotemill.operators.timeline import hot_keys, scan_timelines
+from quotemill.operators.skew import hot_keys
+from quotemill.operators.timeline import scan_timelines
 from quotemill.schemas import PROVIDER_BARS, TRADE_PRINTS
 from quotemill.settings import BAR_WIDTH
 from quotemill.sources.inputs import read_table

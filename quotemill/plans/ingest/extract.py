@@ -10,7 +10,8 @@ from quotemill.functions.market import dollar_volume, percent_to_fraction
 from quotemill.functions.numbers import drop_fraction, parse_decimal
 from quotemill.jobs import job
 from quotemill.operators.keyed import keep_greatest
-from quotemill.operators.timeline import asof_join, hot_keys
+from quotemill.operators.skew import hot_keys
+from quotemill.operators.timeline import asof_join
 from quotemill.plans.ingest.bars import BAR_KEY, BAR_PRECEDENCE, is_complete_bar
 from quotemill.schemas import BAR_RECORD, PROVIDER_BARS, PROVIDER_QUOTES, UNIVERSE
 from quotemill.settings import BAR_WIDTH, STOCK

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import is_finite
 from quotemill.jobs import job
 from quotemill.operators.constraints import any_null
-from quotemill.operators.keyed import lookup_join
+from quotemill.operators.skew import hot_keys_by_count, salted_join
 from quotemill.plans.quality.prices import with_neighbouring_closes
 from quotemill.schemas import ASSET_DIM, ASSET_KEY, PRICE_FACT
 from quotemill.session import checkpointed
@@ -68,18 +68,19 @@ def normal_behaviour(features: DataFrame, assets: DataFrame) -> DataFrame:
     Blending with the class gives pegged coins and short histories a usable, invertible profile.
     """
     plausible = features.where(~any_null(FEATURES) & (F.abs("price") < math.log(_GROSS_PRICE_ERROR)))
-    inliers = lookup_join(plausible, _moments(plausible), ["asset_id"])
+    untrimmed = checkpointed(_moments(plausible))
+    inliers = salted_join(plausible, untrimmed, ["asset_id"], hot_keys_by_count(untrimmed, ["asset_id"]))
     for name in FEATURES:
         limit = _TRIM_DEVIATIONS * F.sqrt(f"variance_{name}")
         inliers = inliers.where((limit == 0) | (F.abs(F.col(name) - F.col(f"mean_{name}")) <= limit))
-    own = assets.select("asset_id", *ASSET_KEY).join(_moments(inliers), "asset_id", "left")
+    own = checkpointed(assets.select("asset_id", *ASSET_KEY).join(_moments(inliers), "asset_id", "left"))
 
     # Variances span orders of magnitude, so a class's typical one is their geometric mean.
     classes = own.groupBy("asset_type").agg(
         *(F.avg(f"mean_{name}").alias(f"class_mean_{name}") for name in FEATURES),
         *(F.exp(F.avg(F.log(f"variance_{name}"))).alias(f"class_variance_{name}") for name in FEATURES),
     )
-    trust = F.zeroifnull(F.col("snapshots") / (F.col("snapshots") + PRIOR_SNAPSHOTS))
+    trust = F.zeroifnull(F.col("count") / (F.col("count") + PRIOR_SNAPSHOTS))
 
     def deviation(name: str) -> Column:
         prior = F.coalesce(f"class_variance_{name}", F.lit(1e-6))
@@ -119,7 +120,7 @@ def score_snapshots(features: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _moments(features: DataFrame) -> DataFrame:
     return features.groupBy("asset_id").agg(
-        F.count("*").alias("snapshots"),
+        F.count("*").alias("count"),
         *(F.avg(name).alias(f"mean_{name}") for name in FEATURES),
         *(F.var_pop(name).alias(f"variance_{name}") for name in FEATURES),
         *(F.covar_pop(a, b).alias(f"covariance_{a}_{b}") for a, b in _PAIRS),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs import job
-from quotemill.operators.keyed import lookup_join
+from quotemill.operators.skew import lookup_join
 from quotemill.plans.models.series import centred, return_matrix, return_series
 from quotemill.plans.serving.requests import COMPARISON, named_assets, read_request_tables
 from quotemill.plans.warehouse.daily import daily_prices

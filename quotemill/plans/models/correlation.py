@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import divide_up
-from quotemill.operators.keyed import lookup_join, spread
 from quotemill.operators.ranking import top_per_group
+from quotemill.operators.skew import lookup_join, spread
 from quotemill.plans.models.series import MIN_DAYS, centred, return_matrix
 from quotemill.session import checkpointed
 

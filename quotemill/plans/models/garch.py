@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs import job
-from quotemill.operators.keyed import spread
+from quotemill.operators.skew import spread
 from quotemill.plans.models.series import return_series
 from quotemill.plans.warehouse.daily import read_daily
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quotemill.jobs import job
 from quotemill.operators.graph import connected_components
-from quotemill.operators.keyed import lookup_join, union_all
+from quotemill.operators.keyed import union_all
+from quotemill.operators.skew import lookup_join
 from quotemill.plans.models.cells import plan_searches
 from quotemill.plans.models.correlation import compare_in_tiles, originals, tile_correlations, with_originals
 from quotemill.plans.models.series import read_class_series

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs import job
-from quotemill.operators.keyed import lookup_join, union_all
+from quotemill.operators.keyed import union_all
 from quotemill.operators.ranking import top_per_group
+from quotemill.operators.skew import lookup_join
 from quotemill.plans.models.cells import plan_searches
 from quotemill.plans.models.correlation import best_matches, originals, with_originals
 from quotemill.plans.models.series import read_class_series

@@ -9,7 +9,8 @@ from quotemill.functions.instants import HOUR, floor_time, seconds_between, utc_
 from quotemill.functions.numbers import divide_up
 from quotemill.jobs import job
 from quotemill.operators.ranking import value_at_rank, value_distribution
-from quotemill.operators.timeline import hot_keys, scan_timelines
+from quotemill.operators.skew import hot_keys
+from quotemill.operators.timeline import scan_timelines
 from quotemill.plans.warehouse.assets import with_asset_ids
 from quotemill.plans.warehouse.load import DEFAULT_LOOKBACK
 from quotemill.plans.warehouse.staged import SNAPSHOT_KEY, read_staged, timed_snapshots

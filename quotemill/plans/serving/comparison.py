@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.instants import as_utc
 from quotemill.functions.market import parse_symbol_list, rebase_100
 from quotemill.jobs import job
-from quotemill.operators.keyed import lookup_join
+from quotemill.operators.skew import lookup_join
 from quotemill.operators.timeline import RangeJoin
 from quotemill.plans.serving.requests import COMPARISON, named_assets, read_request_tables, unanswered
 from quotemill.schemas import ASSET_DIM, ASSET_KEY, PRICE_FACT

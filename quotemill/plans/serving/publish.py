@@ -8,8 +8,9 @@ from quotemill.plans.serving.movers import current_movers
 from quotemill.plans.warehouse.staged import STAGING
 from quotemill.schemas import CRYPTO_TICKERS, INT, MOVER_RECORD, STOCK_OHLCV, columns
 from quotemill.settings import CRYPTO, SCOPES, STOCK
-from quotemill.sources.inputs import read_table
+from quotemill.sources.inputs import open_table
 from quotemill.sources.snapshots import LATEST_BATCH, TOP_MOVERS, SnapshotStore
+from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse
 
 _MOVER_KEYS = [TOP_MOVERS + scope for scope in SCOPES]
@@ -20,7 +21,7 @@ _LISTED_MOVER = columns(position=INT, **{field.name: field.dataType for field in
 def publish_latest_batches(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Publish each class's newest staged batch, and return the main fields of both as read back."""
     store = Warehouse(spark, warehouse).snapshots
-    publish_batches(store, *(newest_batch(read_table(spark, source, spec)) for spec in STAGING))
+    publish_batches(store, *(newest_batch(_last_day(open_table(spark, source, spec))) for spec in STAGING))
     return published_batches(store)
 
 
@@ -64,3 +65,9 @@ def published_movers(store: SnapshotStore) -> DataFrame:
     """The three mover lists, a row per scope and position."""
     movers = store.read(_MOVER_KEYS, _LISTED_MOVER)
     return movers.select(F.substring_index("cache_key", ":", -1).alias("scope"), *_LISTED_MOVER.names)
+
+
+def _last_day(staging: Table) -> DataFrame:
+    """As little of a staging table as is sure to hold its newest batch."""
+    days = staging.days()
+    return staging.read({max(days)} if days else None)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.instants import as_utc, floor_time, shift_time_range, shifted
 from quotemill.functions.numbers import is_finite
 from quotemill.jobs import job
-from quotemill.operators.keyed import lookup_join
+from quotemill.operators.skew import lookup_join
 from quotemill.operators.timeline import RangeJoin
 from quotemill.plans.serving.requests import PRICES, named_assets, read_request_tables, unanswered
 from quotemill.plans.warehouse.assets import of_type

@@ -25,11 +25,13 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
-    def names(self) -> list[str]:
-        """The names of what the folder holds, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._handle))
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._handle)
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the folder's entries that match a glob; none if it does not exist."""
+        entries = self._file_system.globStatus((self / pattern)._handle) or []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def create(self) -> None:
         self._file_system.mkdirs(self._handle)

@@ -114,7 +114,8 @@ class Table:
         if self.seed is None and not self.exists():
             self.replace(rows)
             return
-        with cached(self.spec.conform(rows)) as incoming:
+        # Spark does not split hot keys in the last stage of a cached plan, so that stage is made a plain shuffle.
+        with cached(self.spec.conform(rows).hint("rebalance")) as incoming:
             # Once computed, their true size is known, and Spark broadcasts the keys only if they are few.
             incoming.count()
             self.rewrite(lambda stored: upsert(stored, incoming, self.spec.keys), touching=incoming)
@@ -183,8 +184,7 @@ class Table:
         return next((attempt for attempt in attempts if (attempt / "approved").exists()), None)
 
     def _prepare_to_write(self) -> None:
-        loose_files = [name for name in self.folder.names() if not name.startswith((f"{DAY_COLUMN}=", "_", "."))]
-        if self.spec.dated_by and loose_files:
+        if self.spec.dated_by and (self.folder.is_file() or self.folder.names("*.parquet")):
             raise ValueError(f"{self.folder.path} is not laid out by day; import it into a new warehouse first")
         if attempt := self._stopped_attempt():
             self._publish(attempt)
@@ -243,6 +243,6 @@ def _day_folder(table: Folder, day: date | None) -> Folder:
 
 
 def _days_in(table: Folder) -> dict[date | None, Folder]:
-    values = (name.partition("=")[2] for name in table.names() if name.startswith(f"{DAY_COLUMN}="))
+    values = (name.partition("=")[2] for name in table.names(f"{DAY_COLUMN}=*"))
     days = (None if value == _NO_DAY else date.fromisoformat(value) for value in values)
     return {day: _day_folder(table, day) for day in days}

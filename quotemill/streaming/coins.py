@@ -1,14 +1,14 @@
 """Watching the coin feed: when each coin was quoted, and when it moved sharply."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.instants import interval_number, shifted, utc_date
+from quotemill.functions.instants import instant, interval_number, shifted, utc_date
 from quotemill.functions.numbers import is_finite
 from quotemill.jobs import job
-from quotemill.operators.keyed import keep_greatest, lookup_join
+from quotemill.operators.keyed import keep_greatest
 from quotemill.operators.timeline import scan_timelines
 from quotemill.schemas import CRYPTO_TICKERS, DATE, DOUBLE, INSTANT, LONG, TEXT, TableSpec, columns
 from quotemill.session import checkpointed, run_together
@@ -31,14 +31,14 @@ SESSIONS = TableSpec(
 READINGS = TableSpec(
     "change_readings",
     columns(id=TEXT, ingestion_time=INSTANT, percent_change_24h=DOUBLE),
-    keys=("id", "ingestion_time"),
+    keys=("id", "ingestion_time", "percent_change_24h"),
     dated_by="ingestion_time",
 )
 DAY_END_READINGS = READINGS.extended(columns(day=DATE), name="day_end_change_readings", keys=("id", "day"))
 ALERTS = TableSpec(
     "move_alerts",
     columns(id=TEXT, ingestion_time=INSTANT, direction=TEXT, percent_change_24h=DOUBLE, previous_percent=DOUBLE),
-    keys=READINGS.keys,
+    keys=("id", "ingestion_time"),
     dated_by="ingestion_time",
 )
 
@@ -72,18 +72,17 @@ def session_batch(house: Warehouse, tickers: DataFrame, batch_id: int) -> None:
     Sessions are filed by their end, because one that ended before the batch's first tick, less a
     pause, cannot change. A coin with a session stamped by this batch has been merged already.
     """
+    first = _earliest(tickers)
+    if first is None:
+        return
     sessions = house.table(SESSIONS)
     stretches = tick_stretches(tickers).withColumn("batch_id", F.lit(batch_id))
-    first_day, tick_days = tickers.agg(
-        utc_date(shifted(F.min("ingestion_time"), -MAX_PAUSE)), F.collect_set(utc_date("ingestion_time"))
-    ).first()
-    if first_day is None:
-        return
+    reopened = {day for day in sessions.days() if day >= (first - MAX_PAUSE).date()}
 
     def merge(stored: DataFrame) -> DataFrame:
         return join_stretches(stored.unionByName(stretches.join(stored, ["id", "batch_id"], "left_anti")))
 
-    sessions.rewrite_days(merge, {*tick_days, *(day for day in sessions.days() if day >= first_day)})
+    sessions.rewrite_days(merge, reopened | sessions.days_of(stretches))
 
 
 def tick_stretches(tickers: DataFrame) -> DataFrame:
@@ -123,34 +122,28 @@ def join_stretches(stretches: DataFrame) -> DataFrame:
 
 
 def alert_batch(house: Warehouse, arrived: DataFrame, _batch_id: int) -> None:
-    """Store one batch of readings, and judge each of its coins again from the first day that it touches.
+    """Store one batch of readings, and judge all readings again from the batch's earliest on.
 
-    A late reading can add or withdraw alerts after it. The reading before that day comes from a table
-    with one row per coin and day, so older readings are never scanned.
+    A late reading can add or withdraw alerts after it. A coin's reading before that point is from the
+    same day or is an earlier day's last, so older readings are never scanned.
     """
-    readings, day_ends, alerts = (house.table(spec) for spec in (READINGS, DAY_END_READINGS, ALERTS))
-    touched_days = readings.days_of(arrived)
-    if not touched_days:
+    first = _earliest(arrived)
+    if first is None:
         return
-    day = utc_date("ingestion_time")
+    readings, day_ends, alerts = (house.table(spec) for spec in (READINGS, DAY_END_READINGS, ALERTS))
     run_together(
         house.spark,
-        lambda: readings.merge_greatest(arrived, ["percent_change_24h"]),
-        lambda: day_ends.merge_greatest(arrived.withColumn("day", day), _READING_PRECEDENCE),
+        lambda: readings.append_new(arrived.distinct()),
+        lambda: day_ends.merge_greatest(arrived.withColumn("day", utc_date("ingestion_time")), _READING_PRECEDENCE),
     )
 
-    days = {stored for stored in readings.days() if stored >= min(touched_days)}
-    reopened = day >= F.col("since")
-    since = arrived.groupBy("id").agg(F.min(day).alias("since"))
-    recent = lookup_join(readings.read(days), since, ["id"]).where(reopened)
-    before = keep_greatest(day_ends.read().drop("day").join(since, "id").where(~reopened), ["id"], _READING_PRECEDENCE)
-    raised = move_alerts(checkpointed(recent.unionByName(before))).where(reopened).select(*ALERTS.column_names)
-
-    def revise(stored: DataFrame) -> DataFrame:
-        untouched = lookup_join(stored, since, ["id"], "left").where(F.col("since").isNull() | ~reopened)
-        return untouched.drop("since").unionByName(raised)
-
-    alerts.rewrite_days(revise, days)
+    is_earlier = F.col("ingestion_time") < instant(first)
+    earlier = day_ends.read().drop("day").unionByName(readings.read({first.date()})).where(is_earlier)
+    recent = keep_greatest(readings.read_between(first), ALERTS.keys, ["percent_change_24h"])
+    timelines = checkpointed(keep_greatest(earlier, ["id"], _READING_PRECEDENCE).unionByName(recent))
+    raised = move_alerts(timelines).where(~is_earlier)
+    days = {day for day in readings.days() if day >= first.date()}
+    alerts.rewrite_days(lambda stored: stored.where(is_earlier).unionByName(raised), days)
 
 
 def move_alerts(readings: DataFrame) -> DataFrame:
@@ -164,5 +157,11 @@ def _direction(percent: str) -> Column:
     return F.when(F.col(percent) >= ALERT_PERCENT, "up").when(F.col(percent) <= -ALERT_PERCENT, "down")
 
 
+def _earliest(tickers: DataFrame) -> datetime | None:
+    """The least ingestion time. It is fetched as a number, because Spark would hand over local time."""
+    (elapsed,) = tickers.agg(F.unix_micros(F.min("ingestion_time"))).first()
+    return None if elapsed is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=elapsed)
+
+
 def _timed_tickers(spark: SparkSession, source: str) -> DataFrame:
     return stream_table(spark, source, CRYPTO_TICKERS).where(F.col("ingestion_time").isNotNull())

@@ -1,5 +1,5 @@
 import re
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -14,7 +14,12 @@ def test_keyword_arguments_become_typed_options():
     command = "load_intraday_snapshot tables --now 2024-05-01T12:00 --lookback 30m --strict"
     options = build_parser().parse_args(command.split())
     assert (options.now, options.lookback, options.strict) == (datetime(2024, 5, 1, 12), timedelta(minutes=30), True)
-    assert "warehouse" not in options
+    assert options.warehouse is None
+
+
+def test_the_run_time_defaults_to_the_clock():
+    options = build_parser().parse_args(["thin_old_snapshots", "tables"])
+    assert abs(options.now - datetime.now(UTC)) < timedelta(minutes=1)
 
 
 @pytest.mark.parametrize("command", ["no_such_job tables", "price_history tables", "trade_bars tables --width soon"])

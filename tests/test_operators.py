@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import constraints, ranking, timeline
 from quotemill.operators.graph import connected_components
-from quotemill.operators.keyed import keep_greatest, lookup_join
+from quotemill.operators.keyed import keep_greatest
 from quotemill.operators.records import decode_records, is_record_array
+from quotemill.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, lookup_join, salted_join
 from quotemill.schemas import BAR_RECORD
 from tests.support import INF, NAN, assert_rows, at, executed_plan, session_with
 
@@ -25,7 +26,7 @@ def timelines(spark, request):
     rng = random.Random(7)
     minutes = {0: rng.sample(range(3000), 400), 1: rng.sample(range(3000), 15), 2: [5]}
     points = [(key, minute(m), rng.choice([None, rng.randrange(100)])) for key in minutes for m in minutes[key]]
-    session = session_with(spark, {timeline.HOT_KEY_ROWS_SETTING: request.param})
+    session = session_with(spark, {HOT_KEY_ROWS_SETTING: request.param})
     return session, session.createDataFrame(points, "key int, time timestamp, value int"), sorted(points)
 
 
@@ -114,6 +115,14 @@ def test_a_lookup_join_splits_a_hot_key(spark):
     assert "skew=true" in executed_plan(lookup_join(rows, rows.groupBy("key").count(), ["key"]))
 
 
+def test_a_salted_join_deals_a_hot_key_to_all_tasks(spark):
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    rows = session_with(spark, unaided).range(100_000).withColumn("key", F.least("id", F.lit(10_000)))
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], hot_keys(rows, ["key"]))
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100_000 and max(per_task) < 20_000
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(1).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((250, leaf) for leaf in range(200, 250)), (301, 302), (302, 303), (303, 301)]

@@ -49,9 +49,9 @@ def test_a_payload_is_parsed_once_and_other_keys_are_not_read(spark, sample):
     assert re.search(r"PushedFilters: .*EqualTo\(cache_key,asset:latest_batch:stock\)", plan)
 
 
-def test_both_passes_of_the_comparison_share_one_scan(spark, sample):
+def test_the_points_of_a_comparison_are_not_shuffled_once_joined(spark, sample):
     plan = executed_plan(indexed_comparison(spark, sample))
-    assert len(re.findall(r"FileScan parquet \[asset_id#\w+,snapshot_ts", plan)) == 1
+    assert plan.index("SortMergeJoin") < plan.index("Exchange")
 
 
 def test_a_time_range_opens_only_its_days_of_a_warehouse(spark, small_sample, warehouse):

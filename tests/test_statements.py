@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from quotemill.jobs import all_jobs
-from quotemill.operators.timeline import HOT_KEY_ROWS_SETTING
+from quotemill.operators.skew import HOT_KEY_ROWS_SETTING
 from quotemill.statements import statement_for
 from tests.support import SOURCE_TABLES, add_file, assert_matches_statement, assert_rows, needs_arguments, session_with
 

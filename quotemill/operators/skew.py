@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.quotemill.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 20_000
 
 # This bounds the broadcast list. A key that misses it holds under 1/100,000 of the rows, and is not cut.
 MAX_HOT_KEYS = 100_000

@@ -13,12 +13,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import first_not_null, last_not_null
-from quotemill.functions.instants import DAY, HOUR, interval_number
+from quotemill.functions.instants import DAY, HOUR, floor_time, interval_number
 from quotemill.operators.keyed import union_all
 from quotemill.operators.skew import hot_keys, hot_keys_by_count, lookup_join
 from quotemill.session import checkpointed
 
-SLICE_WIDTH = timedelta(minutes=5)
+# A hot key is cut into hours. A slice that is still hot is cut again by the next width, and so on.
+SLICE_WIDTHS = [timedelta(seconds=seconds) for seconds in (3600, 60, 1, 0.01)]
+
+# Only slices above this share of the hot rows are cut again, which bounds how many slices a key can get.
+_MIN_SHARE_TO_CUT_AGAIN = 1e-4
+
+# About 100 MB as a hash table, with a numeric key.
+MAX_BROADCAST_CELLS = 1_000_000
 
 
 def scan_timelines(
@@ -38,20 +45,15 @@ def scan_timelines(
     up to and including it. Pass ``hot`` when ``hot_keys`` is cheaper to find on an earlier table.
     """
     previous, following, running = previous or {}, following or {}, running or {}
-    hot = hot_keys(rows, keys) if hot is None else hot
     piece = [*keys, "_slice"]
-    slice_number = interval_number(order[0], SLICE_WIDTH)
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    summary = [
+        *(last_not_null(value, place).alias(name) for name, value in previous.items()),
+        *(first_not_null(value, place).alias(name) for name, value in following.items()),
+        *(F.sum(value).alias(name) for name, value in running.items()),
+    ]
+    sliced, summaries = cut_into_slices(rows, keys, order[0], hot_keys(rows, keys) if hot is None else hot, summary)
 
-    summaries = (
-        rows.join(hot, list(keys), "left_semi")
-        .groupBy(*keys, slice_number.alias("_slice"))
-        .agg(
-            *(last_not_null(value, place).alias(name) for name, value in previous.items()),
-            *(first_not_null(value, place).alias(name) for name, value in following.items()),
-            *(F.sum(value).alias(name) for name, value in running.items()),
-        )
-    )
     slices = Window.partitionBy(*keys).orderBy("_slice")
     from_other_slices = F.struct(
         *(_nearest("lag", name, slices).alias(name) for name in previous),
@@ -60,7 +62,6 @@ def scan_timelines(
     )
     borders = summaries.select(*piece, from_other_slices.alias("_border"))
 
-    sliced = rows.join(hot, list(keys), "left").withColumn("_slice", F.when(F.col("_hot"), slice_number).otherwise(0))
     inside, border = Window.partitionBy(*piece).orderBy(*order), F.col("_border")
     return sliced.join(borders, piece, "left").select(
         *rows.columns,
@@ -70,6 +71,37 @@ def scan_timelines(
     )
 
 
+def cut_into_slices(
+    rows: DataFrame, keys: Sequence[str], time: str, hot: DataFrame, summary: Sequence[Column] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with the start of their ``_slice``, and the aggregates ``summary`` of each hot key's slices.
+
+    A key that is not hot is a single slice.
+    """
+    piece = [*keys, "_slice"]
+
+    def cut(frame: DataFrame, crowded: DataFrame, width: timedelta) -> DataFrame:
+        marked = frame.join(crowded, crowded.drop("_hot").columns, "left")
+        start = F.when(F.col("_hot"), floor_time(time, width)).otherwise(F.col("_slice"))
+        return marked.withColumn("_slice", start).drop("_hot")
+
+    def summarize(frame: DataFrame) -> DataFrame:
+        return frame.groupBy(*piece).agg(F.count("*").alias("count"), *summary)
+
+    # The limit in hot_keys bounds this list.
+    crowded = F.broadcast(checkpointed(hot))
+    all_rows = rows.withColumn("_slice", F.timestamp_seconds(F.lit(0)))
+    hot_rows, summaries = all_rows.join(crowded, list(keys), "left_semi"), summarize(all_rows.limit(0))
+    for width in SLICE_WIDTHS:
+        if crowded.isEmpty():
+            break
+        all_rows, hot_rows = cut(all_rows, crowded, width), cut(hot_rows, crowded, width)
+        summaries = checkpointed(summarize(hot_rows))
+        least = _MIN_SHARE_TO_CUT_AGAIN * summaries.agg(F.zeroifnull(F.sum("count"))).first()[0]
+        crowded = hot_keys_by_count(summaries.where(F.col("count") > least), piece)
+    return all_rows, summaries
+
+
 def asof_join(
     probes: DataFrame,
     points: DataFrame,
@@ -115,6 +147,7 @@ class RangeJoin:
         self._keys, self._time = list(keys), F.col(time)
         spans = F.count("*").alias("count"), F.min(time).alias("first_time"), F.max(time).alias("last_time")
         self.extents = checkpointed(points.groupBy(*keys).agg(*spans))
+        self._point_count = self.extents.agg(F.zeroifnull(F.sum("count"))).first()[0]
         self._hot = hot_keys_by_count(self.extents, keys)
         marked = points.join(self._hot, self._keys, "left")
         self._points = marked.select(*points.columns, _cell(self._time).alias("_cell"))
@@ -129,9 +162,16 @@ class RangeJoin:
             .select(*ranges.columns, F.explode(F.sequence(_cell(start), _cell(end))).alias("_cell"))
         )
         # Size estimates ignore the explode above, so the hint keeps Spark from broadcasting its output.
-        pairs = cells.hint("merge").join(self._points, [*self._keys, "_cell"])
+        pairs = cells.hint("merge").join(self._points_in(cells), [*self._keys, "_cell"])
         return pairs.where(self._time.between(F.col("range_from"), F.col("range_to"))).drop("_cell")
 
+    def _points_in(self, cells: DataFrame) -> DataFrame:
+        """The points to shuffle. Of many, only those in ``cells``, if these are few enough to broadcast."""
+        touched = cells.select(*self._keys, "_cell").distinct()
+        if self._point_count <= MAX_BROADCAST_CELLS or touched.count() > MAX_BROADCAST_CELLS:
+            return self._points
+        return self._points.join(F.broadcast(touched), touched.columns, "left_semi")
+
 
 def count_in_ranges(ranges: DataFrame, points: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add the number of the key's ``points`` from ``range_from`` to ``range_to``, both included.

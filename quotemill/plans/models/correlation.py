@@ -18,10 +18,13 @@ from quotemill.operators.skew import lookup_join, spread
 from quotemill.plans.models.series import MIN_DAYS, centred, return_matrix
 from quotemill.session import checkpointed
 
-# A tile has about this many series on each side, and is multiplied in strips to keep its memory small.
+# A tile has up to about this many series on each side, and is multiplied in strips to keep its memory small.
 TILE_SIDE = 4096
 _STRIP_CELLS = 200_000
 
+# Even a class that would fit one tile is shared out among tasks.
+_MIN_GRID_SIDE = 3
+
 # A variance this small beside the sum of squares is cancellation error: the values are all equal.
 _CONSTANT = 1e-12
 
@@ -66,9 +69,11 @@ def compare_in_tiles(
     ``one_way`` says that a pair need meet only once, which halves a search of assets among themselves.
     """
     seekers, targets, cell = search
+    among_themselves = seekers is targets
 
     def shards(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(cell).agg(divide_up(F.count("*"), TILE_SIDE).alias(name))
+        count = F.greatest(divide_up(F.count("*"), TILE_SIDE), F.lit(_MIN_GRID_SIDE if among_themselves else 1))
+        return side.groupBy(cell).agg(count.alias(name))
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("asset_id"), F.col(count))
@@ -85,7 +90,7 @@ def compare_in_tiles(
     along_rows = dealt(seekers, True, own("rows"), every("columns"))
     along_columns = dealt(targets, False, every("rows"), own("columns"))
     members = along_rows.union(along_columns)
-    if one_way and seekers is targets:
+    if one_way and among_themselves:
         members = members.where(F.col("row") <= F.col("column"))
     return spread(members, [cell, "row", "column"]).groupBy(cell, "row", "column").applyInArrow(keep, schema)
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,10 @@ class TableSpec:
         """``rows`` with exactly this table's columns and types."""
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """This table without rows, in a form that the optimizer sees through."""
+        return self.conform(spark.range(1).withColumns(dict.fromkeys(self.column_names, F.lit(None)))).limit(0)
+
     def extended(self, extra: T.StructType, **changes: object) -> "TableSpec":
         """This table with ``extra`` columns at the end, and any other attribute changed."""
         return replace(self, schema=T.StructType([*self.schema, *extra]), **changes)

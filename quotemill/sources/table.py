@@ -195,7 +195,7 @@ class Table:
         overwrite = self._writer(self._dated(rows)).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         overwrite.parquet(self.folder.path)
         for day in _days_in(draft / "_emptied"):
-            self._scan().write.mode("overwrite").parquet(_day_folder(self.folder, day).path)
+            rows.limit(0).write.mode("overwrite").parquet(_day_folder(self.folder, day).path)
         draft.rename(attempt / "published")
         self.refresh_catalog()
 
@@ -212,12 +212,14 @@ class Table:
             return self._scan(attempt / "approved")
         if self.folder.exists():
             return self._scan(self.folder)
-        return self._scan() if self.seed is None else union_all([self._scan(), self.seed])
+        empty = self.spec.empty(self.root.spark)
+        return empty if self.seed is None else union_all([empty, self.seed])
 
     def _scan(self, *folders: Folder) -> DataFrame:
+        if not folders:
+            return self.spec.empty(self.root.spark)
         rows = self.root.spark.read.schema(self.spec.schema).parquet(*(folder.path for folder in folders))
-        # The limit tells the optimizer that a scan of nothing is empty.
-        return rows.select(*self.spec.column_names) if folders else rows.limit(0)
+        return rows.select(*self.spec.column_names)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DAY_COLUMN, utc_date(self.spec.dated_by)) if self.spec.dated_by else rows

@@ -66,6 +66,14 @@ def test_the_cell_search_finds_most_true_peers(spark, source):
     assert all(value == pytest.approx(exact[key, peer]) for key, peer, value in found)
 
 
+def test_the_cell_search_keeps_tight_groups_together(spark, source):
+    rng = np.random.default_rng(6)
+    returns = np.repeat(rng.normal(size=(40, 40)), 10, axis=0) + rng.normal(0, 0.2, size=(400, 40))
+    write_market(source, "stock", {key: [(1.0, 1.0, value) for value in row] for key, row in enumerate(returns)})
+    groups = comovement_groups(spark, source, full_search_limit=100)
+    assert_rows(groups, [(key, key // 10 * 10, 10) for key in range(400)])
+
+
 def test_the_market_factor_is_the_leading_singular_vector(spark, any_source):
     expected = []
     for asset_type, returns in daily_returns(any_source).groupby("asset_type"):

@@ -55,6 +55,18 @@ def test_scan_crosses_slice_borders(timelines):
     assert_rows(scanned, expected)
 
 
+def test_a_burst_is_cut_until_no_slice_is_hot(spark):
+    session = session_with(spark, {HOT_KEY_ROWS_SETTING: 100})
+    burst = [minute(90) + timedelta(microseconds=200 * number) for number in range(1, 3000)]
+    times = sorted([*burst, *map(minute, range(500))])
+    rows = session.createDataFrame([(1, time, 1) for time in times], "key int, time timestamp, one int")
+
+    _, slices = timeline.cut_into_slices(rows, ["key"], "time", hot_keys(rows, ["key"]))
+    assert slices.agg(F.max("count")).first()[0] <= 100
+    scanned = timeline.scan_timelines(rows, ["key"], ["time"], previous={"before": "time"}, running={"place": "one"})
+    assert_rows(scanned.select("time", "before", "place"), zip(times, [None, *times], range(1, len(times) + 1)))
+
+
 @pytest.mark.parametrize("join", [timeline.asof_join, timeline.asof_lookup])
 def test_asof_takes_the_latest_point_at_or_before(timelines, join):
     session, points, rows = timelines
@@ -64,7 +76,9 @@ def test_asof_takes_the_latest_point_at_or_before(timelines, join):
     assert_rows(matched, [(key, time, match) for (key, time, _), match in zip(ranges, latest)])
 
 
-def test_ranges_include_both_ends(timelines):
+@pytest.mark.parametrize("broadcast_limit", [0, 100], ids=["all points shuffled", "points pruned"])
+def test_ranges_include_both_ends(timelines, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(timeline, "MAX_BROADCAST_CELLS", broadcast_limit)
     session, points, rows = timelines
     frame, ranges = random_ranges(session)
     inside = [[(t, v) for k, t, v in rows if k == key and start <= t <= end] for key, start, end in ranges]

@@ -15,6 +15,7 @@ from quotemill.sources.warehouse import Warehouse
 FEATURES = ("momentum", "volatility", "liquidity")
 MIN_DAYS = 20
 
+_MIN_TASKS = 4
 _POINTS_PER_TASK = 200_000
 _ATTEMPTS = 10
 
@@ -77,7 +78,7 @@ def learn_centres(points: DataFrame, count: int) -> list[Point]:
     size = weighted.count()
     if size <= count:
         return sorted(row["point"] for row in weighted.collect())
-    laid_out = weighted.repartition(1 + size // _POINTS_PER_TASK, "point").sortWithinPartitions("point")
+    laid_out = weighted.repartition(_MIN_TASKS + size // _POINTS_PER_TASK, "point").sortWithinPartitions("point")
     training = laid_out.withColumn("features", array_to_vector(F.col("point")))
     for seed in range(_ATTEMPTS):
         model = KMeans(k=count, seed=seed, maxIter=200, tol=1e-3, weightCol="weight").fit(training)

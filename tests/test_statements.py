@@ -1,6 +1,7 @@
 """Every job that SQL can state gives the same rows as its statement, and every job can take empty tables."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -57,5 +58,10 @@ def test_the_comparison_notices_a_difference(wrong):
         assert_rows(wrong, [(1, 0.5)])
 
 
+def test_a_job_without_a_statement_has_tests_of_its_own():
+    tests = "".join(Path(__file__).with_name(name).read_text() for name in ("test_analytics.py", "test_models.py"))
+    assert [name for name in JOBS if name not in STATED and f"{name}(" not in tests] == []
+
+
 def test_every_job_says_what_it_does():
     assert all(inspect.getdoc(job) for job in all_jobs().values())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.keyed import union_all
-from quotemill.operators.skew import lookup_join
+from quotemill.operators.skew import broadcast_if_few
 
 
 class ConstraintError(ValueError):
@@ -44,7 +44,8 @@ def sharing_a_key(rows: DataFrame, *unique_keys: Sequence[str]) -> DataFrame:
     flags = [f"_copies_{number}" for number in range(len(unique_keys))]
     flagged = rows
     for keys, flag in zip(unique_keys, flags):
-        flagged = lookup_join(flagged, repeated_keys(rows, keys).withColumnRenamed("copies", flag), keys, "left")
+        repeated = broadcast_if_few(repeated_keys(rows, keys).withColumnRenamed("copies", flag))
+        flagged = flagged.join(repeated, list(keys), "left")
     return flagged.where(F.coalesce(*flags).isNotNull()).select(*rows.columns)
 
 

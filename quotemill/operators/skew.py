@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.session import checkpointed
+
 HOT_KEY_ROWS_SETTING = "spark.quotemill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
@@ -13,6 +15,9 @@ MAX_HOT_KEYS = 100_000
 
 SALTS = 512
 
+# Some 100 MB as a hash table of short keys.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold too many rows for one task, marked ``_hot`` and ready to be broadcast."""
@@ -36,6 +41,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Compute a table of keys, and mark it for broadcast if it proves small, so that its partner is not shuffled."""
+    keys = checkpointed(keys)
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """An inner ``lookup_join`` for a result that is next grouped by the same keys.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import first_not_null, last_not_null
 from quotemill.functions.instants import DAY, HOUR, floor_time, interval_number
 from quotemill.operators.keyed import union_all
-from quotemill.operators.skew import hot_keys, hot_keys_by_count, lookup_join
+from quotemill.operators.skew import MAX_BROADCAST_KEYS, hot_keys, hot_keys_by_count, lookup_join
 from quotemill.session import checkpointed
 
 # A hot key is cut into hours. A slice that is still hot is cut again by the next width, and so on.
@@ -24,9 +24,6 @@ SLICE_WIDTHS = [timedelta(seconds=seconds) for seconds in (3600, 60, 1, 0.01)]
 # Only slices above this share of the hot rows are cut again, which bounds how many slices a key can get.
 _MIN_SHARE_TO_CUT_AGAIN = 1e-4
 
-# About 100 MB as a hash table, with a numeric key.
-MAX_BROADCAST_CELLS = 1_000_000
-
 
 def scan_timelines(
     rows: DataFrame,
@@ -168,7 +165,7 @@ class RangeJoin:
     def _points_in(self, cells: DataFrame) -> DataFrame:
         """The points to shuffle. Of many, only those in ``cells``, if these are few enough to broadcast."""
         touched = cells.select(*self._keys, "_cell").distinct()
-        if self._point_count <= MAX_BROADCAST_CELLS or touched.count() > MAX_BROADCAST_CELLS:
+        if self._point_count <= MAX_BROADCAST_KEYS or touched.count() > MAX_BROADCAST_KEYS:
             return self._points
         return self._points.join(F.broadcast(touched), touched.columns, "left_semi")
 

@@ -11,7 +11,7 @@ from quotemill.functions.numbers import is_positive
 from quotemill.jobs import job
 from quotemill.operators.timeline import asof_lookup
 from quotemill.plans.warehouse.assets import of_type
-from quotemill.plans.warehouse.daily import ASSET_DAY, asset_days, daily_prices, with_close
+from quotemill.plans.warehouse.daily import ASSET_DAY, asset_days, read_daily, with_close
 from quotemill.schemas import ASSET_DIM, PRICE_FACT
 from quotemill.settings import CRYPTO
 from quotemill.sources.inputs import read_table
@@ -20,7 +20,7 @@ from quotemill.sources.inputs import read_table
 @job
 def aligned_daily_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Put coins and stocks on one daily calendar, carrying closes over weekends and gaps, rebased to 100."""
-    return carry_closes_forward(read_table(spark, source, PRICE_FACT))
+    return carry_closes_forward(read_daily(spark, source))
 
 
 @job
@@ -30,13 +30,13 @@ def prices_in_lead_coin(spark: SparkSession, source: str, *, max_age: timedelta
     return prices_in_asset(fact, most_quoted_coin(read_table(spark, source, ASSET_DIM), fact), max_age)
 
 
-def carry_closes_forward(fact: DataFrame) -> DataFrame:
+def carry_closes_forward(daily: DataFrame) -> DataFrame:
     """A row per asset and date, from its first close to the table's last date, with the close's age.
 
     Each close generates the dates up to the next one, so assets are never joined to a calendar.
     """
-    last_date = fact.agg(utc_date(F.max("snapshot_ts"))).scalar()
-    spans = with_close(daily_prices(fact)).select(
+    last_date = daily.agg(F.max("price_date")).scalar()
+    spans = with_close(daily).select(
         *ASSET_DAY,
         "close_price",
         F.date_sub(F.lead("price_date").over(asset_days()), 1).alias("until"),

@@ -11,7 +11,7 @@ from quotemill.jobs import job
 from quotemill.operators.skew import lookup_join
 from quotemill.plans.models.series import centred, return_matrix, return_series
 from quotemill.plans.serving.requests import COMPARISON, named_assets, read_request_tables
-from quotemill.plans.warehouse.daily import daily_prices
+from quotemill.plans.warehouse.daily import read_daily
 from quotemill.session import checkpointed
 
 _PAIR = ("asset_id_a", "asset_id_b")
@@ -20,9 +20,9 @@ _PAIR = ("asset_id_a", "asset_id_b")
 @job
 def comparison_correlations(spark: SparkSession, source: str, *, min_days: int = 10) -> DataFrame:
     """Correlate the daily returns of each pair of assets that some request names together."""
-    requests, assets, fact = read_request_tables(spark, source, COMPARISON)
+    requests, assets, _ = read_request_tables(spark, source, COMPARISON)
     pairs = compared_pairs(named_assets(requests, assets))
-    return correlate_pairs(pairs, checkpointed(return_series(daily_prices(fact), min_days=1)), min_days)
+    return correlate_pairs(pairs, checkpointed(return_series(read_daily(spark, source), min_days=1)), min_days)
 
 
 def compared_pairs(named: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from quotemill.functions.instants import as_utc, instant
 from quotemill.jobs import job
 from quotemill.plans.ingest.extract import as_payload, extract_batch
 from quotemill.plans.ingest.feeds import FEEDS, STOCK_FEED, stage_payloads
-from quotemill.plans.warehouse.assets import merge_assets, with_assets
-from quotemill.plans.warehouse.daily import DAILY_MEASURES, daily_prices
+from quotemill.plans.warehouse.assets import merge_assets
+from quotemill.plans.warehouse.daily import DAILY_MEASURES, read_daily
 from quotemill.plans.warehouse.load import merge_snapshots
 from quotemill.plans.warehouse.staged import conform, conform_stock, winning_snapshots
-from quotemill.schemas import ASSET_DIM, ASSET_KEY, PRICE_FACT, RAW_PAYLOADS
+from quotemill.schemas import ASSET_KEY, RAW_PAYLOADS
 from quotemill.settings import DEFAULT_NOW, STOCK
 from quotemill.sources.inputs import read_table
 from quotemill.sources.warehouse import STAR_SCHEMA, Warehouse
@@ -63,5 +63,4 @@ def _load(house: Warehouse, staged: DataFrame) -> None:
 
 
 def _named_daily_closes(house: Warehouse) -> DataFrame:
-    daily = with_assets(daily_prices(house.table(PRICE_FACT).read()), house.table(ASSET_DIM).read(), *ASSET_KEY)
-    return daily.select(*ASSET_KEY, "price_date", *DAILY_MEASURES)
+    return read_daily(house.spark, house.root.path, *ASSET_KEY).select(*ASSET_KEY, "price_date", *DAILY_MEASURES)

@@ -6,6 +6,7 @@ snapshots are not.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,14 +16,19 @@ from quotemill.functions.instants import utc_date
 from quotemill.functions.numbers import is_finite, is_positive
 from quotemill.jobs import job
 from quotemill.plans.warehouse.assets import with_assets
-from quotemill.schemas import ASSET_DIM, MEASURES, PRICE_FACT
-from quotemill.sources.inputs import read_table
+from quotemill.schemas import ASSET_DIM, DATE, MEASURES, PRICE_FACT, TEXT, TableSpec, columns
+from quotemill.sources.inputs import open_table, read_table
+from quotemill.sources.table import Table
+from quotemill.sources.warehouse import Warehouse
 
 DAILY_VIEW = "daily_price_fact"
 DAILY_MEASURES = ("close_price", "volume", "volume_usd", "return_1d")
 ASSET_DAY = ("asset_id", "price_date")
 CLASS_DAY = ("asset_type", "price_date")
 
+STORED_CLOSES = PRICE_FACT.extended(columns(price_date=DATE), name="closing_snapshots")
+STORED_VERSIONS = TableSpec("closing_snapshot_versions", columns(price_date=DATE, fact_version=TEXT))
+
 # ``daily_prices`` as the text of a catalog view.
 DAILY_VIEW_QUERY = """
     SELECT asset_id, price_date,
@@ -43,16 +49,42 @@ def daily_close(spark: SparkSession, source: str) -> DataFrame:
     return daily
 
 
+@job
+def store_daily_prices(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
+    """Store the daily closes of the days that have changed since the last run, and return all daily prices.
+
+    Jobs that read this warehouse then skip the intraday rows of those days. A day that a load rewrites
+    later is computed afresh until it is stored again, so a late run costs time but never correctness.
+    """
+    house = Warehouse(spark, warehouse, source=source, adopt=[PRICE_FACT])
+    fact = house.table(PRICE_FACT)
+    fact.create()
+    versions = fact.versions()
+    changed = versions.keys() - _days_with_stored_closes(fact)
+    house.table(STORED_CLOSES).rewrite_days(lambda _: closing_snapshots(fact.read(changed)), changed)
+    house.table(STORED_VERSIONS).replace(spark.createDataFrame(list(versions.items()), STORED_VERSIONS.schema))
+    return read_daily(spark, house.root.path)
+
+
 def read_daily(spark: SparkSession, source: str, *asset_columns: str) -> DataFrame:
     """A source's daily prices, with any columns of the dimension that are named."""
-    daily = daily_prices(read_table(spark, source, PRICE_FACT))
+    fact = open_table(spark, source, PRICE_FACT)
+    if stored := _days_with_stored_closes(fact):
+        computed = daily_prices(fact.read(fact.days() - stored))
+        daily = _as_daily(open_table(spark, source, STORED_CLOSES).read(stored)).unionByName(computed)
+    else:
+        daily = daily_prices(fact.read())
     return with_assets(daily, read_table(spark, source, ASSET_DIM), *asset_columns) if asset_columns else daily
 
 
 def daily_prices(fact: DataFrame) -> DataFrame:
     """The day's last snapshot, whatever it holds. Its measures are readings and are never summed."""
-    last = last_snapshots(fact, ["asset_id", utc_date("snapshot_ts").alias("price_date")])
-    return last.withColumnRenamed("return_24h", "return_1d").select(*ASSET_DAY, *DAILY_MEASURES)
+    return _as_daily(closing_snapshots(fact))
+
+
+def closing_snapshots(fact: DataFrame) -> DataFrame:
+    """Each asset's last snapshot of each UTC date, with that ``price_date``."""
+    return last_snapshots(fact, ["asset_id", utc_date("snapshot_ts").alias("price_date")])
 
 
 def last_snapshots(fact: DataFrame, group: Sequence[ColumnLike]) -> DataFrame:
@@ -88,3 +120,15 @@ def asset_days() -> WindowSpec:
 def class_days() -> WindowSpec:
     """A class's rows in date order, for tables already reduced to one row per class and day."""
     return Window.partitionBy("asset_type").orderBy("price_date")
+
+
+def _as_daily(closes: DataFrame) -> DataFrame:
+    return closes.withColumnRenamed("return_24h", "return_1d").select(*ASSET_DAY, *DAILY_MEASURES)
+
+
+def _days_with_stored_closes(fact: Table) -> set[date]:
+    """The days whose stored closes were taken from the fact as it is now."""
+    taken_from = Table(fact.root, STORED_VERSIONS)
+    if not taken_from.exists():
+        return set()
+    return {day for day, _ in fact.versions().items() & dict(taken_from.read().collect()).items()}

@@ -9,7 +9,7 @@ from quotemill.functions.instants import as_utc, instant, utc_date
 from quotemill.functions.numbers import is_finite
 from quotemill.jobs import job
 from quotemill.plans.warehouse.assets import of_type, with_assets
-from quotemill.plans.warehouse.daily import last_snapshots
+from quotemill.plans.warehouse.daily import closing_snapshots
 from quotemill.plans.warehouse.staged import DELIVERY_PRECEDENCE
 from quotemill.schemas import ASSET_DIM, ASSET_KEY, INSTANT, LONG, MEASURES, PRICE_FACT, STOCK_OHLCV, columns
 from quotemill.settings import CRYPTO, DEFAULT_NOW, DEFAULT_RANGE
@@ -101,5 +101,4 @@ def compact_bars(staged: DataFrame) -> DataFrame:
 def thin_before(fact: DataFrame, cutoff: datetime) -> DataFrame:
     """Keep every snapshot from ``cutoff`` on, and before it each asset's last of each UTC day."""
     old = F.col("snapshot_ts") < instant(cutoff)
-    closes = last_snapshots(fact.where(old), ["asset_id", utc_date("snapshot_ts")])
-    return fact.where(~old).unionByName(closes.select(*fact.columns))
+    return fact.where(~old).unionByName(closing_snapshots(fact.where(old)).drop("price_date"))

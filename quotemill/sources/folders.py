@@ -33,6 +33,11 @@ class Folder:
         entries = self._file_system.globStatus((self / pattern)._handle) or []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def first_name(self, pattern: str) -> str | None:
+        """The first of ``names``, without fetching the others."""
+        entries = self._file_system.globStatus((self / pattern)._handle)
+        return entries[0].getPath().getName() if entries else None
+
     def create(self) -> None:
         self._file_system.mkdirs(self._handle)
 

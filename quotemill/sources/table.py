@@ -85,6 +85,10 @@ class Table:
         """The dates that have a folder."""
         return {day for day in self._day_folders() if day}
 
+    def versions(self) -> dict[date, str | None]:
+        """A mark per day that changes whenever the day is rewritten, as Spark names each write's files anew."""
+        return {day: folder.first_name("part-*") for day, folder in self._day_folders().items() if day}
+
     def days_of(self, rows: DataFrame) -> set[date | None]:
         """The UTC dates under which ``rows`` would be stored. The calendar bounds their number."""
         return {day for (day,) in rows.select(utc_date(self.spec.dated_by)).distinct().collect()}

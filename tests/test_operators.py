@@ -78,7 +78,7 @@ def test_asof_takes_the_latest_point_at_or_before(timelines, join):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100], ids=["all points shuffled", "points pruned"])
 def test_ranges_include_both_ends(timelines, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(timeline, "MAX_BROADCAST_CELLS", broadcast_limit)
+    monkeypatch.setattr(timeline, "MAX_BROADCAST_KEYS", broadcast_limit)
     session, points, rows = timelines
     frame, ranges = random_ranges(session)
     inside = [[(t, v) for k, t, v in rows if k == key and start <= t <= end] for key, start, end in ranges]

@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from quotemill.plans.quality.audit import VIOLATIONS, warehouse_constraint_audit
 from quotemill.plans.warehouse.assets import upsert_asset_dim
 from quotemill.plans.warehouse.bootstrap import warehouse_bootstrap
 from quotemill.plans.warehouse.cycles import replay_feeds_to_daily_close, stock_ingest_cycle
-from quotemill.plans.warehouse.daily import daily_close
+from quotemill.plans.warehouse.daily import daily_close, store_daily_prices
 from quotemill.plans.warehouse.load import UNTIMED_TICKERS, backfill_intraday_fact, load_intraday_snapshot
 from quotemill.plans.warehouse.upkeep import export_price_history, thin_old_snapshots
 from quotemill.schemas import ASSET_DIM, COMPANIES, CRYPTO_TICKERS, PRICE_FACT, RAW_PAYLOADS, STOCK_OHLCV, UNIVERSE
@@ -145,6 +146,25 @@ def test_the_daily_close_is_the_last_snapshot_even_without_a_price(spark, source
     assert_rows(spark.table("daily_price_fact"), [(1, date(2024, 3, 9), None, 7.0, None, None)])
 
 
+def test_stored_daily_prices_are_used_only_while_they_are_current(spark, stored, warehouse):
+    def folders_read():
+        daily = daily_close(spark, warehouse)
+        assert_matches_statement(daily, daily_close, warehouse)
+        return {Path(file).parent.relative_to(f"file:{warehouse}").parts for file in daily.inputFiles()}
+
+    add_file(stored, PRICE_FACT, [(7, NOON, 1.0)])
+    add_file(stored, STOCK_OHLCV, [bar("03-13 11:55", 11.0)])
+    first, last = "utc_date=2024-03-01", "utc_date=2024-03-13"
+    store_daily_prices(spark, stored, warehouse=warehouse)
+    load_intraday_snapshot(spark, stored, warehouse=warehouse, now=NOON)
+    assert folders_read() == {("intraday_price_fact.parquet", first), ("closing_snapshots.parquet", last)}
+
+    before = data_files(f"{warehouse}/closing_snapshots.parquet")
+    store_daily_prices(spark, stored, warehouse=warehouse)
+    assert {path.parent.name for path in before - data_files(warehouse)} == {first}
+    assert folders_read() == {("closing_snapshots.parquet", first), ("closing_snapshots.parquet", last)}
+
+
 @pytest.mark.parametrize("name", ["cycle", "replay"])
 def test_a_whole_run_gives_the_same_tables_after_stops(spark, small_sample, warehouse, name):
     job = {"cycle": stock_ingest_cycle, "replay": replay_feeds_to_daily_close}[name]

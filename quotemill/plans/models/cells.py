@@ -21,6 +21,7 @@ TARGET_RECALL = 0.96
 
 _CALIBRATION_ASSETS = 500
 _TRAINING_ASSETS_PER_CELL = 40
+_SAMPLE_TASKS = 8
 
 # Every task gets the cell centres, so their number is bounded.
 _MAX_CELLS = 4096
@@ -38,16 +39,13 @@ def plan_searches(series: DataFrame, matches: int, full_search_limit: int | None
 
 def _nearby_search(series: DataFrame, size: int, matches: int) -> Search:
     directed = series.withColumn("direction", _direction(series))
-
-    def sample(wanted: int) -> DataFrame:
-        return checkpointed(directed.sample(min(1.0, wanted / size), seed=wanted))
-
     cells = min(_MAX_CELLS, max(2, math.isqrt(size)))
-    training = sample(cells * _TRAINING_ASSETS_PER_CELL).select(array_to_vector(F.col("direction")).alias("features"))
-    centres = np.array(KMeans(k=cells, initMode="random", maxIter=5, seed=0).fit(training).clusterCenters())
+    training = _sample(directed, cells * _TRAINING_ASSETS_PER_CELL / size)
+    vectors = training.select(array_to_vector(F.col("direction")).alias("features"))
+    centres = np.array(KMeans(k=cells, initMode="random", maxIter=5, seed=0).fit(vectors).clusterCenters())
 
     homes = checkpointed(directed.withColumn("cell", _nearest_cells(centres, 1)[0]).drop("direction"))
-    needed = _cells_needed(sample(_CALIBRATION_ASSETS), homes, centres, matches)
+    needed = _cells_needed(_sample(directed, _CALIBRATION_ASSETS / size), homes, centres, matches)
     nearby = checkpointed(directed.withColumn("cells", _nearest_cells(centres, needed)).drop("direction"))
     return Search(nearby.withColumn("cell", F.explode("cells")), homes, "cell")
 
@@ -61,7 +59,14 @@ def _cells_needed(sample: DataFrame, homes: DataFrame, centres: np.ndarray, matc
         .join(sample.select("asset_id", _nearest_cells(centres, len(centres)).alias("cells")), "asset_id")
     )
     (needed,) = located.agg(F.percentile(F.array_position("cells", F.col("cell")), TARGET_RECALL)).first()
-    return math.ceil(needed or len(centres))
+    # With its own cell alone, an asset on a border would never meet even its twin just across it.
+    return max(2, math.ceil(needed or len(centres)))
+
+
+def _sample(series: DataFrame, share: float) -> DataFrame:
+    """A sample that is drawn and laid out by the ids alone, so that the search repeats on any cluster."""
+    drawn = series.where(F.abs(F.hash("asset_id", F.lit("sample")) / 2**31) <= share)
+    return checkpointed(drawn.repartition(_SAMPLE_TASKS, "asset_id").sortWithinPartitions("asset_id"))
 
 
 def _direction(series: DataFrame) -> Column:

@@ -3,7 +3,8 @@
 Bars are corrected weeks late and trades repeat days apart, so a watermark would lose rows, and a
 state store without one would grow for ever. These jobs keep their state in the tables instead. A
 batch reads and rewrites only the days that it touches, and changes nothing if it is replayed. So
-arrival order, batch cuts and restarts do not affect the result.
+arrival order, batch cuts and restarts do not affect the result. The one exception is
+``stream_settled_closes``, which uses a watermark on purpose, to write each close only once.
 
 Each job catches up with its source, stops, and returns its table. Given ``every``, it runs until it
 is stopped and looks for new files at that interval. Either way it resumes from its checkpoint in

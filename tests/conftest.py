@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "20",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)

@@ -65,6 +65,9 @@ def test_the_cell_search_finds_most_true_peers(spark, source):
     assert len(true_pairs & {row[:2] for row in found}) >= 0.9 * len(true_pairs)
     assert all(value == pytest.approx(exact[key, peer]) for key, peer, value in found)
 
+    scattered = session_with(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False})
+    assert_rows(correlated_peers(scattered, source, full_search_limit=100).drop("peer_rank"), found)
+
 
 def test_the_cell_search_keeps_tight_groups_together(spark, source):
     rng = np.random.default_rng(6)

@@ -29,16 +29,13 @@ def price_series(spark: SparkSession, source: str, *, warehouse: str | None = No
     Stocks do not trade at night or at weekends, so an empty stock range moves to the stock's last
     data. The requests that get no row are stored with the reason in ``unanswered_price_requests``.
     """
-    return nest_points(price_points(spark, source, warehouse=warehouse), "request_id", *_HEADER)
+    return nest_points(*_resolve_requests(spark, source, warehouse))
 
 
 @job
 def price_points(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Do what ``price_series`` does, but with one row per point, for ranges too long to nest in a row."""
-    requests, assets, fact = read_request_tables(spark, source, PRICES)
-    points = _points_in_range(fact)
-    ranges = checkpointed(answerable_ranges(named_assets(requests, assets), points))
-    Warehouse(spark, warehouse).store("unanswered_price_requests", unanswered(requests, assets, ranges))
+    ranges, points = _resolve_requests(spark, source, warehouse)
     return points.join(ranges).select("request_id", *_HEADER, *POINT)
 
 
@@ -102,9 +99,14 @@ def answerable_ranges(ranges: DataFrame, points: RangeJoin) -> DataFrame:
     )
 
 
-def nest_points(points: DataFrame, *header: str) -> DataFrame:
-    """One row per series. A group holds nothing but the points of its own output row."""
-    return points.groupBy(*header).agg(F.sort_array(F.collect_list(F.struct(*POINT))).alias("points"))
+def nest_points(ranges: DataFrame, points: RangeJoin) -> DataFrame:
+    """One row per request. A group holds nothing but the points of its own output row.
+
+    Symbol and name are joined afterwards, rather than carried through the shuffle with every point.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(*POINT)))
+    nested = points.join(ranges).groupBy("request_id").agg(in_order.alias("points"))
+    return ranges.select("request_id", *_HEADER).hint("shuffle_hash").join(nested, "request_id")
 
 
 def outline_points(fact: DataFrame, width: timedelta) -> DataFrame:
@@ -129,5 +131,14 @@ def outline_points(fact: DataFrame, width: timedelta) -> DataFrame:
     return kept.select("asset_id", "snapshot_ts", "bucket_start", "close_price")
 
 
+def _resolve_requests(spark: SparkSession, source: str, warehouse: str | None) -> tuple[DataFrame, RangeJoin]:
+    """Store the unanswered requests, and return the others' ranges with the points to fill them from."""
+    requests, assets, fact = read_request_tables(spark, source, PRICES)
+    points = _points_in_range(fact)
+    ranges = checkpointed(answerable_ranges(named_assets(requests, assets), points))
+    Warehouse(spark, warehouse).store("unanswered_price_requests", unanswered(requests, assets, ranges))
+    return ranges, points
+
+
 def _points_in_range(fact: DataFrame) -> RangeJoin:
     return RangeJoin(fact.select("asset_id", *POINT), ["asset_id"], "snapshot_ts")

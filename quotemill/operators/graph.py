@@ -1,10 +1,14 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by hooking nodes to their least neighbour and jumping pointers (after Liu and Tarjan, 2019)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.skew import lookup_join
 from quotemill.session import checkpointed
+from quotemill.sources.scratch import scratch_tables
+
+# Nodes may be structs of a hundred bytes, so this is some 50 MB.
+MAX_BROADCAST_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,34 +17,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That smallest node has no row itself. Chains shrink geometrically from pass to pass, the edges
     never grow in number, and no node's neighbours are gathered in one task.
     """
-    ends = edges.columns
-    oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    edges = checkpointed(oriented.where(F.col("node") != F.col("other")).distinct())
-    while not _forms_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("other", "component")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node's larger neighbours at the least of the node and its neighbours."""
-    both_ways = edges.union(edges.select("other", "node"))
-    upward = lookup_join(both_ways.where(F.col("other") > F.col("node")), _least_neighbours(both_ways), ["node"])
-    return upward.select(F.col("other").alias("node"), F.least("node", "least").alias("other")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node and its smaller neighbours at the least of them."""
-    moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    downward = lookup_join(edges, _least_neighbours(edges), ["node"])
-    return downward.select(moved.alias("node"), F.col("least").alias("other")).distinct()
-
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("other").alias("least"))
-
-
-def _forms_stars(edges: DataFrame) -> bool:
-    """True once every node that points somewhere has just that one edge."""
-    ends = edges.select("node", F.lit(True).alias("points")).union(edges.select("other", F.lit(False)))
-    unsettled = ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("unsettled"))
-    return unsettled.where("unsettled").isEmpty()
+    with scratch_tables(edges.sparkSession, "components") as store:
+        edges = store(_oriented(edges.toDF("node", "other").withColumn("moved", F.lit(True))))
+        while True:
+            count, moved = edges.agg(F.count("*"), F.bool_or("moved")).first()
+            if not moved:
+                return checkpointed(edges.select("node", F.col("other").alias("component")).distinct())
+            edges = store(_contract(edges.drop("moved"), is_small=count <= MAX_BROADCAST_EDGES))
+
+
+def _contract(edges: DataFrame, is_small: bool) -> DataFrame:
+    """A node's parent is its least neighbour. An edge to it jumps to the grandparent; any other joins two parents."""
+    parents = edges.groupBy("node").agg(F.min("other"))
+    for end in ("node", "other"):
+        lookup = parents.toDF(end, f"{end}_parent")
+        edges = edges.join(F.broadcast(lookup), end, "left") if is_small else lookup_join(edges, lookup, [end], "left")
+    node = F.when(F.col("other") == F.col("node_parent"), F.col("node")).otherwise(F.col("node_parent"))
+    other = F.coalesce("other_parent", "other")
+    moved = (node != F.col("node")) | (other != F.col("other"))
+    return _oriented(edges.select(node.alias("node"), other.alias("other"), moved.alias("moved")))
+
+
+def _oriented(edges: DataFrame) -> DataFrame:
+    """Point each edge from its greater end to its lesser, and drop loops."""
+    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    return edges.where(F.col("node") != F.col("other")).select(*ends, "moved")

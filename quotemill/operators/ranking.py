@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quotemill.functions import ColumnLike
 from quotemill.operators.skew import lookup_join
 from quotemill.session import checkpointed
+from quotemill.sources.scratch import Store
 
 # The natural logarithm of any non-zero double lies between these.
 _LEAST_LOG, _GREATEST_LOG = -746.0, 710.0
@@ -31,21 +32,20 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnL
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], store: Store = checkpointed) -> DataFrame:
     """Add each row's ``position`` in the whole table, from 1 and without gaps.
 
     Range boundaries come from a sample and may differ when recomputed, so the sorted ranges are
-    checkpointed before they are counted. Only one count per range is collected.
+    stored before they are counted. Only one count per range is collected.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = checkpointed(
-        in_order.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    ranges = store(in_order.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
     sizes = sorted(ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (sizes[-1][0] + 1 if sizes else 1)
     for (number, first_serial, _), first in zip(sizes, accumulate((size for *_, size in sizes), initial=1)):
         shifts[number] = first - first_serial
-    return ranges.select(*rows.columns, (F.col("_serial") + F.lit(shifts)[F.col("_range")]).alias("position"))
+    shift = F.from_json(F.lit(str(shifts)), "array<long>")[F.col("_range")]
+    return ranges.select(*rows.columns, (F.col("_serial") + shift).alias("position"))
 
 
 def running_totals(

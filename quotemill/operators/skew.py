@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.session import checkpointed
+from quotemill.sources.scratch import Store
 
 HOT_KEY_ROWS_SETTING = "spark.quotemill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -41,9 +42,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, store: Store = checkpointed) -> DataFrame:
     """Compute a table of keys, and mark it for broadcast if it proves small, so that its partner is not shuffled."""
-    keys = checkpointed(keys)
+    keys = store(keys)
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 

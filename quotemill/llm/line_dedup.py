@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.expressions import computed_once, document_key, running_sums
 from quotemill.llm.suffix_array import suffix_array
-from quotemill.operators.ranking import number_rows
 from quotemill.operators.skew import lookup_join
 from quotemill.session import checkpointed
+from quotemill.sources.scratch import Store, scratch_tables
 
 
 def remove_repeated_lines(docs: DataFrame, *, min_chars: int = 50) -> DataFrame:
@@ -31,16 +31,13 @@ def remove_repeated_lines(docs: DataFrame, *, min_chars: int = 50) -> DataFrame:
     """
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")
-    stretches = checkpointed(_repeated_stretches(docs).where(F.element_at("ends", -1) >= min_chars))
-    originals = checkpointed(stretches.groupBy("symbols", "ends").agg(F.min("sequence").alias("sequence")))
-    whole_copies = stretches.select("sequence", F.lit(0).alias("offset"), F.size("symbols").alias("length")).join(
-        originals, "sequence", "left_anti"
-    )
-    removed = _line_numbers(whole_copies.unionByName(_later_copies(originals, min_chars)))
+    with scratch_tables(docs.sparkSession, "lines") as store:
+        stretches = store(_repeated_stretches(docs, store)).where(F.element_at("ends", -1) >= min_chars)
+        originals = store(stretches.groupBy("symbols", "ends").agg(F.min("sequence").alias("sequence")))
+        removed = checkpointed(_line_numbers(stretches, originals, _later_copies(originals, min_chars, store)))
 
     rows = docs.drop("n_lines", "removed_lines")
-    joined = rows.join(removed.hint("rebalance"), document_key() == removed["document"], "left")
-    joined = joined.drop(removed["document"])
+    joined = rows.join(removed, document_key() == removed["document"], "left").drop(removed["document"])
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
@@ -60,58 +57,55 @@ def _lines() -> Column:
     return F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
 
 
-def _repeated_stretches(docs: DataFrame) -> DataFrame:
+def _repeated_stretches(docs: DataFrame, store: Store) -> DataFrame:
     """The longest runs of lines that each occur more than once.
 
     A stretch has its place as ``sequence``, its line ids as ``symbols``, and in ``ends`` its characters
     up to the end of each line.
     """
-    described = F.transform(
-        _lines(), lambda line: F.struct(F.unhex(F.md5(line)).alias("id"), (F.length(line) + 1).alias("chars"))
-    )
-    documents = checkpointed(docs.select(document_key().alias("document"), described.alias("lines")).distinct())
-    lines = documents.select("document", F.posexplode("lines").alias("number", "line")).select(
-        "document", "number", "line.*"
-    )
+
+    def describe(line: Column, number: Column) -> Column:
+        return F.struct(number.alias("number"), F.unhex(F.md5(line)).alias("id"), (F.length(line) + 1).alias("chars"))
+
+    documents = store(docs.select(document_key().alias("document"), F.transform(_lines(), describe).alias("lines")))
+    lines = documents.select("document", F.inline("lines"))
     repeated_ids = lines.groupBy("id").count().where(F.col("count") > 1).select("id")
-    unique_before = F.col("number") - F.row_number().over(Window.partitionBy("document").orderBy("number"))
+    in_order = F.sort_array(F.collect_set(F.struct("number", "id", "chars")))
+    repeated = lookup_join(lines, repeated_ids, ["id"], "left_semi").groupBy("document").agg(in_order.alias("lines"))
     stretches = (
-        lookup_join(lines, repeated_ids, ["id"], "left_semi")
-        .withColumn("unique_before", unique_before)
-        .groupBy("document", "unique_before")
-        .agg(F.min("number").alias("line"), F.sort_array(F.collect_list(F.struct("number", "id", "chars"))).alias("run"))
+        repeated.select("document", F.posexplode("lines").alias("repeated_before", "line"))
+        .groupBy("document", F.col("line.number") - F.col("repeated_before"))
+        .agg(F.sort_array(F.collect_list("line")).alias("run"))
     )
     return stretches.select(
-        F.struct("document", "line").alias("sequence"),
+        F.struct("document", F.col("run")[0]["number"].alias("line")).alias("sequence"),
         F.col("run.id").alias("symbols"),
         running_sums(F.col("run.chars")).alias("ends"),
     )
 
 
-def _later_copies(stretches: DataFrame, min_chars: int) -> DataFrame:
+def _later_copies(stretches: DataFrame, min_chars: int, store: Store) -> DataFrame:
     """The ``sequence``, ``offset`` and ``length`` of all but the first copy in each common-prefix interval.
 
-    At a given depth, an interval is a run of consecutive ranks whose ``lcp`` reaches that depth. Its
-    smallest ``lcp`` is the full length of the repeat.
+    At a given depth, an interval is a run of consecutive ranks whose ``lcp`` reaches that depth, and is named
+    by the prefix that they share. Its smallest ``lcp`` is the full length of the repeat.
     """
-    neighbours = suffix_array(stretches).join(_deciding_depths(stretches, min_chars), "suffix")
-    depths = F.sequence("least_depth", F.least("greatest_depth", "lcp"))
-    deep = checkpointed(neighbours.where(F.col("lcp") >= F.col("least_depth")).withColumn("depth", F.explode(depths)))
-    members = number_rows(deep, ["depth", "rank"]).select(
-        F.struct("depth", F.col("rank") - F.col("position")).alias("interval"),
-        F.explode(F.array("suffix", "previous")).alias("copy"),
-        "lcp",
+    neighbours = suffix_array(stretches.withColumn("notes", _deciding_prefixes(min_chars)), store)
+    members = (
+        neighbours.select("suffix", "previous", "lcp", F.inline("note"))
+        .where(F.col("lcp") >= F.col("depth"))
+        .select("interval", "lcp", F.explode(F.array("suffix", "previous")).alias("copy"))
     )
     intervals = members.groupBy("interval").agg(F.min("copy").alias("first"), F.min("lcp").alias("length"))
     copies = lookup_join(members, intervals, ["interval"])
     return copies.where(F.col("copy") != F.col("first")).select("copy.sequence", "copy.offset", "length")
 
 
-def _deciding_depths(stretches: DataFrame, min_chars: int) -> DataFrame:
-    """For each suffix, the range of depths at which its intervals can decide a line.
+def _deciding_prefixes(min_chars: int) -> Column:
+    """For each suffix of a stretch, the ``depth`` and name of every ``interval`` that can decide on a line.
 
-    The least is the number of lines that make ``min_chars``. Deeper intervals matter for the short lines
-    that follow, until the next suffix has enough characters to take over.
+    The least depth is the number of lines that make ``min_chars``. Deeper intervals matter for the short
+    lines that follow, until the next suffix has enough characters to take over.
     """
     ends = F.col("ends")
 
@@ -120,22 +114,35 @@ def _deciding_depths(stretches: DataFrame, min_chars: int) -> DataFrame:
         too_short = F.filter(F.sequence(at, at + min_chars - 1), lambda line: F.get(ends, line) < target)
         return F.when(ends[at] >= target, 1).otherwise(F.size(too_short) + 1)
 
-    def ranges(needed: Column) -> Column:
-        return F.transform(needed, lambda least, at: F.array(least, F.greatest(least, F.get(needed, at + 1))))
+    def prefix(at: Column, depth: Column) -> Column:
+        ids = F.transform(F.sequence(at, at + depth - 1), lambda line: F.get("symbols", line))
+        return F.struct(depth.alias("depth"), F.array(F.xxhash64(ids), F.xxhash64(depth, ids)).alias("interval"))
 
-    depths = F.posexplode(computed_once(F.transform(ends, lines_needed), ranges)).alias("offset", "depths")
-    return stretches.select("sequence", depths).select(
-        F.struct("sequence", "offset").alias("suffix"),
-        F.col("depths")[0].alias("least_depth"),
-        F.col("depths")[1].alias("greatest_depth"),
-    )
+    def prefixes(needed: Column) -> Column:
+        def of_suffix(least: Column, at: Column) -> Column:
+            return F.transform(F.sequence(least, F.greatest(least, F.get(needed, at + 1))), lambda n: prefix(at, n))
+
+        return F.transform(needed, of_suffix)
 
+    return computed_once(F.transform(ends, lines_needed), prefixes)
 
-def _line_numbers(copies: DataFrame) -> DataFrame:
-    """Each ``document`` with its ``removed_lines``. Overlaps are trimmed first, so no line is listed twice."""
+
+def _line_numbers(stretches: DataFrame, originals: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each ``document`` with its ``removed_lines``: those of a stretch that is no original, or of a copy inside one.
+
+    A sweep along the document counts the spans that are open, so overlaps list no line twice.
+    """
+    whole = {"offset": F.lit(0), "length": F.size("symbols")}
     start = F.col("sequence.line") + F.col("offset")
-    spans = copies.select("sequence.document", start.alias("start"), (start + F.col("length")).alias("end"))
-    earlier = Window.partitionBy("document").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    trimmed = spans.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where("start < end")
-    numbers = F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1)))
-    return trimmed.groupBy("document").agg(F.sort_array(numbers).alias("removed_lines"))
+
+    def borders(spans: DataFrame, weight: int) -> DataFrame:
+        ends = F.stack(F.lit(2), start, F.lit(weight), start + F.col("length"), F.lit(-weight))
+        return spans.select("sequence.document", ends.alias("line", "change"))
+
+    events = borders(stretches.withColumns(whole), 1).union(borders(originals.withColumns(whole), -1))
+    along = Window.partitionBy("document").orderBy("line")
+    swept = events.union(borders(copies, 1)).withColumns(
+        {"open": F.sum("change").over(along), "next": F.lead("line").over(along)}
+    )
+    numbers = F.sort_array(F.flatten(F.collect_list(F.sequence("line", F.col("next") - 1))))
+    return swept.where("open > 0 AND next > line").groupBy("document").agg(numbers.alias("removed_lines"))

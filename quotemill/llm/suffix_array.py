@@ -1,9 +1,9 @@
 """A suffix array with longest common prefixes, by prefix doubling in DataFrame operations (Manber and Myers, 1993).
 
-Suffixes are first ranked by their opening symbols. Each pass then ranks them by twice as many, as the
-pair of a suffix's rank and the rank of the suffix that starts where the first rank ends. Sequences
-without a tied suffix leave early. Equal keys are counted before they are sorted, so no symbol or run
-is too frequent.
+Suffixes are first compared by their *head*, their opening symbols. Each pass then ranks them by twice as
+many, as the pair of a suffix's rank and the rank of the suffix that starts where the first rank ends.
+Sequences without a tied suffix leave early. Equal keys are counted before they are sorted, so no symbol or
+run is too frequent.
 """
 
 from functools import reduce
@@ -12,34 +12,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.ranking import number_rows
-from quotemill.session import checkpointed
+from quotemill.sources.scratch import Store
 
 
-def suffix_array(sequences: DataFrame, head: int = 16) -> DataFrame:
-    """Sort all suffixes of a table of a unique ``sequence`` key and its non-null ``symbols``.
+def suffix_array(sequences: DataFrame, store: Store, head: int = 16) -> DataFrame:
+    """Sort all suffixes of a table of a unique ``sequence`` key, its non-null ``symbols``, and as many ``notes``.
 
     There is one row for each suffix but the smallest: its ``rank`` from 2, the ``suffix`` as a struct of
-    ``sequence`` and ``offset``, the ``previous`` suffix in sorted order, and ``lcp``, the length of their
-    longest common prefix. The first pass compares ``head`` symbols, and the passes grow in number with the
-    logarithm of the longest repeat.
+    ``sequence`` and ``offset``, its ``note``, the ``previous`` suffix in sorted order, and ``lcp``, the length
+    of their longest common prefix. The passes grow in number with the logarithm of the longest repeat.
     """
     symbols = F.col("symbols")
     heads = F.transform(symbols, lambda _, at: F.array_compact(F.array(*(F.get(symbols, at + n) for n in range(head)))))
-    suffixes = sequences.select("sequence", F.size(symbols).alias("size"), F.posexplode(heads).alias("offset", "key"))
-
-    levels = [_rank(suffixes.withColumn("ranks", F.array().cast("array<long>")), head)]
-    while not levels[-1].where("tied").isEmpty():
-        span = head << (len(levels) - 1)
-        levels.append(_rank(_pair_ranks(levels[-1], span), 2 * span))
-    return _common_prefixes(_neighbours(levels), levels, head)
-
-
-def _rank(suffixes: DataFrame, span: int) -> DataFrame:
-    """Append to ``ranks`` a number in the order of ``key``. A suffix is ``tied`` if another shares ``span`` symbols."""
+    entries = F.posexplode(F.arrays_zip(heads.alias("key"), "notes")).alias("offset", "entry")
+    suffixes = sequences.select("sequence", F.size(symbols).alias("size"), entries).select(
+        "sequence", "size", "offset", "entry.key", F.col("entry.notes").alias("note")
+    )
+    levels = _doubled_ranks(suffixes.drop("note"), head, store)
+    pairs = store(_neighbours(suffixes, levels, store))
+    if not levels:
+        return pairs
+    return pairs.where(F.col("lcp") < head).union(store(_long_prefixes(pairs.where(F.col("lcp") == head), levels, head)))
+
+
+def _doubled_ranks(suffixes: DataFrame, head: int, store: Store) -> list[DataFrame]:
+    """Level n ranks the suffixes by ``head << n`` symbols, in the sequences that still have a tie to break."""
+    tied_heads = store(_keys(suffixes.where(F.size("key") == head), head).where("tied"))
+    if tied_heads.isEmpty():
+        return []
+    unfinished = suffixes.join(tied_heads, "key", "left_semi").select("sequence")
+    pending = suffixes.join(unfinished, "sequence", "left_semi").withColumn("ranks", F.array().cast("array<long>"))
+    levels: list[DataFrame] = []
+    while True:
+        span, pending = head << len(levels), store(pending)
+        keys = store(_keys(pending, span).orderBy("key").withColumn("rank", F.monotonically_increasing_id()))
+        levels.append(pending.join(keys, "key").withColumn("ranks", F.array_append("ranks", F.col("rank"))))
+        if keys.where("tied").isEmpty():
+            return levels
+        pending = _pair_ranks(levels[-1], span)
+
+
+def _keys(suffixes: DataFrame, span: int) -> DataFrame:
+    """Each ``key``, which stands for up to ``span`` symbols. It is ``tied`` if it may hide a difference."""
     tied = (F.count("*") > 1) & (F.min(F.col("size") - F.col("offset")) >= span)
-    keys = suffixes.groupBy("key").agg(tied.alias("tied")).orderBy("key")
-    ranked = suffixes.join(checkpointed(keys.withColumn("rank", F.monotonically_increasing_id())), "key")
-    return checkpointed(ranked.withColumn("ranks", F.array_append("ranks", F.col("rank"))))
+    return suffixes.groupBy("key").agg(tied.alias("tied"))
 
 
 def _pair_ranks(level: DataFrame, span: int) -> DataFrame:
@@ -49,22 +65,28 @@ def _pair_ranks(level: DataFrame, span: int) -> DataFrame:
     return paired.where("unfinished").select("sequence", "size", "offset", "key", "ranks")
 
 
-def _neighbours(levels: list[DataFrame]) -> DataFrame:
-    """Each suffix with the one before it. A later rank only breaks the ties of the earlier ones."""
-    histories = reduce(DataFrame.union, (level.select(_place().alias("suffix"), "ranks") for level in levels))
-    ordered = number_rows(histories.groupBy("suffix").agg(F.max("ranks").alias("ranks")), ["ranks", "suffix"])
-    previous = ordered.select((F.col("position") + 1).alias("rank"), F.col("suffix").alias("previous"))
-    return ordered.select(F.col("position").alias("rank"), "suffix").join(previous, "rank")
+def _neighbours(suffixes: DataFrame, levels: list[DataFrame], store: Store) -> DataFrame:
+    """Each suffix with the one before it, and the common prefix of their heads. Ranks break the heads' ties."""
+    placed, order = suffixes.select(_place().alias("suffix"), "key", "note"), ["key", "suffix"]
+    if levels:
+        histories = reduce(DataFrame.union, (level.select(_place().alias("suffix"), "ranks") for level in levels))
+        longest = store(histories.groupBy("suffix").agg(F.max("ranks").alias("ranks")))
+        placed, order = placed.join(longest, "suffix", "left"), ["key", "ranks", "suffix"]
+    ordered = number_rows(placed, order, store).withColumnRenamed("position", "rank")
+    previous = ordered.select(F.col("rank") + 1, "suffix", "key").toDF("rank", "previous", "previous_key")
+    lcp = _common_length("key", "previous_key")
+    return ordered.join(previous, "rank").select("rank", "suffix", "note", "previous", lcp.alias("lcp"))
 
 
-def _common_prefixes(pairs: DataFrame, levels: list[DataFrame], head: int) -> DataFrame:
+def _long_prefixes(pairs: DataFrame, levels: list[DataFrame], head: int) -> DataFrame:
     """Skip ever shorter spans while both suffixes have the same rank for them, then compare single symbols."""
-    pairs = pairs.withColumn("lcp", F.lit(0))
+    names = pairs.columns
     for number in reversed(range(len(levels) - 1)):
+        skipped = F.when(F.col("of_suffix") == F.col("of_previous"), head << number).otherwise(0)
         compared = _values_ahead(pairs, levels[number].where("tied"), "rank")
-        pairs = _advance(compared, F.when(F.col("of_suffix") == F.col("of_previous"), head << number))
-    same = F.zip_with("of_suffix", "of_previous", lambda one, other: one.eqNullSafe(other))
-    return _advance(_values_ahead(pairs, levels[0], "key"), F.array_position(F.array_append(same, False), False) - 1)
+        pairs = compared.withColumn("lcp", F.col("lcp") + skipped).select(*names)
+    rest = F.coalesce(_common_length("of_suffix", "of_previous"), F.lit(0))
+    return _values_ahead(pairs, levels[0], "key").withColumn("lcp", F.col("lcp") + rest).select(*names)
 
 
 def _values_ahead(pairs: DataFrame, level: DataFrame, column: str) -> DataFrame:
@@ -76,9 +98,9 @@ def _values_ahead(pairs: DataFrame, level: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _advance(pairs: DataFrame, symbols: Column) -> DataFrame:
-    lcp = F.col("lcp") + F.coalesce(symbols.cast("int"), F.lit(0))
-    return pairs.select("rank", "suffix", "previous", lcp.alias("lcp"))
+def _common_length(one: str, other: str) -> Column:
+    same = F.zip_with(one, other, lambda left, right: left.eqNullSafe(right))
+    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
 
 def _place() -> Column:

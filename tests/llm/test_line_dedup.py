@@ -5,6 +5,7 @@ from os.path import commonprefix
 from quotemill.llm.line_dedup import remove_repeated_lines
 from quotemill.llm.queries import deduplicated_lines
 from quotemill.llm.suffix_array import suffix_array
+from quotemill.session import checkpointed
 from tests.llm.corpus import ODD_TEXTS, documents, read
 from tests.support import assert_rows, rows_of
 
@@ -29,13 +30,15 @@ def test_the_suffix_array_is_sorted_and_has_exact_common_prefixes(spark):
     generator = random.Random(6)
     sequences = [generator.choices("ab", k=generator.randrange(1, 14)) for _ in range(25)] + [["a"] * 15, ["c", "d"]]
     sequences += sequences[:3]
-    built = suffix_array(spark.createDataFrame(enumerate(sequences), "sequence int, symbols array<string>"), head=2)
+    given = spark.createDataFrame(enumerate(sequences), "sequence int, symbols array<string>")
+    built = suffix_array(given.withColumn("notes", given["symbols"]), checkpointed, head=2).collect()
 
     def spelled(place):
         return sequences[place.sequence][place.offset :]
 
     ordered = sorted(symbols[start:] for symbols in sequences for start in range(len(symbols)))
-    found = sorted((row.rank, spelled(row.previous), spelled(row.suffix), row.lcp) for row in built.collect())
+    found = sorted((row.rank, spelled(row.previous), spelled(row.suffix), row.lcp) for row in built)
+    assert all(row.note == spelled(row.suffix)[0] for row in built)
     assert found == [(rank, *pair, len(commonprefix(pair))) for rank, pair in enumerate(pairwise(ordered), 2)]
 
 

@@ -15,7 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.blocks import Columns, add_columns, map_blocks, nest, owners_of, readable, texts_of, unnest
+from quotemill.llm.blocks import (
+    Columns,
+    add_columns,
+    map_blocks,
+    map_groups,
+    nest,
+    owners_of,
+    readable,
+    texts_of,
+    unnest,
+)
 from quotemill.llm.expressions import bounded_sample
 from quotemill.llm.words import bytes_of
 
@@ -52,9 +62,9 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, *, training_rows: int = 3000, feature_bits: int = 11) -> LanguageModel:
     """Fit the bit classifiers, by ridge regression, to the ``text`` and ``lang`` of labelled documents.
 
-    At most ``training_rows`` whole texts are used, in equal shares for each language. Only their
-    ``2 ** feature_bits`` features are collected. Raise both for dozens of languages. Rows without a
-    language or without a letter teach nothing.
+    At most ``training_rows`` whole texts are used, in equal shares for each language. One task fits the model
+    to their ``2 ** feature_bits`` features. Raise both for dozens of languages. Rows without a language or
+    without a letter teach nothing.
     """
     usable = readable(labelled.select("doc_id", "text", F.col("lang").cast("string")))
     sample = bounded_sample(usable, training_rows, F.struct("doc_id", "text"), F.col("lang"))
@@ -65,11 +75,17 @@ def train_language_model(labelled: DataFrame, *, training_rows: int = 3000, feat
         features = ngram_features(texts_of(block), cells).astype(np.float32)
         return block.column("lang"), block.column("lot"), nest(features.ravel(), np.arange(len(block) + 1) * cells)
 
+    def fit(table: pa.Table) -> Columns:
+        table = table.sort_by([("lang", "ascending"), ("lot", "ascending")])
+        languages, labels = np.unique(table["lang"].to_numpy(), return_inverse=True)
+        matrices = _fit(design_codewords(len(languages)), labels, unnest(table["features"])[0].reshape(-1, cells))
+        return [[values.tolist()] for values in (languages, *matrices)]
+
     fields = "lang string, lot long, features array<float>"
-    table = map_blocks(sample.withColumn("lot", F.xxhash64("text")), "text", fields, describe).toArrow()
-    table = table.sort_by([("lang", "ascending"), ("lot", "ascending")])
-    languages, labels = np.unique(table["lang"].to_numpy(), return_inverse=True)
-    return _fit(languages.tolist(), labels, unnest(table["features"])[0].reshape(-1, cells))
+    described = map_blocks(sample.withColumn("lot", F.xxhash64("text")), "text", fields, describe)
+    fields = "languages array<string>, classifiers array<array<double>>, bit_weights array<array<double>>"
+    ((languages, classifiers, bit_weights),) = map_groups(described, [], fields, fit).collect() or [([], [], [])]
+    return LanguageModel(languages, design_codewords(len(languages)), np.array(classifiers), np.array(bit_weights))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, min_margin: float = 0.03) -> DataFrame:
@@ -125,9 +141,10 @@ def design_codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
-def _fit(languages: list[str], labels: np.ndarray, features: np.ndarray) -> LanguageModel:
-    codewords, sizes = design_codewords(len(languages)), np.bincount(labels)
-    balance = np.sqrt(sizes.max(initial=0) / sizes[labels])[:, None]
+def _fit(codewords: np.ndarray, labels: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The classifiers, with every language weighing the same, and each bit's weight for each language."""
+    sizes = np.bincount(labels)
+    balance = np.sqrt(sizes.max() / sizes[labels])[:, None]
     balanced, targets = features * balance, codewords[labels]
     if len(balanced) < balanced.shape[1]:
         classifiers = balanced.T @ _ridge_solve(balanced @ balanced.T, targets * balance)
@@ -135,7 +152,7 @@ def _fit(languages: list[str], labels: np.ndarray, features: np.ndarray) -> Lang
         classifiers = _ridge_solve(balanced.T @ balanced, balanced.T @ (targets * balance))
     times_right = np.ones(codewords.shape)
     np.add.at(times_right, labels, balanced @ classifiers * targets > 0)
-    return LanguageModel(languages, codewords, classifiers, times_right / times_right.sum(axis=1, keepdims=True))
+    return classifiers, times_right / times_right.sum(axis=1, keepdims=True)
 
 
 def _ridge_solve(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -33,7 +33,7 @@ def splitter(pattern: str = STANDARD_PATTERN) -> Splitter:
 
 def _character_classes() -> np.ndarray:
     """The class of every code point, by the Unicode version of the ``regex`` package."""
-    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     classes = np.full(len(characters), _OTHER, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_BLANK, r"\s+")):
         for run in regex.finditer(pattern, characters):

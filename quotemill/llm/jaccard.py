@@ -9,20 +9,15 @@ token-group matrix, and each opens only the groups that qualify.
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm import shingles, token_groups
+from quotemill.llm import set_tiles, shingles, token_groups
 from quotemill.llm.expressions import document_key
 from quotemill.operators.graph import connected_components
-from quotemill.operators.ranking import top_per_group
 from quotemill.operators.skew import broadcast_if_few, lookup_join
 from quotemill.session import checkpointed
-
-# The most central members of a group are opened first. They usually connect all of it.
-_PILOTS = 64
-
-_SEAT = ("set_id", "weight", "group")
+from quotemill.sources.scratch import Store, scratch_tables
 
 
 def near_duplicate_components(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -57,88 +52,66 @@ def similar_classes(docs: DataFrame, *, width: int = 5, threshold: float = 0.8)
 
     A family of n near copies has up to n(n - 1) / 2 links. ``near_duplicate_components`` does without them.
     """
-    index = _Index.of(docs, width, threshold)
-    links = index.open(token_groups.deal_tiles(index.openings, index.sets.select(*_SEAT)), token_groups.every_link)
-    for side in ("set_id", "other_id"):
-        links = links.join(index.candidates.select(F.col("set_id").alias(side), F.col("document").alias(f"of_{side}")), side)
-    ends = ("of_set_id", "of_other_id")
-    pairs = links.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
-    return pairs.select(F.col("one.doc_id").alias("class_id"), F.col("other.doc_id").alias("other_class_id"))
+    with scratch_tables(docs.sparkSession, "jaccard") as store:
+        index = _Index.of(docs, width, threshold, store)
+        links = index.between_classes(set_tiles.every_link(index.seats, index.threshold))
+        pairs = links.select(F.least(*links.columns).alias("one"), F.greatest(*links.columns).alias("other")).distinct()
+        return checkpointed(pairs.select("one.document.doc_id", "other.document.doc_id").toDF("class_id", "other_class_id"))
 
 
 @dataclass(frozen=True)
 class _Index:
-    """All ``rows``, their ``classes``, the ``candidates`` among those, their ``sets``, and the groups to open."""
+    """All ``rows``, the classes that are ``candidates``, their ``sets``, and their ``seats`` in the groups to open."""
 
     threshold: Fraction
     rows: DataFrame
-    classes: DataFrame
     candidates: DataFrame
     sets: DataFrame
-    openings: DataFrame
+    seats: DataFrame
 
     @classmethod
-    def of(cls, docs: DataFrame, width: int, similarity: float) -> "_Index":
+    def of(cls, docs: DataFrame, width: int, similarity: float, store: Store) -> "_Index":
         if width < 1 or not 0 < similarity <= 1:
             raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
         threshold = Fraction(similarity).limit_denominator(10_000)
         texts = docs.select(document_key().alias("document"), F.col("text").cast("string"))
         rows = checkpointed(shingles.describe_sets(texts, width, threshold))
-        classes = rows.where("size > 0").groupBy("fingerprint", "size", "screened").agg(F.min("document").alias("document"))
 
-        screened = rows.agg(F.sum("screened")).first()[0] or 0
-        linkable = shingles.without_loners(classes, texts, width, threshold, screened)
-        candidates = broadcast_if_few(linkable.select("document", "size", F.monotonically_increasing_id().alias("set_id")))
-        entries = shingles.list_shingles(texts.join(candidates, "document").select("set_id", "text").distinct(), width)
-        sets = checkpointed(token_groups.grouped_sets(entries, candidates.select("set_id", "size"), threshold))
-        return cls(threshold, rows, classes, candidates, sets, checkpointed(token_groups.qualifying_groups(sets, threshold)))
+        classes = shingles.without_loners(rows, texts, width, threshold).groupBy("fingerprint", "size")
+        numbered = classes.agg(F.min("document").alias("document")).withColumn("set_id", F.monotonically_increasing_id())
+        candidates = broadcast_if_few(numbered, store)
+        entries = store(shingles.list_shingles(texts.join(candidates, "document").select("set_id", "text"), width))
+        sets = store(token_groups.grouped_sets(entries, candidates.select("set_id", "size"), threshold))
 
-    def open(self, seats: DataFrame, report: token_groups.Report) -> DataFrame:
-        return token_groups.open_tiles(seats, self.sets, self.threshold, report)
+        visits = sets.drop("group").join(broadcast_if_few(token_groups.qualifying_groups(sets), store), "set_id")
+        seats = sets.withColumn("answers", F.lit(True)).unionByName(visits.withColumn("answers", F.lit(False)))
+        return cls(threshold, rows, candidates, sets, seats.withColumn("asks", F.lit(True)))
+
+    def between_classes(self, links: DataFrame) -> DataFrame:
+        """Name both ends of each link by their class's first ``document`` and its ``fingerprint``."""
+        for end in links.columns:
+            named = self.candidates.select("set_id", F.struct("document", "fingerprint")).toDF(end, f"class_of_{end}")
+            links = links.join(named, end).drop(end)
+        return links
 
 
 def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """Each row's ``document`` and ``size``, the ``original`` of its class and the ``first`` of its component."""
-    index = _Index.of(docs, width, threshold)
-    labelled = _with_components(index.candidates, _connect(index))
-    firsts = labelled.groupBy("component").agg(F.min("document").alias("first"))
-    linked = lookup_join(labelled, firsts, ["component"]).select("document", "first")
-    classes = index.classes.join(linked, "document", "left")
-    named = classes.select("fingerprint", F.col("document").alias("original"), "first")
-    return lookup_join(index.rows, named, ["fingerprint"], "left").select(
+    with scratch_tables(docs.sparkSession, "jaccard") as store:
+        index = _Index.of(docs, width, threshold, store)
+        links = set_tiles.connecting_links(index.seats, index.sets, index.threshold, store)
+        linked = connected_components(index.between_classes(links))
+
+    reached = linked.select("node.fingerprint", F.col("component.document").alias("first"))
+    classes = (
+        index.rows.where("size > 0")
+        .unionByName(reached, allowMissingColumns=True)
+        .groupBy("fingerprint")
+        .agg(F.min("document").alias("original"), F.min("first").alias("first"))
+    )
+    return lookup_join(index.rows, classes, ["fingerprint"], "left").select(
         "document",
         "size",
         F.coalesce("original", "document").alias("original"),
         F.coalesce("first", "original", "document").alias("first"),
     )
-
-
-def _connect(index: _Index) -> DataFrame:
-    """The components of the sets, without comparing the pairs that are already known to be connected.
-
-    After the pilots, most of a large group lies in one component, its *core*. A set of that component
-    then opens only the members outside the core, so a large family of near copies takes linear work.
-    """
-    narrow = index.sets.select(*_SEAT, "centrality")
-    pilots = top_per_group(narrow, ["group"], [F.desc("centrality"), "set_id"], _PILOTS).select(*_SEAT)
-    known = connected_components(index.open(token_groups.deal_tiles(index.openings, pilots), token_groups.spanning_links))
-
-    members = checkpointed(_with_components(narrow.join(pilots, "set_id", "left_anti"), known))
-    shares = members.groupBy("group", "component").count()
-    cores = shares.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("core"))
-    in_core = F.col("component") == F.col("core")
-    queries = lookup_join(_with_components(index.openings, known), cores, ["group"])
-
-    def seated(rows: DataFrame, with_core: bool | Column) -> DataFrame:
-        return rows.select("set_id", "weight", F.struct("group", F.lit(with_core).alias("core")).alias("group"))
-
-    asking = seated(queries, False).union(seated(queries.where(~in_core), True))
-    seats = checkpointed(token_groups.deal_tiles(asking, seated(lookup_join(members, cores, ["group"]), in_core)))
-    if seats.isEmpty():
-        return known
-    return connected_components(known.union(index.open(seats, token_groups.spanning_links)))
-
-
-def _with_components(sets: DataFrame, components: DataFrame) -> DataFrame:
-    joined = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    return joined.withColumn("component", F.coalesce("component", "set_id"))

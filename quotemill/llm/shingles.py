@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.blocks import Columns, blocks, map_blocks, map_groups, nest, offsets_of, run_starts, texts_of, unnest
 from quotemill.llm.words import WHITE_SPACE, chain, split_words
+from quotemill.operators.skew import lookup_join
 
 # The screen sends a shingle at most once for so many bytes of text, and a task sorts about so many shingles at a time.
 _SCREEN_BLOCK_SIZE = 8 << 20
@@ -58,13 +59,14 @@ def list_shingles(texts: DataFrame, width: int) -> DataFrame:
     return sets.select("set_id", F.explode("tokens").alias("token"))
 
 
-def without_loners(sets: DataFrame, texts: DataFrame, width: int, threshold: Fraction, screened: int) -> DataFrame:
+def without_loners(sets: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Drop the described sets that provably have too many shingles of their own to reach the threshold.
 
     Most documents are such loners, and part of their shingles is enough to prove it. The screen looks at
-    the ``screened`` shingles of the corpus whose hash lies below a cut. They travel as packed 32-bit codes.
-    Whatever goes unscreened or collides counts as shared, so no set that has a link is ever dropped.
+    the shingles whose hash lies below a cut, in all texts. They travel as packed 32-bit codes. Whatever
+    goes unscreened or collides counts as shared, so no set that has a link is ever dropped.
     """
+    screened = sets.agg(F.sum("screened")).first()[0] or 0
     buckets, cut = max(screened // _BUCKET_SHINGLES, _MIN_BUCKETS), _screen_cut(threshold)
     owned = texts.select(F.col("document.text_hash").alias("owner"), "text")
     fields = "bucket long, codes array<int>, owners array<long>"
@@ -73,7 +75,8 @@ def without_loners(sets: DataFrame, texts: DataFrame, width: int, threshold: Fra
     shared = counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
     own = F.col("screened") - F.coalesce("shared", F.lit(0))
     can_link = (F.col("size") - own) * threshold.denominator >= F.col("size") * threshold.numerator
-    return sets.join(shared, F.col("document.text_hash") == F.col("owner"), "left").where(can_link).select(*sets.columns)
+    counted = lookup_join(sets.withColumn("owner", F.col("document.text_hash")), shared, ["owner"], "left")
+    return counted.where(can_link).select(*sets.columns)
 
 
 def _screen_cut(threshold: Fraction) -> np.uint64:

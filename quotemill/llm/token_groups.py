@@ -5,43 +5,34 @@ no more with any member than it shares with the union, so it has to open only th
 bound reaches the threshold. The grouping affects the work and never the result.
 """
 
-from collections.abc import Callable
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.blocks import Columns, map_groups, owners_of, unnest
-from quotemill.operators.skew import lookup_join, spread
+from quotemill.operators.skew import lookup_join
 
-# Each side of a tile holds about a million tokens, and a set counts as at least 2,048, which makes 512 sets at most.
-_TILE_TOKENS, _MIN_WEIGHT = 1 << 20, 2048
-
-# The cells of the dense matrices that a tile multiplies at a time.
-_DENSE_CELLS = 1 << 22
-
-# Turns the ids of a tile's queries and members, and the matrix of their links, into two columns of set ids.
-Report = Callable[[np.ndarray, np.ndarray, np.ndarray], Columns]
+# A token of more sets than this is common. It would match many groups and tell little about any.
+_RARE_SETS = 64
 
 
 def grouped_sets(entries: DataFrame, sizes: DataFrame, threshold: Fraction) -> DataFrame:
     """Build the index rows from ``entries`` (``set_id``, ``token``) and ``sizes`` (``set_id``, ``size``).
 
-    ``tokens`` has the tokens that another set has too, rarest first. Two sets that reach the threshold
-    have a common token among the first ``prefix`` of each. The ``group`` is a MinHash of the tokens of
-    typical frequency, which leaves out both a copy's own edits and boilerplate. ``centrality`` is
-    high for the sets that have most in common with others.
+    ``tokens`` has the tokens that another set has too, rarest first, and the first ``rare`` of them are not
+    common. Two sets that reach the threshold share a *leading* token, one among the first ``prefix`` of
+    each. The ``group`` is a MinHash of the tokens of typical frequency, which leaves out both a copy's own
+    edits and boilerplate. ``centrality`` is high for the sets that have most in common with others.
     """
     frequencies = entries.groupBy("token").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
-    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "token")))
+    by_rarity = F.sort_array(F.collect_set(F.struct("frequency", "token")))
     sets = lookup_join(entries, frequencies, ["token"]).groupBy("set_id").agg(by_rarity.alias("shared"))
 
-    shared = F.col("shared")
+    shared, frequency = F.col("shared"), F.col("shared.frequency")
     median = shared[(F.size(shared) / 2).cast("int")]["frequency"]
     typical = F.filter(shared, lambda entry: entry["frequency"].between(median / 2, median * 2))
-    evidence = F.aggregate(shared, F.lit(0.0), lambda total, entry: total + F.log(entry["frequency"]))
+    rare = F.filter(shared, lambda entry: entry["frequency"] <= _RARE_SETS)
+    evidence = F.aggregate(frequency, F.lit(0.0), lambda total, count: total + F.log(count))
     prefix = F.size(shared) - F.ceil(F.col("size") * threshold.numerator / threshold.denominator) + 1
     return (
         sets.join(sizes, "set_id")
@@ -51,113 +42,41 @@ def grouped_sets(entries: DataFrame, sizes: DataFrame, threshold: Fraction) -> D
             "size",
             shared["token"].alias("tokens"),
             prefix.cast("int").alias("prefix"),
+            F.size(rare).alias("rare"),
             F.array_min(typical["token"]).alias("group"),
             (evidence / F.col("size")).alias("centrality"),
-            F.greatest(F.size(shared), F.lit(_MIN_WEIGHT)).alias("weight"),
         )
     )
 
 
-def token_group_matrix(sets: DataFrame, tokens: Column) -> DataFrame:
-    """The matrix's ones, as rows of ``group`` and ``token``. No group's union is ever gathered in one task."""
-    return sets.select("group", F.explode(tokens).alias("token")).distinct()
+def token_group_matrix(sets: DataFrame) -> DataFrame:
+    """The matrix's ones, as rows of ``group`` and ``token``, and whether the token ``leads`` in some member.
+
+    A common token is stored only where it leads, and is otherwise presumed to be in every union. No union
+    is ever gathered in one task.
+    """
+    cells = sets.select("group", "prefix", _first_tokens(F.greatest("prefix", "rare")))
+    return cells.groupBy("group", "token").agg(F.bool_or(F.col("place") < F.col("prefix")).alias("leads"))
 
 
-def qualifying_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The groups that each set must open, as ``set_id``, ``weight`` and ``group``.
+def qualifying_groups(sets: DataFrame) -> DataFrame:
+    """The groups that each set must open besides its own, as ``set_id`` and ``group``.
 
-    A link between two groups needs to be found from one side only, so it is sought from the smaller group.
+    A set looks up its rarest tokens. Each rare one that a union lacks lowers the bound on the overlap, and
+    ``prefix`` of them take it below the threshold. A link between two groups needs to be found from one
+    side only. It is sought towards the lesser MinHash, where most of a family lies.
     """
-    part, whole = threshold.as_integer_ratio()
-    groups = sets.groupBy("group").agg(
-        F.count("*").alias("members"),
-        F.min("size").alias("smallest"),
-        F.max((part + whole) * F.size("tokens").cast("long") - part * F.col("size")).alias("reach"),
+    probed = F.greatest("prefix", F.least(2 * F.col("prefix"), F.col("rare")))
+    asking = ["set_id", "prefix", "probed_rare"]
+    probes = sets.withColumn("probed_rare", F.least(probed, "rare"))
+    probes = probes.select(*asking, F.col("group").alias("own_group"), _first_tokens(probed))
+    hits = lookup_join(probes, token_group_matrix(sets), ["token"]).where(F.col("group") < F.col("own_group"))
+    bounds = hits.groupBy(*asking, "group").agg(
+        F.bool_or(F.col("leads") & (F.col("place") < F.col("prefix"))).alias("leading_hit"),
+        (F.col("probed_rare") - F.count_if(F.col("place") < F.col("probed_rare"))).alias("missing"),
     )
-    leading, standing = F.slice("tokens", 1, F.col("prefix")), F.struct("members", "group")
-    probes = lookup_join(sets.select("set_id", "group", leading.alias("leading")), groups, ["group"])
-    probes = probes.select("set_id", standing.alias("own"), F.explode("leading").alias("token"))
-    columns = lookup_join(token_group_matrix(sets, leading), groups, ["group"])
-    met = probes.join(columns, "token").where(standing > F.col("own")).select("set_id", "group").distinct()
-
-    described = ["set_id", "size", "weight", "group"]
-    asked = sets.drop("group").join(met, "set_id").select(*described, F.explode("tokens").alias("token"))
-    present = lookup_join(asked, token_group_matrix(sets, F.col("tokens")), ["group", "token"], "left_semi")
-    with_others = present.groupBy(*described).agg(F.count("*").alias("overlap"), F.lit(0).alias("itself"))
-    with_own = sets.select(*described, F.size("tokens").alias("overlap"), F.lit(1).alias("itself"))
-
-    # A link needs (1 + t) * overlap >= t * (size + other size), where the overlap exceeds neither set's shared tokens.
-    size, overlap = F.col("size"), F.col("overlap")
-    bounded = lookup_join(with_others.unionByName(with_own), groups, ["group"]).where(
-        (F.col("members") > F.col("itself"))
-        & (whole * overlap >= part * size)
-        & ((part + whole) * overlap >= part * (size + F.col("smallest")))
-        & (F.col("reach") >= part * size)
-    )
-    return bounded.select("set_id", "weight", "group")
-
+    return bounds.where(F.col("leading_hit") & (F.col("missing") < F.col("prefix"))).select("set_id", "group")
 
-def deal_tiles(queries: DataFrame, members: DataFrame) -> DataFrame:
-    """Seat two tables of ``set_id``, ``weight`` and ``group`` in tiles of bounded size.
 
-    Each query meets each member of its group in exactly one tile.
-    """
-    sides = queries.withColumn("is_query", F.lit(True)).unionByName(members.withColumn("is_query", F.lit(False)))
-    is_query = F.col("is_query")
-    rows, columns = (F.ceil(F.sum(F.when(side, F.col("weight"))) / _TILE_TOKENS) for side in (is_query, ~is_query))
-    shapes = sides.groupBy("group").agg(rows.alias("rows"), columns.alias("columns")).dropna()
-
-    def places(count: str, own_side: Column) -> Column:
-        everywhere = F.sequence(F.lit(0), F.col(count) - 1)
-        return F.explode(F.when(own_side, F.array(F.pmod(F.xxhash64("set_id"), F.col(count)))).otherwise(everywhere))
-
-    seats = lookup_join(sides, shapes, ["group"]).withColumn("row", places("rows", is_query))
-    seats = seats.withColumn("column", places("columns", ~is_query))
-    return seats.select("set_id", "is_query", F.xxhash64("group", "row", "column").alias("tile"))
-
-
-def open_tiles(seats: DataFrame, sets: DataFrame, threshold: Fraction, report: Report) -> DataFrame:
-    """Compare each tile's queries and members exactly, and ``report`` the links as ``set_id`` and ``other_id``."""
-    part, whole = threshold.as_integer_ratio()
-
-    def compare(tile: pa.Table) -> Columns:
-        is_query, ids, sizes = (tile[name].to_numpy() for name in ("is_query", "set_id", "size"))
-        overlaps = _overlaps(*unnest(tile["tokens"]), is_query)
-        linked = (part + whole) * overlaps >= part * np.add.outer(sizes[is_query], sizes[~is_query])
-        return report(ids[is_query], ids[~is_query], linked)
-
-    filled = spread(seats.join(sets.select("set_id", "size", "tokens"), "set_id"), ["tile"])
-    return map_groups(filled, ["tile"], "set_id long, other_id long", compare)
-
-
-def every_link(queries: np.ndarray, members: np.ndarray, linked: np.ndarray) -> Columns:
-    rows, columns = np.nonzero(linked & (queries[:, None] != members))
-    return queries[rows], members[columns]
-
-
-def spanning_links(queries: np.ndarray, members: np.ndarray, linked: np.ndarray) -> Columns:
-    """At most one row per set, to the smallest set that the tile's links connect it with."""
-    ids, nodes = np.unique(np.concatenate([queries, members]), return_inverse=True)
-    rows, columns = np.nonzero(linked)
-    left, right = nodes[rows], nodes[len(queries) + columns]
-    roots = np.arange(len(ids))
-    while (apart := roots[left] != roots[right]).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    moved = roots != np.arange(len(ids))
-    return ids[moved], ids[roots[moved]]
-
-
-def _overlaps(tokens: np.ndarray, offsets: np.ndarray, is_query: np.ndarray) -> np.ndarray:
-    """Queries by members: the number of common tokens, as products of slabs of the incidence matrix."""
-    union, columns = np.unique(tokens, return_inverse=True)
-    rows, width = owners_of(offsets), min(max(_DENSE_CELLS // len(is_query), 1), len(union))
-    overlaps = np.zeros((is_query.sum(), (~is_query).sum()), np.int64)
-    for start in range(0, len(union), width):
-        inside = (columns >= start) & (columns < start + width)
-        slab = np.zeros((len(is_query), width), np.float32)
-        slab[rows[inside], columns[inside] - start] = 1
-        overlaps += (slab[is_query] @ slab[~is_query].T).astype(np.int64)
-    return overlaps
+def _first_tokens(count: Column) -> Column:
+    return F.posexplode(F.slice("tokens", 1, count)).alias("place", "token")

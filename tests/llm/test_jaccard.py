@@ -2,11 +2,12 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
-import numpy as np
+import pytest
 
-from quotemill.llm import jaccard, token_groups
+from quotemill.llm import set_tiles, token_groups
 from quotemill.llm.jaccard import drop_near_duplicates, near_duplicate_components, similar_classes
 from quotemill.llm.queries import near_duplicate_report
+from quotemill.operators import graph, skew
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, random_words, read, spaced_words, write
 from tests.support import assert_rows, rows_of
 
@@ -56,15 +57,23 @@ def test_the_report_equals_brute_force(spark, source, sample):
     assert_rows(near_duplicate_report(spark, source).drop("class_id"), components_by_brute_force(rows))
 
 
-def test_chains_beyond_the_pilots_and_across_tiles(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "_PILOTS", 2)
-    monkeypatch.setattr(token_groups, "_TILE_TOKENS", 20 * token_groups._MIN_WEIGHT)
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Tiny tiles, many common tokens and no broadcast hints, as on a large corpus."""
+    monkeypatch.setattr(set_tiles, "_TILE_TOKENS", 5 * set_tiles._MIN_WEIGHT)
+    monkeypatch.setattr(token_groups, "_RARE_SETS", 10)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(graph, "MAX_BROADCAST_EDGES", 0)
+
+
+def test_chains_beyond_the_pilots_and_across_tiles(spark, as_if_large):
     rows = _families(random.Random(11), 500)
+    rows += rows[::9]
     result = near_duplicate_components(documents(spark, rows, "size", "document", "set_id"), width=3, threshold=0.75)
     assert_rows(result.drop("class_id"), components_by_brute_force(rows, 3, Fraction(3, 4)))
 
 
-def test_no_link_between_classes_is_lost(spark):
+def test_no_link_between_classes_is_lost(spark, as_if_large):
     rows = _families(random.Random(12), 700)
     classes = {_shingles(text, 2): doc_id for doc_id, text in sorted(rows, reverse=True)}
     expected = list(_links({doc_id: shingles for shingles, doc_id in classes.items()}, Fraction(4, 5)))
@@ -72,11 +81,14 @@ def test_no_link_between_classes_is_lost(spark):
     assert_rows(similar_classes(documents(spark, rows), width=2), expected)
 
 
-def test_a_tile_reports_one_row_for_each_linked_set():
-    ids = np.array([9, 4, 7, 1, 5])
-    chain = np.eye(5, k=1, dtype=bool)
-    chain[3, 4] = False
-    assert sorted(zip(*token_groups.spanning_links(ids, ids, chain))) == [(4, 1), (7, 1), (9, 1)]
+def test_a_large_family_takes_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(set_tiles, "_TILE_TOKENS", 20 * set_tiles._MIN_WEIGHT)
+    seats, connect = [], set_tiles._connect
+    monkeypatch.setattr(set_tiles, "_connect", lambda rows, limit: seats.append(rows.count()) or connect(rows, limit))
+    words = random_words(random.Random(14), 200)
+    rows = [(n, " ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]])) for n in range(1000)]
+    assert set(rows_of(near_duplicate_components(documents(spark, rows)), "component_id")) == {(0,)}
+    assert sum(seats) < 5 * len(rows)
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -1,11 +1,12 @@
-"""Narrowing the search for correlated assets when a class is too large to search in full.
+"""Narrowing the search for correlated assets to those that lie near each other.
 
-K-means sorts the class's series into cells, and an asset looks only in the cells nearest to it. How
-many it needs depends on the market, so that is measured on a sample of assets whose true best
-matches are found in full.
+K-means sorts all n series of a class into some square root of n cells, and an asset looks only in the
+cells nearest to it. How many it needs depends on the market, so that is measured on assets whose true
+best matches are found in full. Their number grows with the cells, and nothing is capped.
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,40 +15,44 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.keyed import union_all
 from quotemill.plans.models.correlation import Search, best_matches
-from quotemill.session import checkpointed
+from quotemill.session import checkpointed, run_together
 
-TARGET_RECALL = 0.96
+TARGET_RECALL = 0.97
 
-_CALIBRATION_ASSETS = 500
-_TRAINING_ASSETS_PER_CELL = 40
-_SAMPLE_TASKS = 8
+_CALIBRATION_ASSETS_PER_CELL = 16
+_SERIES_PER_TASK = 10_000
 
-# Every task gets the cell centres, so their number is bounded.
-_MAX_CELLS = 4096
+# Every task gets the cell centres. At ten years of days, this much allows five billion series in a class.
+_MAX_CENTRE_VALUES = 1 << 28
 
 
-def plan_searches(series: DataFrame, matches: int, full_search_limit: int | None) -> list[Search]:
-    """Searches that find each asset's best ``matches``: all of them in a class within the limit, else most."""
-    if full_search_limit is None:
-        return [Search(series, series, "asset_type")]
-    large = dict(series.groupBy("asset_type").count().where(F.col("count") > full_search_limit).collect())
-    small = series.where(~F.col("asset_type").isin(list(large)))
-    nearby = (_nearby_search(series.where(F.col("asset_type") == name), size, matches) for name, size in large.items())
-    return [Search(small, small, "asset_type"), *nearby]
+def nearby_search(series: DataFrame, matches: int) -> Search:
+    """A search that finds about ``TARGET_RECALL`` of the assets' best ``matches`` within their class."""
+    sizes = series.groupBy("asset_type").count().collect()
+    if not sizes:
+        return Search(series, series, "asset_type")
+    steps = (partial(_class_search, series.where(F.col("asset_type") == name), size, matches) for name, size in sizes)
+    sides = zip(*run_together(series.sparkSession, *steps))
+    return Search(*(union_all(side).withColumn("cell", F.concat("asset_type", "cell")) for side in sides), "cell")
 
 
-def _nearby_search(series: DataFrame, size: int, matches: int) -> Search:
-    directed = series.withColumn("direction", _direction(series))
-    cells = min(_MAX_CELLS, max(2, math.isqrt(size)))
-    training = _sample(directed, cells * _TRAINING_ASSETS_PER_CELL / size)
-    vectors = training.select(array_to_vector(F.col("direction")).alias("features"))
+def _class_search(series: DataFrame, size: int, matches: int) -> tuple[DataFrame, DataFrame]:
+    """Each series once for every ``cell`` that it searches, and once with the ``cell`` that it lies in."""
+    # Laid out by the ids alone, so that the fit repeats on any cluster.
+    dealt = series.repartition(math.ceil(size / _SERIES_PER_TASK), "asset_id").sortWithinPartitions("asset_id")
+    directed, cells = checkpointed(dealt.withColumn("direction", _direction(series))), max(2, math.isqrt(size))
+    if cells * directed.select(F.size("direction")).first()[0] > _MAX_CENTRE_VALUES:
+        raise ValueError("the cell centres would be too large to send to every task; use a shorter history")
+    vectors = directed.select(array_to_vector(F.col("direction")).alias("features"))
     centres = np.array(KMeans(k=cells, initMode="random", maxIter=5, seed=0).fit(vectors).clusterCenters())
 
     homes = checkpointed(directed.withColumn("cell", _nearest_cells(centres, 1)[0]).drop("direction"))
-    needed = _cells_needed(_sample(directed, _CALIBRATION_ASSETS / size), homes, centres, matches)
+    lot = F.abs(F.hash("asset_id", F.lit("sample")) / 2**31)
+    needed = _cells_needed(directed.where(lot <= _CALIBRATION_ASSETS_PER_CELL * cells / size), homes, centres, matches)
     nearby = checkpointed(directed.withColumn("cells", _nearest_cells(centres, needed)).drop("direction"))
-    return Search(nearby.withColumn("cell", F.explode("cells")), homes, "cell")
+    return nearby.withColumn("cell", F.explode("cells")), homes
 
 
 def _cells_needed(sample: DataFrame, homes: DataFrame, centres: np.ndarray, matches: int) -> int:
@@ -63,12 +68,6 @@ def _cells_needed(sample: DataFrame, homes: DataFrame, centres: np.ndarray, matc
     return max(2, math.ceil(needed or len(centres)))
 
 
-def _sample(series: DataFrame, share: float) -> DataFrame:
-    """A sample that is drawn and laid out by the ids alone, so that the search repeats on any cluster."""
-    drawn = series.where(F.abs(F.hash("asset_id", F.lit("sample")) / 2**31) <= share)
-    return checkpointed(drawn.repartition(_SAMPLE_TASKS, "asset_id").sortWithinPartitions("asset_id"))
-
-
 def _direction(series: DataFrame) -> Column:
     """A series as a unit vector over its class's calendar, centred, with zeros on the days it lacks."""
     calendar = np.sort([day for (day,) in series.select(F.explode("days")).distinct().collect()])

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs import job
-from quotemill.operators.skew import lookup_join
+from quotemill.operators.skew import lookup_join, spread
 from quotemill.plans.models.series import centred, return_matrix, return_series
 from quotemill.plans.serving.requests import COMPARISON, named_assets, read_request_tables
 from quotemill.plans.warehouse.daily import read_daily
 from quotemill.session import checkpointed
 
 _PAIR = ("asset_id_a", "asset_id_b")
+_FIRSTS_PER_TASK = 64
 
 
 @job
@@ -28,13 +29,21 @@ def comparison_correlations(spark: SparkSession, source: str, *, min_days: int =
 def compared_pairs(named: DataFrame) -> DataFrame:
     """The pairs that some request names together, with the number of such ``requests``.
 
-    A list is as long as one user typed it. Equal lists are counted first, so each is expanded only once.
+    A list is as long as one user typed it. Equal lists are counted first, so each is expanded only once,
+    and a long one is shared out among tasks in runs of first members.
     """
     lists = named.groupBy("request_id").agg(F.sort_array(F.collect_list("asset_id")).alias("ids"))
     distinct_lists = lists.groupBy("ids").agg(F.count("*").alias("requests"))
-    firsts = distinct_lists.select("*", F.posexplode("ids").alias("index", "asset_id_a"))
+    return pairs_in_lists(distinct_lists).groupBy(*_PAIR).agg(F.sum("requests").alias("requests"))
+
+
+def pairs_in_lists(lists: DataFrame) -> DataFrame:
+    """One row for each pair in each list of ``ids``."""
+    starts = F.explode(F.sequence(F.lit(1), F.size("ids"), F.lit(_FIRSTS_PER_TASK)))
+    tails = lists.withColumn("start", starts).withColumn("ids", F.slice("ids", F.col("start"), F.size("ids")))
+    first = F.posexplode(F.slice("ids", 1, _FIRSTS_PER_TASK)).alias("index", "asset_id_a")
     partners = F.explode(F.slice("ids", F.col("index") + 2, F.size("ids")))
-    return firsts.withColumn("asset_id_b", partners).groupBy(*_PAIR).agg(F.sum("requests").alias("requests"))
+    return spread(tails, ["ids"]).select("*", first).withColumn("asset_id_b", partners).drop("ids", "start", "index")
 
 
 def correlate_pairs(pairs: DataFrame, series: DataFrame, min_days: int) -> DataFrame:

@@ -7,42 +7,32 @@ from pyspark.sql import functions as F
 
 from quotemill.jobs import job
 from quotemill.operators.graph import connected_components
-from quotemill.operators.keyed import union_all
 from quotemill.operators.skew import lookup_join
-from quotemill.plans.models.cells import plan_searches
-from quotemill.plans.models.correlation import compare_in_tiles, originals, tile_correlations, with_originals
+from quotemill.plans.models.correlation import Search, compare_in_tiles, originals, tile_correlations, with_originals
 from quotemill.plans.models.series import read_class_series
 from quotemill.schemas import ASSET_DIM
 from quotemill.sources.inputs import read_table
 
-# When the search is narrowed, it is tuned to find this many of each asset's strongest links.
-_STRONGEST_LINKS = 5
-
 _LINK = "asset_id long, root long"
 
 
 @job
-def comovement_groups(
-    spark: SparkSession, source: str, *, threshold: float = 0.85, full_search_limit: int | None = None
-) -> DataFrame:
+def comovement_groups(spark: SparkSession, source: str, *, threshold: float = 0.85) -> DataFrame:
     """Group the assets of a class that are joined by a chain of correlations of at least ``threshold``.
 
-    One missed link can split a group, so by default every pair of distinct series is evaluated. That
-    arithmetic grows with the square of their number, in tiles that spread over any number of
-    executors. With ``full_search_limit``, a larger class is searched only among nearby assets: every
-    link found is real, but a group may come out in parts.
+    One missed link can split a group, so every pair of distinct series is evaluated. That arithmetic,
+    and the shuffle that feeds it, grow with the square of their number, in tiles that spread over any
+    number of executors.
     """
-    series = read_class_series(spark, source)
-    return group_assets(read_table(spark, source, ASSET_DIM), series, threshold, full_search_limit)
+    return group_assets(read_table(spark, source, ASSET_DIM), read_class_series(spark, source), threshold)
 
 
-def group_assets(assets: DataFrame, series: DataFrame, threshold: float, full_search_limit: int | None) -> DataFrame:
+def group_assets(assets: DataFrame, series: DataFrame, threshold: float) -> DataFrame:
     """One row per asset, with the smallest id in its group and the group's size. Loners are groups of one."""
     series = with_originals(series)
-    links = union_all(
-        compare_in_tiles(search, lambda tile: _spanning_links(tile, threshold), _LINK, one_way=True)
-        for search in plan_searches(originals(series), _STRONGEST_LINKS, full_search_limit)
-    )
+    distinct = originals(series)
+    search = Search(distinct, distinct, "asset_type")
+    links = compare_in_tiles(search, lambda tile: _spanning_links(tile, threshold), _LINK, one_way=True)
     components = connected_components(links).withColumnRenamed("node", "original_id")
     members = (
         assets.join(series.select("asset_id", "original_id"), "asset_id", "left")

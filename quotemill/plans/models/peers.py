@@ -4,33 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs import job
-from quotemill.operators.keyed import union_all
 from quotemill.operators.ranking import top_per_group
 from quotemill.operators.skew import lookup_join
-from quotemill.plans.models.cells import plan_searches
+from quotemill.plans.models.cells import nearby_search
 from quotemill.plans.models.correlation import best_matches, originals, with_originals
 from quotemill.plans.models.series import read_class_series
 
 
 @job
-def correlated_peers(
-    spark: SparkSession, source: str, *, count: int = 5, full_search_limit: int | None = 20_000
-) -> DataFrame:
+def correlated_peers(spark: SparkSession, source: str, *, count: int = 5) -> DataFrame:
     """Suggest for every asset the ``count`` assets of its class whose daily returns are most like its own.
 
-    In a class with more than ``full_search_limit`` distinct series, an asset is compared only with
-    those near it, which misses about 4 percent of the true peers. Correlations are always exact.
+    An asset is compared only with those near it, which misses some 3 percent of the true peers, in a
+    class of any size. Correlations are always exact.
     """
-    return find_peers(read_class_series(spark, source), count, full_search_limit)
+    return find_peers(read_class_series(spark, source), count)
 
 
-def find_peers(series: DataFrame, count: int, full_search_limit: int | None) -> DataFrame:
+def find_peers(series: DataFrame, count: int) -> DataFrame:
     """Up to ``count`` rows per asset, by descending correlation and then ascending ``peer_id``."""
     series = with_originals(series)
     # An asset finds itself too, so every step before the last keeps one more than is wanted.
     keep, order = count + 1, [F.desc("correlation"), "peer_id"]
-    searches = plan_searches(originals(series), count, full_search_limit)
-    matches = union_all(best_matches(search, keep) for search in searches).withColumnRenamed("asset_id", "original_id")
+    matches = best_matches(nearby_search(originals(series), count), keep).withColumnRenamed("asset_id", "original_id")
 
     copies = series.select("original_id", "asset_id")
     first_copies = top_per_group(copies.toDF("match_id", "peer_id"), ["match_id"], ["peer_id"], keep)

@@ -2,6 +2,9 @@
 
 Take a log close less all log returns up to it. A real move, even a crash, leaves that level flat. A
 bad tick moves it for a day, and a split moves it for good. A running median tells those two apart.
+
+Where a return is unknown, a crash moves the level just as a split does. Erasing a real crash is worse
+than missing a split, so such a step is only flagged.
 """
 
 import math
@@ -10,15 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.market import rebase_100
-from quotemill.functions.numbers import is_finite
+from quotemill.functions.numbers import is_finite, is_positive
 from quotemill.jobs import job
 from quotemill.plans.warehouse.assets import of_type
-from quotemill.plans.warehouse.daily import asset_days, read_daily, with_close
+from quotemill.plans.warehouse.daily import asset_days, class_days, read_daily
 from quotemill.schemas import ASSET_KEY
 from quotemill.settings import STOCK
 
-# Days without a snapshot hide their returns, so a step may miss its split's ratio by this much, in logs.
-RATIO_TOLERANCE = 0.08
+# The ratios of splits up to 3 for 1. Larger ones are whole numbers.
+SMALL_RATIOS = (5 / 4, 4 / 3, 3 / 2, 5 / 3, 2.0, 5 / 2, 3.0)
+
+# A day's last snapshot is not quite its close, so a step may miss its split's ratio by this much in logs,
+# and by this share of a small ratio's log.
+RATIO_TOLERANCE, RELATIVE_TOLERANCE = 0.08, 0.2
 
 # A close is taken for a bad tick if it is off the level by more than this factor.
 BAD_TICK_FACTOR = 1.4
@@ -30,33 +37,53 @@ def split_adjusted_comparison(spark: SparkSession, source: str) -> DataFrame:
 
     ``split_ratio`` is new shares per old on a split's first day, and null on other days.
     ``adjusted_close`` is in today's shares. Where ``repaired`` is true, the stored close was a bad
-    tick, and the adjusted one is what the returns imply.
+    tick, and the adjusted one is what the returns imply. ``uncertain`` marks a step that looks like a
+    split but is left as it is, because a return since the previous close is unknown.
     """
-    return adjust_for_splits(detect_splits(_stock_closes(spark, source)))
+    return adjust_for_splits(detect_splits(_stock_days(spark, source)))
 
 
 @job
 def share_splits(spark: SparkSession, source: str) -> DataFrame:
     """List the share splits that the closes reveal, each with its first day and its new shares per old."""
-    splits = detect_splits(_stock_closes(spark, source)).where(F.col("split_ratio").isNotNull())
+    splits = detect_splits(_stock_days(spark, source)).where(F.col("split_ratio").isNotNull())
     return splits.select("asset_id", "symbol", "price_date", "split_ratio")
 
 
-def detect_splits(closes: DataFrame) -> DataFrame:
-    """Add ``split_ratio``, and the log ``error`` of bad ticks. It takes two closes to confirm a split."""
-    growth = F.zeroifnull(F.when(is_finite("return_1d"), F.log1p("return_1d")))
-    levels = closes.withColumn("level", F.log("close_price") - F.sum(growth).over(asset_days()))
+def detect_splits(daily: DataFrame) -> DataFrame:
+    """The days that have a close, with ``split_ratio``, ``uncertain`` and the log ``error`` of bad ticks.
+
+    It takes two closes to confirm a split. The return of a day without a close still counts.
+    """
+    growth = F.when(is_finite("return_1d"), F.log1p("return_1d"))
+    summed = _with_gaps(daily).withColumns(
+        {
+            "growth": F.sum(F.zeroifnull(growth)).over(asset_days()),
+            "unknowns": F.count_if(growth.isNull() | F.col("follows_gap")).over(asset_days()),
+        }
+    )
+    levels = summed.where(is_positive("close_price")).withColumns(
+        {
+            "level": F.log("close_price") - F.col("growth"),
+            "unexplained": F.col("unknowns") > F.lag("unknowns").over(asset_days()),
+        }
+    )
     nearby = levels.withColumn("nearby", F.collect_list("level").over(asset_days().rowsBetween(-2, 2)))
     # Next to an end of the history there are four levels. The three that centre on the day keep the count odd.
     first = F.when(F.row_number().over(asset_days()) == 2, 1).otherwise(2)
     odd = F.when(F.size("nearby") == 4, F.slice("nearby", first, 3)).otherwise(F.col("nearby"))
     smooth = nearby.withColumn("median", F.sort_array(odd)[F.shiftright(F.size(odd), 1)])
 
-    error = F.col("level") - F.col("median")
-    return smooth.withColumn("step", F.lag("median").over(asset_days()) - F.col("median")).select(
-        *closes.columns,
-        _split_ratio(F.col("step")).alias("split_ratio"),
-        F.when(F.abs(error) > math.log(BAD_TICK_FACTOR), error).alias("error"),
+    # The first and last close have one neighbour only, and cannot be judged if the way to it is unknown.
+    before, after = F.col("unexplained"), F.lead("unexplained").over(asset_days())
+    unproven = (before.isNull() | after.isNull()) & F.coalesce(before, after, F.lit(True))
+    error, ratio = F.col("level") - F.col("median"), F.col("ratio")
+    stepped = smooth.withColumn("step", F.lag("median").over(asset_days()) - F.col("median"))
+    return stepped.withColumn("ratio", _split_ratio(F.col("step"))).select(
+        *daily.columns,
+        F.when(~before, ratio).alias("split_ratio"),
+        (ratio.isNotNull() & before).alias("uncertain"),
+        F.when((F.abs(error) > math.log(BAD_TICK_FACTOR)) & ~unproven, error).alias("error"),
     )
 
 
@@ -73,17 +100,31 @@ def adjust_for_splits(closes: DataFrame) -> DataFrame:
         "split_ratio",
         "adjusted_close",
         F.col("error").isNotNull().alias("repaired"),
+        "uncertain",
         rebase_100("adjusted_close", F.first("adjusted_close").over(asset_days())).alias("value"),
     )
 
 
-def _stock_closes(spark: SparkSession, source: str) -> DataFrame:
-    return with_close(of_type(read_daily(spark, source, *ASSET_KEY), STOCK))
+def _stock_days(spark: SparkSession, source: str) -> DataFrame:
+    return of_type(read_daily(spark, source, *ASSET_KEY), STOCK)
+
+
+def _with_gaps(daily: DataFrame) -> DataFrame:
+    """A day ``follows_gap`` if the stock skipped a day on which others traded, or more weekdays than a holiday."""
+    market_days = daily.select("asset_type", "price_date").distinct()
+    # The calendar has one row per day.
+    calendar = F.broadcast(market_days.withColumn("market_day", F.row_number().over(class_days())))
+    since_monday = F.unix_date("price_date") + 3
+    weekdays = 5 * F.floor(since_monday / 7) + F.least(F.pmod(since_monday, F.lit(7)), F.lit(4))
+    market_step, weekday_step = (count - F.lag(count).over(asset_days()) for count in (F.col("market_day"), weekdays))
+    dated = daily.join(calendar, ["asset_type", "price_date"])
+    return dated.withColumn("follows_gap", (market_step > 1) | (weekday_step > 2))
 
 
 def _split_ratio(step: Column) -> Column:
-    """The ratio that a drop in the level stands for: 3 or 5 for 2, a whole number for 1, or the reverse."""
+    """The ratio that a drop in the level stands for: a small fraction, a whole number, or the reverse of one."""
     size = F.exp(F.abs(step))
-    nearest = F.when(size < 3, F.rint(2 * size) / 2).otherwise(F.rint(size))
-    is_split = (nearest > 1) & (F.abs(F.log(size / nearest)) <= RATIO_TOLERANCE)
-    return F.when(is_split, F.pow(nearest, F.signum(step)))
+    choices = (*map(F.lit, SMALL_RATIOS), F.greatest(F.rint(size), F.lit(SMALL_RATIOS[-1])))
+    nearest = F.least(*(F.struct(F.abs(F.log(size / ratio)).alias("miss"), ratio.alias("ratio")) for ratio in choices))
+    is_split = nearest["miss"] <= F.least(F.lit(RATIO_TOLERANCE), RELATIVE_TOLERANCE * F.log(nearest["ratio"]))
+    return F.when(is_split, F.pow(nearest["ratio"], F.signum(step)))

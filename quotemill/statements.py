@@ -16,8 +16,11 @@ _SHARED_STEPS = re.compile(r"^-- with: (.+)$", re.MULTILINE)
 def statement_for(job: Callable) -> str | None:
     """One self-contained statement for ``job``, or ``None`` if SQL cannot state its result."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
+    return read_statement(path) if path.exists() else None
+
+
+def read_statement(path: Path) -> str:
+    """The statement in a file, preceded by the shared steps that it needs."""
     text = path.read_text(encoding="utf-8")
     steps = ",\n".join(f"{name} AS (\n{step})" for name, step in _steps_of(text).items())
     return f"WITH {steps}\nSELECT * FROM (\n{text})" if steps else text

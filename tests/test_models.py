@@ -3,12 +3,15 @@
 import math
 from datetime import date, timedelta
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.plans.models import correlation, forecasts
 from quotemill.plans.models.anomalies import snapshot_anomaly_scores
+from quotemill.plans.models.compared import pairs_in_lists
 from quotemill.plans.models.factor import market_factor
 from quotemill.plans.models.garch import volatility_model_per_asset
 from quotemill.plans.models.groups import comovement_groups
@@ -19,7 +22,7 @@ from quotemill.plans.models.splits import share_splits, split_adjusted_compariso
 from quotemill.plans.quality.prices import bad_price_ticks
 from quotemill.plans.warehouse.daily import daily_close
 from quotemill.schemas import ASSET_DIM, PRICE_FACT
-from quotemill.statements import statement_for
+from quotemill.statements import read_statement, statement_for
 from tests.support import add_file, assert_matches_statement, assert_rows, at, query, rows_of, session_with, stored_rows
 
 
@@ -39,8 +42,15 @@ def write_market(source, asset_type, series):
     add_file(source, PRICE_FACT, snapshots)
 
 
-@pytest.mark.parametrize("job", [comovement_groups, correlated_peers])
-def test_many_small_tiles_give_the_exact_result(spark, source, monkeypatch, job):
+def assert_finds_most_peers(result, source):
+    exact = query(source, read_statement(Path(correlation.__file__).with_name("true_peers.sql")))
+    true_pairs, found = ({(a, b): value for a, b, _, value in rows_of(rows)} for rows in (exact, result))
+    common = true_pairs.keys() & found.keys()
+    assert len(common) >= 0.9 * len(true_pairs) > 0
+    assert all(found[pair] == pytest.approx(true_pairs[pair]) for pair in common)
+
+
+def test_many_small_tiles_give_the_exact_result(spark, source, monkeypatch):
     rng = np.random.default_rng(1)
     chain = [rng.normal(size=60)]
     for _ in range(29):
@@ -51,7 +61,12 @@ def test_many_small_tiles_give_the_exact_result(spark, source, monkeypatch, job)
     ids = rng.permutation(len(series)).tolist()
     write_market(source, "crypto", {key: [(1.0, 1.0, value) for value in row] for key, row in zip(ids, series)})
     monkeypatch.setattr(correlation, "TILE_SIDE", 10)
-    assert_matches_statement(job(spark, source), job, source)
+    assert_matches_statement(comovement_groups(spark, source), comovement_groups, source)
+    assert_finds_most_peers(correlated_peers(spark, source), source)
+
+
+def test_the_peer_search_reaches_its_recall(spark, any_source):
+    assert_finds_most_peers(correlated_peers(spark, any_source), any_source)
 
 
 def test_the_cell_search_finds_most_true_peers(spark, source):
@@ -61,22 +76,28 @@ def test_the_cell_search_finds_most_true_peers(spark, source):
     exact = np.corrcoef(returns) - 2 * np.eye(len(returns))
     true_pairs = {(key, peer) for key, row in enumerate(exact) for peer in np.argsort(-row)[:5]}
 
-    found = rows_of(correlated_peers(spark, source, full_search_limit=100), "asset_id", "peer_id", "correlation")
+    found = rows_of(correlated_peers(spark, source), "asset_id", "peer_id", "correlation")
     assert len(true_pairs & {row[:2] for row in found}) >= 0.9 * len(true_pairs)
     assert all(value == pytest.approx(exact[key, peer]) for key, peer, value in found)
 
     scattered = session_with(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False})
-    assert_rows(correlated_peers(scattered, source, full_search_limit=100).drop("peer_rank"), found)
+    assert_rows(correlated_peers(scattered, source).drop("peer_rank"), found)
 
 
-def test_the_cell_search_keeps_tight_groups_together(spark, source):
+def test_tight_groups_stay_together(spark, source):
     rng = np.random.default_rng(6)
     returns = np.repeat(rng.normal(size=(40, 40)), 10, axis=0) + rng.normal(0, 0.2, size=(400, 40))
     write_market(source, "stock", {key: [(1.0, 1.0, value) for value in row] for key, row in enumerate(returns)})
-    groups = comovement_groups(spark, source, full_search_limit=100)
+    groups = comovement_groups(spark, source)
     assert_rows(groups, [(key, key // 10 * 10, 10) for key in range(400)])
 
 
+def test_one_long_list_is_paired_by_several_tasks(spark):
+    pairs = pairs_in_lists(spark.sql("SELECT sequence(1, 500) AS ids")).withColumn("task", F.spark_partition_id())
+    counts = pairs.agg(F.count("*"), F.count_distinct("asset_id_a", "asset_id_b"), F.count_distinct("task")).first()
+    assert counts[0] == counts[1] == math.comb(500, 2) and counts[2] > 2
+
+
 def test_the_market_factor_is_the_leading_singular_vector(spark, any_source):
     expected = []
     for asset_type, returns in daily_returns(any_source).groupby("asset_type"):
@@ -260,6 +281,23 @@ def test_splits_are_undone_but_crashes_and_bad_ticks_are_not_splits(spark, sourc
     assert_rows(adjusted.where("repaired").select("asset_id"), [(3,)] * 3)
 
 
+def test_a_fall_is_a_split_only_if_known_returns_fail_to_explain_it(spark, source):
+    def falling(to, close, change):
+        return [(100.0, 1.0, 0.0)] * 8 + [(close, 1.0, change)] + [(to, 1.0, 0.0)] * 8
+
+    falls = {1: (50.0, math.nan, -0.5), 2: (70.0, 70.0, None), 3: (75.0, 75.0, 0.0), 4: (80.0, 80.0, 0.0)}
+    write_market(source, "stock", {key: falling(*fall) for key, fall in falls.items()} | {5: falling(*falls[2])[:9]})
+    add_file(source, ASSET_DIM, [(6, "stock", "GAP")])
+    around_gap = [(day, 100.0 if day < 8 else 50.0) for day in range(17) if day not in (7, 8, 9)]
+    add_file(source, PRICE_FACT, [(6, at("01-01 20:00") + timedelta(day), close, 1.0, 1.0, 0.0) for day, close in around_gap])
+
+    ends = split_adjusted_comparison(spark, source).groupBy("asset_id")
+    outcome = ends.agg(F.max_by("value", "price_date"), F.max("split_ratio"), F.bool_or("uncertain"))
+    adjusted = [(3, 100.0, 4 / 3, False), (4, 100.0, 5 / 4, False)]
+    left_alone = [(1, 50.0, None, False), (2, 70.0, None, True), (5, 70.0, None, False), (6, 50.0, None, True)]
+    assert_rows(outcome, adjusted + left_alone)
+
+
 def test_adjusted_prices_move_as_the_feed_says_where_stored_ones_do_not(spark, sample, odd_source):
     adjusted = split_adjusted_comparison(spark, sample).toPandas().set_index(["asset_id", "price_date"]).sort_index()
     reported = daily_returns(sample).set_index(["asset_id", "price_date"]).return_1d

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -16,6 +17,8 @@ _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show its result or write it as Parquet."""
+    logging.basicConfig()
+    logging.getLogger("quotemill").setLevel(logging.INFO)
     options = vars(build_parser().parse_args(arguments))
     job, source, output = (options.pop(name) for name in ("job", "source", "output"))
     result = job(build_session(), source, **options)

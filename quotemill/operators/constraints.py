@@ -57,6 +57,10 @@ def orphans(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFra
 def refuse(offenders: Mapping[str, DataFrame]) -> None:
     """Raise ``ConstraintError`` if any rule has offending rows. All rules run as one query."""
     cases = union_all(rows.select(F.lit(rule).alias("rule")) for rule, rows in offenders.items())
-    counts = dict(cases.groupBy("rule").count().collect())
-    if counts:
-        raise ConstraintError(counts)
+    refuse_counted(dict(cases.groupBy("rule").count().collect()))
+
+
+def refuse_counted(counts: Mapping[str, int | None]) -> None:
+    """Raise ``ConstraintError`` if any rule has a count of cases above zero."""
+    if broken := {rule: count for rule, count in counts.items() if count}:
+        raise ConstraintError(broken)

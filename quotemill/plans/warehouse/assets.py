@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from quotemill.jobs import job
 from quotemill.operators.constraints import missing_values, outside_domain, refuse, repeated_keys
-from quotemill.operators.keyed import keep_greatest
+from quotemill.operators.keyed import keep_greatest, upsert
 from quotemill.operators.ranking import number_rows
 from quotemill.plans.warehouse.staged import read_staged
 from quotemill.schemas import ASSET_DIM, ASSET_KEY
-from quotemill.session import checkpointed
 from quotemill.settings import ASSET_TYPES, require_asset_type
 from quotemill.sources.warehouse import Warehouse
 
@@ -43,13 +42,13 @@ def merge_assets(house: Warehouse, staged: DataFrame) -> int:
     dimension = house.table(ASSET_DIM, audit=_refuse_bad_assets)
     stored = dimension.read()
     last_id = stored.agg(F.zeroifnull(F.max("asset_id"))).first()[0]
-    changes = checkpointed(asset_changes(stored, staged))
-    if changes.isEmpty():
+    changes = asset_changes(stored, staged).withColumn("is_known", F.col("asset_id").isNotNull())
+    new_first = number_rows(changes, ["is_known", *ASSET_KEY])
+    if new_first.isEmpty():
         dimension.create()
-        return last_id
-    renamed, new = changes.where(F.col("asset_id").isNotNull()), changes.where(F.col("asset_id").isNull())
-    numbered = number_rows(new, ASSET_KEY).withColumn("asset_id", F.col("position") + last_id).drop("position")
-    dimension.upsert(renamed.unionByName(numbered))
+    else:
+        numbered = ASSET_DIM.conform(new_first.withColumn("asset_id", F.coalesce("asset_id", F.col("position") + last_id)))
+        dimension.rewrite(lambda assets: upsert(assets, numbered, ASSET_DIM.keys))
     return last_id
 
 

@@ -8,7 +8,7 @@ from quotemill.operators.keyed import union_all
 from quotemill.plans.warehouse.daily import DAILY_VIEW, DAILY_VIEW_QUERY
 from quotemill.schemas import PRICE_FACT
 from quotemill.session import run_together
-from quotemill.sources.table import DAY_COLUMN, Table
+from quotemill.sources.table import DAY_COLUMN, Table, sql_text
 from quotemill.sources.warehouse import CATALOG_SCHEMAS, Warehouse
 
 _VIEW_SCHEMA = "dwh"
@@ -30,7 +30,7 @@ def warehouse_bootstrap(spark: SparkSession, source: str, *, warehouse: str | No
 def declare_catalog(house: Warehouse) -> None:
     """Declare the schemas, the tables over the warehouse's folders, and the daily view."""
     for schema, specs in CATALOG_SCHEMAS.items():
-        location = _quoted((house.root / "_schemas" / schema).path)
+        location = sql_text((house.root / "_schemas" / schema).path)
         house.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {house.catalog_schema(schema)} LOCATION {location}")
         for spec in specs:
             _declare_table(house.spark, house.table(spec))
@@ -61,10 +61,6 @@ def _declare_table(spark: SparkSession, table: Table) -> None:
         by_day = f"PARTITIONED BY ({DAY_COLUMN} DATE)" if table.spec.dated_by else ""
         spark.sql(
             f"CREATE TABLE {table.catalog_name} ({table.spec.schema.toDDL()}) "
-            f"USING parquet {by_day} LOCATION {_quoted(table.folder.path)}"
+            f"USING parquet {by_day} LOCATION {sql_text(table.folder.path)}"
         )
     table.refresh_catalog()
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,7 +1,7 @@
 """Loading staged rows into the price fact.
 
 The dimension is always stored first, so a load that stops anywhere leaves no fact without its asset.
-Both merges can be repeated, and each rewrites only the days that it touches.
+Both merges can be repeated. New snapshots go to new files, and a revised one rewrites only the file that holds it.
 """
 
 from dataclasses import replace
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs import job
-from quotemill.operators.constraints import missing_values, orphans, refuse, repeated_keys
+from quotemill.operators.constraints import any_null, missing_values, refuse, refuse_counted, repeated_keys
 from quotemill.plans.warehouse.assets import merge_assets, name_conflicts, with_asset_ids, with_assets
 from quotemill.plans.warehouse.staged import SNAPSHOT_KEY, read_fresh, read_staged, timed_snapshots, winning_snapshots
 from quotemill.schemas import ASSET_DIM, ASSET_KEY, CRYPTO_TICKERS, MEASURES, PRICE_FACT
@@ -78,19 +78,22 @@ def merge_snapshots(house: Warehouse, winners: DataFrame) -> None:
 
 
 def store_facts(house: Warehouse, snapshots: DataFrame) -> None:
-    """Add or overwrite snapshots by id, provided that the rewritten days pass the fact's constraints."""
-    assets = house.table(ASSET_DIM).read()
+    """Add or overwrite snapshots by id, provided that the new files pass the fact's constraints, in one scan."""
+    known = house.table(ASSET_DIM).read().select("asset_id", F.lit(True).alias("known"))
 
     def audit(facts: DataFrame) -> None:
-        refuse(
-            {
-                "fact_required": missing_values(facts, PRICE_FACT.keys),
-                "fact_unique": repeated_keys(facts, PRICE_FACT.keys),
-                "fact_asset": orphans(facts.select("asset_id").distinct(), assets, ["asset_id"]),
-            }
+        per_key = facts.groupBy(*PRICE_FACT.keys).count()
+        per_asset = per_key.groupBy("asset_id").agg(
+            F.sum(F.when(any_null(PRICE_FACT.keys), F.col("count"))).alias("fact_required"),
+            F.count_if(F.col("count") > 1).alias("fact_unique"),
         )
+        cases = per_asset.join(known, "asset_id", "left").agg(
+            *(F.sum(rule).alias(rule) for rule in ("fact_required", "fact_unique")),
+            F.count_if(F.col("known").isNull()).alias("fact_asset"),
+        )
+        refuse_counted(cases.first().asDict())
 
-    house.table(PRICE_FACT, audit=audit).upsert(snapshots)
+    house.table(PRICE_FACT, audit=audit).merge(snapshots)
 
 
 def snapshot_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folder operations on whichever file system Spark writes to."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
     def absolute(self) -> "Folder":
         """The same folder with its file system and full path spelled out."""
         return Folder(self.spark, self._file_system.makeQualified(self._handle).toString())
@@ -33,16 +38,22 @@ class Folder:
         entries = self._file_system.globStatus((self / pattern)._handle) or []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def first_name(self, pattern: str) -> str | None:
-        """The first of ``names``, without fetching the others."""
-        entries = self._file_system.globStatus((self / pattern)._handle)
-        return entries[0].getPath().getName() if entries else None
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._handle)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file that does not exist yet."""
+        with closing(self._file_system.create(self._handle, False)) as stream:
+            stream.write(bytearray(text.encode()))
 
     def create(self) -> None:
         self._file_system.mkdirs(self._handle)
 
     def rename(self, target: "Folder") -> None:
-        """Give the folder a path that is not taken yet."""
+        """Give the folder or file a path that is not taken yet."""
+        if not target.parent.exists():
+            target.parent.create()
         if target.exists() or not self._file_system.rename(self._handle, target._handle):
             raise OSError(f"could not rename {self.path} to {target.path}")
 

@@ -1,13 +1,16 @@
-"""A Parquet table that jobs append to and merge into, a day at a time and safely across a stop.
+"""A Parquet table that jobs append to and merge into, a file at a time and safely across a stop.
 
-Spark cannot overwrite files that it is reading, and an overwrite that stops midway has already
-removed the old rows. So a rewrite follows write-audit-publish: the new rows go to a draft beside the
-table, are checked there, and only then replace the stored ones. If the run stops while publishing,
-readers use the approved draft and the next writer publishes it again.
+A change follows write-audit-publish. The new rows are written once, to a draft beside the table, and are
+checked there. Publishing only renames files: the draft's move in, and then those that they replace move
+to ``_retired``. So the table is never empty or short of rows. If the run stops while publishing, readers
+use the approved draft and its list of replaced files, and the next writer finishes the moves.
+
+Retired files are the table's history. They are never deleted here; how long to keep them is the owner's choice.
 
 A table has one writer at a time, and needs a file system that renames folders atomically.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -19,11 +22,16 @@ from pyspark.sql import functions as F
 from quotemill.functions.instants import as_utc, instant, shifted, utc_date
 from quotemill.operators.keyed import keep_greatest, union_all, upsert
 from quotemill.schemas import TableSpec
-from quotemill.session import cached
+from quotemill.session import cached, checkpointed
 from quotemill.sources.folders import Folder
 
 DAY_COLUMN = "utc_date"
 
+_DATA_FILES = "[^._]*"
+
+# In a draft, the list of the stored files that it replaces.
+_REPLACED = "_replaced"
+
 # How Spark spells null in a folder name.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,13 +61,19 @@ class Table:
         return self.root / f"{self.spec.name}.parquet"
 
     def exists(self) -> bool:
-        return self.folder.exists() or self._stopped_attempt() is not None
+        return self.folder.exists()
 
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or those of the given UTC dates. Other days' folders are not even listed."""
-        if folders := self._day_folders():
+        if not self.exists():
+            empty = self.spec.empty(self.root.spark)
+            rows = empty if self.seed is None else union_all([empty, self.seed])
+        elif attempt := self._stopped_attempt():
+            rows = self._scan(*self._files_after(attempt / "approved", days))
+        elif folders := _days_in(self.folder):
             return self._scan(*(folder for day, folder in folders.items() if days is None or day in days))
-        rows = self._unfiled_rows()
+        else:
+            rows = self._scan(self.folder)
         return rows if days is None else rows.where(_is_one_of(utc_date(self.spec.dated_by), days))
 
     def read_between(self, start: datetime | None, end: datetime | None = None) -> DataFrame:
@@ -81,13 +95,29 @@ class Table:
         span = (F.timestamp_micros(F.lit(edge).cast("long")) for edge in (first, last))
         return self.read(days).where(F.col(self.spec.dated_by).between(*span))
 
-    def days(self) -> set[date]:
-        """The dates that have a folder."""
-        return {day for day in self._day_folders() if day}
+    def read_ranges(self, ranges: DataFrame, start: str, end: str) -> DataFrame:
+        """At least the stored rows from the ``start`` to the ``end`` of some row of ``ranges``."""
+        stored = self.days()
+        if not stored:
+            return self.read()
+        first, last = F.greatest(utc_date(start), F.lit(min(stored))), F.least(utc_date(end), F.lit(max(stored)))
+        spans = ranges.where(first <= last).groupBy(first).agg(F.max(last)).collect()
+        return self.read({day for day in stored if any(begins <= day <= ends for begins, ends in spans)})
 
-    def versions(self) -> dict[date, str | None]:
-        """A mark per day that changes whenever the day is rewritten, as Spark names each write's files anew."""
-        return {day: folder.first_name("part-*") for day, folder in self._day_folders().items() if day}
+    def days(self) -> set[date]:
+        """The dates that have a folder. An approved draft already counts as published."""
+        attempt = self._stopped_attempt()
+        return set(filter(None, _days_in(self.folder) | (_days_in(attempt / "approved") if attempt else {})))
+
+    def versions(self) -> dict[date, str]:
+        """A mark per day that changes whenever its rows do, as Spark names each write's files anew."""
+        attempt = self._stopped_attempt()
+        files = [file.path for file in self._files_after(attempt / "approved")] if attempt else _files_in(self.folder)
+        names: dict[str, list[str]] = {}
+        for *_, folder, name in (f"/{file}".split("/") for file in files):
+            names.setdefault(folder, []).append(name)
+        listed = {day: " ".join(sorted(names.get(_day_name(day), []))) for day in self.days()}
+        return {day: hashlib.sha256(text.encode()).hexdigest() for day, text in listed.items()}
 
     def days_of(self, rows: DataFrame) -> set[date | None]:
         """The UTC dates under which ``rows`` would be stored. The calendar bounds their number."""
@@ -124,6 +154,34 @@ class Table:
             incoming.count()
             self.rewrite(lambda stored: upsert(stored, incoming, self.spec.keys), touching=incoming)
 
+    def merge(self, rows: DataFrame) -> None:
+        """``upsert`` for a dated table with one row per key, which rewrites only the files in which a row changes.
+
+        New keys go to new files, and rows that are stored already are not written at all.
+        """
+        self._prepare_to_write()
+        keys, whole = list(self.spec.keys), F.struct(*self.spec.column_names)
+        if not self.exists():
+            self.rewrite(lambda seed: upsert(seed, self.spec.conform(rows), keys))
+            return
+        with cached(self.spec.conform(rows).hint("rebalance")) as incoming:
+            files = _files_in(self.folder, self.days_of(incoming))
+            place = F.substring_index("_metadata.file_path", "/", -2) if files else F.lit("")
+            stored = self._scan_files(files).select(*keys, whole.alias("_stored"), place.alias("_file"))
+            compared = incoming.join(stored.join(incoming, keys, "left_semi"), keys, "left")
+            changed = checkpointed(compared.where(~whole.eqNullSafe(F.col("_stored"))).drop("_stored"))
+        if touched := {file for (file,) in changed.select("_file").distinct().collect()}:
+            replaced = sorted(touched - {None})
+            self._replace_files(replaced, upsert(self._scan_files(replaced), changed.drop("_file"), keys))
+
+    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+        """Put ``new`` in place of the stored rows ``old``, rewriting only the days on which the two differ."""
+        names = self.spec.column_names
+        signed = (rows.select(*names, F.lit(sign).alias("_sign")) for rows, sign in ((old, -1), (new, 1)))
+        changes = checkpointed(union_all(signed).groupBy(*names).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0"))
+        added, keys = changes.where("_sign > 0").drop("_sign"), list(self.spec.keys)
+        self.rewrite(lambda stored: stored.join(changes, keys, "left_anti").unionByName(added), touching=changes)
+
     def merge_greatest(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Keep per key whichever stored or given row has the greatest ``order``. Safe to repeat."""
         rows = self.spec.conform(rows)
@@ -145,30 +203,10 @@ class Table:
     def rewrite_days(self, change: Change, days: Days | None) -> None:
         """``rewrite`` for the given days, or for all. The first write of a table always covers all."""
         self._prepare_to_write()
-        is_new = not self.folder.exists()
-        if is_new:
-            days = None
-        elif days is not None and not days:
-            return
-        attempt = self._attempts / uuid.uuid4().hex
-        draft = attempt / "draft"
-        try:
-            self._writer(self._arranged(change(self.read(days)))).parquet(draft.path)
-            if self.audit:
-                self.audit(self._scan(draft))
-        except Exception:
-            attempt.remove()
-            raise
-        if is_new:
-            draft.rename(self.folder)
-        else:
-            # An overwrite by day skips the days that have no rows left, so the draft names them.
-            for day in _days_in(self.folder).keys() - _days_in(draft):
-                if days is None or day in days:
-                    _day_folder(draft / "_emptied", day).create()
-            draft.rename(attempt / "approved")
-            self._publish(attempt)
-        attempt.remove()
+        if not self.exists():
+            self._replace_files([], change(self.read()))
+        elif days is None or days:
+            self._replace_files(_files_in(self.folder, days), change(self.read(days)))
 
     def refresh_catalog(self) -> None:
         """Show new days and files to SQL users, if the table is declared in the catalog."""
@@ -193,31 +231,70 @@ class Table:
         if attempt := self._stopped_attempt():
             self._publish(attempt)
 
+    def _replace_files(self, replaced: Sequence[str], rows: DataFrame) -> None:
+        if self.folder.is_file():
+            raise ValueError(f"{self.folder.path} is a single file; import it into a new warehouse first")
+        attempt = self._attempts / uuid.uuid4().hex
+        draft = attempt / "draft"
+        try:
+            self._writer(self._arranged(rows)).parquet(draft.path)
+            if self.audit:
+                self.audit(self._scan(draft))
+        except Exception:
+            attempt.remove()
+            raise
+        if self.exists():
+            (draft / _REPLACED).write_text("\n".join(replaced))
+            draft.rename(attempt / "approved")
+            self._publish(attempt)
+        else:
+            draft.rename(self.folder)
+        attempt.remove()
+
     def _publish(self, attempt: Folder) -> None:
-        draft = attempt / "approved"
-        rows = self._scan(draft)
-        overwrite = self._writer(self._dated(rows)).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        overwrite.parquet(self.folder.path)
-        for day in _days_in(draft / "_emptied"):
-            rows.limit(0).write.mode("overwrite").parquet(_day_folder(self.folder, day).path)
+        """Move the approved files in and the replaced ones out. It can be repeated from any point.
+
+        SQL readers know nothing of drafts. For a table without days, such as the dimension, the catalog is
+        therefore switched to a complete copy while files move, and stays there if the run stops.
+        """
+        draft, retired = attempt / "approved", self.root / "_retired" / self.spec.name
+        needs_stand_in = self._is_declared() and not self.spec.dated_by
+        if needs_stand_in:
+            stand_in = attempt / uuid.uuid4().hex
+            self.read().write.parquet(stand_in.path)
+            self._point_catalog_at(stand_in)
+        for file in _files_in(draft):
+            (draft / file).rename(self.folder / file)
+        for file in (draft / _REPLACED).read_text().splitlines():
+            if (self.folder / file).exists():
+                (self.folder / file).rename(retired / file)
+        if needs_stand_in:
+            self._point_catalog_at(self.folder)
         draft.rename(attempt / "published")
         self.refresh_catalog()
 
-    def _day_folders(self) -> dict[date | None, Folder]:
-        """Where each day's rows are. An approved draft already counts as published."""
-        folders = _days_in(self.folder)
-        if attempt := self._stopped_attempt():
-            folders |= _days_in(attempt / "approved") | _days_in(attempt / "approved" / "_emptied")
-        return folders
+    def _is_declared(self) -> bool:
+        return bool(self.catalog_name) and self.root.spark.catalog.tableExists(self.catalog_name) and self._owns_name()
 
-    def _unfiled_rows(self) -> DataFrame:
-        """The rows of a table that has no day folders."""
-        if attempt := self._stopped_attempt():
-            return self._scan(attempt / "approved")
-        if self.folder.exists():
-            return self._scan(self.folder)
-        empty = self.spec.empty(self.root.spark)
-        return empty if self.seed is None else union_all([empty, self.seed])
+    def _owns_name(self) -> bool:
+        """False if the catalog's table of this name is another warehouse's."""
+        details = self.root.spark.sql(f"DESCRIBE EXTENDED {self.catalog_name}").drop("comment").collect()
+        location = Folder(self.root.spark, dict(details)["Location"])
+        return self.folder.is_at(location.path) or self._attempts.is_at(location.parent.parent.path)
+
+    def _point_catalog_at(self, folder: Folder) -> None:
+        self.root.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {sql_text(folder.path)}")
+        self.root.spark.catalog.refreshTable(self.catalog_name)
+
+    def _files_after(self, draft: Folder, days: Days | None = None) -> list[Folder]:
+        """The files that make up the table, wherever they are while an approved draft is being published."""
+        replaced = set((draft / _REPLACED).read_text().splitlines())
+        kept = set(_files_in(self.folder, days)) - replaced
+        waiting = set(_files_in(draft, days)) - kept
+        return [*(self.folder / file for file in kept), *(draft / file for file in waiting)]
+
+    def _scan_files(self, files: Sequence[str]) -> DataFrame:
+        return self._scan(*(self.folder / file for file in files))
 
     def _scan(self, *folders: Folder) -> DataFrame:
         if not folders:
@@ -239,16 +316,29 @@ class Table:
         return (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*folders)
 
 
+def sql_text(text: str) -> str:
+    """``text`` as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _is_one_of(day: Column, days: Days) -> Column:
     dated = day.isin(sorted(filter(None, days)))
     return dated | day.isNull() if None in days else dated
 
 
-def _day_folder(table: Folder, day: date | None) -> Folder:
-    return table / f"{DAY_COLUMN}={day or _NO_DAY}"
+def _day_name(day: date | None) -> str:
+    return f"{DAY_COLUMN}={day or _NO_DAY}"
 
 
 def _days_in(table: Folder) -> dict[date | None, Folder]:
     values = (name.partition("=")[2] for name in table.names(f"{DAY_COLUMN}=*"))
     days = (None if value == _NO_DAY else date.fromisoformat(value) for value in values)
-    return {day: _day_folder(table, day) for day in days}
+    return {day: table / _day_name(day) for day in days}
+
+
+def _files_in(table: Folder, days: Days | None = None) -> list[str]:
+    """The data files of a table or draft, or of some of its days, as paths within it."""
+    if not (folders := _days_in(table)):
+        return table.names(_DATA_FILES)
+    chosen = (day for day in folders if days is None or day in days)
+    return [f"{_day_name(day)}/{name}" for day in chosen for name in folders[day].names(_DATA_FILES)]

@@ -1,5 +1,6 @@
 """The warehouse: one folder that holds the stored tables, the raw archive and published snapshots."""
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,8 @@ class Warehouse:
     ):
         self.spark = spark
         self.root = Folder(spark, str(root or scratch_folder(spark, "warehouse"))).absolute()
+        if not root:
+            logging.getLogger(__name__).info("no warehouse given; this run stores its tables in %s", self.root.path)
         self.archive = RawArchive(self.root / "raw")
         self.snapshots = SnapshotStore(self.root / "snapshots")
         self._source = source

@@ -30,16 +30,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Sample tables of some 150 assets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_sample() -> str:
     """Sample tables of some 15 assets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from quotemill import schemas
 from quotemill.jobs import Job
 from quotemill.schemas import TableSpec
+from quotemill.sources.folders import Folder
 from quotemill.statements import statement_for
 
 NAN = math.nan
@@ -106,7 +108,8 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 def data_files(folder: str | Path) -> set[Path]:
-    return set(Path(folder).rglob("part-*"))
+    """The files in use, without those that a rewrite has retired."""
+    return {path for path in Path(folder).rglob("part-*") if "_retired" not in path.parts}
 
 
 class Stop(Exception):
@@ -127,6 +130,20 @@ def stop_before_writing(spec: TableSpec, warehouse: str) -> Iterator[None]:
         STOPS.remove((warehouse, spec.name))
 
 
+@contextmanager
+def stop_before_moving_to(part_of_path: str) -> Iterator[None]:
+    """Within the block, a job stops when it comes to rename something to such a path."""
+    rename = Folder.rename
+
+    def rename_or_stop(folder: Folder, target: Folder) -> None:
+        if part_of_path in target.path:
+            raise Stop
+        rename(folder, target)
+
+    with patch.object(Folder, "rename", rename_or_stop):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact columns first, so that noise in a double cannot change the order of rows."""
     exact = ("" if isinstance(value, float | list | dict) else _plain(value) for value in row)

@@ -1,8 +1,6 @@
 import json
-import shutil
 from dataclasses import replace
 from decimal import Decimal
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +13,7 @@ from quotemill.sources.inputs import read_table
 from quotemill.sources.jdbc import read_jdbc_table
 from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse
-from tests.support import NAN, Stop, add_file, assert_rows, at, data_files, frame
+from tests.support import NAN, Stop, add_file, assert_rows, at, data_files, frame, rows_of, stop_before_moving_to
 
 SPEC = TableSpec("readings", columns(id=LONG, time=INSTANT, value=DOUBLE), keys=("id", "time"), dated_by="time")
 MONDAY, TUESDAY = (1, at("03-11 10:00"), 1.0), (2, at("03-12 10:00"), 2.0)
@@ -67,21 +65,31 @@ def test_a_refused_rewrite_changes_nothing(spark, table, warehouse):
     assert data_files(warehouse) == before
 
 
-def test_a_stop_while_publishing_loses_no_row(spark, table, monkeypatch):
-    def remove_old_rows_and_stop(self, _attempt):
-        shutil.rmtree(Path(self.folder.path, "utc_date=2024-03-12" if self.spec.dated_by else ""))
-        raise Stop
-
+@pytest.mark.parametrize("step", ["readings.parquet/", "_retired/", "/published"])
+def test_a_stop_while_publishing_loses_no_row(spark, table, step):
     added, later = (3, at("03-12 11:00"), 3.0), (4, at("03-13 11:00"), 4.0)
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "_publish", remove_old_rows_and_stop)
+    with stop_before_moving_to(step), pytest.raises(Stop):
         table.upsert(frame(spark, SPEC, [added]))
     assert_rows(table.read(), [MONDAY, TUESDAY, added])
+    assert {MONDAY, TUESDAY} <= set(rows_of(spark.read.parquet(table.folder.path).drop("utc_date")))
 
     table.upsert(frame(spark, SPEC, [later]))
     assert_rows(spark.read.parquet(table.folder.path).drop("utc_date"), [MONDAY, TUESDAY, added, later])
 
 
+def test_a_merge_writes_only_new_rows_and_the_files_of_changed_ones(spark, warehouse):
+    written = []
+    table = Table(Folder(spark, warehouse), SPEC, audit=lambda draft: written.append(draft.count()))
+    second, third = (3, at("03-12 11:00"), NAN), (4, at("03-12 12:00"), None)
+    table.merge(frame(spark, SPEC, [MONDAY, TUESDAY]))
+    first_files, first_versions = data_files(warehouse), table.versions()
+    for rows in ([TUESDAY, second], [second, third], [second, third], [(*second[:2], None)], []):
+        table.merge(frame(spark, SPEC, rows))
+    assert written == [2, 1, 1, 1] and first_files < data_files(warehouse)
+    assert [day.day for day, mark in table.versions().items() if mark != first_versions[day]] == [12]
+    assert_rows(table.read(), [MONDAY, TUESDAY, (*second[:2], None), third])
+
+
 def test_appending_again_adds_only_what_is_missing(spark, warehouse):
     table = Table(Folder(spark, warehouse), SPEC)
     for rows in ([MONDAY], [MONDAY, TUESDAY], [TUESDAY], []):

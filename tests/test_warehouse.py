@@ -26,6 +26,7 @@ from tests.support import (
     data_files,
     rows_of,
     session_with,
+    stop_before_moving_to,
     stop_before_writing,
 )
 
@@ -140,6 +141,20 @@ def test_a_bootstrapped_warehouse_is_kept_and_shows_later_loads_in_sql(spark, st
         warehouse_bootstrap(session, stored, warehouse=str(tmp_path / "other"))
 
 
+def test_sql_readers_see_a_whole_dimension_after_a_failed_publish(spark, stored, warehouse):
+    session = session_with(spark, {CATALOG_PREFIX_SETTING: "whole_"})
+    warehouse_bootstrap(session, stored, warehouse=warehouse)
+    add_file(stored, CRYPTO_TICKERS, [ticker("A", "03-13 11:55")])
+    named = "SELECT asset_id, symbol FROM whole_dwh.intraday_price_fact LEFT JOIN whole_dwh.asset_dim USING (asset_id)"
+    for step in ("asset_dim.parquet/", "_retired/asset_dim"):
+        with stop_before_moving_to(step), pytest.raises(Stop):
+            load_intraday_snapshot(session, stored, warehouse=warehouse, now=NOON)
+        assert_rows(session.sql(named), [(7, "B")])
+    load_intraday_snapshot(session, stored, warehouse=warehouse, now=NOON)
+    assert_rows(session.sql(named), [(7, "B"), (8, "A")])
+    assert all("/asset_dim.parquet/" in file for file in session.table("whole_dwh.asset_dim").inputFiles())
+
+
 def test_the_daily_close_is_the_last_snapshot_even_without_a_price(spark, source):
     add_file(source, PRICE_FACT, [(1, at("03-09 09:00"), 10.0, 5.0), (1, at("03-09 23:59:59"), None, 7.0)])
     daily_close(spark, source)

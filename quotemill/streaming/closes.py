@@ -1,18 +1,20 @@
 """Daily closes from the staging streams."""
 
+import time
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.instants import DAY, micros, utc_date
+from quotemill.functions.instants import DAY, floor_time, shifted, utc_date
 from quotemill.jobs import job
 from quotemill.plans.warehouse.daily import DAILY_MEASURES
 from quotemill.plans.warehouse.staged import DELIVERY_PRECEDENCE, STAGED_SNAPSHOT, STAGING, conform, timed_snapshots
-from quotemill.schemas import ASSET_KEY, DATE, TableSpec, columns
+from quotemill.schemas import ASSET_KEY, DATE, INSTANT, MEASURE_TYPES, TEXT, TableSpec, columns
 from quotemill.sources.inputs import stream_table
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.runner import run_batches, run_stream
+from quotemill.streaming.runner import run_batches
 
 # The later snapshot wins, and then the later delivery of it.
 CLOSE_PRECEDENCE = ("snapshot_ts", *DELIVERY_PRECEDENCE)
@@ -20,6 +22,13 @@ CLOSE_PRECEDENCE = ("snapshot_ts", *DELIVERY_PRECEDENCE)
 LIVE_CLOSES = TableSpec("live_daily_closes", STAGED_SNAPSHOT).extended(
     columns(price_date=DATE), keys=(*ASSET_KEY, "price_date"), dated_by="snapshot_ts"
 )
+SETTLED_CLOSES = TableSpec(
+    "settled_daily_closes",
+    columns(asset_type=TEXT, symbol=TEXT, price_date=DATE, day_start=INSTANT, **MEASURE_TYPES),
+    keys=LIVE_CLOSES.keys,
+    dated_by="day_start",
+)
+CLOSE_REVISIONS = replace(SETTLED_CLOSES, name="settled_close_revisions", dated_by=None)
 
 
 @job
@@ -43,20 +52,29 @@ def stream_settled_closes(
 ) -> DataFrame:
     """Append each daily close exactly once, when the feeds have moved ``grace`` past the end of its day.
 
-    This is for readers that cannot take revisions. A row that arrives after its day has settled is
-    ignored here and shows only in ``stream_daily_close``. The watermark keeps just the open days in state.
+    This is ``stream_daily_close`` with a second table, for readers that cannot take revisions; run only
+    one of the two. Days settle only once the stream has caught up, so the size and order of a backlog do
+    not matter. An asset's first close of a day is appended however late it comes. What changes a settled
+    close is kept in ``settled_close_revisions``.
     """
     house = Warehouse(spark, warehouse)
-    settled = _as_daily(
-        _snapshots(spark, source)
-        .withWatermark("snapshot_ts", f"{micros(grace)} microseconds")
-        .groupBy(*ASSET_KEY, F.window("snapshot_ts", "1 day"))
-        .agg(F.max(F.struct(*CLOSE_PRECEDENCE)).alias("last"))
-        .select(*ASSET_KEY, utc_date("window.start").alias("price_date"), "last.*")
-    )
-    path = (house.root / "settled_daily_closes.parquet").path
-    run_stream(settled.writeStream.partitionBy("price_date").option("path", path), house, "settled_closes", every)
-    return spark.read.schema(settled.schema).parquet(path).select(*settled.columns)
+    while True:
+        run_batches(_snapshots(spark, source), close_batch, house, "daily_close", every=None)
+        settle_closes(house, grace)
+        if every is None:
+            return _as_daily(house.table(SETTLED_CLOSES).read())
+        time.sleep(every.total_seconds())
+
+
+def settle_closes(house: Warehouse, grace: timedelta) -> None:
+    """Append the live closes of finished days that are not settled yet, and store those that differ from theirs."""
+    live, settled = house.table(LIVE_CLOSES), house.table(SETTLED_CLOSES)
+    newest = live.read(sorted(live.days())[-1:]).agg(utc_date(shifted(F.max("snapshot_ts"), -grace)))
+    (first_open_day,) = newest.first()
+    finished = live.read({day for day in live.days() if day < first_open_day})
+    closes = SETTLED_CLOSES.conform(finished.withColumn("day_start", floor_time("snapshot_ts", DAY)))
+    settled.append_new(closes)
+    house.table(CLOSE_REVISIONS).replace(closes.subtract(settled.read()))
 
 
 def close_batch(house: Warehouse, snapshots: DataFrame, _batch_id: int) -> None:

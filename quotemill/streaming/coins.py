@@ -5,10 +5,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.instants import instant, interval_number, shifted, utc_date
+from quotemill.functions.instants import interval_number, shifted, utc_date
 from quotemill.functions.numbers import is_finite
 from quotemill.jobs import job
 from quotemill.operators.keyed import keep_greatest
+from quotemill.operators.skew import broadcast_if_few
 from quotemill.operators.timeline import scan_timelines
 from quotemill.schemas import CRYPTO_TICKERS, DATE, DOUBLE, INSTANT, LONG, TEXT, TableSpec, columns
 from quotemill.session import checkpointed, run_together
@@ -71,6 +72,7 @@ def session_batch(house: Warehouse, tickers: DataFrame, batch_id: int) -> None:
 
     Sessions are filed by their end, because one that ended before the batch's first tick, less a
     pause, cannot change. A coin with a session stamped by this batch has been merged already.
+    Only the batch's coins are worked on, and only days with a changed session are written.
     """
     first = _earliest(tickers)
     if first is None:
@@ -78,11 +80,9 @@ def session_batch(house: Warehouse, tickers: DataFrame, batch_id: int) -> None:
     sessions = house.table(SESSIONS)
     stretches = tick_stretches(tickers).withColumn("batch_id", F.lit(batch_id))
     reopened = {day for day in sessions.days() if day >= (first - MAX_PAUSE).date()}
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return join_stretches(stored.unionByName(stretches.join(stored, ["id", "batch_id"], "left_anti")))
-
-    sessions.rewrite_days(merge, reopened | sessions.days_of(stretches))
+    stored = sessions.read(reopened).join(stretches, "id", "left_semi")
+    unseen = stretches.join(stored, ["id", "batch_id"], "left_anti")
+    sessions.exchange(stored, join_stretches(stored.unionByName(unseen)))
 
 
 def tick_stretches(tickers: DataFrame) -> DataFrame:
@@ -122,10 +122,11 @@ def join_stretches(stretches: DataFrame) -> DataFrame:
 
 
 def alert_batch(house: Warehouse, arrived: DataFrame, _batch_id: int) -> None:
-    """Store one batch of readings, and judge all readings again from the batch's earliest on.
+    """Store one batch of readings, and judge the readings of its coins again from each one's earliest on.
 
     A late reading can add or withdraw alerts after it. A coin's reading before that point is from the
-    same day or is an earlier day's last, so older readings are never scanned.
+    same day or is an earlier day's last, so older readings are never scanned. Only days with a changed
+    alert are written.
     """
     first = _earliest(arrived)
     if first is None:
@@ -137,13 +138,16 @@ def alert_batch(house: Warehouse, arrived: DataFrame, _batch_id: int) -> None:
         lambda: day_ends.merge_greatest(arrived.withColumn("day", utc_date("ingestion_time")), _READING_PRECEDENCE),
     )
 
-    is_earlier = F.col("ingestion_time") < instant(first)
-    earlier = day_ends.read().drop("day").unionByName(readings.read({first.date()})).where(is_earlier)
-    recent = keep_greatest(readings.read_between(first), ALERTS.keys, ["percent_change_24h"])
-    timelines = checkpointed(keep_greatest(earlier, ["id"], _READING_PRECEDENCE).unionByName(recent))
-    raised = move_alerts(timelines).where(~is_earlier)
-    days = {day for day in readings.days() if day >= first.date()}
-    alerts.rewrite_days(lambda stored: stored.where(is_earlier).unionByName(raised), days)
+    coins = broadcast_if_few(arrived.groupBy("id").agg(F.min("ingestion_time").alias("since")))
+
+    def of_coins(rows: DataFrame, *, earlier: bool) -> DataFrame:
+        return rows.join(coins, "id").where((F.col("ingestion_time") < F.col("since")) == earlier).drop("since")
+
+    nearby = readings.read({day for day in readings.days() if day >= first.date()})
+    before = of_coins(day_ends.read_between(None, first).drop("day").unionByName(nearby), earlier=True)
+    recent = keep_greatest(of_coins(nearby, earlier=False), ALERTS.keys, ["percent_change_24h"])
+    timelines = checkpointed(keep_greatest(before, ["id"], _READING_PRECEDENCE).unionByName(recent))
+    alerts.exchange(of_coins(alerts.read_between(first), earlier=False), of_coins(move_alerts(timelines), earlier=False))
 
 
 def move_alerts(readings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.jobs import job
 from quotemill.operators.constraints import missing_values
 from quotemill.plans.ingest.feeds import LEDGER, stage_payloads
-from quotemill.plans.warehouse.assets import NAME_PRECEDENCE, merge_assets, with_asset_ids
+from quotemill.plans.warehouse.assets import NAME_PRECEDENCE, merge_assets, of_type, with_asset_ids
 from quotemill.plans.warehouse.load import UNTIMED_TICKERS, merge_snapshots, named_snapshots, store_facts
 from quotemill.plans.warehouse.staged import (
     DELIVERY_PRECEDENCE,
@@ -34,6 +34,7 @@ from quotemill.schemas import (
     columns,
 )
 from quotemill.session import run_together
+from quotemill.settings import STOCK
 from quotemill.sources.inputs import stream_table
 from quotemill.sources.warehouse import STAR_SCHEMA, Warehouse
 from quotemill.streaming.runner import run_batches, stream_together, take_apart
@@ -47,6 +48,12 @@ LOADED_DELIVERIES = TableSpec("streamed_deliveries", STAGED_SNAPSHOT).extended(
 )
 
 UNTIMED = UNTIMED_TICKERS.extended(columns(batch_id=LONG), name="streamed_untimed_tickers", keys=("batch_id",))
+CORRECTABLE_BARS = TableSpec(
+    "correctable_bars",
+    columns(asset_id=LONG, snapshot_ts=INSTANT, old_close_price=DOUBLE),
+    keys=PRICE_FACT.keys,
+    dated_by="snapshot_ts",
+)
 CORRECTIONS = TableSpec(
     "bar_corrections",
     columns(
@@ -87,9 +94,17 @@ def stream_intraday_load(
 def stream_bar_corrections(
     spark: SparkSession, source: str, *, warehouse: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Apply stock bars that are sent again to the stored fact, and return the record of what they replaced."""
+    """Apply stock bars that are sent again to the stored fact, and return the record of what they replaced.
+
+    Only the bars that were stored at the stream's first start can be corrected. They are noted then, so
+    that a bar which a loader adds later is not taken for a correction of itself.
+    """
     house = Warehouse(spark, warehouse, source=source, adopt=STAR_SCHEMA)
     house.table(ASSET_DIM).create()
+    if not house.table(CORRECTABLE_BARS).exists():
+        stocks = of_type(house.table(ASSET_DIM).read(), STOCK)
+        stored = house.table(PRICE_FACT).read().join(stocks, "asset_id", "left_semi")
+        house.table(CORRECTABLE_BARS).replace(stored.withColumnRenamed("close_price", "old_close_price"))
     bars = conform_stock(stream_table(spark, source, STOCK_OHLCV))
     run_batches(bars, correct_batch, house, "bar_corrections", every)
     return house.table(CORRECTIONS).read().drop("batch_id")
@@ -120,14 +135,11 @@ def load_batch(house: Warehouse, arrived: DataFrame, batch_id: int) -> None:
 
 
 def correct_batch(house: Warehouse, bars: DataFrame, batch_id: int) -> None:
-    """Record one batch's corrections, then apply them.
-
-    The record comes first, because the close that it keeps is gone once the fact is updated.
-    """
+    """Record one batch's corrections, then apply those that beat the earlier ones."""
     sent = bars.groupBy(*SNAPSHOT_KEY).agg(
         F.max(F.struct(*DELIVERY_PRECEDENCE)).alias("winner"), F.count("*").alias("deliveries")
     )
-    stored = house.table(PRICE_FACT).read_near(bars, "snapshot_ts").withColumnRenamed("close_price", "old_close_price")
+    stored = house.table(CORRECTABLE_BARS).read_near(bars, "snapshot_ts")
     corrections = (
         with_asset_ids(sent, house.table(ASSET_DIM).read())
         .join(stored, list(PRICE_FACT.keys))

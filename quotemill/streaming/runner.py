@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.operators.keyed import union_all
 from quotemill.schemas import TableSpec
+from quotemill.session import cached
 from quotemill.sources.inputs import stream_table
 from quotemill.sources.warehouse import Warehouse
 
@@ -27,8 +28,12 @@ def take_apart(rows: DataFrame) -> list[DataFrame]:
 
 def run_batches(stream: DataFrame, handle: BatchHandler, house: Warehouse, name: str, every: timedelta | None) -> None:
     """Call ``handle(house, rows, batch_id)`` for each batch. After a stop, the last one may come again."""
-    writer = stream.writeStream.foreachBatch(lambda rows, batch_id: handle(house, rows, batch_id))
-    run_stream(writer, house, name, every)
+
+    def read_once(rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            handle(house, rows, batch_id)
+
+    run_stream(stream.writeStream.foreachBatch(read_once), house, name, every)
 
 
 def run_stream(writer: DataStreamWriter, house: Warehouse, name: str, every: timedelta | None) -> None:

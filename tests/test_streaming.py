@@ -13,8 +13,9 @@ from quotemill import schemas
 from quotemill.plans.ingest.feeds import LEDGER
 from quotemill.plans.serving.publish import publish_latest_batches, published_batches
 from quotemill.plans.warehouse.assets import upsert_asset_dim
+from quotemill.plans.warehouse.load import load_intraday_snapshot
 from quotemill.schemas import ASSET_DIM, CRYPTO_TICKERS, PRICE_FACT, STOCK_OHLCV
-from quotemill.sources.inputs import read_table
+from quotemill.sources.inputs import FILES_PER_BATCH_SETTING, read_table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.statements import statement_for
 from quotemill.streaming import bars, closes, coins, loads, snapshots
@@ -23,6 +24,7 @@ from tests.support import (
     assert_matches_statement,
     assert_rows,
     at,
+    data_files,
     query,
     rows_of,
     session_with,
@@ -113,9 +115,9 @@ SIDE_TABLE_CHECKS = {
 }
 
 
-def add_ticks(source, *ticks):
+def add_ticks(source, *ticks, coin="a"):
     rows = [
-        {"id": "a", "symbol": "A", "ingestion_time": at(time), "price_usd": value, "percent_change_24h": value}
+        {"id": coin, "symbol": coin, "ingestion_time": at(time), "price_usd": value, "percent_change_24h": value}
         for time, value in ticks
     ]
     add_file(source, CRYPTO_TICKERS, rows)
@@ -156,6 +158,47 @@ def test_a_settled_close_is_written_once_and_never_revised(spark, source, wareho
     assert_rows(settled(), [(date(2024, 3, 7), 1.0)])
     add_ticks(source, ("03-07 23:00", 4.0), ("03-08 23:00", 5.0), ("03-10 10:00", 6.0))
     assert_rows(settled(), [(date(2024, 3, 7), 1.0), (date(2024, 3, 8), 5.0)])
+    revisions = read_table(spark, warehouse, closes.CLOSE_REVISIONS)
+    assert_rows(revisions.select("price_date", "close_price"), [(date(2024, 3, 7), 4.0)])
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_settled_closes_do_not_depend_on_batch_cuts(spark, source, files_per_batch):
+    add_file(source, STOCK_OHLCV)
+    for coin in "abc":
+        add_ticks(source, ("03-07 10:00", 1.0), ("03-12 10:00", 2.0), coin=coin)
+    add_ticks(source, ("03-07 11:00", 3.0))
+    settled = closes.stream_settled_closes(session_with(spark, {FILES_PER_BATCH_SETTING: files_per_batch}), source)
+    assert_rows(settled.select("symbol", "close_price"), [("a", 3.0), ("b", 1.0), ("c", 1.0)])
+
+
+def test_a_bar_loaded_after_the_stream_began_is_no_correction(spark, source, warehouse):
+    old, new, now = at("03-01 15:00"), at("03-13 15:00"), at("03-13 15:06")
+    add_file(source, ASSET_DIM, [(1, "stock", "B")])
+    add_file(source, PRICE_FACT, [(1, old, 1.0)])
+    for spec in STAGING:
+        add_file(source, spec)
+    loads.stream_bar_corrections(spark, source, warehouse=warehouse)
+    add_file(source, STOCK_OHLCV, [(now, "B", None, start, *[3.0] * 4) for start in (old, new)])
+    load_intraday_snapshot(spark, source, warehouse=warehouse, now=now)
+    corrections = loads.stream_bar_corrections(spark, source, warehouse=warehouse)
+    assert_rows(corrections.select("snapshot_ts", "old_close_price", "close_price"), [(old, 1.0, 3.0)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "days"),
+    [(coins.stream_move_alerts, coins.ALERTS, {"10", "11"}), (coins.stream_feed_sessions, coins.SESSIONS, {"10"})],
+)
+def test_a_month_old_tick_rewrites_only_the_days_that_it_changes(spark, source, warehouse, job, table, days):
+    swings = [(f"{day} 10:00", 12.0 * (-1) ** n) for n, day in enumerate(["02-10", "02-11", "02-12", "03-10"])]
+    for coin in "ab":
+        add_ticks(source, *swings, coin=coin)
+    job(spark, source, warehouse=warehouse)
+    before = data_files(f"{warehouse}/{table.name}.parquet")
+    add_ticks(source, ("02-10 10:05", -15.0))
+    assert_matches_statement(job(spark, source, warehouse=warehouse), job, source)
+    assert {path.parent.name[-2:] for path in before ^ data_files(f"{warehouse}/{table.name}.parquet")} == days
+    assert len(before & data_files(warehouse)) == len(swings) - len(days)
 
 
 def test_a_continuous_run_picks_up_new_files_until_it_is_stopped(spark, source, warehouse):

@@ -1,5 +1,8 @@
 """Decoding of JSON payloads that should each be an array of records, but often are not."""
 
+import json
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,14 +59,17 @@ def _record_array(body: ColumnLike, fields: T.StructType) -> Column:
     """The records of a well-formed array of objects, else null.
 
     On its own ``from_json`` takes a lone object for an array and ignores whatever follows the first
-    value. Inside an envelope that has to be read to its end, both become errors.
+    value. So the body is parsed inside an envelope, where a seal must come right after it. Envelope and
+    seal carry a random token, which no stored body can supply to close the one or to forge the other.
     """
-    envelope = columns(values=T.ArrayType(T.ArrayType(fields)), closed=T.BooleanType(), damage=TEXT)
-    parsed = F.from_json(F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}')), envelope, _STRICT_JSON)
+    token, sealed = f"t{uuid.uuid4().hex}", next(field.name for field in fields if field.dataType == TEXT)
+    envelope = columns(**{token: T.ArrayType(T.ArrayType(fields))}, damage=TEXT)
+    wrapped = F.concat(F.lit(f'{{"{token}":['), body, F.lit(f",{json.dumps([{sealed: token}])}]}}"))
+    parsed = F.from_json(wrapped, envelope, _STRICT_JSON)
 
     def unwrap(result: Column) -> Column:
-        records = F.get(result["values"], 0)
-        intact = result["closed"] & result["damage"].isNull() & (F.size(result["values"]) == 1)
+        records, seal = F.get(result[token], 0), F.get(F.get(result[token], 1), 0)
+        intact = (seal[sealed] == token) & result["damage"].isNull()
         return F.when(intact & F.forall(records, lambda record: record.isNotNull()), records)
 
     # Binding the result to a lambda variable keeps the optimizer from repeating the parse per use.

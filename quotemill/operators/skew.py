@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.session import checkpointed
 from quotemill.sources.scratch import Store
 
+# A key is hot if it has more than one task's share of the rows, and more than a task sorts in no time.
+MIN_HOT_KEY_ROWS = 20_000
+
+# Set this to call every key above a fixed number of rows hot instead.
 HOT_KEY_ROWS_SETTING = "spark.quotemill.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
 
-# This bounds the broadcast list. A key that misses it holds under 1/100,000 of the rows, and is not cut.
-MAX_HOT_KEYS = 100_000
+# Either way a hot key holds more than this share of the rows, which bounds the broadcast list.
+_MIN_HOT_SHARE = 1e-5
 
 SALTS = 512
 
@@ -25,11 +28,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hot_keys_by_count(rows.groupBy(*keys).count(), keys)
 
 
-def hot_keys_by_count(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``hot_keys`` from a table that already has each key's ``count``."""
-    threshold = int(counts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    largest = counts.where(F.col("count") > threshold).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-    return F.broadcast(largest.select(*keys, F.lit(True).alias("_hot")))
+def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], min_share: float = _MIN_HOT_SHARE) -> DataFrame:
+    """``hot_keys`` from a table that already has each key's ``count``. There are fewer than ``1 / min_share``."""
+    fixed = counts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None)
+    share = min_share if fixed else max(min_share, 1 / _task_count(counts.sparkSession))
+    threshold = F.greatest(F.lit(int(fixed or MIN_HOT_KEY_ROWS)), counts.agg(F.sum("count") * share).scalar())
+    return F.broadcast(counts.where(F.col("count") > threshold).select(*keys, F.lit(True).alias("_hot")))
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,6 +66,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Da
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows that are heavy work for their bytes to all tasks, where Spark would merge them into few."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(_task_count(rows.sparkSession), *keys)
+
+
+def _task_count(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -94,8 +94,7 @@ def cut_into_slices(
             break
         all_rows, hot_rows = cut(all_rows, crowded, width), cut(hot_rows, crowded, width)
         summaries = checkpointed(summarize(hot_rows))
-        least = _MIN_SHARE_TO_CUT_AGAIN * summaries.agg(F.zeroifnull(F.sum("count"))).first()[0]
-        crowded = hot_keys_by_count(summaries.where(F.col("count") > least), piece)
+        crowded = hot_keys_by_count(summaries, piece, _MIN_SHARE_TO_CUT_AGAIN)
     return all_rows, summaries
 
 
@@ -110,7 +109,7 @@ def asof_join(
     """Give each probe its key's latest point at or before it, in the struct ``match``; null if there is none.
 
     Points at one instant are ordered by their other columns. Both sides are sorted together, so no
-    pairs are formed. Use ``asof_lookup`` if many probes may share a key and an instant.
+    pairs are formed. If many probes may share a key and an instant, pass the distinct ones.
     """
     point = F.struct(point_time, *(name for name in points.columns if name not in (*keys, point_time)))
     events = union_all(
@@ -123,15 +122,6 @@ def asof_join(
     return scanned.where("_probe").select(*probes.columns, "match")
 
 
-def asof_lookup(
-    probes: DataFrame, points: DataFrame, keys: Sequence[str], probe_time: str, point_time: str
-) -> DataFrame:
-    """``asof_join`` that resolves each distinct key and instant once, and hands the match to its probes."""
-    moment = [*keys, probe_time]
-    matches = asof_join(checkpointed(probes.select(*moment).distinct()), points, keys, probe_time, point_time)
-    return lookup_join(probes, matches, moment).select(*probes.columns, "match")
-
-
 class RangeJoin:
     """Pairs time ranges with the points of their key.
 

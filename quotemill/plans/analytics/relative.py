@@ -9,10 +9,12 @@ from quotemill.functions.instants import DAY, shifted, utc_date
 from quotemill.functions.market import rebase_100
 from quotemill.functions.numbers import is_positive
 from quotemill.jobs import job
-from quotemill.operators.timeline import asof_lookup
+from quotemill.operators.skew import lookup_join
+from quotemill.operators.timeline import asof_join
 from quotemill.plans.warehouse.assets import of_type
 from quotemill.plans.warehouse.daily import ASSET_DAY, asset_days, read_daily, with_close
 from quotemill.schemas import ASSET_DIM, PRICE_FACT
+from quotemill.session import checkpointed
 from quotemill.settings import CRYPTO
 from quotemill.sources.inputs import read_table
 
@@ -59,19 +61,19 @@ def most_quoted_coin(assets: DataFrame, fact: DataFrame) -> int | None:
 def prices_in_asset(fact: DataFrame, lead_id: int | None, max_age: timedelta) -> DataFrame:
     """Divide each positive close by the lead asset's latest one, if that is at most ``max_age`` old.
 
-    Every row looks up the same series, so the lookup is keyed by date instead: a lead price is
-    offered to each date on which it can still be used.
+    Every row looks up the same series, so each distinct instant is resolved once, keyed by date: a lead
+    price is offered to each date on which it can still be used.
     """
     usable = fact.where(is_positive("close_price"))
     is_lead = F.col("asset_id").eqNullSafe(lead_id)
+    moments = checkpointed(usable.groupBy("snapshot_ts").agg(F.max(F.when(is_lead, F.col("close_price"))).alias("price")))
     serves = F.sequence(utc_date("snapshot_ts"), utc_date(shifted("snapshot_ts", max_age)))
-    lead_prices = usable.where(is_lead).select(
-        F.explode(serves).alias("day"), F.col("snapshot_ts").alias("lead_ts"), F.col("close_price").alias("lead_price")
-    )
-    others = usable.where(~is_lead).select(*PRICE_FACT.keys, "close_price", utc_date("snapshot_ts").alias("day"))
+    lead_prices = moments.dropna().select(F.explode(serves).alias("day"), F.col("snapshot_ts").alias("lead_ts"), "price")
+    probes = moments.select("snapshot_ts", utc_date("snapshot_ts").alias("day"))
+    matches = asof_join(probes, lead_prices, ["day"], "snapshot_ts", "lead_ts")
     lead = F.when(F.col("snapshot_ts") <= shifted("match.lead_ts", max_age), F.col("match"))
-    return asof_lookup(others, lead_prices, ["day"], "snapshot_ts", "lead_ts").select(
+    return lookup_join(usable.where(~is_lead), matches, ["snapshot_ts"]).select(
         *PRICE_FACT.keys,
         lead["lead_ts"].alias("lead_ts"),
-        (F.col("close_price") / lead["lead_price"]).alias("price_in_lead"),
+        (F.col("close_price") / lead["price"]).alias("price_in_lead"),
     )

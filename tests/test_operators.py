@@ -13,7 +13,7 @@ from quotemill.operators import constraints, ranking, timeline
 from quotemill.operators.graph import connected_components
 from quotemill.operators.keyed import keep_greatest
 from quotemill.operators.records import decode_records, is_record_array
-from quotemill.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, lookup_join, salted_join
+from quotemill.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, hot_keys_by_count, lookup_join, salted_join
 from quotemill.schemas import BAR_RECORD
 from tests.support import INF, NAN, assert_rows, at, executed_plan, session_with
 
@@ -67,11 +67,11 @@ def test_a_burst_is_cut_until_no_slice_is_hot(spark):
     assert_rows(scanned.select("time", "before", "place"), zip(times, [None, *times], range(1, len(times) + 1)))
 
 
-@pytest.mark.parametrize("join", [timeline.asof_join, timeline.asof_lookup])
-def test_asof_takes_the_latest_point_at_or_before(timelines, join):
+def test_asof_takes_the_latest_point_at_or_before(timelines):
     session, points, rows = timelines
     probes, ranges = random_ranges(session)
-    matched = join(probes, points, ["key"], "range_from", "time").select("key", "range_from", "match.time")
+    joined = timeline.asof_join(probes, points, ["key"], "range_from", "time")
+    matched = joined.select("key", "range_from", "match.time")
     latest = [max((t for k, t, _ in rows if k == key and t <= time), default=None) for key, time, _ in ranges]
     assert_rows(matched, [(key, time, match) for (key, time, _), match in zip(ranges, latest)])
 
@@ -118,6 +118,12 @@ def test_greatest_row_ranks_null_lowest_and_nan_highest(spark):
     assert_rows(winners, [(1, -INF, "b"), (2, NAN, None), (3, 1.0, "f")])
 
 
+def test_a_key_is_hot_by_its_share_and_not_by_its_size(spark):
+    busy = spark.range(100).withColumn("count", F.lit(1_000_000))
+    assert_rows(hot_keys_by_count(busy, ["id"]), [])
+    assert_rows(hot_keys_by_count(busy.union(spark.sql("SELECT -1, 50000000")), ["id"]), [(-1, True)])
+
+
 def test_a_lookup_join_splits_a_hot_key(spark):
     tiny_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -163,6 +169,7 @@ def test_only_an_array_of_objects_is_a_payload(spark):
     # These are corrupted on purpose, and made up for the test.
     bad = [None, "", "null", "{}", "[{}", "[{}]]", "[{}] x", "[{}][{}]", "[{}],[{}]", "[{},]", "[{}, 7]", "[null]"]
     bad += ["[[]]", '[""]', "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"unused": "\\q}]', '"[]"', "[{}]]}"]
+    bad += ['[{"id":"a"}]],"x":[', '[{}]],"x":[0', '[{}]],"closed":true} junk', '[{}],[{"unused":"t"}]]} junk']
     bodies = spark.createDataFrame([(body,) for body in good + bad], "body string")
     assert_rows(bodies.where(is_record_array("body")), [(body,) for body in good])
 

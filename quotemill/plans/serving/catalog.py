@@ -16,12 +16,19 @@ from quotemill.sources.inputs import read_table
 
 
 @job
-def asset_catalog(spark: SparkSession, source: str, *, asset_type: str | None = None) -> DataFrame:
-    """List the coins, the stocks and all assets in display order, or just the list of ``asset_type``."""
+def asset_catalog(
+    spark: SparkSession, source: str, *, asset_type: str | None = None, symbols_only: bool = False
+) -> DataFrame:
+    """List the coins, the stocks and all assets in display order, or just the list of ``asset_type``.
+
+    With ``symbols_only``, class and name are left out, and a symbol of both classes is in the combined list twice.
+    """
     assets = read_table(spark, source, ASSET_DIM)
     if asset_type is None:
-        return catalog_lists(assets)
-    return catalog_lists(of_type(assets, asset_type)).where(F.col("scope") == asset_type)
+        lists = catalog_lists(assets)
+    else:
+        lists = catalog_lists(of_type(assets, asset_type)).where(F.col("scope") == asset_type)
+    return lists.drop("asset_type", "name") if symbols_only else lists
 
 
 @job

@@ -14,13 +14,16 @@ from quotemill.functions.market import parse_symbol_list, rebase_100
 from quotemill.jobs import job
 from quotemill.operators.skew import lookup_join
 from quotemill.operators.timeline import RangeJoin
-from quotemill.plans.serving.requests import COMPARISON, named_assets, read_request_tables, unanswered
+from quotemill.plans.serving.requests import COMPARISON, RANGE, named_assets, read_request_tables, unanswered
 from quotemill.schemas import ASSET_DIM, ASSET_KEY, PRICE_FACT
 from quotemill.session import checkpointed
 from quotemill.settings import DEFAULT_NOW, DEFAULT_RANGE
 from quotemill.sources.inputs import read_table, read_table_between
+from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse
 
+_ASSET_RANGE = ("asset_id", *RANGE)
+
 
 @job
 def indexed_comparison(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
@@ -29,17 +32,17 @@ def indexed_comparison(spark: SparkSession, source: str, *, warehouse: str | Non
     The requests that get no rows are stored with the reason in ``unanswered_comparisons``.
     """
     requests, assets, fact = read_request_tables(spark, source, COMPARISON)
-    closes = _closes_in_range(fact)
-    series = checkpointed(with_bases(named_assets(requests, assets), closes))
+    series, closes = based_series(named_assets(requests, assets), fact)
     Warehouse(spark, warehouse).store("unanswered_comparisons", unanswered(requests, assets, series))
-    return _rebased(closes.join(series), "request_id")
+    return _rebased(lookup_join(closes, series, _ASSET_RANGE), "request_id")
 
 
 @job
 def unanswered_comparisons(spark: SparkSession, source: str) -> DataFrame:
     """List the comparisons whose list is blank, that name no known asset, or that find no usable prices."""
     requests, assets, fact = read_request_tables(spark, source, COMPARISON)
-    return unanswered(requests, assets, with_bases(named_assets(requests, assets), _closes_in_range(fact)))
+    series, _ = based_series(named_assets(requests, assets), fact)
+    return unanswered(requests, assets, series)
 
 
 @job
@@ -51,7 +54,10 @@ def indexed_all_assets(
     start: datetime | None = None,
     end: datetime = DEFAULT_NOW,
 ) -> DataFrame:
-    """Rebase every asset, or those in the comma-separated ``symbols``, over one range: a week by default."""
+    """Rebase every asset, or those in the comma-separated ``symbols``, over one range: a week by default.
+
+    The rows of one list of symbols come in the order of a chart: by class, symbol and time.
+    """
     assets = read_table(spark, source, ASSET_DIM)
     if symbols is not None:
         (wanted,) = spark.range(1).select(parse_symbol_list(F.lit(symbols))).first()
@@ -59,15 +65,19 @@ def indexed_all_assets(
             raise ValueError(f"the list {symbols!r} names no symbol")
         assets = assets.where(F.col("symbol").isin(wanted))
     fact = read_table_between(spark, source, PRICE_FACT, start or as_utc(end) - DEFAULT_RANGE, end)
-    return rebase_assets(assets, fact)
+    rebased = rebase_assets(assets, fact)
+    return rebased if symbols is None else rebased.orderBy(*ASSET_KEY, "snapshot_ts")
 
 
-def with_bases(ranges: DataFrame, closes: RangeJoin) -> DataFrame:
-    """The asset ranges that have a usable ``base``.
+def based_series(ranges: DataFrame, fact: Table) -> tuple[DataFrame, DataFrame]:
+    """The requests' asset ranges that have a usable ``base``, and the closes in each distinct asset range.
 
-    Finding it in a pass of its own means that the joined points, by far the most rows, are never shuffled.
+    Only the requested days are read, and they are joined once, however many requests share a range.
     """
-    return _bases(closes.join(ranges), *ranges.columns)
+    ranges = checkpointed(ranges)
+    prices = RangeJoin(_closes(fact.read_ranges(ranges, *RANGE)), ["asset_id"], "snapshot_ts")
+    closes = checkpointed(prices.join(ranges.select(*_ASSET_RANGE).distinct()))
+    return checkpointed(lookup_join(ranges, _bases(closes, *_ASSET_RANGE), _ASSET_RANGE)), closes
 
 
 def rebase_assets(assets: DataFrame, fact: DataFrame) -> DataFrame:
@@ -85,9 +95,5 @@ def _closes(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("close_price").isNotNull()).select(*PRICE_FACT.keys, "close_price")
 
 
-def _closes_in_range(fact: DataFrame) -> RangeJoin:
-    return RangeJoin(_closes(fact), ["asset_id"], "snapshot_ts")
-
-
 def _rebased(points: DataFrame, *leading: str) -> DataFrame:
     return points.select(*leading, *ASSET_KEY, "snapshot_ts", "name", rebase_100("close_price", "base").alias("value"))

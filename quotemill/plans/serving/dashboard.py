@@ -81,6 +81,26 @@ def movers_dashboard_refresh(spark: SparkSession, source: str, *, warehouse: str
     return union_all(run_together(spark, *(partial(refresh, panel) for panel in PANELS)))
 
 
+@job
+def displayed_panels(spark: SparkSession, source: str) -> DataFrame:
+    """Show the nine panels of the current movers under the column titles of their charts, null where one has none."""
+    movers = checkpointed(current_movers(spark, source))
+
+    def displayed(panel: Panel) -> DataFrame:
+        shown = for_display(panel.build(movers), panel.name, panel.scope)
+        return shown.select(F.lit(panel.name).alias("panel"), F.lit(panel.scope).alias("scope"), "*")
+
+    return union_all(map(displayed, PANELS))
+
+
+@job
+def volume_pies(spark: SparkSession, source: str) -> DataFrame:
+    """Give each class's pie chart as one row, with the current movers' dollar volumes and percentages by symbol."""
+    weights = volume_weights(current_movers(spark, source).where(F.col("scope") != ALL))
+    slices = {name: F.sort_array(F.collect_list(F.struct("symbol", name))) for name in ("volume_usd", "percent")}
+    return weights.groupBy("scope").agg(*(F.map_from_entries(pairs).alias(name) for name, pairs in slices.items()))
+
+
 def board(movers: DataFrame, lists: Sequence[str] = ("scope",)) -> DataFrame:
     """Add ``board_position``: by signed return, so that losers follow gainers, with nulls last."""
     order = [F.desc_nulls_last("return_1d"), F.asc_nulls_last("asset_type"), F.asc_nulls_last("symbol")]

@@ -6,19 +6,24 @@ from pyspark.sql import functions as F
 from quotemill.functions.instants import default_time_range
 from quotemill.functions.market import normalize_symbols, parse_symbol_list
 from quotemill.jobs import job
+from quotemill.operators.skew import broadcast_if_few
 from quotemill.operators.timeline import count_in_ranges
 from quotemill.schemas import API_REQUESTS, ASSET_DIM, ASSET_KEY, PRICE_FACT
 from quotemill.settings import ASSET_TYPES
-from quotemill.sources.inputs import read_table
+from quotemill.sources.inputs import open_table, read_table
+from quotemill.sources.table import Table
 
 PRICES = "prices"
 COMPARISON = "comparison"
 
+RANGE = ("range_from", "range_to")
+
 
 @job
 def request_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Validate every chart request, fill in its range, and count the assets and points it would find."""
-    return coverage(*read_request_tables(spark, source, PRICES, COMPARISON))
+    requests, assets, fact = read_request_tables(spark, source, PRICES, COMPARISON)
+    return coverage(requests, assets, requested_prices(fact, named_assets(requests, assets)))
 
 
 @job
@@ -27,10 +32,20 @@ def approx_popular_symbols(spark: SparkSession, source: str, *, min_share: float
     return popular_symbols(read_table(spark, source, API_REQUESTS), min_share)
 
 
-def read_request_tables(spark: SparkSession, source: str, *routes: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """A source's parsed requests of the given kinds, its dimension and its fact."""
-    requests, assets, fact = (read_table(spark, source, spec) for spec in (API_REQUESTS, ASSET_DIM, PRICE_FACT))
-    return parse_requests(requests.where(F.col("route").isin(*routes))), assets, fact
+def read_request_tables(spark: SparkSession, source: str, *routes: str) -> tuple[DataFrame, DataFrame, Table]:
+    """A source's parsed requests of the given kinds, its dimension, and its fact, of which no day is opened yet."""
+    requests, assets = (read_table(spark, source, spec) for spec in (API_REQUESTS, ASSET_DIM))
+    return parse_requests(requests.where(F.col("route").isin(*routes))), assets, open_table(spark, source, PRICE_FACT)
+
+
+def requested_prices(fact: Table, ranges: DataFrame) -> DataFrame:
+    """The snapshots of the assets in ``ranges``, from just the days that some range covers."""
+    return of_assets(fact.read_ranges(ranges, *RANGE), ranges)
+
+
+def of_assets(fact: DataFrame, named: DataFrame) -> DataFrame:
+    """The snapshots of the ``named`` assets. If these are few, the others are dropped before any shuffle."""
+    return fact.join(broadcast_if_few(named.select("asset_id").distinct()), "asset_id", "left_semi")
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:

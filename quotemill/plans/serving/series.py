@@ -10,12 +10,13 @@ from quotemill.functions.numbers import is_finite
 from quotemill.jobs import job
 from quotemill.operators.skew import lookup_join
 from quotemill.operators.timeline import RangeJoin
-from quotemill.plans.serving.requests import PRICES, named_assets, read_request_tables, unanswered
+from quotemill.plans.serving.requests import PRICES, RANGE, named_assets, of_assets, read_request_tables, unanswered
 from quotemill.plans.warehouse.assets import of_type
 from quotemill.schemas import ASSET_DIM, ASSET_KEY, DOUBLE, INSTANT, PRICE_FACT, columns
 from quotemill.session import checkpointed
 from quotemill.settings import DEFAULT_NOW, DEFAULT_RANGE, STOCK
 from quotemill.sources.inputs import open_table, read_table
+from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse
 
 POINT = ("snapshot_ts", "close_price", "volume", "volume_usd")
@@ -35,15 +36,16 @@ def price_series(spark: SparkSession, source: str, *, warehouse: str | None = No
 @job
 def price_points(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Do what ``price_series`` does, but with one row per point, for ranges too long to nest in a row."""
-    ranges, points = _resolve_requests(spark, source, warehouse)
-    return points.join(ranges).select("request_id", *_HEADER, *POINT)
+    answered, points = _resolve_requests(spark, source, warehouse)
+    return lookup_join(points, answered, ["request_id"]).select("request_id", *_HEADER, *POINT)
 
 
 @job
 def unanswered_price_requests(spark: SparkSession, source: str) -> DataFrame:
     """List the price requests that are invalid, name an unknown asset, or find no data even by fallback."""
     requests, assets, fact = read_request_tables(spark, source, PRICES)
-    return unanswered(requests, assets, answerable_ranges(named_assets(requests, assets), _points_in_range(fact)))
+    answered, _ = answer_ranges(named_assets(requests, assets), fact)
+    return unanswered(requests, assets, answered)
 
 
 @job
@@ -80,33 +82,32 @@ def chart_downsample(spark: SparkSession, source: str, *, width: timedelta = tim
     return outline_points(read_table(spark, source, PRICE_FACT), width)
 
 
-def answerable_ranges(ranges: DataFrame, points: RangeJoin) -> DataFrame:
-    """The ranges that hold points, after ending each empty stock range at the stock's latest snapshot.
+def answer_ranges(ranges: DataFrame, fact: Table) -> tuple[DataFrame, DataFrame]:
+    """The requests that have an answer, with its header, and all their points by ``request_id``.
 
-    The range keeps its width, and the snapshot may be later than it. Coins trade around the clock and
-    never fall back; nor do inverted ranges.
+    The requested days are joined once. An empty stock range then moves to end at the stock's latest snapshot,
+    keeping its width, and only those stocks' history is looked at. The snapshot may be later than the range.
+    Coins trade around the clock and never fall back; nor do inverted ranges.
     """
-    proper = ranges.where(F.col("range_from") <= F.col("range_to"))
-    served = points.join(proper).groupBy("request_id").agg(F.lit(True).alias("served"))
-    known = lookup_join(proper.join(served, "request_id", "left"), points.extents, ["asset_id"])
-    falls_back = (F.col("asset_type") == STOCK) & F.col("served").isNull()
-    new_from, new_to = shift_time_range("range_from", "range_to", "last_time")
-    return known.where(F.col("served") | falls_back).select(
-        *ranges.drop("range_from", "range_to").columns,
-        falls_back.alias("used_fallback"),
-        F.when(falls_back, new_from).otherwise(F.col("range_from")).alias("range_from"),
-        F.when(falls_back, new_to).otherwise(F.col("range_to")).alias("range_to"),
-    )
+    proper = checkpointed(ranges.where(F.col("range_from") <= F.col("range_to")))
+    found = checkpointed(_points(proper, _by_asset(fact.read_ranges(proper, *RANGE))))
+    served = found.groupBy("request_id").agg(F.lit(False).alias("used_fallback"))
+    marked = checkpointed(proper.join(served, "request_id", "left").fillna(True, ["used_fallback"]))
+
+    empty = marked.where(F.col("used_fallback") & (F.col("asset_type") == STOCK))
+    history = _by_asset(PRICE_FACT.empty(ranges.sparkSession) if empty.isEmpty() else of_assets(fact.read(), empty))
+    moved = empty.join(history.extents, "asset_id").withColumns(dict(zip(RANGE, shift_time_range(*RANGE, "last_time"))))
+    answered = marked.where(~F.col("used_fallback")).unionByName(moved.select(*marked.columns))
+    return answered.select("request_id", *_HEADER), found.union(_points(moved, history))
 
 
-def nest_points(ranges: DataFrame, points: RangeJoin) -> DataFrame:
+def nest_points(answered: DataFrame, points: DataFrame) -> DataFrame:
     """One row per request. A group holds nothing but the points of its own output row.
 
     Symbol and name are joined afterwards, rather than carried through the shuffle with every point.
     """
-    in_order = F.sort_array(F.collect_list(F.struct(*POINT)))
-    nested = points.join(ranges).groupBy("request_id").agg(in_order.alias("points"))
-    return ranges.select("request_id", *_HEADER).hint("shuffle_hash").join(nested, "request_id")
+    nested = points.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(*POINT))).alias("points"))
+    return answered.hint("shuffle_hash").join(nested, "request_id")
 
 
 def outline_points(fact: DataFrame, width: timedelta) -> DataFrame:
@@ -131,14 +132,17 @@ def outline_points(fact: DataFrame, width: timedelta) -> DataFrame:
     return kept.select("asset_id", "snapshot_ts", "bucket_start", "close_price")
 
 
-def _resolve_requests(spark: SparkSession, source: str, warehouse: str | None) -> tuple[DataFrame, RangeJoin]:
-    """Store the unanswered requests, and return the others' ranges with the points to fill them from."""
+def _resolve_requests(spark: SparkSession, source: str, warehouse: str | None) -> tuple[DataFrame, DataFrame]:
+    """Store the unanswered requests, and return the others with their points."""
     requests, assets, fact = read_request_tables(spark, source, PRICES)
-    points = _points_in_range(fact)
-    ranges = checkpointed(answerable_ranges(named_assets(requests, assets), points))
-    Warehouse(spark, warehouse).store("unanswered_price_requests", unanswered(requests, assets, ranges))
-    return ranges, points
+    answered, points = answer_ranges(named_assets(requests, assets), fact)
+    Warehouse(spark, warehouse).store("unanswered_price_requests", unanswered(requests, assets, answered))
+    return answered, points
 
 
-def _points_in_range(fact: DataFrame) -> RangeJoin:
+def _by_asset(fact: DataFrame) -> RangeJoin:
     return RangeJoin(fact.select("asset_id", *POINT), ["asset_id"], "snapshot_ts")
+
+
+def _points(ranges: DataFrame, prices: RangeJoin) -> DataFrame:
+    return prices.join(ranges.select("request_id", "asset_id", *RANGE)).select("request_id", *POINT)

@@ -1,30 +1,61 @@
 """Properties of the physical plans that decide whether a job scales."""
 
-import inspect
 import re
+from collections import defaultdict
+from functools import wraps
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quotemill.jobs import all_jobs
+from quotemill.plans.analytics.relative import prices_in_lead_coin
 from quotemill.plans.analytics.risk import rolling_volatility
 from quotemill.plans.serving.cache import read_latest_stocks
 from quotemill.plans.serving.comparison import indexed_all_assets, indexed_comparison
 from quotemill.plans.serving.movers import current_movers
+from quotemill.plans.serving.requests import request_coverage
+from quotemill.plans.serving.series import price_points
 from quotemill.plans.warehouse.daily import daily_close
+from quotemill.schemas import API_REQUESTS, ASSET_DIM, PRICE_FACT
 from quotemill.sources.warehouse import STAR_SCHEMA, Warehouse
-from tests.support import executed_plan, needs_arguments, session_with
+from tests.support import add_file, at, data_files, executed_plan, needs_arguments, session_with
 
-READ_ONLY_JOBS = {
-    name: job
-    for name, job in all_jobs().items()
-    if "warehouse" not in inspect.signature(job).parameters and not needs_arguments(job)
-}
+JOBS = {name: job for name, job in all_jobs().items() if not needs_arguments(job)}
 
+_RUN_SETTING = "test.run"
 
-@pytest.mark.parametrize("name", READ_ONLY_JOBS)
-def test_no_cross_join_row_udf_or_window_over_everything(spark, small_sample, side_by_side, name):
-    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
-    plan = side_by_side(lambda name: READ_ONLY_JOBS[name](session, small_sample)._jdf.queryExecution().simpleString())
+
+@pytest.fixture
+def plans_of(spark, monkeypatch):
+    """Run a job, and give the plans of its result and of all that it writes, checkpoints or collects on the way."""
+    plans = defaultdict(list)
+
+    def note(rows):
+        plans[rows.sparkSession.conf.get(_RUN_SETTING, None)].append(rows._jdf.queryExecution().simpleString())
+
+    def noting(action):
+        @wraps(action)
+        def note_and_run(target, *arguments, **options):
+            note(target._df if isinstance(target, DataFrameWriter) else target)
+            return action(target, *arguments, **options)
+
+        return note_and_run
+
+    frame = type(spark.range(0))
+    for owner, method in ((frame, "checkpoint"), (frame, "collect"), (DataFrameWriter, "parquet")):
+        monkeypatch.setattr(owner, method, noting(getattr(owner, method)))
+
+    def run(job, source):
+        settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+        note(job(session_with(spark, {**settings, _RUN_SETTING: job.__name__}), source))
+        return "\n".join(plans[job.__name__])
+
+    return run
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_cross_join_row_udf_or_window_over_everything(small_sample, plans_of, side_by_side, name):
+    plan = side_by_side(lambda name: plans_of(JOBS[name], small_sample))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
@@ -49,9 +80,27 @@ def test_a_payload_is_parsed_once_and_other_keys_are_not_read(spark, sample):
     assert re.search(r"PushedFilters: .*EqualTo\(cache_key,asset:latest_batch:stock\)", plan)
 
 
-def test_the_points_of_a_comparison_are_not_shuffled_once_joined(spark, sample):
-    plan = executed_plan(indexed_comparison(spark, sample))
-    assert plan.index("SortMergeJoin") < plan.index("Exchange")
+def test_a_comparison_makes_one_range_join(small_sample, plans_of):
+    assert len(re.findall(r"SortMergeJoin \[asset_id#\w+, _cell", plans_of(indexed_comparison, small_sample))) == 1
+
+
+def test_pricing_in_the_lead_coin_scans_the_fact_three_times(small_sample, plans_of):
+    assert len(re.findall(r"FileScan .*intraday_price_fact", plans_of(prices_in_lead_coin, small_sample))) == 3
+
+
+@pytest.mark.parametrize(("job", "rows"), [(price_points, 1), (indexed_comparison, 1), (request_coverage, 2)])
+def test_requests_do_not_open_the_days_between_them(spark, source, warehouse, job, rows):
+    add_file(source, ASSET_DIM, [(1, "stock", "A")])
+    add_file(source, PRICE_FACT, [(1, at(f"03-0{day} 15:00"), 1.0) for day in (1, 4, 7)])
+    house = Warehouse(spark, warehouse, source=source, adopt=STAR_SCHEMA)
+    for spec in STAR_SCHEMA:
+        house.table(spec).create()
+    asked = [(day, route, at(f"03-0{day} 00:00"), at(f"03-0{day} 23:00")) for day, route in ((1, "prices"), (7, "comparison"))]
+    add_file(warehouse, API_REQUESTS, [(day, end, route, "stock", "A", "A", start, end) for day, route, start, end in asked])
+    # This damage is made up for the test: any read of the day would fail.
+    (between,) = data_files(f"{warehouse}/intraday_price_fact.parquet/utc_date=2024-03-04")
+    between.write_text("not Parquet")
+    assert len(job(spark, warehouse).collect()) == rows
 
 
 def test_a_time_range_opens_only_its_days_of_a_warehouse(spark, small_sample, warehouse):

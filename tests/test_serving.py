@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from quotemill.plans.serving import dashboard
-from quotemill.plans.serving.cache import cache_error_messages, read_top_movers
+from quotemill.plans.serving.cache import cache_error_messages, current_cache_contents, read_top_movers
 from quotemill.plans.serving.catalog import asset_catalog
 from quotemill.plans.serving.comparison import indexed_all_assets, indexed_comparison
 from quotemill.plans.serving.publish import publish_top_movers
@@ -64,13 +64,15 @@ def test_a_zero_base_drops_the_series_and_a_negative_one_stays(spark, market, wa
     report = spark.read.parquet(f"{warehouse}/unanswered_comparisons.parquet")
     assert_rows(report, [(1, "no_data"), (2, "invalid"), (3, "unknown_symbol")])
     one_chart = indexed_all_assets(spark, market, symbols=lists[0], end=DAYS[4])
-    assert_rows(one_chart.select("asset_type", "value"), expected)
+    assert one_chart.select("asset_type", "value").collect() == expected[3:] + expected[:3]
     with pytest.raises(ValueError, match="no symbol"):
         indexed_all_assets(spark, market, symbols=" , ")
 
 
 def test_a_catalog_can_be_limited_to_a_real_class(spark, market):
     assert_rows(asset_catalog(spark, market, asset_type="stock").select("position", "symbol"), [(1, "A"), (2, "NEW")])
+    combined = asset_catalog(spark, market, symbols_only=True).where("scope = 'all'").drop("scope")
+    assert_rows(combined, enumerate(["A", "B", "C", "A", "NEW"], 1))
     with pytest.raises(ValueError, match="Stock"):
         asset_catalog(spark, market, asset_type="Stock")
 
@@ -91,6 +93,36 @@ def test_a_broken_write_hides_the_good_one_before_it(spark, source):
     assert_rows(cache_error_messages(spark, source, current_only=True).where("write_id IS NOT NULL"), [])
 
 
+def test_a_reader_gets_the_current_rows_or_one_error(spark, source):
+    # The payloads are made up for the test, and one is cut off on purpose.
+    mover, coin = '[{"asset_type": "stock", "symbol": "S", "return_1d": 0.5}]', '[{"symbol": "C"}]'
+    writes = [("top_movers:all", mover), ("top_movers:stock", mover), ("top_movers:stock", "[{")]
+    writes += [("top_movers:crypto", "[]"), ("latest_batch:crypto", None), ("latest_batch:crypto", coin)]
+    add_file(source, CACHE_WRITES, [(n, DAYS[0], f"asset:{key}", text) for n, (key, text) in enumerate(writes)])
+    seen = current_cache_contents(spark, source).selectExpr("cache_key", "symbol", "signed_return", "left(message, 25)")
+    expected = [
+        ("asset:top_movers:all", "S", -0.5, None),
+        ("asset:top_movers:stock", None, None, "Error loading stock top m"),
+        ("asset:latest_batch:crypto", "C", None, None),
+        ("asset:latest_batch:stock", None, None, "Error loading stocks data"),
+    ]
+    assert_rows(seen, expected)
+
+
+def test_panels_as_they_are_displayed(spark, source):
+    add_file(source, ASSET_DIM, [(1, "crypto", "A"), (2, "crypto", "B"), (3, "stock", "C")])
+    moves = [(1, 300.0, 0.05), (2, 100.0, -0.2), (3, None, 0.1)]
+    add_file(source, PRICE_FACT, [(key, DAYS[0], 1.0, 1.0, volume, change) for key, volume, change in moves])
+    rows = dashboard.displayed_panels(spark, source).collect()
+    shown = [{title: value for title, value in row.asDict().items() if value is not None} for row in rows]
+    assert len(shown) == 6 + 3 + 3 + 2 + 2
+    assert {"panel": "board", "scope": "crypto", "Coin": "B", "Return (24h)": -0.2} in shown
+    assert {"panel": "liquidity", "scope": "crypto", "Symbol": "A", "Return(24h)": 0.05, "Volume": 300} in shown
+    assert {"panel": "bias", "scope": "all", "Type": "crypto", "Count": 1} in shown
+    pies = {scope: maps for scope, *maps in dashboard.volume_pies(spark, source).collect()}
+    assert pies == {"crypto": [{"A": 300, "B": 100}, {"A": 75, "B": 25}], "stock": [{"C": None}, {"C": None}]}
+
+
 def test_the_dashboard_replaces_its_nine_tables(spark, source, warehouse):
     add_file(source, ASSET_DIM, [(1, "crypto", "A"), (2, "crypto", "B"), (3, "stock", "C")])
     moves = [(1, 300.0, 0.05), (2, 100.0, -0.2), (3, None, 0.1)]

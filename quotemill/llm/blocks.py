@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 BLOCK_SIZE = 1 << 20
 BLOCK_ROWS = 1024
 
+# Spark's own batches of up to 64 MB are held several times over, outside its heap and in the Python worker.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
@@ -61,7 +64,7 @@ def map_blocks(
 ) -> DataFrame:
     """Replace each block of rows by the rows that ``compute`` makes of it, without a shuffle."""
     make = batch_maker(fields)
-    return rows.mapInArrow(lambda batches: (make(compute(block)) for block in blocks(batches, column, size)), fields)
+    return _in_blocks(rows, column, size, lambda block: make(compute(block)), fields)
 
 
 def add_columns(rows: DataFrame, column: str, fields: str, compute: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
@@ -69,12 +72,26 @@ def add_columns(rows: DataFrame, column: str, fields: str, compute: Callable[[pa
     added, make = StructType.fromDDL(fields), batch_maker(fields)
     kept = rows.drop(*added.names)
 
-    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, column):
-            new = make(compute(block))
-            yield pa.RecordBatch.from_arrays(block.columns + new.columns, block.schema.names + new.schema.names)
+    def extend(block: pa.RecordBatch) -> pa.RecordBatch:
+        new = make(compute(block))
+        return pa.RecordBatch.from_arrays(block.columns + new.columns, block.schema.names + new.schema.names)
+
+    return _in_blocks(kept, column, BLOCK_SIZE, extend, StructType([*kept.schema, *added]))
+
+
+def _in_blocks(
+    rows: DataFrame, column: str, size: int, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    """Convert each block. Unless the session has its own limit on Arrow batches, it is given a small one."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+    def convert_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(convert, blocks(batches, column, size))
+        # The worker outlives the task, and would keep the most memory that any task has needed.
+        pa.default_memory_pool().release_unused()
 
-    return kept.mapInArrow(extend, StructType([*kept.schema, *added]))
+    return rows.mapInArrow(convert_all, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], fields: str, compute: Callable[[pa.Table], Columns]) -> DataFrame:

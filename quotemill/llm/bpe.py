@@ -58,16 +58,18 @@ def encode_texts(docs: DataFrame, vocabulary: Sequence[bytes], pattern: str = ST
 def decode_tokens(rows: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
     """Add the ``decoded`` bytes of ``token_ids``. They are null if the list is null or holds a null or unknown id."""
     tokens = _token_array(vocabulary)
+    return add_columns(rows, "token_ids", "decoded binary", lambda block: [_decode(block.column("token_ids"), tokens)])
 
-    def decode(block: pa.RecordBatch) -> Columns:
-        lists = block.column("token_ids")
-        ids = lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        offsets = lists.offsets.to_numpy()
-        decoded = pc.binary_join(nest(tokens.take(known), offsets - offsets[0]), b"")
-        return [pc.if_else(lists.is_valid(), decoded, None)]
 
-    return add_columns(rows, "token_ids", "decoded binary", decode)
+def encode_and_decode(docs: DataFrame, vocabulary: Sequence[bytes], pattern: str = STANDARD_PATTERN) -> DataFrame:
+    """``encode_texts`` followed by ``decode_tokens``, in one Python worker per task instead of two."""
+    encoder = Encoder(vocabulary, pattern)
+
+    def both_ways(block: pa.RecordBatch) -> Columns:
+        ids = encoder.encode(texts_of(block))
+        return ids, _decode(ids, encoder.tokens)
+
+    return add_columns(readable(docs), "text", "token_ids array<int>, decoded binary", both_ways)
 
 
 class Encoder:
@@ -76,14 +78,14 @@ class Encoder:
     def __init__(self, vocabulary: Sequence[bytes], pattern: str = STANDARD_PATTERN):
         if sum(len(token) == 1 for token in vocabulary) != 256:
             raise ValueError("a byte-level vocabulary has one token for each of the 256 bytes")
-        self._tokens = _token_array(vocabulary)
-        self._whole_tokens = PerfectHash(self._tokens)
+        self.tokens = _token_array(vocabulary)
+        self._whole_tokens = PerfectHash(self.tokens)
         self._split = splitter(pattern)
         self._remembered: dict[bytes, tuple[int, ...]] = {}
 
     @cached_property
     def _ranks(self) -> dict[bytes, int]:
-        return {token: rank for rank, token in enumerate(self._tokens.to_pylist())}
+        return {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pieces_by_text = self._split(texts)
@@ -138,6 +140,12 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
     return tuple(ids)
 
 
+def _decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids, offsets = lists.flatten(), lists.offsets.to_numpy()
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+    return pc.if_else(lists.is_valid(), pc.binary_join(nest(tokens.take(known), offsets - offsets[0]), b""), None)
+
+
 def _token_array(vocabulary: Sequence[bytes]) -> pa.Array:
     tokens = pa.array(vocabulary, pa.binary())
     if tokens.nbytes > MAX_VOCABULARY_BYTES:

@@ -8,7 +8,7 @@ Other columns are dropped, so their names cannot clash. No documents give no row
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.bpe import decode_tokens, encode_texts, read_vocabulary
+from quotemill.llm.bpe import encode_and_decode, read_vocabulary
 from quotemill.llm.decontamination import decontaminate
 from quotemill.llm.jaccard import drop_near_duplicates
 from quotemill.llm.language import identify_languages, train_language_model
@@ -67,11 +67,10 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null text has no tokens, like an empty one.
     """
-    vocabulary = read_vocabulary()
-    encoded = encode_texts(docs.select(*DOCUMENT_COLUMNS), vocabulary)
-    digested = encoded.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256)).drop("text")
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": F.sha2("decoded", 256) == F.col("text_sha256")}
-    return decode_tokens(digested, vocabulary).withColumns(checks).drop("decoded")
+    encoded = encode_and_decode(docs.select(*DOCUMENT_COLUMNS), read_vocabulary())
+    round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    checked = encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip})
+    return checked.drop("text", "decoded")
 
 
 STAGES = [

@@ -80,7 +80,11 @@ def add_columns(rows: DataFrame, column: str, fields: str, compute: Callable[[pa
 
 
 def _in_blocks(
-    rows: DataFrame, column: str, size: int, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+    rows: DataFrame,
+    column: str,
+    size: int,
+    convert: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
 ) -> DataFrame:
     """Convert each block. Unless the session has its own limit on Arrow batches, it is given a small one."""
     if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:

@@ -75,7 +75,8 @@ def top_inner_products(
     items = items.drop("order").withColumn("band", F.floor((F.col("position") - 1) / tile_rows))
     no_floor = F.lit(float("-inf"))
     found = checkpointed(search_bands(queries.withColumn("floor", no_floor), items.where("band = 0"), 0, 0))
-    floors = found.groupBy(F.col("query").alias("position")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    kth_score = F.when(F.count("*") == k, F.min("score"))
+    floors = found.groupBy(F.col("query").alias("position")).agg(kth_score.alias("floor"))
     queries = queries.join(floors, "position", "left").withColumn("floor", F.coalesce("floor", no_floor))
 
     needed_length = F.when(F.col("floor") > 0, F.col("floor") / F.col("length") * (1 - _SLACK)).otherwise(0)

@@ -56,7 +56,8 @@ def similar_classes(docs: DataFrame, *, width: int = 5, threshold: float = 0.8)
         index = _Index.of(docs, width, threshold, store)
         links = index.between_classes(set_tiles.every_link(index.seats, index.threshold))
         pairs = links.select(F.least(*links.columns).alias("one"), F.greatest(*links.columns).alias("other")).distinct()
-        return checkpointed(pairs.select("one.document.doc_id", "other.document.doc_id").toDF("class_id", "other_class_id"))
+        ids = pairs.select("one.document.doc_id", "other.document.doc_id")
+        return checkpointed(ids.toDF("class_id", "other_class_id"))
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,8 @@ class _Index:
         rows = checkpointed(shingles.describe_sets(texts, width, threshold))
 
         classes = shingles.without_loners(rows, texts, width, threshold).groupBy("fingerprint", "size")
-        numbered = classes.agg(F.min("document").alias("document")).withColumn("set_id", F.monotonically_increasing_id())
-        candidates = broadcast_if_few(numbered, store)
+        firsts = classes.agg(F.min("document").alias("document"))
+        candidates = broadcast_if_few(firsts.withColumn("set_id", F.monotonically_increasing_id()), store)
         entries = store(shingles.list_shingles(texts.join(candidates, "document").select("set_id", "text"), width))
         sets = store(token_groups.grouped_sets(entries, candidates.select("set_id", "size"), threshold))
 

@@ -93,7 +93,7 @@ def _template_words(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 
 
 def _template_grams(templates: DataFrame) -> DataFrame:
-    """The ``place`` of each ``gram`` in each template. One that a template repeats names no diagonal and is left out."""
+    """The ``place`` of each ``gram`` in each template. A repeated one names no diagonal and is left out."""
     grams = templates.select("*", _every_start()).select("template", "start", _gram_hash().alias("gram")).dropna()
     single = grams.groupBy("template", "gram").agg(F.min("start").alias("place"), F.count("*").alias("times"))
     counted = single.where("times = 1").withColumn("grams", F.count("*").over(Window.partitionBy("template")))
@@ -150,7 +150,8 @@ def _verify(spans: DataFrame, min_similarity: float) -> DataFrame:
 
     def spelled(words: Column) -> Column:
         codes = F.transform(words, lambda word: F.coalesce(F.array_position("words", word), F.lit(0)))
-        return F.decode(F.unhex(F.array_join(F.transform(codes, lambda n: F.hex(n + _FIRST_IDEOGRAPH)), "")), "UTF-16BE")
+        characters = F.transform(codes, lambda code: F.hex(code + _FIRST_IDEOGRAPH))
+        return F.decode(F.unhex(F.array_join(characters, "")), "UTF-16BE")
 
     # An edit spoils at most three grams, so a span with fewer votes cannot pass.
     voted = spans.where(F.size(hits) >= F.col("grams") - _GRAM_WORDS * F.ceil(length * (1 - min_similarity)))

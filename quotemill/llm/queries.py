@@ -128,7 +128,8 @@ def _span_report(docs: DataFrame, spans: str, base_kinds: Iterable[str]) -> Data
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
     def listed(some: Column) -> Column:
-        return F.array_join(F.transform(some, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(some, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return docs.select(
         "doc_id",

@@ -41,7 +41,8 @@ def connecting_links(seats: DataFrame, sets: DataFrame, threshold: Fraction, sto
     """
     is_link, part = F.col("set_id") != F.col("other_id"), threshold.numerator
     weak = (part + threshold.denominator) * F.size("tokens").cast("long") < 2 * part * F.col("size")
-    met = store(_connect(_deal_pilots(seats.withColumn("weak", weak), store), threshold).where(is_link | F.col("waits")))
+    with_pilots = _deal_pilots(seats.withColumn("weak", weak), store)
+    met = store(_connect(with_pilots, threshold).where(is_link | F.col("waits")))
     links = met.select("set_id", "other_id").where(is_link)
     waiting = met.where("waits")
     if waiting.where(~F.col("in_core")).isEmpty():
@@ -96,7 +97,8 @@ def _deal_pilots(seats: DataFrame, store: Store) -> DataFrame:
 
     leads = F.col("set_id").eqNullSafe(F.col("leader"))
     is_pilot, asks = F.col("answers") & (leads | (_own("columns") == 0)), F.col("row") == _own("rows")
-    return shaped.withColumn("row", F.explode(F.when(is_pilot, _every("rows")).otherwise(F.array(_own("rows"))))).select(
+    rows = F.when(is_pilot, _every("rows")).otherwise(F.array(_own("rows")))
+    return shaped.withColumn("row", F.explode(rows)).select(
         *("set_id", "size", "tokens", "group", "weak"),
         F.xxhash64("group", "row").alias("tile"),
         F.col("answers").alias("is_member"),

@@ -32,7 +32,8 @@ def suffix_array(sequences: DataFrame, store: Store, head: int = 16) -> DataFram
     pairs = store(_neighbours(suffixes, levels, store))
     if not levels:
         return pairs
-    return pairs.where(F.col("lcp") < head).union(store(_long_prefixes(pairs.where(F.col("lcp") == head), levels, head)))
+    same_heads = F.col("lcp") == head
+    return pairs.where(~same_heads).union(store(_long_prefixes(pairs.where(same_heads), levels, head)))
 
 
 def _doubled_ranks(suffixes: DataFrame, head: int, store: Store) -> list[DataFrame]:

@@ -28,7 +28,9 @@ def _brute_force(rows, order):
             while ngram and totals[ngram] == own[ngram]:
                 ngram = ngram[1:]
             count = totals[ngram] - own[ngram] if ngram else 1
-            total += math.log10(0.4 ** (len(longest) - len(ngram)) * count / max(totals[ngram[:-1]] - own[ngram[:-1]], 1))
+            total += math.log10(
+                0.4 ** (len(longest) - len(ngram)) * count / max(totals[ngram[:-1]] - own[ngram[:-1]], 1)
+            )
             backed_off, unseen = backed_off + (ngram != longest), unseen + (not ngram)
         yield doc_id, len(words), backed_off, unseen, total, 10 ** (-total / len(words)) if words else None
 
@@ -50,7 +52,9 @@ def test_many_chunks_and_partitions_with_a_hot_phrase(spark, monkeypatch):
 def test_scores_against_a_training_corpus_by_hand(spark):
     training = documents(spark, [(1, "a b c"), (2, "a b d"), (3, "b d e")])
     score = math.log10(2 / 9 * 2 / 2 * 1 / 2 * 1 / 2 * (0.4**2 * 1 / 9) * (0.4**2 * 0.4 / 9))
-    assert_rows(backoff_scores(documents(spark, [(7, "A b d e c new")]), training), [(7, 6, 2, 1, score, 10 ** (-score / 6))])
+    assert_rows(
+        backoff_scores(documents(spark, [(7, "A b d e c new")]), training), [(7, 6, 2, 1, score, 10 ** (-score / 6))]
+    )
 
 
 def test_no_documents_or_a_single_one(spark):

@@ -47,7 +47,9 @@ def test_the_automaton_finds_every_window_and_the_longest_match(items, words, wi
     }
     automaton = SuffixAutomaton(enumerate(items), window)
     found = automaton.occurrences(words)
-    assert {(start, end, name, most) for start, end, state, most in found for name in automaton.items[state]} == expected
+    assert {
+        (start, end, name, most) for start, end, state, most in found for name in automaton.items[state]
+    } == expected
 
 
 def test_the_report_equals_brute_force(spark, source, sample):

@@ -34,7 +34,9 @@ def test_many_tiles_with_uneven_lengths_ties_and_a_hot_vector(spark):
     items = [(n, [int(generator.gauss(0, 1 + n % 40) / (1 + axis)) for axis in range(6)]) for n in range(400)]
     items += [(1000 + n, [40, 9, 0, 0, 0, 1]) for n in range(200)]
     queries = [*items[::5], items[0]]
-    result = top_inner_products(*(spark.createDataFrame(rows, _VECTORS) for rows in (queries, items)), 7, tile_values=300)
+    result = top_inner_products(
+        *(spark.createDataFrame(rows, _VECTORS) for rows in (queries, items)), 7, tile_values=300
+    )
     assert_rows(result, _brute_force(queries, items, 7))
 
 
@@ -43,7 +45,9 @@ def test_the_bounds_spare_most_exact_products(monkeypatch):
     mixing = np.linalg.qr(generator.normal(size=(32, 32))).Q * 0.8 ** np.arange(32)[:, None]
     vectors = (generator.normal(size=(5000, 32)) @ mixing * generator.lognormal(5, 1, (5000, 1))).astype(np.int64)
     vectors = vectors[np.argsort(-np.linalg.norm(vectors, axis=1))]
-    table, rotation = pa.table({"vec_id": range(5000), "vector": vectors.tolist()}), inner_products._singular_vectors(vectors)
+    table, rotation = pa.table({"vec_id": range(5000), "vector": vectors.tolist()}), inner_products._singular_vectors(
+        vectors
+    )
     scored, exact = [], inner_products._exact_products
     monkeypatch.setattr(inner_products, "_exact_products", lambda *pairs: scored.append(len(pairs[1])) or exact(*pairs))
     queries, items = inner_products._Vectors(table[-50:], rotation), inner_products._Vectors(table, rotation)

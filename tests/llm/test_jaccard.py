@@ -92,7 +92,9 @@ def test_a_large_family_takes_linear_work(spark, monkeypatch):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(2, "a b", "y"), (2, "a b", "x"), (3, "A B"), (None, "a b"), (None, "own"), (2, "other"), (4, None), (5, "")]
+    rows = [
+        (2, "a b", "y"), (2, "a b", "x"), (3, "A B"), (None, "a b"), (None, "own"), (2, "other"), (4, None), (5, "")
+    ]
     kept = drop_near_duplicates(documents(spark, rows, "row", "document"))
     assert kept.columns == ["doc_id", "text", "lang", "row", "document"]
     expected = [(2, "a b", "x"), (None, "own", None), (2, "other", None), (4, None, None), (5, "", None)]

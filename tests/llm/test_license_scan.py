@@ -21,7 +21,9 @@ def test_base_phrases_equal_brute_force_and_stay(spark, source, sample):
     report, expected = rows_of(license_report(spark, source)), []
     for doc_id, text in rows:
         words = tuple(alphanumeric_words(text))
-        places = {at: label for at in range(len(words)) for run, label in _PHRASES.items() if words[at : at + len(run)] == run}
+        places = {
+            at: label for at in range(len(words)) for run, label in _PHRASES.items() if words[at : at + len(run)] == run
+        }
         labels = ",".join(sorted(set(places.values())))
         expected.append((doc_id, len(words), len(places), min(places, default=None), max(places, default=None), labels))
     assert_rows([row[:6] for row in report], expected)
@@ -36,7 +38,9 @@ def test_every_template_is_found_under_its_own_label(spark):
     result = scan_licenses(documents(spark, [(n, f"Two words. {text} More.") for n, (_, text) in enumerate(TEMPLATES)]))
     found = dict(rows_of(result, "doc_id", "notices"))
     for number, (label, text) in enumerate(TEMPLATES):
-        assert found[number] == [{"start": 2, "end": 2 + len(alphanumeric_words(text)), "label": label, "similarity": 1}]
+        assert found[number] == [
+            {"start": 2, "end": 2 + len(alphanumeric_words(text)), "label": label, "similarity": 1}
+        ]
 
 
 def test_edited_notices_merge_across_diagonals_and_fragments_fail(spark):

@@ -43,7 +43,9 @@ def test_the_linear_searches_equal_the_plain_patterns(text):
 
 
 def test_the_report_has_all_base_spans_and_nothing_in_plain_prose(spark, source, sample):
-    tricky = ["😀 a@b.c_d@e.f 1.2.3.4.5 256.1.1.1.1 0001.2.3.4", "+1.22.33.44.55 and 4111-1111-1111-1111, 4111111111111112"]
+    tricky = [
+        "😀 a@b.c_d@e.f 1.2.3.4.5 256.1.1.1.1 0001.2.3.4", "+1.22.33.44.55 and 4111-1111-1111-1111, 4111111111111112"
+    ]
     rows = with_odd_rows([*tricky, *(text for (text,) in read(sample, "documents", "text"))])
     write(source, "documents", DOCUMENTS, rows)
     expected = []
@@ -76,7 +78,9 @@ def test_the_classifier_adds_what_the_labelers_support(spark):
 def test_the_classifier_learns_names_that_no_list_has(spark):
     texts = [f"{cue} Zorblat Quinn was here" for cue in ("dear", "signed", "patient", "author") for _ in range(50)]
     model = train_span_model(vote_on_candidates(documents(spark, enumerate([*texts, *["so Very Nice"] * 50]))))
-    found = find_personal_data(documents(spark, [(0, "and Zorblat Quinn was"), (1, "and Very Nice was")]), model, threshold=0)
+    found = find_personal_data(
+        documents(spark, [(0, "and Zorblat Quinn was"), (1, "and Very Nice was")]), model, threshold=0
+    )
     (_, [known]), (_, [other]) = rows_of(found)
     assert known["probability"] > other["probability"] + 0.2
 

@@ -66,9 +66,10 @@ def prices_in_asset(fact: DataFrame, lead_id: int | None, max_age: timedelta) ->
     """
     usable = fact.where(is_positive("close_price"))
     is_lead = F.col("asset_id").eqNullSafe(lead_id)
-    moments = checkpointed(usable.groupBy("snapshot_ts").agg(F.max(F.when(is_lead, F.col("close_price"))).alias("price")))
+    lead_price = F.max(F.when(is_lead, F.col("close_price"))).alias("price")
+    moments = checkpointed(usable.groupBy("snapshot_ts").agg(lead_price))
     serves = F.sequence(utc_date("snapshot_ts"), utc_date(shifted("snapshot_ts", max_age)))
-    lead_prices = moments.dropna().select(F.explode(serves).alias("day"), F.col("snapshot_ts").alias("lead_ts"), "price")
+    lead_prices = moments.dropna().select(F.explode(serves), "snapshot_ts", "price").toDF("day", "lead_ts", "price")
     probes = moments.select("snapshot_ts", utc_date("snapshot_ts").alias("day"))
     matches = asof_join(probes, lead_prices, ["day"], "snapshot_ts", "lead_ts")
     lead = F.when(F.col("snapshot_ts") <= shifted("match.lead_ts", max_age), F.col("match"))

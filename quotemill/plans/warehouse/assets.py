@@ -47,8 +47,8 @@ def merge_assets(house: Warehouse, staged: DataFrame) -> int:
     if new_first.isEmpty():
         dimension.create()
     else:
-        numbered = ASSET_DIM.conform(new_first.withColumn("asset_id", F.coalesce("asset_id", F.col("position") + last_id)))
-        dimension.rewrite(lambda assets: upsert(assets, numbered, ASSET_DIM.keys))
+        numbered = new_first.withColumn("asset_id", F.coalesce("asset_id", F.col("position") + last_id))
+        dimension.rewrite(lambda assets: upsert(assets, ASSET_DIM.conform(numbered), ASSET_DIM.keys))
     return last_id
 
 

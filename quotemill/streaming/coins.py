@@ -147,7 +147,8 @@ def alert_batch(house: Warehouse, arrived: DataFrame, _batch_id: int) -> None:
     before = of_coins(day_ends.read_between(None, first).drop("day").unionByName(nearby), earlier=True)
     recent = keep_greatest(of_coins(nearby, earlier=False), ALERTS.keys, ["percent_change_24h"])
     timelines = checkpointed(keep_greatest(before, ["id"], _READING_PRECEDENCE).unionByName(recent))
-    alerts.exchange(of_coins(alerts.read_between(first), earlier=False), of_coins(move_alerts(timelines), earlier=False))
+    stored, raised = (of_coins(rows, earlier=False) for rows in (alerts.read_between(first), move_alerts(timelines)))
+    alerts.exchange(stored, raised)
 
 
 def move_alerts(readings: DataFrame) -> DataFrame:

@@ -289,7 +289,9 @@ def test_a_fall_is_a_split_only_if_known_returns_fail_to_explain_it(spark, sourc
     write_market(source, "stock", {key: falling(*fall) for key, fall in falls.items()} | {5: falling(*falls[2])[:9]})
     add_file(source, ASSET_DIM, [(6, "stock", "GAP")])
     around_gap = [(day, 100.0 if day < 8 else 50.0) for day in range(17) if day not in (7, 8, 9)]
-    add_file(source, PRICE_FACT, [(6, at("01-01 20:00") + timedelta(day), close, 1.0, 1.0, 0.0) for day, close in around_gap])
+    add_file(
+        source, PRICE_FACT, [(6, at("01-01 20:00") + timedelta(day), close, 1.0, 1.0, 0.0) for day, close in around_gap]
+    )
 
     ends = split_adjusted_comparison(spark, source).groupBy("asset_id")
     outcome = ends.agg(F.max_by("value", "price_date"), F.max("split_ratio"), F.bool_or("uncertain"))

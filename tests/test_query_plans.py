@@ -95,8 +95,12 @@ def test_requests_do_not_open_the_days_between_them(spark, source, warehouse, jo
     house = Warehouse(spark, warehouse, source=source, adopt=STAR_SCHEMA)
     for spec in STAR_SCHEMA:
         house.table(spec).create()
-    asked = [(day, route, at(f"03-0{day} 00:00"), at(f"03-0{day} 23:00")) for day, route in ((1, "prices"), (7, "comparison"))]
-    add_file(warehouse, API_REQUESTS, [(day, end, route, "stock", "A", "A", start, end) for day, route, start, end in asked])
+    asked = [
+        (day, route, at(f"03-0{day} 00:00"), at(f"03-0{day} 23:00")) for day, route in ((1, "prices"), (7, "comparison"))
+    ]
+    add_file(
+        warehouse, API_REQUESTS, [(day, end, route, "stock", "A", "A", start, end) for day, route, start, end in asked]
+    )
     # This damage is made up for the test: any read of the day would fail.
     (between,) = data_files(f"{warehouse}/intraday_price_fact.parquet/utc_date=2024-03-04")
     between.write_text("not Parquet")

@@ -59,7 +59,9 @@ def test_the_comparison_notices_a_difference(wrong):
 
 
 def test_a_job_without_a_statement_has_tests_of_its_own():
-    tests = "".join(Path(__file__).with_name(f"test_{area}.py").read_text() for area in ("analytics", "models", "serving"))
+    tests = "".join(
+        Path(__file__).with_name(f"test_{area}.py").read_text() for area in ("analytics", "models", "serving")
+    )
     assert [name for name in JOBS if name not in STATED and f"{name}(" not in tests] == []
 
 

@@ -58,7 +58,9 @@ def cached(key, *payloads):
 def request_coverage():
     week_ago = T - timedelta(days=7)
     fact = [(1, week_ago - TINY), (1, week_ago), (1, T), (1, T + TINY)]
-    asked = [("prices", "stock", "S1"), ("prices", "stock", "s1"), ("prices", "Stock", "S1"), ("prices", "crypto", "S2")]
+    asked = [
+        ("prices", "stock", "S1"), ("prices", "stock", "s1"), ("prices", "Stock", "S1"), ("prices", "crypto", "S2")
+    ]
     asked += [("comparison", None, None, " s1,S1,\ts2,zz"), ("comparison", None, None, " ,"), ("other",)]
     outcomes = [("found", 1, 2), ("unknown_symbol", 0, 0), ("invalid", 0, 0), ("empty_range", 1, 0)]
     outcomes += [("found", 2, 2), ("invalid", 0, 0)]
@@ -112,9 +114,13 @@ def stock_snapshot_history():
 
 @example
 def session_bar_summary():
-    bars = [("A", T, 1.0, 3.0, 0.5, 2.0, 10.0), ("A", T, 9.0, 9.0, 9.0, 9.0, 1.0), ("A", minute(30), 2.0, 5.0, 2.0, 4.0, 30.0)]
+    bars = [
+        ("A", T, 1.0, 3.0, 0.5, 2.0, 10.0), ("A", T, 9.0, 9.0, 9.0, 9.0, 1.0), ("A", minute(30), 2.0, 5.0, 2.0, 4.0, 30.0)
+    ]
     bars += [("A", minute(35), 1.0, 1.0, 1.0, 0.0, 1.0), ("B", T, 1.0, 1.0, 1.0, 1.0, 0.0)]
-    expected = [("A", T.date(), 2, 1.0, 5.0, 0.5, 4.0, 40.0, 3.5, math.log(2)), ("B", T.date(), 1, *[1.0] * 4, 0.0, None, None)]
+    expected = [
+        ("A", T.date(), 2, 1.0, 5.0, 0.5, 4.0, 40.0, 3.5, math.log(2)), ("B", T.date(), 1, *[1.0] * 4, 0.0, None, None)
+    ]
     return (schemas.PROVIDER_BARS, bars), expected
 
 
@@ -166,7 +172,9 @@ def cache_outages():
 @example
 def read_latest_crypto():
     records = [{"id": "é", "rank": 2**31, "price_usd": "1e2", "market_cap_usd": "n/a", "other": 1}, {"rank": 3}]
-    expected = [(0, 1, False, "é", None, None, None, 100.0, None, None, None), (0, 2, False, *[None] * 3, 3, *[None] * 4)]
+    expected = [
+        (0, 1, False, "é", None, None, None, 100.0, None, None, None), (0, 2, False, *[None] * 3, 3, *[None] * 4)
+    ]
     return cached("latest_batch:crypto", records, {"id": "lone"}), expected
 
 
@@ -189,7 +197,9 @@ def market_bias():
 def top_movers_history():
     fact = daily("return_24h", [0.1, ..., 0.3], [-0.1, ..., NAN])
     coin, stock = ("crypto", "S2", -0.1, None, None), ("stock", "S1", 0.1, None, None)
-    expected = [(day(0), "crypto", 1, *coin), (day(0), "all", 1, *coin), (day(0), "stock", 1, *stock), (day(0), "all", 2, *stock)]
+    expected = [
+        (day(0), "crypto", 1, *coin), (day(0), "all", 1, *coin), (day(0), "stock", 1, *stock), (day(0), "all", 2, *stock)
+    ]
     expected += [(day(2), scope, 1, "stock", "S1", 0.3, None, before) for scope, before in (("stock", 1), ("all", 2))]
     return assets("stock", "crypto"), fact, expected
 
@@ -219,7 +229,9 @@ def asset_name_history():
 @example
 def ingestion_lag_profile():
     rows = [delivery(T, start=T - timedelta(seconds=lag)) for lag in (-5, 30, 600, 600.5)]
-    return (STOCK_OHLCV, [*rows, delivery(minute(90), start=minute(-10)), delivery(None)]), [(T, 4, 1, 30.0, 600.5, 600.5)]
+    return (STOCK_OHLCV, [*rows, delivery(minute(90), start=minute(-10)), delivery(None)]), [
+        (T, 4, 1, 30.0, 600.5, 600.5)
+    ]
 
 
 @example
@@ -252,7 +264,9 @@ def market_breadth_daily():
 
 @example
 def sector_performance_rollup():
-    listed = [("S1", "Tech", "Chips", 30.0), ("S1", "Zinc", "Mines", 1.0), ("S2", "Tech", None, 10.0), ("S3", "Tech", "X", NAN)]
+    listed = [
+        ("S1", "Tech", "Chips", 30.0), ("S1", "Zinc", "Mines", 1.0), ("S2", "Tech", None, 10.0), ("S3", "Tech", "X", NAN)
+    ]
     companies = [dict(zip(("symbol", "sector", "industry", "marketcap"), company)) for company in listed]
     groups = [("industry", "Tech", "Chips", 1, 1, 30.0, 0.1), ("industry", "Tech", "Unknown", 1, 0, 10.0, -0.1)]
     groups += [("sector", "Tech", "All", 2, 1, 40.0, 0.05), ("market", "All", "All", 2, 1, 40.0, 0.05)]
@@ -264,7 +278,9 @@ def sector_performance_rollup():
 def crypto_dominance():
     caps = [(0, "a", 99.0), (1, "a", 1.0), (1, "a", 4.0), (2, "a", NAN), (1, "b", 4.0), (1, "c", 2.0), (1440, "c", 5.0)]
     tickers = [{"ingestion_time": minute(n), "id": coin, "symbol": "X", "market_cap_usd": cap} for n, coin, cap in caps]
-    expected = [(coin, T.date(), cap, cap / 10, rank, None) for coin, cap, rank in (("a", 4.0, 1), ("b", 4.0, 1), ("c", 2.0, 3))]
+    expected = [
+        (coin, T.date(), cap, cap / 10, rank, None) for coin, cap, rank in (("a", 4.0, 1), ("b", 4.0, 1), ("c", 2.0, 3))
+    ]
     return (CRYPTO_TICKERS, tickers), [*expected, ("c", minute(1440).date(), 5.0, 1.0, 1, 2)]
 
 
@@ -290,7 +306,9 @@ def max_drawdown():
 
 @example
 def price_candles():
-    fact = [(1, at("01-07 10:00"), 2.0), (1, at("01-07 23:59:59"), 1.0), (1, at("01-08 00:00"), 3.0), (1, at("01-09 00:00"), 0.0)]
+    fact = [
+        (1, at("01-07 10:00"), 2.0), (1, at("01-07 23:59:59"), 1.0), (1, at("01-08 00:00"), 3.0), (1, at("01-09 00:00"), 0.0)
+    ]
     sunday, monday = (2.0, 2.0, 1.0, 1.0, 2), (3.0, 3.0, 3.0, 3.0, 1)
     candles = [("day", 6, sunday), ("day", 7, monday), ("week", 0, sunday), ("week", 7, monday)]
     candles += [("month", 0, (2.0, 3.0, 1.0, 3.0, 3))]
@@ -314,7 +332,9 @@ def momentum_streaks():
 def period_performance():
     rising = [1.0, 2.0, *[...] * 22, 4.0, 99.0, *[...] * 5, 8.0]
     fact = daily("close_price", rising, rising, [1.0] * 31, [2.0, 1.0, NAN])
-    figures = [*[(day(31), 8.0, 1.0, 3.0, 7.0, 1)] * 2, (day(30), 1.0, 0.0, 0.0, 0.0, 3), (day(1), 1.0, None, None, -0.5, None)]
+    figures = [
+        *[(day(31), 8.0, 1.0, 3.0, 7.0, 1)] * 2, (day(30), 1.0, 0.0, 0.0, 0.0, 3), (day(1), 1.0, None, None, -0.5, None)
+    ]
     return assets(*["stock"] * 4), fact, [(key, "stock", *row) for key, row in enumerate(figures, 1)]
 
 
@@ -322,7 +342,9 @@ def period_performance():
 def comparison_correlations():
     swing = [0.1, -0.1] * 5
     fact = daily("return_24h", swing, [-2 * change for change in swing], [0.3] * 10, [*swing[:9], NAN])
-    requests = [(n, T, "comparison", None, None, text) for n, text in enumerate(["s1,S2,S2", "S2,S1", "S1,S3", "S1,S4", "S4,S5"])]
+    requests = [
+        (n, T, "comparison", None, None, text) for n, text in enumerate(["s1,S2,S2", "S2,S1", "S1,S3", "S1,S4", "S4,S5"])
+    ]
     expected = [(1, 2, 2, 10, -1.0), (1, 3, 1, 10, None), (1, 4, 1, 9, None), (4, 5, 1, 0, None)]
     return assets(*["stock"] * 5), fact, (API_REQUESTS, requests), expected
 

@@ -96,7 +96,8 @@ def test_requests_do_not_open_the_days_between_them(spark, source, warehouse, jo
     for spec in STAR_SCHEMA:
         house.table(spec).create()
     asked = [
-        (day, route, at(f"03-0{day} 00:00"), at(f"03-0{day} 23:00")) for day, route in ((1, "prices"), (7, "comparison"))
+        (day, route, at(f"03-0{day} 00:00"), at(f"03-0{day} 23:00"))
+        for day, route in ((1, "prices"), (7, "comparison"))
     ]
     add_file(
         warehouse, API_REQUESTS, [(day, end, route, "stock", "A", "A", start, end) for day, route, start, end in asked]

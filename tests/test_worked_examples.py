@@ -115,7 +115,9 @@ def stock_snapshot_history():
 @example
 def session_bar_summary():
     bars = [
-        ("A", T, 1.0, 3.0, 0.5, 2.0, 10.0), ("A", T, 9.0, 9.0, 9.0, 9.0, 1.0), ("A", minute(30), 2.0, 5.0, 2.0, 4.0, 30.0)
+        ("A", T, 1.0, 3.0, 0.5, 2.0, 10.0),
+        ("A", T, 9.0, 9.0, 9.0, 9.0, 1.0),
+        ("A", minute(30), 2.0, 5.0, 2.0, 4.0, 30.0),
     ]
     bars += [("A", minute(35), 1.0, 1.0, 1.0, 0.0, 1.0), ("B", T, 1.0, 1.0, 1.0, 1.0, 0.0)]
     expected = [
@@ -197,9 +199,8 @@ def market_bias():
 def top_movers_history():
     fact = daily("return_24h", [0.1, ..., 0.3], [-0.1, ..., NAN])
     coin, stock = ("crypto", "S2", -0.1, None, None), ("stock", "S1", 0.1, None, None)
-    expected = [
-        (day(0), "crypto", 1, *coin), (day(0), "all", 1, *coin), (day(0), "stock", 1, *stock), (day(0), "all", 2, *stock)
-    ]
+    expected = [(day(0), "crypto", 1, *coin), (day(0), "all", 1, *coin)]
+    expected += [(day(0), "stock", 1, *stock), (day(0), "all", 2, *stock)]
     expected += [(day(2), scope, 1, "stock", "S1", 0.3, None, before) for scope, before in (("stock", 1), ("all", 2))]
     return assets("stock", "crypto"), fact, expected
 
@@ -264,9 +265,8 @@ def market_breadth_daily():
 
 @example
 def sector_performance_rollup():
-    listed = [
-        ("S1", "Tech", "Chips", 30.0), ("S1", "Zinc", "Mines", 1.0), ("S2", "Tech", None, 10.0), ("S3", "Tech", "X", NAN)
-    ]
+    listed = [("S1", "Tech", "Chips", 30.0), ("S1", "Zinc", "Mines", 1.0)]
+    listed += [("S2", "Tech", None, 10.0), ("S3", "Tech", "X", NAN)]
     companies = [dict(zip(("symbol", "sector", "industry", "marketcap"), company)) for company in listed]
     groups = [("industry", "Tech", "Chips", 1, 1, 30.0, 0.1), ("industry", "Tech", "Unknown", 1, 0, 10.0, -0.1)]
     groups += [("sector", "Tech", "All", 2, 1, 40.0, 0.05), ("market", "All", "All", 2, 1, 40.0, 0.05)]
@@ -306,9 +306,8 @@ def max_drawdown():
 
 @example
 def price_candles():
-    fact = [
-        (1, at("01-07 10:00"), 2.0), (1, at("01-07 23:59:59"), 1.0), (1, at("01-08 00:00"), 3.0), (1, at("01-09 00:00"), 0.0)
-    ]
+    fact = [(1, at("01-07 10:00"), 2.0), (1, at("01-07 23:59:59"), 1.0)]
+    fact += [(1, at("01-08 00:00"), 3.0), (1, at("01-09 00:00"), 0.0)]
     sunday, monday = (2.0, 2.0, 1.0, 1.0, 2), (3.0, 3.0, 3.0, 3.0, 1)
     candles = [("day", 6, sunday), ("day", 7, monday), ("week", 0, sunday), ("week", 7, monday)]
     candles += [("month", 0, (2.0, 3.0, 1.0, 3.0, 3))]
@@ -343,7 +342,8 @@ def comparison_correlations():
     swing = [0.1, -0.1] * 5
     fact = daily("return_24h", swing, [-2 * change for change in swing], [0.3] * 10, [*swing[:9], NAN])
     requests = [
-        (n, T, "comparison", None, None, text) for n, text in enumerate(["s1,S2,S2", "S2,S1", "S1,S3", "S1,S4", "S4,S5"])
+        (n, T, "comparison", None, None, text)
+        for n, text in enumerate(["s1,S2,S2", "S2,S1", "S1,S3", "S1,S4", "S4,S5"])
     ]
     expected = [(1, 2, 2, 10, -1.0), (1, 3, 1, 10, None), (1, 4, 1, 9, None), (4, 5, 1, 0, None)]
     return assets(*["stock"] * 5), fact, (API_REQUESTS, requests), expected

@@ -99,7 +99,11 @@ def train_span_model(candidates: DataFrame, training_spans: int = 60_000) -> Spa
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each labeler's chance of being right when it votes, from patterns of votes and how often each occurs."""
+    """Each labeler's chance of being right when it votes, from patterns of votes and how often each occurs.
+
+    A lone vote agrees with nothing. It would only pull its labeler towards the assumed prior, so it is left out.
+    """
+    counts = counts * (np.count_nonzero(votes, axis=1) > 1)
     accuracies = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
     for _ in range(_EM_STEPS):
         personal = _posterior(votes, accuracies)[:, None]

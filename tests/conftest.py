@@ -103,5 +103,5 @@ def stoppable_writes(monkeypatch):
 
         return write_or_stop
 
-    for method in ("rewrite_days", "append_new"):
+    for method in ("rewrite_days", "append_new", "merge"):
         monkeypatch.setattr(Table, method, stoppable(getattr(Table, method)))

@@ -30,12 +30,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], min_share: float = _MIN_HOT_SHARE) -> DataFrame:
     """``hot_keys`` from a table that already has each key's ``count``. There are fewer than ``1 / min_share``."""
-    fixed = counts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None)
-    share = min_share if fixed else max(min_share, 1 / _task_count(counts.sparkSession))
-    threshold = F.greatest(F.lit(int(fixed or MIN_HOT_KEY_ROWS)), counts.agg(F.sum("count") * share).scalar())
+    rows, share = hot_key_rule(counts.sparkSession, min_share)
+    threshold = F.greatest(F.lit(rows), counts.agg(F.sum("count") * share).scalar())
     return F.broadcast(counts.where(F.col("count") > threshold).select(*keys, F.lit(True).alias("_hot")))
 
 
+def hot_key_rule(spark: SparkSession, min_share: float = _MIN_HOT_SHARE) -> tuple[int, float]:
+    """The number of rows, and the share of all rows, that a hot key exceeds."""
+    if fixed := spark.conf.get(HOT_KEY_ROWS_SETTING, None):
+        return int(fixed), min_share
+    return MIN_HOT_KEY_ROWS, max(min_share, 1 / _task_count(spark))
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may have a hot key to a computed table with one or a few rows per key.
 

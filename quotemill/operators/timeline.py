@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import first_not_null, last_not_null
 from quotemill.functions.instants import DAY, HOUR, floor_time, interval_number
 from quotemill.operators.keyed import union_all
-from quotemill.operators.skew import MAX_BROADCAST_KEYS, hot_keys, hot_keys_by_count, lookup_join
+from quotemill.operators.skew import MAX_BROADCAST_KEYS, hot_key_rule, hot_keys, hot_keys_by_count, lookup_join
 from quotemill.session import checkpointed
 
 # A hot key is cut into hours. A slice that is still hot is cut again by the next width, and so on.
@@ -134,8 +134,10 @@ class RangeJoin:
         self._keys, self._time = list(keys), F.col(time)
         spans = F.count("*").alias("count"), F.min(time).alias("first_time"), F.max(time).alias("last_time")
         self.extents = checkpointed(points.groupBy(*keys).agg(*spans))
-        self._point_count = self.extents.agg(F.zeroifnull(F.sum("count"))).first()[0]
-        self._hot = hot_keys_by_count(self.extents, keys)
+        self._point_count, largest = self.extents.agg(F.sum("count"), F.max("count")).fillna(0).first()
+        rows, share = hot_key_rule(points.sparkSession)
+        # If no key is hot, a list that is plainly empty lets the optimizer drop the joins with it.
+        self._hot = hot_keys_by_count(self.extents, keys).where(F.lit(largest > max(rows, share * self._point_count)))
         marked = points.join(self._hot, self._keys, "left")
         self._points = marked.select(*points.columns, _cell(self._time).alias("_cell"))
 

@@ -183,9 +183,17 @@ class Table:
         self.rewrite(lambda stored: stored.join(changes, keys, "left_anti").unionByName(added), touching=changes)
 
     def merge_greatest(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Keep per key whichever stored or given row has the greatest ``order``. Safe to repeat."""
-        rows = self.spec.conform(rows)
-        self.rewrite(lambda stored: keep_greatest(stored.unionByName(rows), self.spec.keys, order), touching=rows)
+        """Keep per key whichever stored or given row has the greatest ``order``. Safe to repeat.
+
+        Where the time is part of the key, most given keys are new, so single files are merged and not whole days.
+        """
+        rows, keys = self.spec.conform(rows), list(self.spec.keys)
+        if self.spec.dated_by in keys and self.exists():
+            self._prepare_to_write()
+            rivals = self.read_near(rows, self.spec.dated_by).join(rows, keys, "left_semi")
+            self.merge(keep_greatest(rivals.unionByName(rows), keys, order))
+        else:
+            self.rewrite(lambda stored: keep_greatest(stored.unionByName(rows), keys, order), touching=rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

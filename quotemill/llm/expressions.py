@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.ranking import top_per_group
 
-# A sample's strata are counted on the driver.
+# One count is collected for each stratum of a sample.
 MAX_STRATA = 10_000
 
 _LOTS = 1 << 52

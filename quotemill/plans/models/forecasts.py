@@ -42,12 +42,13 @@ def volatility_forecast(
     """Forecast each asset's volatility over its next five daily returns, for the days from ``cutoff`` on.
 
     The regression is in logarithms, so it predicts a median, which suits absolute error. With nothing
-    to learn from, the forecast is the trailing volatility.
+    to learn from, as when all examples have the same outcome, the forecast is the trailing volatility.
     """
     house = Warehouse(spark, warehouse)
     rows = checkpointed(examples(with_return(read_daily(spark, source, "asset_type"))))
     training, later = rows.where(F.col("actual_known") < cutoff), rows.where(F.col("price_date") >= cutoff)
-    if training.isEmpty():
+    (outcomes_differ,) = training.agg(F.min("actual") < F.max("actual")).first()
+    if not outcomes_differ:
         scored = later.withColumn("forecast", F.col("volatility_20"))
     else:
         regression = LinearRegression(solver="normal", regParam=1e-4)

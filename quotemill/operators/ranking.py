@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions import ColumnLike
-from quotemill.operators.skew import lookup_join
+from quotemill.functions.numbers import divide_up
+from quotemill.operators.skew import hot_keys_by_count, lookup_join
 from quotemill.session import checkpointed
 from quotemill.sources.scratch import Store
 
@@ -53,10 +54,13 @@ def running_totals(
 ) -> DataFrame:
     """Sum ``weights`` along each group in ascending order of the number ``value``, then of ``ties``.
 
-    For a weight ``w``, adds ``w_through`` (up to and including the row) and ``w_total``.
+    For a weight ``w``, adds ``w_through`` (up to and including the row) and ``w_total``. The first of
+    ``ties`` is a number too, by which the rows of a very frequent value are shared out among tasks.
     """
     bucket = [*group, "_bucket"]
     bucketed = rows.withColumn("_bucket", _magnitude_bucket(F.col(value)))
+    if ties:
+        bucketed = _slice_hot_values(bucketed, bucket, value, ties[0])
     whole_group = Window.partitionBy(*group)
     earlier_buckets = whole_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -76,6 +80,18 @@ def running_totals(
     )
 
 
+def with_band(rows: DataFrame, group: Sequence[str], value: str, tie: str, bands: int) -> DataFrame:
+    """Add a ``band`` from 1: for the i-th of a group's n rows by ``value`` and ``tie``, ``bands * i / n`` rounded up.
+
+    The rows are read several times, so costly ones are best checkpointed first.
+    """
+    if bands < 1:
+        raise ValueError("there must be at least one band")
+    placed = running_totals(rows.withColumn("place", F.lit(1)), group, value, ["place"], ties=[tie])
+    band = divide_up(F.col("place_through") * bands, F.col("place_total")).cast("int")
+    return placed.select(*rows.columns, band.alias("band"))
+
+
 def value_distribution(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct ``value``, so that no number of ties can crowd a task.
 
@@ -99,6 +115,20 @@ def with_descending_rank(rows: DataFrame, group: Sequence[str], value: str, name
     return lookup_join(rows, ranks, [*group, value], "left").select(*rows.columns, name)
 
 
+def _slice_hot_values(bucketed: DataFrame, bucket: Sequence[str], value: str, tie: str) -> DataFrame:
+    """Cut each ``_bucket`` at its hot values, and a hot value's rows by ``tie``, keeping the buckets in order."""
+    counts = bucketed.groupBy(*bucket, value).agg(F.count("*").alias("count"), F.min(tie).alias("_least"))
+    cut = F.struct(F.col(value).alias("value"), F.col("_least").alias("least"))
+    hot_values = hot_keys_by_count(counts, [*bucket, value, "_least"])
+    cuts = hot_values.groupBy(*bucket).agg(F.collect_list(cut).alias("_cuts"))
+
+    cuts_below = F.zeroifnull(F.array_size(F.filter("_cuts", lambda hot: hot["value"] < F.col(value))))
+    own = F.get(F.filter("_cuts", lambda hot: hot["value"] == F.col(value)), 0)
+    tie_slice = _magnitude_bucket(F.col(tie).cast("double") - own["least"] + 1)
+    refined = F.array(*(part.cast("long") for part in (F.col("_bucket"), cuts_below, tie_slice)))
+    return bucketed.join(cuts, list(bucket), "left").withColumn("_bucket", refined).drop("_cuts")
+
+
 def _magnitude_bucket(value: Column) -> Column:
     """A bucket number that never falls as ``value`` grows, found without looking at other rows."""
     size = F.floor((F.least(F.log(F.abs(value)), F.lit(_GREATEST_LOG)) - _LEAST_LOG) * _BUCKETS_PER_LOG_UNIT)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import divide_up
 from quotemill.jobs import job
-from quotemill.operators.ranking import running_totals
+from quotemill.operators.ranking import running_totals, with_band
 from quotemill.plans.warehouse.daily import ASSET_DAY, CLASS_DAY, asset_days, read_daily, with_return, with_turnover
+from quotemill.session import checkpointed
 
 # An asset's usual turnover is the median of this many earlier days; with too few it is not judged.
 USUAL_DAYS = 20
@@ -73,10 +73,9 @@ def spikes(turnovers: DataFrame, factor: float) -> DataFrame:
 
 def turnover_bands(days: DataFrame, bands: int) -> DataFrame:
     """Cut each class and day into ``bands`` by turnover; the last band is the most traded."""
-    assets = days.select(*CLASS_DAY, "asset_id", "volume_usd", "return_1d", F.lit(1).alias("place"))
-    placed = running_totals(assets, CLASS_DAY, "volume_usd", ["place"], ties=["asset_id"])
-    band = divide_up(F.col("place_through") * bands, F.col("place_total")).cast("int")
-    return placed.groupBy(*CLASS_DAY, band.alias("band")).agg(
+    assets = checkpointed(days.select(*CLASS_DAY, "asset_id", "volume_usd", "return_1d"))
+    banded = with_band(assets, CLASS_DAY, "volume_usd", "asset_id", bands)
+    return banded.groupBy(*CLASS_DAY, "band").agg(
         F.count("*").alias("assets"),
         F.min("volume_usd").alias("min_volume_usd"),
         F.max("volume_usd").alias("max_volume_usd"),

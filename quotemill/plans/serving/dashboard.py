@@ -27,28 +27,28 @@ from quotemill.sources.warehouse import Warehouse
 @job
 def movers_boards(spark: SparkSession, source: str) -> DataFrame:
     """Order every cached mover list for its bar chart, best return first."""
-    boards = board(_cached_movers(spark, source, SCOPES), ["write_id"])
+    boards = board(cached_movers(spark, source, SCOPES), ["write_id"])
     return boards.select("write_id", "board_position", "scope", "symbol", "return_1d")
 
 
 @job
 def liquidity_momentum_map(spark: SparkSession, source: str) -> DataFrame:
     """Give the return and dollar volume of each mover in every cached coin or stock list."""
-    movers = _cached_movers(spark, source, ASSET_TYPES)
+    movers = cached_movers(spark, source, ASSET_TYPES)
     return movers.select("write_id", "position", "scope", "symbol", "return_1d", "volume_usd")
 
 
 @job
 def movers_volume_weights(spark: SparkSession, source: str) -> DataFrame:
     """Give each symbol's dollar volume and its share of the movers, for every cached coin or stock list."""
-    weights = volume_weights(_cached_movers(spark, source, ASSET_TYPES), ["write_id", "scope"])
+    weights = volume_weights(cached_movers(spark, source, ASSET_TYPES), ["write_id", "scope"])
     return weights.select("write_id", "symbol", "scope", "volume_usd", "percent")
 
 
 @job
 def movers_type_breakdown(spark: SparkSession, source: str) -> DataFrame:
     """Count the coins and the stocks in every cached combined list."""
-    counts = type_breakdown(_cached_movers(spark, source, [ALL]), ["write_id", "written_at"])
+    counts = type_breakdown(cached_movers(spark, source, [ALL]), ["write_id", "written_at"])
     return counts.select("write_id", "asset_type", "written_at", "mover_count")
 
 
@@ -64,21 +64,7 @@ def market_bias(spark: SparkSession, source: str) -> DataFrame:
 @job
 def movers_dashboard_refresh(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Rank the current movers once, replace the nine panel tables, and return their contents in one shape."""
-    house = Warehouse(spark, warehouse)
-    movers = checkpointed(current_movers(spark, source))
-
-    def refresh(panel: Panel) -> DataFrame:
-        rows = panel.build(movers.where(F.col("scope") == panel.scope))
-        return house.store(f"panel_{panel.name}_{panel.scope}", rows).select(
-            F.lit(panel.name).alias("panel"),
-            "scope",
-            "asset_type",
-            F.col(panel.label).alias("label"),
-            F.col(panel.value).cast("double").alias("value"),
-            (F.col(panel.detail) if panel.detail else F.lit(None)).cast("double").alias("detail"),
-        )
-
-    return union_all(run_together(spark, *(partial(refresh, panel) for panel in PANELS)))
+    return store_panels(Warehouse(spark, warehouse), checkpointed(current_movers(spark, source)))
 
 
 @job
@@ -101,6 +87,23 @@ def volume_pies(spark: SparkSession, source: str) -> DataFrame:
     return weights.groupBy("scope").agg(*(F.map_from_entries(pairs).alias(name) for name, pairs in slices.items()))
 
 
+def store_panels(house: Warehouse, movers: DataFrame) -> DataFrame:
+    """Replace the nine panel tables with those of the three ranked lists, and return their contents in one shape."""
+
+    def refresh(panel: Panel) -> DataFrame:
+        rows = panel.build(movers.where(F.col("scope") == panel.scope))
+        return house.store(f"panel_{panel.name}_{panel.scope}", rows).select(
+            F.lit(panel.name).alias("panel"),
+            "scope",
+            "asset_type",
+            F.col(panel.label).alias("label"),
+            F.col(panel.value).cast("double").alias("value"),
+            (F.col(panel.detail) if panel.detail else F.lit(None)).cast("double").alias("detail"),
+        )
+
+    return union_all(run_together(house.spark, *(partial(refresh, panel) for panel in PANELS)))
+
+
 def board(movers: DataFrame, lists: Sequence[str] = ("scope",)) -> DataFrame:
     """Add ``board_position``: by signed return, so that losers follow gainers, with nulls last."""
     order = [F.desc_nulls_last("return_1d"), F.asc_nulls_last("asset_type"), F.asc_nulls_last("symbol")]
@@ -176,5 +179,6 @@ def for_display(rows: DataFrame, name: str, scope: str) -> DataFrame:
     return organize_columns(rows.orderBy("board_position" if panel.build is board else panel.label), panel.titles)
 
 
-def _cached_movers(spark: SparkSession, source: str, scopes: Sequence[str]) -> DataFrame:
+def cached_movers(spark: SparkSession, source: str, scopes: Sequence[str]) -> DataFrame:
+    """The elements of every loadable cached list of ``scopes``, with ``write_id``, ``scope`` and ``position``."""
     return cached_records(mover_writes(spark, source, scopes), MOVER_RECORD)

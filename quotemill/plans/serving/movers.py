@@ -29,8 +29,12 @@ def top_movers_history(spark: SparkSession, source: str) -> DataFrame:
 def current_movers(spark: SparkSession, source: str) -> DataFrame:
     """Rank every asset's latest snapshot, however old, so that stocks stay listed over a weekend."""
     latest = last_snapshots(read_table(spark, source, PRICE_FACT), ["asset_id"])
-    named = with_assets(latest, read_table(spark, source, ASSET_DIM), *ASSET_KEY, "name")
-    return rank_movers(named.withColumnRenamed("return_24h", "return_1d").select(*MOVER_RECORD.names))
+    return rank_latest(with_assets(latest, read_table(spark, source, ASSET_DIM), *ASSET_KEY, "name"))
+
+
+def rank_latest(snapshots: DataFrame) -> DataFrame:
+    """The three lists, from one snapshot per named asset."""
+    return rank_movers(snapshots.withColumnRenamed("return_24h", "return_1d").select(*MOVER_RECORD.names))
 
 
 def rank_movers(

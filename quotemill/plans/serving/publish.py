@@ -21,7 +21,7 @@ _LISTED_MOVER = columns(position=INT, **{field.name: field.dataType for field in
 def publish_latest_batches(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Publish each class's newest staged batch, and return the main fields of both as read back."""
     store = Warehouse(spark, warehouse).snapshots
-    publish_batches(store, *(newest_batch(_last_day(open_table(spark, source, spec))) for spec in STAGING))
+    publish_newest_batches(store, *(open_table(spark, source, spec) for spec in STAGING))
     return published_batches(store)
 
 
@@ -38,6 +38,11 @@ def newest_batch(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("ingestion_time") == staged.agg(F.max("ingestion_time")).scalar())
 
 
+def publish_newest_batches(store: SnapshotStore, tickers: Table, bars: Table) -> None:
+    """Replace both latest batches with the newest of the two staging tables."""
+    publish_batches(store, newest_batch(_last_day(tickers)), newest_batch(_last_day(bars)))
+
+
 def publish_batches(store: SnapshotStore, tickers: DataFrame, bars: DataFrame) -> None:
     """Replace both latest batches with the given rows and all their columns."""
     store.publish_records({LATEST_BATCH + CRYPTO: tickers, LATEST_BATCH + STOCK: bars})

@@ -8,7 +8,7 @@ snapshots are not.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions import ColumnLike
@@ -87,14 +87,14 @@ def closing_snapshots(fact: DataFrame) -> DataFrame:
     return last_snapshots(fact, ["asset_id", utc_date("snapshot_ts").alias("price_date")])
 
 
-def last_snapshots(fact: DataFrame, group: Sequence[ColumnLike]) -> DataFrame:
-    """The latest snapshot of each group of an asset's rows.
+def last_snapshots(fact: DataFrame, group: Sequence[ColumnLike], *aggregates: Column) -> DataFrame:
+    """The latest snapshot of each group of an asset's rows, and any other ``aggregates`` of the group.
 
     An asset's instants are unique, so column by column this picks one row. Unlike a struct or a
     window, that needs no sort, and the scan skips the measures that a caller does not use.
     """
     measures = (F.max_by(name, "snapshot_ts").alias(name) for name in MEASURES)
-    return fact.groupBy(*group).agg(F.max("snapshot_ts").alias("snapshot_ts"), *measures)
+    return fact.groupBy(*group).agg(F.max("snapshot_ts").alias("snapshot_ts"), *measures, *aggregates)
 
 
 def with_close(daily: DataFrame) -> DataFrame:

@@ -32,12 +32,19 @@ def splitter(pattern: str = STANDARD_PATTERN) -> Splitter:
 
 
 def _character_classes() -> np.ndarray:
-    """The class of every code point, by the Unicode version of the ``regex`` package."""
+    """The class of every code point.
+
+    The ``regex`` package knows letters from newer Unicode versions than tokenizer libraries do. Those that are
+    unassigned to Arrow, whose version 16 is the one that tiktoken has too, count as other characters.
+    """
     characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     classes = np.full(len(characters), _OTHER, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_BLANK, r"\s+")):
         for run in regex.finditer(pattern, characters):
             classes[run.start() : run.end()] = kind
+    in_words = np.flatnonzero((classes == _LETTER) | (classes == _NUMBER))
+    assigned = pc.utf8_is_printable(pa.array(map(chr, in_words.tolist()), pa.string()))
+    classes[in_words[~assigned.to_numpy(zero_copy_only=False)]] = _OTHER
     return classes
 
 

@@ -53,18 +53,30 @@ def test_the_perfect_hash_is_minimal_and_rejects_other_keys(vocabulary):
 
 
 @settings(max_examples=500, deadline=None)
-@given(_TEXTS | st.lists(st.text(), min_size=1, max_size=3))
+@given(_TEXTS | st.lists(st.text(st.characters(exclude_categories=("Cs", "Cn"))), min_size=1, max_size=3))
 def test_the_array_splitter_equals_its_pattern(split, texts):
     expected = [[piece.encode() for piece in regex.findall(STANDARD_PATTERN, text)] for text in texts]
     assert split(pa.array(texts)).to_pylist() == expected
 
 
 @settings(max_examples=300, deadline=None)
-@given(_TEXTS)
+@given(_TEXTS | st.lists(st.text(), min_size=1, max_size=3))
 def test_encoding_equals_tiktoken(encoder, expected_ids, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_code_point_joins_the_same_neighbours_as_in_tiktoken(split):
+    leads, single_bytes = "a1!", [bytes([code]) for code in range(256)]
+    merges = [lead.encode() + byte for lead in leads for byte in single_bytes]
+    encode = _tiktoken(single_bytes + merges, STANDARD_PATTERN)
+    # Only the first four planes hold letters, numbers or blanks.
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    for lead in leads:
+        pairs = [lead + character for character in characters]
+        whole = split(pa.array(pairs)).value_lengths().to_numpy() == 1
+        assert [pair for pair, is_whole in zip(pairs, whole) if is_whole != (encode(pair)[0] >= 256)] == []
+
+
 def test_another_split_pattern(vocabulary):
     pattern, texts = r"(\p{L}+)|\p{N}{1,3}|[^\p{L}\p{N}]", ["It's 1234567 unheard-of things", ""]
     encoded = Encoder(vocabulary, pattern).encode(pa.array(texts))

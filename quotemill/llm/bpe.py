@@ -8,7 +8,7 @@ are a single pass over the table, without a shuffle.
 import base64
 import os
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.llm.blocks import Columns, add_columns, nest, readable, texts_of, unnest
 from quotemill.llm.perfect_hash import PerfectHash
+from quotemill.llm.piece_memory import PieceMemory
 from quotemill.llm.pretokens import STANDARD_PATTERN, splitter
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -26,10 +27,6 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The vocabulary is sent to every task.
 MAX_VOCABULARY_BYTES = 32 << 20
 
-# A task remembers the tokens of so many pre-tokens of up to this length, in some 100 MB.
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_LENGTH = 32
-
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:
     """The tokens of a rank file in the order of their ids. Each line holds a token in base64 and its rank.
@@ -81,18 +78,18 @@ class Encoder:
         self.tokens = _token_array(vocabulary)
         self._whole_tokens = PerfectHash(self.tokens)
         self._split = splitter(pattern)
-        self._remembered: dict[bytes, tuple[int, ...]] = {}
 
     @cached_property
-    def _ranks(self) -> dict[bytes, int]:
-        return {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
+    def _merged(self) -> PieceMemory:
+        ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
+        return PieceMemory(partial(merge_pairs, ranks=ranks))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pieces_by_text = self._split(texts)
         pieces = pieces_by_text.flatten().dictionary_encode()
         whole = self._whole_tokens.find(pieces.dictionary)
         missed = np.flatnonzero(whole < 0)
-        merged = self._merge_all(pieces.dictionary.take(missed).to_numpy(zero_copy_only=False).tolist())
+        merged = self._merged.encode(pieces.dictionary.take(missed))
 
         encodings = pa.concat_arrays([nest(whole.astype(np.int32), np.arange(len(whole) + 1)), merged])
         encoding_of = np.arange(len(whole))
@@ -100,18 +97,6 @@ class Encoder:
         ids, offsets = unnest(encodings.take(encoding_of[pieces.indices.to_numpy()]))
         return nest(ids, offsets[pieces_by_text.offsets.to_numpy()])
 
-    def _merge_all(self, pieces: list[bytes]) -> pa.ListArray:
-        if len(self._remembered) > _REMEMBERED_PIECES:
-            self._remembered.clear()
-        recall = self._remembered.get
-        return pa.array([recall(piece) or self._merge(piece) for piece in pieces], pa.list_(pa.int32()))
-
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
-        ids = merge_pairs(piece, self._ranks)
-        if len(piece) <= _REMEMBERED_LENGTH:
-            self._remembered[piece] = ids
-        return ids
-
 
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
     """Merge neighbouring parts, lowest rank first, in O(n log n) for n bytes.

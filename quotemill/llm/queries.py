@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm import pii_candidates, secret_scan
 from quotemill.llm.backoff import backoff_scores
-from quotemill.llm.bpe import decode_tokens, encode_texts, read_vocabulary
+from quotemill.llm.bpe import encode_and_decode, read_vocabulary
 from quotemill.llm.decontamination import decontaminate
 from quotemill.llm.inner_products import quantize, top_inner_products
 from quotemill.llm.jaccard import near_duplicate_components
@@ -28,9 +28,7 @@ def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source: str, *, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document. Gives its token count, and digests of the ids and of the decoded bytes."""
-    vocabulary = read_vocabulary(rank_file)
-    encoded = encode_texts(_texts(spark, source), vocabulary).drop("text")
-    return decode_tokens(encoded, vocabulary).select(
+    return encode_and_decode(_texts(spark, source), read_vocabulary(rank_file)).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

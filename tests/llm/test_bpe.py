@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.bpe import Encoder, decode_tokens, encode_texts, read_vocabulary
 from quotemill.llm.perfect_hash import PerfectHash
+from quotemill.llm.piece_memory import PieceMemory
 from quotemill.llm.pretokens import STANDARD_PATTERN, splitter
 from quotemill.llm.queries import token_round_trip
 from quotemill.llm.words import hash_values
@@ -77,6 +78,25 @@ def test_every_code_point_joins_the_same_neighbours_as_in_tiktoken(split):
         assert [pair for pair, is_whole in zip(pairs, whole) if is_whole != (encode(pair)[0] >= 256)] == []
 
 
+def test_the_memory_stays_bounded_and_keeps_frequent_pieces():
+    merged = []
+    memory = PieceMemory(lambda piece: merged.append(piece) or list(piece), capacity=2000)
+    for block in range(50):
+        pieces = [b"often", b"x" * 3000 * (block % 7 == 6), *(b"rare %d %d" % (block, n) for n in range(9))]
+        for _ in range(2):
+            assert memory.encode(pa.array(pieces[:1])).to_pylist() == [list(b"often")]
+        assert memory.encode(pa.array(pieces)).to_pylist() == list(map(list, pieces))
+        assert memory.nbytes <= 2000
+    assert merged.count(b"often") == 1
+
+
+def test_the_memory_tells_pieces_with_one_hash_apart(monkeypatch):
+    monkeypatch.setattr("quotemill.llm.piece_memory.hash_values", lambda pieces: hash_values(pieces) % np.uint64(2))
+    memory, pieces = PieceMemory(list), [b"a", b"b", b"ab", b"ba", b"c"]
+    for some in (pieces[:3], pieces, [], pieces[::-1]):
+        assert memory.encode(pa.array(some, pa.binary())).to_pylist() == list(map(list, some))
+
+
 def test_another_split_pattern(vocabulary):
     pattern, texts = r"(\p{L}+)|\p{N}{1,3}|[^\p{L}\p{N}]", ["It's 1234567 unheard-of things", ""]
     encoded = Encoder(vocabulary, pattern).encode(pa.array(texts))

@@ -60,6 +60,28 @@ def similar_classes(docs: DataFrame, *, width: int = 5, threshold: float = 0.8)
         return checkpointed(ids.toDF("class_id", "other_class_id"))
 
 
+def count_links(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Give each row's ``doc_id``, its ``class_id``, and ``n_links``: the other rows that it links with.
+
+    Copies and repeated rows count each. Null and blank texts stand alone, a null id links like any other,
+    and other columns are ignored. All pairs in a family of near copies are compared, in bounded tiles.
+    """
+    with scratch_tables(docs.sparkSession, "jaccard") as store:
+        index = _Index.of(docs, width, threshold, store)
+        by_class = index.rows.where("size > 0").groupBy("fingerprint")
+        classes = by_class.agg(F.min("document").alias("original"), F.count("*").alias("copies"))
+        classes = store(classes.join(index.candidates.select("fingerprint", "set_id"), "fingerprint", "left"))
+        searched = classes.where(F.col("set_id").isNotNull())
+        seats = lookup_join(index.seats, searched.select("set_id", "copies"), ["set_id"])
+        linked = set_tiles.linked_copies(seats, index.threshold).join(searched, "set_id")
+        classes = checkpointed(classes.join(linked.select("fingerprint", "linked"), "fingerprint", "left"))
+    return lookup_join(index.rows, classes, ["fingerprint"], "left").select(
+        "document.doc_id",
+        F.coalesce("original", "document")["doc_id"].alias("class_id"),
+        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked")).alias("n_links"),
+    )
+
+
 @dataclass(frozen=True)
 class _Index:
     """All ``rows``, the classes that are ``candidates``, their ``sets``, and their ``seats`` in the groups to open."""

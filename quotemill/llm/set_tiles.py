@@ -31,6 +31,24 @@ def every_link(seats: DataFrame, threshold: Fraction) -> DataFrame:
     return map_groups(spread(_deal(seats), ["tile"]), ["tile"], "set_id long, other_id long", pairs)
 
 
+def linked_copies(seats: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each linked ``set_id`` with the sum of the ``copies`` of the sets that it links with. No pair becomes a row.
+
+    Two members of a group ask each other. A visitor's link is seen only once, so it counts for both ends.
+    """
+
+    def tally(tile: pa.Table) -> Columns:
+        asking, answering = _linked_rows(tile, threshold)
+        copies, visits = tile["copies"].to_numpy(), ~tile["is_member"].to_numpy()[asking]
+        ends, partners = np.append(asking, answering[visits]), np.append(answering, asking[visits])
+        totals = np.bincount(ends, copies[partners], len(tile)).astype(np.int64)
+        return tile["set_id"].to_numpy()[totals > 0], totals[totals > 0]
+
+    tiles = spread(_deal(seats.withColumn("is_member", F.col("answers"))), ["tile"])
+    tallies = map_groups(tiles, ["tile"], "set_id long, linked long", tally)
+    return tallies.groupBy("set_id").agg(F.sum("linked").alias("linked"))
+
+
 def connecting_links(seats: DataFrame, sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """Few enough pairs of ``set_id`` and ``other_id`` to stay linear, with the components of ``every_link``.
 

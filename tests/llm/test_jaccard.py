@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from quotemill.llm import set_tiles, token_groups
-from quotemill.llm.jaccard import drop_near_duplicates, near_duplicate_components, similar_classes
+from quotemill.llm.jaccard import count_links, drop_near_duplicates, near_duplicate_components, similar_classes
 from quotemill.llm.queries import near_duplicate_report
 from quotemill.operators import graph, skew
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, random_words, read, spaced_words, write
@@ -81,6 +82,16 @@ def test_no_link_between_classes_is_lost(spark, as_if_large):
     assert_rows(similar_classes(documents(spark, rows), width=2), expected)
 
 
+def test_link_counts_equal_brute_force(spark, as_if_large):
+    rows = [*_families(random.Random(12), 400), *enumerate([*ODD_TEXTS, *ODD_TEXTS], 400)]
+    rows += rows[::9]
+    sets = {number: _shingles(text, 2) for number, (_, text) in enumerate(rows)}
+    links = Counter(end for link in _links(sets, Fraction(4, 5)) for end in link)
+    classes = {_shingles(text, 2): doc_id for doc_id, text in sorted(rows, key=lambda row: -row[0])}
+    expected = [(doc_id, classes[sets[n]] if sets[n] else doc_id, links[n]) for n, (doc_id, _) in enumerate(rows)]
+    assert_rows(count_links(documents(spark, rows, "copies", "n_links"), width=2), expected)
+
+
 def test_a_large_family_takes_linear_work(spark, monkeypatch):
     monkeypatch.setattr(set_tiles, "_TILE_TOKENS", 20 * set_tiles._MIN_WEIGHT)
     seats, connect = [], set_tiles._connect
@@ -103,3 +114,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_components(documents(spark, [])).collect() == []
+    assert count_links(documents(spark, [])).collect() == []

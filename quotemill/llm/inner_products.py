@@ -124,7 +124,8 @@ class _Vectors:
 
 def _search_tile(tile: pa.Table, rotation: np.ndarray, k: int) -> Columns:
     is_query = pc.is_valid(tile["floor"])
-    queries, items = tile.filter(is_query), _Vectors(tile.filter(pc.invert(is_query)).sort_by("position"), rotation)
+    queries, offered = tile.filter(is_query), tile.filter(pc.invert(is_query)).sort_by("position")
+    items = _Vectors(_without_surplus_copies(offered, len(rotation), k), rotation)
     found = [np.empty((4, 0), np.int64)]
     for start in range(0, len(queries), _QUERY_STEP):
         some = queries.slice(start, _QUERY_STEP)
@@ -133,6 +134,18 @@ def _search_tile(tile: pa.Table, rotation: np.ndarray, k: int) -> Columns:
     return list(np.concatenate(found, axis=1))
 
 
+def _without_surplus_copies(items: pa.Table, dimensions: int, k: int) -> pa.Table:
+    """Of equal vectors, only the ``k + 1`` smallest ids can be on any list, since one may be the query's own.
+
+    No bound separates ties, so each query near a large group of copies would otherwise score them all.
+    """
+    matrix = _matrix(items, dimensions)
+    _, vector_of = np.unique(matrix.view(f"V{matrix.itemsize * dimensions}").ravel(), return_inverse=True)
+    copies, copy_of = np.unique(np.stack([vector_of, items["vec_id"].to_numpy()], axis=1), axis=0, return_inverse=True)
+    smaller_ids = np.arange(len(copies)) - np.searchsorted(copies[:, 0], copies[:, 0])
+    return items.filter(smaller_ids[copy_of] <= k)
+
+
 def _scan(queries: _Vectors, items: _Vectors, floors: np.ndarray, k: int) -> np.ndarray:
     """Walk down the items in growing steps, raising the floors. Gives the best query rows, item ids and scores."""
     best = np.empty((3, 0), np.int64)

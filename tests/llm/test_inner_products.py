@@ -56,6 +56,14 @@ def test_the_bounds_spare_most_exact_products(monkeypatch):
     assert sum(scored) < 0.02 * 50 * 5000
 
 
+def test_a_group_of_copies_is_cut_to_the_ids_that_can_win():
+    items = [(1, [5, 0]), (1, [5, 0]), (2, [3, 4]), *((n, [5, 0]) for n in range(3, 900)), (900, [3, 4])]
+    table = pa.table(list(zip(*items)), names=["vec_id", "vector"])
+    kept = [tuple(row.values()) for row in inner_products._without_surplus_copies(table, 2, 2).to_pylist()]
+    assert [vec_id for vec_id, _ in kept] == [1, 1, 2, 3, 4, 900]
+    assert list(_brute_force(items[:9], kept, 2)) == list(_brute_force(items[:9], items, 2))
+
+
 def test_few_items_huge_scores_and_no_rows(spark):
     items = spark.createDataFrame([(1, [2**40, 1]), (2, [2**40]), (3, [2**20, 1])], _VECTORS)
     assert_rows(top_inner_products(items.where("vec_id = 1"), items), [(1, 1, 2, 2**63 - 1), (1, 2, 3, 2**60 + 1)])

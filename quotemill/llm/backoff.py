@@ -8,10 +8,15 @@
 The model is never gathered or broadcast, and no count is pruned. A chunk sends an n-gram once, however
 frequent it is. With one Spark row per n-gram, the shuffles would be some ten times the corpus, so the
 relations travel as compressed columns: one row for each chunk and partition.
+
+Those rows would shrink to single n-grams as the partitions grow in number. So a chunk is cut into a bounded
+number of hash ranges. Where these are too few, *relays* each sum one range of many chunks, cut it finer, and
+later hand the counts back. The number of levels affects the plan and never the scores.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -27,12 +32,17 @@ from quotemill.session import checkpointed
 # A partition of the count table is summed from at most about so many n-grams.
 _PARTITION_NGRAMS = 2_000_000
 
+# A chunk or relay is cut into at most so many ranges, which leaves some hundred n-grams in each row.
+_FAN_OUT = 1 << 14
+
 # An n-gram's key has so many more bits than it takes to number all n-grams, within these limits.
 _SPARE_BITS, _MIN_KEY_BITS, _MAX_KEY_BITS = 20, 48, 64
 
 # Among the counts that return to a chunk, its own documents travel under this partition number.
 _DOCUMENTS = -1
 
+_PIECES = "chunk long, scored boolean, counted boolean, partition long, keys binary, counts binary"
+_ANSWERS = "chunk long, partition long, data binary"
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unseen long, log_score double"
 
 
@@ -68,14 +78,29 @@ def backoff_scores(
     all_words, counted_words = chunks.agg(F.sum("n_words"), F.sum(F.when(F.col("counted"), F.col("n_words")))).first()
     model = _Model(order, penalty, order * (all_words or 0), counted_words or 0, leaves_out_own=training is None)
 
-    fields = "chunk long, scored boolean, counted boolean, partition long, keys binary, counts binary"
-    ngrams = map_blocks(chunks, "data", fields, model.count_chunk, size=1)
-    answers = map_groups(ngrams, ["partition"], "chunk long, partition long, data binary", _join_counts)
+    partitions = model.all_ngrams // _PARTITION_NGRAMS + 1
+    ranges = min(partitions, _FAN_OUT)
+    pieces = map_blocks(chunks, "data", _PIECES, partial(model.count_chunk, ranges=ranges), size=1)
+    answers = _corpus_counts(pieces, ranges, partitions, model)
     documents = chunks.where("scored").select("chunk", F.lit(_DOCUMENTS).alias("partition"), "data")
     scores = map_groups(answers.union(documents), ["chunk"], _SCORES, model.score_chunk)
     return scores.withColumn("perplexity", F.pow(10, F.try_divide(-F.col("log_score"), F.col("n_words"))))
 
 
+def _corpus_counts(pieces: DataFrame, ranges: int, partitions: int, model: "_Model") -> DataFrame:
+    """The count in the whole corpus of every key of each scored piece, where the pieces are cut into ``ranges``."""
+    if ranges >= partitions:
+        return map_groups(pieces, ["partition"], _ANSWERS, _join_counts)
+    relays = -(-partitions // ranges)
+    finer = ranges * min(relays, _FAN_OUT)
+    relay = F.col("partition") * relays + F.pmod(F.xxhash64("chunk", "partition"), F.lit(relays))
+    routed = checkpointed(pieces.withColumn("relay", relay))
+    summed = map_groups(routed, ["relay"], _PIECES, partial(model.count_relay, ranges=finer))
+    totals = _corpus_counts(summed, finer, partitions, model).withColumnRenamed("chunk", "relay")
+    returning = routed.drop("counts").unionByName(totals, allowMissingColumns=True)
+    return map_groups(returning, ["relay"], _ANSWERS, _hand_back)
+
+
 def _chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     """Consecutive documents as one compressed row. No key decides on a chunk, so none can be hot."""
 
@@ -112,18 +137,16 @@ class _Model:
     def key_bits(self) -> int:
         return min(max(self.all_ngrams.bit_length() + _SPARE_BITS, _MIN_KEY_BITS), _MAX_KEY_BITS)
 
-    def count_chunk(self, row: pa.RecordBatch) -> Columns:
-        """A chunk's distinct keys and their counts, cut into the ranges of the partitions."""
-        keys, counts = _distinct_keys(self._explode(row.column("data")[0].as_py()))
-        partitions = keys // np.uint64(((1 << self.key_bits) - 1) // (self.all_ngrams // _PARTITION_NGRAMS + 1))
-        starts = np.flatnonzero(run_starts(partitions))
-        pieces = list(pairwise([*starts, len(keys)]))
-        return (
-            *(pa.repeat(row.column(name)[0], len(starts)) for name in ("chunk", "scored", "counted")),
-            partitions[starts],
-            [_pack(np.diff(keys[start:end], prepend=np.uint64(0))) for start, end in pieces],
-            [_pack(counts[start:end]) for start, end in pieces],
-        )
+    def count_chunk(self, row: pa.RecordBatch, ranges: int) -> Columns:
+        """A chunk's distinct keys and their counts, cut into so many ranges."""
+        sender = [row.column(name)[0].as_py() for name in ("chunk", "scored", "counted")]
+        return self._cut(sender, *_distinct_keys(self._explode(row.column("data")[0].as_py())), ranges)
+
+    def count_relay(self, pieces: pa.Table, ranges: int) -> Columns:
+        """The sum of a relay's pieces, which it sends on as if it were a chunk."""
+        keys, rows = _key_table(pieces)
+        sender = [pieces["relay"][0].as_py(), any(pieces["scored"].to_pylist()), True]
+        return self._cut(sender, keys, _summed_counts(pieces, rows), ranges)
 
     def score_chunk(self, rows: pa.Table) -> Columns:
         """The counts come back without their keys, in the order in which the chunk sent these."""
@@ -134,6 +157,17 @@ class _Model:
         columns = zip(*(self._score(part, keys, counts) for part in parts))
         return pa.concat_arrays([part.doc_ids for part in parts]), *map(np.concatenate, columns)
 
+    def _cut(self, sender: list, keys: np.ndarray, counts: np.ndarray, ranges: int) -> Columns:
+        partitions = keys // np.uint64(((1 << self.key_bits) - 1) // ranges)
+        starts = np.flatnonzero(run_starts(partitions))
+        pieces = list(pairwise([*starts, len(keys)]))
+        return (
+            *(pa.repeat(value, len(starts)) for value in sender),
+            partitions[starts],
+            [_pack(np.diff(keys[start:end], prepend=np.uint64(0))) for start, end in pieces],
+            [_pack(counts[start:end]) for start, end in pieces],
+        )
+
     def _explode(self, stored: bytes) -> list[_Exploded]:
         parts = []
         for block in blocks(pa.ipc.open_stream(zstandard.decompress(stored)), "text"):
@@ -179,15 +213,33 @@ class _Model:
 
 def _join_counts(partition: pa.Table) -> Columns:
     """Sum one partition of the count table, and give each scored chunk the count of every key that it sent."""
-    pieces = [np.cumsum(_unpack(piece)) for piece in partition["keys"].to_pylist()]
-    sizes = list(map(len, pieces))
-    partial_counts = _concatenate(map(_unpack, partition["counts"].to_pylist()))
-    _, table_row = np.unique(_concatenate(pieces), return_inverse=True)
-    table = np.bincount(table_row, partial_counts * np.repeat(partition["counted"].to_numpy(), sizes))
-    joined = np.split(table[table_row], np.cumsum(sizes)[:-1])
-    scored = np.flatnonzero(partition["scored"].to_numpy())
-    labels = (partition[name].to_numpy()[scored] for name in ("chunk", "partition"))
-    return *labels, [_pack(joined[row]) for row in scored]
+    _, rows = _key_table(partition)
+    return _answers(partition, rows, _summed_counts(partition, rows))
+
+
+def _hand_back(relay: pa.Table) -> Columns:
+    """Share out the counts that came back for a relay's keys among the chunks that had sent these."""
+    pieces, totals = relay.filter(relay["data"].is_null()), relay.filter(relay["data"].is_valid())
+    counts = _concatenate(map(_unpack, totals.sort_by("partition")["data"].to_pylist()))
+    return _answers(pieces, _key_table(pieces)[1], counts)
+
+
+def _key_table(pieces: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct keys in order, and for each piece the rows of that table which it holds."""
+    keys = [np.cumsum(_unpack(piece)) for piece in pieces["keys"].to_pylist()]
+    distinct, rows = np.unique(_concatenate(keys), return_inverse=True)
+    return distinct, np.split(rows, np.cumsum(list(map(len, keys)))[:-1])
+
+
+def _summed_counts(pieces: pa.Table, rows: list[np.ndarray]) -> np.ndarray:
+    counts = _concatenate(map(_unpack, pieces["counts"].to_pylist()))
+    return np.bincount(np.concatenate(rows), counts * np.repeat(pieces["counted"].to_numpy(), list(map(len, rows))))
+
+
+def _answers(pieces: pa.Table, rows: list[np.ndarray], counts: np.ndarray) -> Columns:
+    scored = np.flatnonzero(pieces["scored"].to_numpy())
+    labels = (pieces[name].to_numpy()[scored] for name in ("chunk", "partition"))
+    return *labels, [_pack(counts[rows[piece]]) for piece in scored]
 
 
 def _distinct_keys(parts: list[_Exploded]) -> tuple[np.ndarray, np.ndarray]:

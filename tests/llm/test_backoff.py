@@ -2,6 +2,8 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from quotemill.llm import backoff
 from quotemill.llm.backoff import backoff_scores
 from quotemill.llm.queries import fluency_scores
@@ -49,7 +51,18 @@ def test_many_chunks_and_partitions_with_a_hot_phrase(spark, monkeypatch):
     assert_rows(result, _brute_force(rows, 5))
 
 
-def test_scores_against_a_training_corpus_by_hand(spark):
+def test_two_levels_of_relays_give_the_same_scores(spark, monkeypatch):
+    generator = random.Random(14)
+    rows = [(n, " ".join(["of the"] * 2 + random_words(generator, n % 12, 6))) for n in range(80)] + [(80, None)]
+    monkeypatch.setattr(backoff, "_PARTITION_NGRAMS", 3 * sum(len(spaced_words(text)) for _, text in rows) // 20)
+    monkeypatch.setattr(backoff, "_FAN_OUT", 3)
+    assert_rows(backoff_scores(documents(spark, rows), chunk_bytes=200), _brute_force(rows, 3))
+
+
+@pytest.mark.parametrize("partition_ngrams", [1000, 5], ids=["directly", "through relays"])
+def test_scores_against_a_training_corpus_by_hand(spark, monkeypatch, partition_ngrams):
+    monkeypatch.setattr(backoff, "_PARTITION_NGRAMS", partition_ngrams)
+    monkeypatch.setattr(backoff, "_FAN_OUT", 4)
     training = documents(spark, [(1, "a b c"), (2, "a b d"), (3, "b d e")])
     score = math.log10(2 / 9 * 2 / 2 * 1 / 2 * 1 / 2 * (0.4**2 * 1 / 9) * (0.4**2 * 0.4 / 9))
     assert_rows(

@@ -27,5 +27,6 @@ WITH merged AS (
            row_number() OVER (ORDER BY abs(return_24h) DESC, asset_type, symbol)::INT AS overall
     FROM latest WHERE NOT isnan(return_24h)
 )
-SELECT latest.*, if(in_class <= 10, in_class, NULL) AS class_position, if(overall <= 20, overall, NULL) AS overall_position
+SELECT latest.*, if(in_class <= 10, in_class, NULL) AS class_position,
+       if(overall <= 20, overall, NULL) AS overall_position
 FROM latest LEFT JOIN places USING (asset_type, symbol)

@@ -16,7 +16,7 @@ from quotemill.plans.serving.movers import rank_latest
 from quotemill.plans.serving.publish import publish_movers, publish_newest_batches, published_movers
 from quotemill.plans.warehouse.assets import with_assets
 from quotemill.plans.warehouse.daily import last_snapshots
-from quotemill.plans.warehouse.load import merge_changes
+from quotemill.plans.warehouse.load import merge_staged
 from quotemill.plans.warehouse.staged import conform
 from quotemill.schemas import ASSET_DIM, ASSET_KEY, MEASURES, PRICE_FACT, RAW_PAYLOADS
 from quotemill.session import checkpointed, run_together
@@ -44,7 +44,7 @@ def load_payloads(house: Warehouse, payloads: DataFrame) -> None:
     A broken key or asset reference raises ``ConstraintError`` before the table concerned is changed.
     """
     run_together(house.spark, partial(house.archive.add, payloads), partial(stage_payloads, house, payloads))
-    merge_changes(house, conform(*(house.table(feed.staging).read() for feed in FEEDS)))
+    merge_staged(house, conform(*(house.table(feed.staging).read() for feed in FEEDS)))
 
 
 def latest_by_asset(house: Warehouse) -> DataFrame:

@@ -9,10 +9,9 @@ from quotemill.functions.instants import as_utc, instant
 from quotemill.jobs import job
 from quotemill.plans.ingest.extract import as_payload, extract_batch
 from quotemill.plans.ingest.feeds import FEEDS, STOCK_FEED, stage_payloads
-from quotemill.plans.warehouse.assets import merge_assets
 from quotemill.plans.warehouse.daily import DAILY_MEASURES, read_daily
-from quotemill.plans.warehouse.load import merge_snapshots
-from quotemill.plans.warehouse.staged import conform, conform_stock, winning_snapshots
+from quotemill.plans.warehouse.load import merge_staged
+from quotemill.plans.warehouse.staged import conform, conform_stock
 from quotemill.schemas import ASSET_KEY, RAW_PAYLOADS
 from quotemill.settings import DEFAULT_NOW, STOCK
 from quotemill.sources.inputs import read_table
@@ -40,7 +39,7 @@ def stock_ingest_cycle(
     archived = house.archive.read().where(in_folder & (F.col("received_at") == instant(now)))
     stage_payloads(house, archived.drop("ingest_date"), [STOCK_FEED])
 
-    _load(house, conform_stock(house.table(STOCK_FEED.staging).read_between(now)))
+    merge_staged(house, conform_stock(house.table(STOCK_FEED.staging).read_between(now)))
     return _named_daily_closes(house).where(F.col("asset_type") == STOCK).drop("asset_type")
 
 
@@ -53,14 +52,9 @@ def replay_feeds_to_daily_close(spark: SparkSession, source: str, *, warehouse:
 def replay_payloads(house: Warehouse, payloads: DataFrame) -> DataFrame:
     """Stage and load payloads of any age and order, such as those of another warehouse's archive."""
     stage_payloads(house, payloads.select(*RAW_PAYLOADS.column_names))
-    _load(house, conform(*(house.table(feed.staging).read() for feed in FEEDS)))
+    merge_staged(house, conform(*(house.table(feed.staging).read() for feed in FEEDS)))
     return _named_daily_closes(house)
 
 
-def _load(house: Warehouse, staged: DataFrame) -> None:
-    merge_assets(house, staged)
-    merge_snapshots(house, winning_snapshots(staged))
-
-
 def _named_daily_closes(house: Warehouse) -> DataFrame:
     return read_daily(house.spark, house.root.path, *ASSET_KEY).select(*ASSET_KEY, "price_date", *DAILY_MEASURES)

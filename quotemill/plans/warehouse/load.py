@@ -59,18 +59,20 @@ def backfill_intraday_fact(spark: SparkSession, source: str, *, warehouse: str |
     house = Warehouse(spark, warehouse, source=source, adopt=STAR_SCHEMA)
     staged = read_staged(spark, source)
     house.table(UNTIMED_TICKERS).replace(missing_values(read_table(spark, source, CRYPTO_TICKERS), ["ingestion_time"]))
-    return merge_changes(house, staged).drop("asset_id")
-
-
-def merge_changes(house: Warehouse, staged: DataFrame) -> DataFrame:
-    """Merge staged rows of any age into dimension and fact, writing and returning only the snapshots that change."""
     merge_assets(house, staged)
-    winners = with_asset_ids(winning_snapshots(staged), house.table(ASSET_DIM).read(), "left")
+
+    winners = with_asset_ids(winning_snapshots(staged), house.table(ASSET_DIM).read())
     stored = house.table(PRICE_FACT).read_near(staged, "snapshot_ts")
     # The comparison reads rows that the merge is about to replace, so it is fixed first.
     changes = checkpointed(snapshot_changes(stored, winners))
     store_facts(house, changes)
-    return changes
+    return changes.drop("asset_id")
+
+
+def merge_staged(house: Warehouse, staged: DataFrame) -> None:
+    """Merge staged rows of any age: first their assets, then the winning delivery of each snapshot."""
+    merge_assets(house, staged)
+    merge_snapshots(house, winning_snapshots(staged))
 
 
 def merge_snapshots(house: Warehouse, winners: DataFrame) -> None:

@@ -11,7 +11,8 @@ from tests.support import NAN, add_file, assert_rows, at, session_with
 
 def add_returns(source, returns_by_day):
     days = [(at(f"01-{day:02} 16:00"), returns) for day, returns in returns_by_day.items()]
-    add_file(source, PRICE_FACT, [(key, time, 1.0, 1.0, 1.0, returns[key]) for time, returns in days for key in returns])
+    snapshots = [(key, time, 1.0, 1.0, 1.0, returns[key]) for time, returns in days for key in returns]
+    add_file(source, PRICE_FACT, snapshots)
 
 
 def test_portfolios_are_chosen_on_one_market_day_and_earn_on_the_next(spark, source):

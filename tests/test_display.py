@@ -29,7 +29,8 @@ def lines_of(cells):
 
 def test_every_panel_has_its_headings_and_line_order(spark, source, warehouse):
     coins = movers(("crypto", "a.b", -0.1, 5), ("crypto", "A.B", "2e-1"), ("crypto", "a.b", None, 2), ())
-    combined = movers(("stock", "S", 0.1), ("fund", "F", 0), ("crypto", "C", 0.1), ("stock", "T", 0.3), (None, "N", 0.1))
+    typed = [("stock", "S", 0.1), ("fund", "F", 0), ("crypto", "C", 0.1), ("stock", "T", 0.3)]
+    combined = movers(*typed, (None, "N", 0.1))
     others = [("top_movers:stock", "[]"), ("top_movers:stock", "[{"), ("top_movers:ALL", combined)]
     write_cache(source, ("top_movers:crypto", coins), ("top_movers:all", combined), *others)
 
@@ -54,8 +55,9 @@ def test_every_panel_has_its_headings_and_line_order(spark, source, warehouse):
 
 def test_an_answer_is_the_current_records_or_an_error_in_first_place(spark, source):
     stock = ("stock", "S", 0.5)
-    writes = [("top_movers:all", movers(stock, stock)), ("top_movers:stock", movers(stock)), ("top_movers:stock", "[1]")]
-    writes += [("top_movers:crypto", "[]"), ("latest_batch:stock", '[{"datetime": 1710331200000, "volume": "7.9"}]')]
+    writes = [("top_movers:all", movers(stock, stock)), ("top_movers:crypto", "[]")]
+    writes += [("top_movers:stock", movers(stock)), ("top_movers:stock", "[1]")]
+    writes += [("latest_batch:stock", '[{"datetime": 1710331200000, "volume": "7.9"}]')]
     write_cache(source, *writes)
     shown = ("cache_key", "position", "left(message, 25)", "datetime", "volume", "signed_return")
     expected = [

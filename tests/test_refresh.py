@@ -23,13 +23,15 @@ REFRESHED = [
 
 
 def bars(close, change=0.2):
-    return json.dumps([{"symbol": "B", "datetime": BAR.isoformat(), "close": close, "volume": 7.9, "return_24h": change}])
+    bar = {"symbol": "B", "datetime": BAR.isoformat(), "close": close, "volume": 7.9, "return_24h": change}
+    return json.dumps([bar])
 
 
 @pytest.fixture
 def landed(source):
     add_file(source, ASSET_DIM, [(7, "stock", "B"), (8, "stock", "C"), (9, "stock", "UNPRICED")])
-    add_file(source, PRICE_FACT, [(7, at("02-01 15:00")), (7, BAR, 10.0, 1.0, 1.0, 0.9), (8, BAR, 5.0, None, None, NAN)])
+    snapshots = [(7, at("02-01 15:00")), (7, BAR, 10.0, 1.0, 1.0, 0.9), (8, BAR, 5.0, None, None, NAN)]
+    add_file(source, PRICE_FACT, snapshots)
     bodies = [("crypto", json.dumps(COINS)), ("stock", bars(11)), ("stock", bars(12)), ("stock", "[{")]
     add_file(source, RAW_PAYLOADS, [(number, feed, NOON, body) for number, (feed, body) in enumerate(bodies)])
     return source

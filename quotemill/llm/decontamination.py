@@ -3,6 +3,9 @@
 The words of each document stream through a suffix automaton of the test items, which tracks the
 longest match at every word. The corpus is read once and not shuffled, as long as the benchmark fits
 one automaton. Words are compared exactly, not by hash.
+
+A larger benchmark is split into several automata. One more pass over the corpus then picks out the passages
+that may match, and only these stream through the further automata, however many there are.
 """
 
 from collections import defaultdict
@@ -13,11 +16,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.blocks import Columns, add_columns, readable, texts_of
+from quotemill.llm.blocks import Columns, add_columns, map_blocks, readable, texts_of
 from quotemill.llm.suffix_automaton import SuffixAutomaton
+from quotemill.llm.window_screen import WindowScreen
 from quotemill.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from quotemill.operators.skew import lookup_join
 from quotemill.session import checkpointed
@@ -47,23 +51,24 @@ def decontaminate(
     is not listed. Repeated rows give repeated results, and columns with these names are replaced.
 
     An automaton takes some 100 times its text in memory. A benchmark above ``shard_bytes`` is therefore
-    split by item, at the price of a pass over the corpus for each shard and of one join.
+    split by item, at the price of a second pass over the corpus and of one join. The results are the same.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     docs, limit = readable(docs), Fraction(str(coverage))
     items = readable(benchmark.select(F.col("item_id").cast("string"), "text")).distinct()
-    shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
-
-    def matcher_of(shard: int) -> _Matcher:
-        return _Matcher(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow(), window)
+    text_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = text_bytes // shard_bytes + 1
+    items = items if shards == 1 else checkpointed(items)
+    first, *further = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == n) for n in range(shards))
 
     earlier = "_" + max(docs.columns, key=len)
-    if shards == 1:
-        docs = docs.withColumn(earlier, F.lit(None).cast(_FINDINGS))
+    if further:
+        found, key = _screened_findings(docs, further, window, text_bytes), f"{earlier}_digest"
+        docs = lookup_join(docs.withColumn(key, F.sha2("text", 256)), found.toDF(key, earlier), [key], "left").drop(key)
     else:
-        docs = _with_findings(docs, map(matcher_of, range(1, shards)), earlier)
-    matcher = matcher_of(0)
+        docs = docs.withColumn(earlier, F.lit(None).cast(_FINDINGS))
+    matcher = _Matcher(first.toArrow(), window)
 
     def report(block: pa.RecordBatch) -> Columns:
         texts = texts_of(block)
@@ -82,7 +87,7 @@ class _Matcher:
     """The automaton of some items, and the vocabulary that numbers their words."""
 
     def __init__(self, items: pa.Table, window: int):
-        words = split_words(items["text"].combine_chunks().fill_null(""), NOT_ALPHANUMERIC)
+        words = _item_words(items)
         numbered = words.values().dictionary_encode()
         sequences = (part.tolist() for part in np.split(numbered.indices.to_numpy(), words.offsets[1:-1]))
         self._vocabulary = numbered.dictionary
@@ -111,19 +116,37 @@ class _Matcher:
         return [found[row] for row in range(len(words.offsets) - 1)]
 
 
-def _with_findings(docs: DataFrame, matchers: Iterable[_Matcher], name: str) -> DataFrame:
-    """Add the findings of several matchers, of which only one is in memory at a time."""
-    digest, key = F.sha2("text", 256), f"{name}_digest"
+def _item_words(items: pa.Table) -> Words:
+    return split_words(items["text"].combine_chunks().fill_null(""), NOT_ALPHANUMERIC)
+
+
+def _screened_findings(docs: DataFrame, shards: list[DataFrame], window: int, text_bytes: int) -> DataFrame:
+    """Each text's ``digest`` with its findings in the shards, of which only one is in memory at a time."""
+    screen = WindowScreen(window, text_bytes)
+    for shard in shards:
+        screen.add(_item_words(shard.toArrow()))
+
+    def pick(block: pa.RecordBatch) -> Columns:
+        rows, first_words, texts = screen.passages(split_words(texts_of(block), NOT_ALPHANUMERIC))
+        return block.column("digest").take(rows), first_words, texts
+
+    named = docs.select(F.sha2("text", 256).alias("digest"), "text")
+    passages = checkpointed(map_blocks(named, "text", "digest string, first_word long, text string", pick).distinct())
+
+    def in_document(finding: Column) -> Column:
+        spans = F.transform(finding["spans"], lambda span: F.transform(span, lambda word: word + F.col("first_word")))
+        return finding.withField("spans", spans)
+
+    def search(shard: DataFrame) -> DataFrame:
+        matcher = _Matcher(shard.toArrow(), window)
 
-    def search(matcher: _Matcher) -> DataFrame:
         def find(block: pa.RecordBatch) -> Columns:
             return [matcher.findings(split_words(texts_of(block), NOT_ALPHANUMERIC))]
 
-        found = add_columns(docs.select("text"), "text", f"found {_FINDINGS}", find).where(F.size("found") > 0)
-        return checkpointed(found.select(digest.alias("digest"), "found").distinct())
+        found = add_columns(passages, "text", f"found {_FINDINGS}", find).where(F.size("found") > 0)
+        return checkpointed(found.select("digest", F.transform("found", in_document).alias("found")))
 
-    found = reduce(DataFrame.union, map(search, matchers)).groupBy("digest").agg(F.flatten(F.collect_list("found")))
-    return lookup_join(docs.withColumn(key, digest), found.toDF(key, name), [key], "left").drop(key)
+    return reduce(DataFrame.union, map(search, shards)).groupBy("digest").agg(F.flatten(F.collect_list("found")))
 
 
 def _judge(text: bytes, words: Words, row: int, findings: list[dict], window: int, coverage: Fraction) -> tuple:

@@ -5,6 +5,8 @@ the last return the columns that they were given: ``doc_id``, ``text``, ``lang``
 Other columns are dropped, so their names cannot clash. No documents give no rows.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from quotemill.llm.language import identify_languages, train_language_model
 from quotemill.llm.line_dedup import remove_repeated_lines
 from quotemill.llm.queries import read_corpus_table
 from quotemill.session import scratch_folder
+from quotemill.sources.folders import Folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -82,17 +85,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the documents of the source folder, and return the result of the last.
 
     Each stage is written as Parquet under ``output`` and read back for the next. The default is a new folder
-    under ``spark.checkpoint.dir``. Existing results are never overwritten.
+    under ``spark.checkpoint.dir``. A stage's result gets its name only once it is complete, and is never
+    overwritten. With ``resume``, a run that stopped goes on after its last complete stage; the source must
+    not have changed since.
     """
-    folder = output or scratch_folder(spark, "corpus")
+    folder = Folder(spark, output or scratch_folder(spark, "corpus"))
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_corpus_table(spark, folder, name)
+        result = folder / f"{name}.parquet"
+        if not result.exists():
+            draft = folder / "_drafts" / f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft.path)
+            draft.rename(result)
+        elif not resume:
+            raise FileExistsError(f"{result.path} exists; resume that run, or name another output")
+        docs = read_corpus_table(spark, folder.path, name)
     return docs
 
 

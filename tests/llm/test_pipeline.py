@@ -1,5 +1,6 @@
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -75,6 +76,28 @@ def test_the_ids_decode_to_the_final_texts(stages):
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in stages["encoded"])
 
 
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, source, tmp_path, monkeypatch):
+    write(source, "documents", _COLUMNS, [(1, "one"), (2, "two")])
+    output, started = str(tmp_path / "stages"), []
+
+    def appending(mark):
+        def stage(_spark, docs, _source):
+            started.append(mark)
+            stops = F.lit(started == ["!", "?"]) & (F.col("doc_id") == 2)
+            return docs.withColumn("text", F.concat("text", F.when(stops, F.raise_error("stopped")).otherwise(mark)))
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", appending("!")), ("second", appending("?"))])
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        corpus_pipeline.run(spark, source, output=output)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, source, output=output)
+    resumed = corpus_pipeline.run(spark, source, output=output, resume=True)
+    assert _texts(resumed.collect()) == {1: "one!?", 2: "two!?"}
+    assert started == ["!", "?", "?"]
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_takes_no_rows_and_a_row_of_nulls(spark, small_sample, side_by_side, name):
     def counts(stage_name):

@@ -4,7 +4,7 @@ Spark deals the series out to tiles of bounded size. A task multiplies one tile
 rows per asset, so pairs of assets never become rows of a table.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +22,6 @@ from quotemill.session import checkpointed
 TILE_SIDE = 4096
 _STRIP_CELLS = 200_000
 
-# Even a class that would fit one tile is shared out among tasks.
-_MIN_GRID_SIDE = 3
-
 # A variance this small beside the sum of squares is cancellation error: the values are all equal.
 _CONSTANT = 1e-12
 
@@ -57,23 +54,22 @@ def originals(series: DataFrame) -> DataFrame:
 def best_matches(search: Search, count: int) -> DataFrame:
     """Each seeker's ``count`` most correlated targets, which may include itself; ties go to the smallest id."""
     schema = "asset_id long, match_id long, correlation double"
-    per_tile = compare_in_tiles(search, lambda tile: _best_in_tile(tile, count), schema)
+    place = [search.cell, "row", "column"]
+    per_tile = map_tiles(_tiled(search), place, lambda tile: _best_in_tile(tile, count), schema)
     return top_per_group(per_tile, ["asset_id"], [F.desc("correlation"), "match_id"], count).drop("position")
 
 
-def compare_in_tiles(
-    search: Search, keep: Callable[[pa.Table], pa.Table], schema: str, *, one_way: bool = False
-) -> DataFrame:
-    """Run ``keep`` on tiles that together cover the search. A crowded cell becomes a grid of tiles.
+def map_tiles(members: DataFrame, tile: Sequence[str], keep: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Run ``keep`` on each tile, which the columns ``tile`` name."""
+    return spread(members, tile).groupBy(*tile).applyInArrow(keep, schema)
 
-    ``one_way`` says that a pair need meet only once, which halves a search of assets among themselves.
-    """
+
+def _tiled(search: Search) -> DataFrame:
+    """Deal the series to tiles that together cover the search. A crowded cell becomes a grid of tiles."""
     seekers, targets, cell = search
-    among_themselves = seekers is targets
 
     def shards(side: DataFrame, name: str) -> DataFrame:
-        count = F.greatest(divide_up(F.count("*"), TILE_SIDE), F.lit(_MIN_GRID_SIDE if among_themselves else 1))
-        return side.groupBy(cell).agg(count.alias(name))
+        return side.groupBy(cell).agg(divide_up(F.count("*"), TILE_SIDE).alias(name))
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("asset_id"), F.col(count))
@@ -89,10 +85,7 @@ def compare_in_tiles(
     grids = shards(seekers, "rows").join(shards(targets, "columns"), cell)
     along_rows = dealt(seekers, True, own("rows"), every("columns"))
     along_columns = dealt(targets, False, every("rows"), own("columns"))
-    members = along_rows.union(along_columns)
-    if one_way and among_themselves:
-        members = members.where(F.col("row") <= F.col("column"))
-    return spread(members, [cell, "row", "column"]).groupBy(cell, "row", "column").applyInArrow(keep, schema)
+    return along_rows.union(along_columns)
 
 
 def tile_correlations(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from quotemill.jobs import job
 from quotemill.operators.graph import connected_components
 from quotemill.operators.skew import lookup_join
-from quotemill.plans.models.correlation import Search, compare_in_tiles, originals, tile_correlations, with_originals
+from quotemill.plans.models import correlation
+from quotemill.plans.models.correlation import map_tiles, originals, tile_correlations, with_originals
+from quotemill.plans.models.reach import TILE, tiles_in_reach
 from quotemill.plans.models.series import read_class_series
 from quotemill.schemas import ASSET_DIM
 from quotemill.sources.inputs import read_table
@@ -20,9 +22,9 @@ _LINK = "asset_id long, root long"
 def comovement_groups(spark: SparkSession, source: str, *, threshold: float = 0.85) -> DataFrame:
     """Group the assets of a class that are joined by a chain of correlations of at least ``threshold``.
 
-    One missed link can split a group, so every pair of distinct series is evaluated. That arithmetic,
-    and the shuffle that feeds it, grow with the square of their number, in tiles that spread over any
-    number of executors.
+    One missed link can split a group, so a tile of pairs is skipped only where a bound proves that it has none.
+    That takes tight families of series with one calendar. Otherwise the arithmetic, and the shuffle that feeds
+    it, grow with the square of the number of series, in tiles that spread over any number of executors.
     """
     return group_assets(read_table(spark, source, ASSET_DIM), read_class_series(spark, source), threshold)
 
@@ -30,9 +32,8 @@ def comovement_groups(spark: SparkSession, source: str, *, threshold: float = 0.
 def group_assets(assets: DataFrame, series: DataFrame, threshold: float) -> DataFrame:
     """One row per asset, with the smallest id in its group and the group's size. Loners are groups of one."""
     series = with_originals(series)
-    distinct = originals(series)
-    search = Search(distinct, distinct, "asset_type")
-    links = compare_in_tiles(search, lambda tile: _spanning_links(tile, threshold), _LINK, one_way=True)
+    tiles = tiles_in_reach(originals(series), threshold, correlation.TILE_SIDE)
+    links = map_tiles(tiles, TILE, lambda tile: _spanning_links(tile, threshold), _LINK)
     components = connected_components(links).withColumnRenamed("node", "original_id")
     members = (
         assets.join(series.select("asset_id", "original_id"), "asset_id", "left")

@@ -16,8 +16,10 @@ from quotemill.plans.models.factor import market_factor
 from quotemill.plans.models.garch import volatility_model_per_asset
 from quotemill.plans.models.groups import comovement_groups
 from quotemill.plans.models.peers import correlated_peers
+from quotemill.plans.models.reach import TILE, tiles_in_reach
 from quotemill.plans.models.regimes import market_regimes
 from quotemill.plans.models.segments import FEATURES, asset_segments
+from quotemill.plans.models.series import read_class_series
 from quotemill.plans.models.splits import share_splits, split_adjusted_comparison
 from quotemill.plans.quality.prices import bad_price_ticks
 from quotemill.plans.warehouse.daily import daily_close
@@ -92,6 +94,23 @@ def test_tight_groups_stay_together(spark, source):
     assert_rows(groups, [(key, key // 10 * 10, 10) for key in range(400)])
 
 
+def test_tiles_of_distant_families_are_skipped_without_losing_a_link(spark, source, monkeypatch):
+    rng = np.random.default_rng(8)
+    axes = np.linalg.qr(np.c_[np.ones(40), rng.normal(size=(40, 7))]).Q.T[1:]
+    just_linked, just_apart = 0.851 * axes[0] + 0.525 * axes[5], 0.84 * axes[1] + 0.543 * axes[6]
+    alike_until_late = axes[2] + np.r_[np.zeros(35), rng.normal(size=5)]
+    families = np.repeat([*axes[:5], just_linked, just_apart, alike_until_late], 30, axis=0)
+    bridge = np.r_[axes[2][:35], np.full(5, np.nan)]
+    series = [*(families + rng.normal(0, 1e-4, families.shape)), bridge]
+    write_market(source, "stock", {key: [(1.0, 1.0, value) for value in row] for key, row in enumerate(series)})
+
+    tiles = tiles_in_reach(read_class_series(spark, source), 0.85, side=5).select(*TILE).distinct()
+    assert tiles.count() < 0.6 * math.comb(len(series) // 5 + 2, 2)
+    monkeypatch.setattr(correlation, "TILE_SIDE", 5)
+    groups = [(0, 60), (30, 30), (60, 61), (90, 30), (120, 30), (0, 60), (180, 30), (60, 61), (60, 61)]
+    assert_rows(comovement_groups(spark, source), [(key, *groups[key // 30]) for key in range(len(series))])
+
+
 def test_one_long_list_is_paired_by_several_tasks(spark):
     pairs = pairs_in_lists(spark.sql("SELECT sequence(1, 500) AS ids")).withColumn("task", F.spark_partition_id())
     counts = pairs.agg(F.count("*"), F.count_distinct("asset_id_a", "asset_id_b"), F.count_distinct("task")).first()

@@ -1,6 +1,6 @@
 """Watching the coin feed: when each coin was quoted, and when it moved sharply."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -122,11 +122,11 @@ def join_stretches(stretches: DataFrame) -> DataFrame:
 
 
 def alert_batch(house: Warehouse, arrived: DataFrame, _batch_id: int) -> None:
-    """Store one batch of readings, and judge the readings of its coins again from each one's earliest on.
+    """Store one batch of readings, and judge again the readings that it can affect.
 
-    A late reading can add or withdraw alerts after it. A coin's reading before that point is from the
-    same day or is an earlier day's last, so older readings are never scanned. Only days with a changed
-    alert are written.
+    A reading decides on its own alert and on that of its coin's next reading. So only the days of those two are
+    opened, and on other days a coin's last reading stands for all. Day ends from before the previous day are read
+    only when a coin is new or has been silent. Only days with a changed alert are written.
     """
     first = _earliest(arrived)
     if first is None:
@@ -143,12 +143,21 @@ def alert_batch(house: Warehouse, arrived: DataFrame, _batch_id: int) -> None:
     def of_coins(rows: DataFrame, *, earlier: bool) -> DataFrame:
         return rows.join(coins, "id").where((F.col("ingestion_time") < F.col("since")) == earlier).drop("since")
 
-    nearby = readings.read({day for day in readings.days() if day >= first.date()})
-    before = of_coins(day_ends.read_between(None, first).drop("day").unionByName(nearby), earlier=True)
+    stored_days = day_ends.days()
+    old_days = set(sorted(day for day in stored_days if day < first.date())[:-1])
+    ends = day_ends.read(stored_days - old_days).join(coins, "id", "left_semi")
+    affected = _affected_days(arrived, ends)
+    nearby = readings.read(affected).unionByName(ends.drop("day"))
+    before = keep_greatest(of_coins(nearby, earlier=True), ["id"], _READING_PRECEDENCE)
     recent = keep_greatest(of_coins(nearby, earlier=False), ALERTS.keys, ["percent_change_24h"])
-    timelines = checkpointed(keep_greatest(before, ["id"], _READING_PRECEDENCE).unionByName(recent))
-    stored, raised = (of_coins(rows, earlier=False) for rows in (alerts.read_between(first), move_alerts(timelines)))
-    alerts.exchange(stored, raised)
+    timelines = checkpointed(before.unionByName(recent))
+
+    silent = coins.select("id").subtract(of_coins(timelines, earlier=True).select("id"))
+    if old_days and not silent.isEmpty():
+        history = day_ends.read(old_days).drop("day").join(broadcast_if_few(silent), "id", "left_semi")
+        timelines = timelines.unionByName(checkpointed(keep_greatest(history, ["id"], _READING_PRECEDENCE)))
+    raised = move_alerts(timelines).where(utc_date("ingestion_time").isin(sorted(affected)))
+    alerts.exchange(*(of_coins(rows, earlier=False) for rows in (alerts.read(affected), raised)))
 
 
 def move_alerts(readings: DataFrame) -> DataFrame:
@@ -158,6 +167,14 @@ def move_alerts(readings: DataFrame) -> DataFrame:
     return moving.where(~F.col("direction").eqNullSafe(_direction("previous_percent")))
 
 
+def _affected_days(arrived: DataFrame, day_ends: DataFrame) -> set[date]:
+    """The days on which readings arrived, and the next on which their coins have any. The calendar bounds them."""
+    followed = day_ends.withColumn("next_day", F.lead("day").over(Window.partitionBy("id").orderBy("day")))
+    touched = arrived.select("id", utc_date("ingestion_time").alias("day")).distinct()
+    days = followed.join(touched, ["id", "day"], "left_semi").select(F.explode(F.array("day", "next_day")))
+    return {day for (day,) in days.distinct().collect() if day}
+
+
 def _direction(percent: str) -> Column:
     return F.when(F.col(percent) >= ALERT_PERCENT, "up").when(F.col(percent) <= -ALERT_PERCENT, "down")
 

@@ -201,6 +201,28 @@ def test_a_month_old_tick_rewrites_only_the_days_that_it_changes(spark, source,
     assert len(before & data_files(warehouse)) == len(swings) - len(days)
 
 
+def test_a_late_reading_opens_only_its_day_and_the_neighbouring_ones(spark, source, warehouse):
+    days = ["02-01", "02-05", "02-10", "02-20", "03-10"]
+    add_ticks(source, *((f"{day} {hour}:00", 12.0) for day in days for hour in (10, 11)))
+    coins.stream_move_alerts(spark, source, warehouse=warehouse)
+    # This damage is made up for the test: any read of these days would fail.
+    for table, day in ((coins.DAY_END_READINGS, "02-01"), (coins.READINGS, "02-05"), (coins.READINGS, "03-10")):
+        (file,) = data_files(f"{warehouse}/{table.name}.parquet/utc_date=2024-{day}")
+        file.write_text("not Parquet")
+    add_ticks(source, ("02-10 09:00", 11.0), ("02-10 12:00", 1.0))
+    expected = [("a", at("02-01 10:00"), "up", 12.0, None), ("a", at("02-20 10:00"), "up", 12.0, 1.0)]
+    assert_rows(coins.stream_move_alerts(spark, source, warehouse=warehouse), expected)
+
+
+def test_a_coin_that_was_silent_for_weeks_remembers_its_last_reading(spark, source, warehouse):
+    add_ticks(source, ("02-01 10:00", 1.0), ("02-02 10:00", 3.0))
+    add_ticks(source, ("03-08 10:00", 1.0), ("03-09 10:00", 1.0), coin="b")
+    coins.stream_move_alerts(spark, source, warehouse=warehouse)
+    add_ticks(source, ("03-10 10:00", 12.0))
+    alerts = coins.stream_move_alerts(spark, source, warehouse=warehouse)
+    assert_rows(alerts, [("a", at("03-10 10:00"), "up", 12.0, 3.0)])
+
+
 def test_a_continuous_run_picks_up_new_files_until_it_is_stopped(spark, source, warehouse):
     session = session_with(spark, {})
     add_ticks(source, ("03-09 10:00", 1.0))

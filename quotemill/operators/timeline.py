@@ -85,7 +85,7 @@ def cut_into_slices(
     def summarize(frame: DataFrame) -> DataFrame:
         return frame.groupBy(*piece).agg(F.count("*").alias("count"), *summary)
 
-    # The limit in hot_keys bounds this list.
+    # The least share of the rows that makes a key hot bounds this list.
     crowded = F.broadcast(checkpointed(hot))
     all_rows = rows.withColumn("_slice", F.timestamp_seconds(F.lit(0)))
     hot_rows, summaries = all_rows.join(crowded, list(keys), "left_semi"), summarize(all_rows.limit(0))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -104,6 +104,15 @@ def map_groups(rows: DataFrame, keys: Sequence[str], fields: str, compute: Calla
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([make(compute(group))]), fields)
 
 
+def kept_by_workers[Value](spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """A function that gives the tasks of one Python worker the same copy of ``value``, with all that it has cached.
+
+    A worker keeps a broadcast's value until it gets a task that does not use it. A new worker starts afresh.
+    """
+    slot = spark.sparkContext.broadcast({})
+    return lambda: slot.value.setdefault("value", value)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive pieces starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

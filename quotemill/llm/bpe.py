@@ -2,7 +2,7 @@
 
 Lookup has two tiers. A minimal perfect hash resolves the pre-tokens that are whole tokens, which most
 are. The rest are merged pair by pair, with a heap over a linked list of their bytes. Both directions
-are a single pass over the table, without a shuffle.
+are a single pass over the table, without a shuffle. A worker remembers its merges from task to task.
 """
 
 import base64
@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from quotemill.llm.blocks import Columns, add_columns, nest, readable, texts_of, unnest
+from quotemill.llm.blocks import Columns, add_columns, kept_by_workers, nest, readable, texts_of, unnest
 from quotemill.llm.perfect_hash import PerfectHash
 from quotemill.llm.piece_memory import PieceMemory
 from quotemill.llm.pretokens import STANDARD_PATTERN, splitter
@@ -48,8 +48,8 @@ def encode_texts(docs: DataFrame, vocabulary: Sequence[bytes], pattern: str = ST
 
     A null or empty text has no tokens. Of two pairs with the same rank, the left one merges first.
     """
-    encoder = Encoder(vocabulary, pattern)
-    return add_columns(readable(docs), "text", "token_ids array<int>", lambda block: [encoder.encode(texts_of(block))])
+    docs, encoder = readable(docs), kept_by_workers(docs.sparkSession, Encoder(vocabulary, pattern))
+    return add_columns(docs, "text", "token_ids array<int>", lambda block: [encoder().encode(texts_of(block))])
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
@@ -60,11 +60,11 @@ def decode_tokens(rows: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, vocabulary: Sequence[bytes], pattern: str = STANDARD_PATTERN) -> DataFrame:
     """``encode_texts`` followed by ``decode_tokens``, in one Python worker per task instead of two."""
-    encoder = Encoder(vocabulary, pattern)
+    encoder = kept_by_workers(docs.sparkSession, Encoder(vocabulary, pattern))
 
     def both_ways(block: pa.RecordBatch) -> Columns:
-        ids = encoder.encode(texts_of(block))
-        return ids, _decode(ids, encoder.tokens)
+        ids = encoder().encode(texts_of(block))
+        return ids, _decode(ids, encoder().tokens)
 
     return add_columns(readable(docs), "text", "token_ids array<int>, decoded binary", both_ways)
 

@@ -19,10 +19,11 @@ from quotemill.sources.scratch import Store, scratch_tables
 def remove_repeated_lines(docs: DataFrame, *, min_chars: int = 50) -> DataFrame:
     """Rewrite ``text`` without later copies, and add ``n_lines`` (before) and the ``removed_lines`` (from 0).
 
-    A line is deleted if it lies in a run of consecutive lines that has at least ``min_chars``
-    characters, counting one for each line's end, and that also starts at an earlier place. So a short
-    line such as a closing brace goes only as part of a longer copy. Places are ordered by ``doc_id``,
-    null last, and then by line. The earlier copy may be in the same document and may overlap the later.
+    A line is deleted if it lies in a run of consecutive lines that also starts at an earlier place, however
+    short or rare the run is. Only a run without any letter or digit needs ``min_chars`` characters, counting
+    one for each line's end. So layout, such as a blank line or a closing brace, goes only as part of a longer
+    copy. Places are ordered by ``doc_id``, null last, and then by line. The earlier copy may be in the same
+    document and may overlap the later.
 
     Lines end at line feeds and are compared exactly. A null text stays null and, like an empty one, has
     no lines. A text that loses every line becomes empty. Rows with the same id and text are one document,
@@ -32,7 +33,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_chars: int = 50) -> DataFrame:
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")
     with scratch_tables(docs.sparkSession, "lines") as store:
-        stretches = store(_repeated_stretches(docs, store)).where(F.element_at("ends", -1) >= min_chars)
+        stretches = store(_repeated_stretches(docs, min_chars, store)).where(F.element_at("ends", -1) >= min_chars)
         originals = store(stretches.groupBy("symbols", "ends").agg(F.min("sequence").alias("sequence")))
         removed = checkpointed(_line_numbers(stretches, originals, _later_copies(originals, min_chars, store)))
 
@@ -57,15 +58,16 @@ def _lines() -> Column:
     return F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
 
 
-def _repeated_stretches(docs: DataFrame, store: Store) -> DataFrame:
+def _repeated_stretches(docs: DataFrame, min_chars: int, store: Store) -> DataFrame:
     """The longest runs of lines that each occur more than once.
 
     A stretch has its place as ``sequence``, its line ids as ``symbols``, and in ``ends`` its characters
-    up to the end of each line.
+    up to the end of each line. A line with a letter or digit counts as ``min_chars``, as it is enough on its own.
     """
 
     def describe(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("number"), F.unhex(F.md5(line)).alias("id"), (F.length(line) + 1).alias("chars"))
+        chars = F.when(line.rlike(r"[\p{L}\p{N}]"), min_chars).otherwise(F.length(line) + 1)
+        return F.struct(number.alias("number"), F.unhex(F.md5(line)).alias("id"), chars.alias("chars"))
 
     documents = store(docs.select(document_key().alias("document"), F.transform(_lines(), describe).alias("lines")))
     lines = documents.select("document", F.inline("lines"))

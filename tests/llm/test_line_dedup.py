@@ -18,7 +18,7 @@ def without_later_copies(rows, min_chars=50):
         for start, line in enumerate(lines):
             earlier = places.setdefault(line, [])
             run = max((commonprefix([lines[start:], suffix]) for suffix in earlier), key=len, default=[])
-            if sum(len(line) + 1 for line in run) >= min_chars:
+            if any(map(str.isalnum, "".join(run))) or sum(len(line) + 1 for line in run) >= min_chars:
                 removed.update(range(start, start + len(run)))
             earlier.append(lines[start:])
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -62,6 +62,14 @@ def test_the_sample_equals_brute_force(spark, sample):
     assert_rows(deduplicated_lines(spark, sample).drop("n_removed"), expected)
 
 
+def test_short_lines_between_unique_ones_go_and_layout_stays(spark):
+    going, staying = ["Share this page with a friend.", "Menu", "漢", "7", "-" * 49], ["", "}", "* * *", "-" * 48]
+    lines = going + staying
+    rows = [(n, f"before {n}\n{line}\nafter {n}") for n, line in enumerate(lines * 2)]
+    removed = dict(rows_of(remove_repeated_lines(documents(spark, rows)), "doc_id", "removed_lines"))
+    assert [removed[n] for n, _ in rows] == [[]] * len(lines) + [[1]] * len(going) + [[]] * len(staying)
+
+
 def test_one_of_two_texts_under_one_id_keeps_their_common_line(spark):
     result = remove_repeated_lines(documents(spark, [(1, "common\nfirst"), (1, "common\nsecond")]), min_chars=1)
     assert sorted(removed for (removed,) in rows_of(result, "removed_lines")) == [[], [0]]

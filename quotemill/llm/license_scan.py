@@ -3,30 +3,27 @@
 The hash of every run of three words is joined to the places where templates have it. A hit votes for
 its *diagonal*: its place in the document less its place in the template. A verbatim notice fills one
 diagonal, and an inserted or dropped word moves the rest to a neighbouring one. Neighbours are merged
-into a span, which is verified by its edit distance to the template, in words.
+into a band, along which the document's words are verified by their edit distance to the whole template.
 
-The texts are read once. Only the hits, and one small row per document, are kept and shuffled.
+The texts are read twice: once for the hits, and once for the words of the documents that have a band.
 """
 
 import operator
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.expressions import constant, document_key
+from quotemill.llm.expressions import computed_once, constant, document_key
 from quotemill.llm.license_texts import BASE_PHRASES, TEMPLATES
-from quotemill.operators.skew import lookup_join
+from quotemill.operators.skew import broadcast_if_few, lookup_join
 from quotemill.session import checkpointed
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _GRAM_WORDS = 3
 
-# A hit brings along so many words, from which its span is put together without reading the text again.
-_CONTEXT_WORDS = 8
-
 # Templates are broadcast. For verification, each word of one stands as a character of a block of 20,992 ideographs.
 MAX_TEMPLATE_CHARS, MAX_TOTAL_CHARS = 40_000, 10_000_000
 _FIRST_IDEOGRAPH = 0x4E00
@@ -37,7 +34,6 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     *,
     min_similarity: float = 0.8,
-    max_shift: int = 8,
 ) -> DataFrame:
     """Report the licenses that each row mentions, given ``templates`` as pairs of a label and a text.
 
@@ -46,19 +42,19 @@ def scan_licenses(
 
     * ``phrases``: the ``start`` and ``label`` of every place where a base phrase stands.
     * ``notices``: the ``start``, ``end`` (excluded), ``label`` and ``similarity`` of each verified span. The
-      similarity is one less the share of the template's words that were edited. Diagonals up to ``max_shift``
-      apart are merged. Of overlapping spans the most similar stays, then the longest, then the first label.
+      similarity is one less the share of the template's words that were edited. Of overlapping spans the most
+      similar stays, then the longest, then the first label.
 
     A null or empty text has no words, repeated rows give repeated results, and other columns are ignored.
-    A template needs three words to be found.
+    A notice needs three consecutive words of its template to be found.
     """
     known = _template_words(docs.sparkSession, templates)
     marks = checkpointed(_marked_places(docs, _template_grams(known)))
     rows = marks.where(F.col("start") < 0).select("document", "n_words")
     phrase = F.struct("start", F.col("phrase").alias("label"))
     phrases = marks.where(F.col("phrase").isNotNull()).groupBy("document").agg(F.collect_set(phrase).alias("phrases"))
-    spans = _merge_diagonals(marks.where(F.col("template").isNotNull()), max_shift)
-    notices = _best_notices(_verify(spans.join(F.broadcast(known), "template"), min_similarity))
+    bands = checkpointed(_merge_diagonals(marks.where(F.col("template").isNotNull()), min_similarity))
+    notices = _best_notices(_verify(_words_along(bands, docs).join(F.broadcast(known), "template"), min_similarity))
     found = lookup_join(lookup_join(rows, phrases, ["document"], "left"), notices, ["document"], "left")
     lists = (F.sort_array(F.coalesce(name, F.array())).alias(name) for name in ("phrases", "notices"))
     return found.select("document.doc_id", "n_words", *lists)
@@ -93,11 +89,9 @@ def _template_words(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 
 
 def _template_grams(templates: DataFrame) -> DataFrame:
-    """The ``place`` of each ``gram`` in each template. A repeated one names no diagonal and is left out."""
-    grams = templates.select("*", _every_start()).select("template", "start", _gram_hash().alias("gram")).dropna()
-    single = grams.groupBy("template", "gram").agg(F.min("start").alias("place"), F.count("*").alias("times"))
-    counted = single.where("times = 1").withColumn("grams", F.count("*").over(Window.partitionBy("template")))
-    return counted.drop("times")
+    """Every ``place`` of each ``gram`` in each template, with that template's ``length`` in words."""
+    places = templates.select("*", _every_start()).select("template", F.size("words"), "start", _gram_hash())
+    return places.toDF("template", "length", "place", "gram").dropna()
 
 
 def _marked_places(docs: DataFrame, template_grams: DataFrame) -> DataFrame:
@@ -115,54 +109,81 @@ def _marked_places(docs: DataFrame, template_grams: DataFrame) -> DataFrame:
         "start",
         phrase.alias("phrase"),
         _gram_hash().alias("gram"),
-        F.array(*map(_word_at, range(_CONTEXT_WORDS))).alias("context"),
     )
     joined = places.join(F.broadcast(template_grams), "gram", "left").drop("gram")
     return joined.where((F.col("start") < 0) | F.col("phrase").isNotNull() | F.col("template").isNotNull())
 
 
-def _merge_diagonals(hits: DataFrame, max_shift: int) -> DataFrame:
-    """Gather the ``hits`` of each span.
+def _merge_diagonals(hits: DataFrame, min_similarity: float) -> DataFrame:
+    """The strongest ``diagonal`` of each band that has enough votes, and the ``slack``: the edits a notice may have.
 
-    A diagonal continues the one before it if it is near and begins further on in the template. So two
-    notices in a row stay apart, and the template's length bounds a span.
+    A notice's diagonals are at most ``slack`` apart. Bands are twice as wide and overlap by half, so one holds all.
     """
-    diagonals = hits.groupBy("document", "template", "grams", (F.col("start") - F.col("place")).alias("diagonal")).agg(
-        F.min("start").alias("start"),
-        F.min("place").alias("place"),
-        F.collect_set(F.struct("start", "context")).alias("hits"),
+    length, slack, diagonal = F.col("length"), F.col("slack"), F.col("diagonal")
+    allowed = F.floor(F.round(length * (1 - min_similarity), 6)).cast("int")
+    votes = hits.groupBy("document", "template", "length", (F.col("start") - F.col("place")).alias("diagonal")).count()
+    half = F.floor(diagonal / (slack + 1))
+    bands = (
+        votes.withColumn("slack", allowed)
+        .withColumn("band", F.explode(F.array(half, half + 1)))
+        .groupBy("document", "template", "length", "slack", "band")
+        .agg(F.sum("count").alias("votes"), F.max(F.struct("count", "diagonal"))["diagonal"].alias("diagonal"))
     )
-    along = Window.partitionBy("document", "template").orderBy("start")
-    is_near = F.abs(F.col("diagonal") - F.lag("diagonal").over(along)) <= max_shift
-    continues = F.coalesce(is_near & (F.col("place") > F.lag("place").over(along)), F.lit(False))
-    numbered = diagonals.withColumn("opens", ~continues).withColumn("span", F.count_if("opens").over(along))
-    merged = F.sort_array(F.flatten(F.collect_list("hits")))
-    return numbered.groupBy("document", "template", "grams", "span").agg(merged.alias("hits"))
+    # An edit spoils at most three grams, so a band with fewer votes cannot pass.
+    return bands.where(F.col("votes") > length - _GRAM_WORDS * (slack + 1)).drop("band", "votes").distinct()
+
 
+def _words_along(bands: DataFrame, docs: DataFrame) -> DataFrame:
+    """Give each band the ``passage`` of all words that its notice can reach, and the number of the ``first``."""
+    wanted = broadcast_if_few(bands.select("document").distinct())
+    texts = docs.select(document_key().alias("document"), "text").join(wanted, "document", "left_semi")
+    band = F.struct("template", "length", "slack", "diagonal")
+    joined = lookup_join(texts, bands.groupBy("document").agg(F.collect_list(band).alias("bands")), ["document"])
+    split = joined.select("document", "bands", _words(F.col("text")).alias("words"))
+    first = F.greatest(F.col("diagonal") - F.col("slack"), F.lit(0))
+    passage = F.slice("words", first + 1, F.col("diagonal") + F.col("length") + F.col("slack") - first)
+    return split.select("*", F.inline("bands")).withColumns({"first": first, "passage": passage}).drop("bands", "words")
 
-def _verify(spans: DataFrame, min_similarity: float) -> DataFrame:
-    """Keep the spans that are close to their template. A word too far from any hit counts as edited."""
-    hits, length = F.col("hits"), F.size("words")
 
-    def words_until_next(hit: Column, at: Column) -> Column:
-        count = F.coalesce(F.get(hits, at + 1)["start"] - hit["start"], F.lit(_GRAM_WORDS))
-        return F.transform(F.sequence(F.lit(0), count - 1), lambda distance: F.get(hit["context"], distance))
+def _verify(bands: DataFrame, min_similarity: float) -> DataFrame:
+    """The span of each passage that is closest to the template, if it is close enough. Of equals, the shortest.
 
-    def spelled(words: Column) -> Column:
-        codes = F.transform(words, lambda word: F.coalesce(F.array_position("words", word), F.lit(0)))
+    The span begins as the template's extent on the diagonal. Its start and then its end move to their best place.
+    """
+    length, first = F.col("length"), F.col("first")
+
+    def spelled(words: str) -> Column:
+        codes = F.transform(words, lambda word: F.array_position("words", word))
         characters = F.transform(codes, lambda code: F.hex(code + _FIRST_IDEOGRAPH))
         return F.decode(F.unhex(F.array_join(characters, "")), "UTF-16BE")
 
-    # An edit spoils at most three grams, so a span with fewer votes cannot pass.
-    voted = spans.where(F.size(hits) >= F.col("grams") - _GRAM_WORDS * F.ceil(length * (1 - min_similarity)))
-    edits = F.levenshtein(spelled(F.flatten(F.transform(hits, words_until_next))), spelled(F.col("words")))
-    return voted.select(
+    def closest(pair: Column) -> Column:
+        def span(start: Column, end: Column) -> Column:
+            start, end = F.greatest(start, F.lit(0)), F.least(end, F.size("passage"))
+            edits = F.levenshtein(F.substring(pair[0], start + 1, end - start), pair[1])
+            return F.struct(edits.alias("edits"), (end - start).alias("size"), start.alias("start"), end.alias("end"))
+
+        def improved(known: Column, moved: Callable[[Column, Column], Column]) -> Column:
+            def best(old: Column) -> Column:
+                # Leaving the diagonal costs an edit for each word, so a longer move cannot pay.
+                reach = F.least(old["edits"], F.col("slack"))
+                return F.array_min(F.transform(F.sequence(-reach, reach), lambda by: moved(old, by)))
+
+            return computed_once(known, best)
+
+        extent = span(F.col("diagonal") - first, F.col("diagonal") - first + length)
+        started = improved(extent, lambda old, by: span(old["start"] + by, old["end"]))
+        return improved(started, lambda old, by: span(old["start"], old["end"] + by))
+
+    spans = F.transform(F.array(F.array(spelled("passage"), spelled("words"))), closest)
+    verified = bands.select("*", F.inline(spans)).select(
         "document",
-        hits[0]["start"].alias("start"),
-        (F.element_at(hits, -1)["start"] + _GRAM_WORDS).alias("end"),
+        (first + F.col("start")).alias("start"),
+        (first + F.col("end")).alias("end"),
         "label",
-        ((length - edits) / length).alias("similarity"),
-    ).where(F.col("similarity") >= min_similarity)
+        ((length - F.col("edits")) / length).alias("similarity"),
+    )
+    return verified.where(F.col("similarity") >= min_similarity)
 
 
 def _best_notices(spans: DataFrame) -> DataFrame:

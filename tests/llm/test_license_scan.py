@@ -60,6 +60,42 @@ def test_edited_notices_merge_across_diagonals_and_fragments_fail(spark):
         assert [(span["start"], span["end"], span["similarity"]) for span in found[number]] == expected
 
 
+def _notices(spark, texts, templates=TEMPLATES):
+    found = dict(rows_of(scan_licenses(documents(spark, enumerate(texts)), templates), "doc_id", "notices"))
+    return [[tuple(notice.values()) for notice in found[n]] for n in range(len(texts))]
+
+
+def test_words_beyond_an_edit_near_either_end_count(spark):
+    # These notices are made up for the test, each one word off its template.
+    texts = ["Licensed under CC BY-SA 3.0", "See: Distributed under a Boost Software License, Version 1.0 here"]
+    assert _notices(spark, texts) == [[(0, 7, "cc-by-sa", 6 / 7)], [(1, 10, "boost", 8 / 9)]]
+
+
+def test_grams_that_repeat_in_a_template_vote(spark):
+    assert _notices(spark, ["so a b c a b c a b"], [("own", "a b c a b c a b")]) == [[(1, 9, "own", 1)]]
+
+
+def test_similarities_equal_the_best_alignment_with_any_span(spark):
+    generator = random.Random(9)
+    template = [f"w{n}" for n in (*range(12), *range(4), *range(12, 22), *range(5, 9))]
+    texts, expected = [], []
+    for _ in range(400):
+        words = list(template)
+        for _ in range(generator.randrange(9)):
+            at = generator.randrange(len(words))
+            words[at : at + generator.randrange(2)] = ["other"] * generator.randrange(3)
+        words = ["before"] * generator.randrange(9) + words + ["after"] * generator.randrange(9)
+        edits = [0] * (len(words) + 1)
+        for wanted in template:
+            above, edits = edits, [edits[0] + 1]
+            for at, word in enumerate(words):
+                edits.append(min(edits[at] + 1, above[at + 1] + 1, above[at] + (word != wanted)))
+        texts.append(" ".join(words))
+        expected.append([(30 - min(edits)) / 30] if min(edits) <= 6 else [])
+    found = _notices(spark, texts, [("own", " ".join(template))])
+    assert [[similarity for *_, similarity in notices] for notices in found] == expected
+
+
 def test_no_documents_and_too_large_a_template(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="templates may have"):

@@ -52,15 +52,21 @@ class MarkovModels:
 
 
 def scan_secrets(
-    docs: DataFrame, models: MarkovModels, *, min_length: int = 20, min_log_ratio: float = 0.5
+    docs: DataFrame,
+    models: MarkovModels,
+    *,
+    min_length: int = _MIN_ASSIGNED_LENGTH,
+    min_log_ratio: float = 0.5,
+    min_total_log_ratio: float = 10.0,
 ) -> DataFrame:
     """Add ``secrets``: spans with ``start``, ``end``, ``kind`` and ``log_ratio``, by start and then by kind.
 
     Spans count code points and exclude their end. The base kinds ``assign``, ``access`` and ``hex`` are
     the leftmost non-overlapping matches of their rules, and always stay. The kind ``random`` marks a
     token of at least ``min_length`` characters whose log-likelihood ratio per character reaches
-    ``min_log_ratio``. A token that is just an access key or a hexadecimal string is not marked again,
-    but spans of different kinds may overlap.
+    ``min_log_ratio``, and in all reaches ``min_total_log_ratio``, since a few odd steps in a short word
+    prove little. By default a token is scored if it is long enough to count as an assigned secret. A token that
+    is just an access key or a hexadecimal string is not marked again, but spans of different kinds may overlap.
 
     A null or empty text has no spans, repeated rows give repeated results, and a column ``secrets`` is replaced.
     """
@@ -83,7 +89,8 @@ def scan_secrets(
 
     def looks_random(match: Column) -> Column:
         is_number_or_known = match["value"].rlike(f"^(?:[^A-Za-z]*|{_ACCESS_KEY}|{_HEX})$")
-        return (match["log_ratio"] >= min_log_ratio) & ~is_number_or_known
+        needed = F.greatest(F.lit(min_log_ratio), min_total_log_ratio / F.length(match["value"]))
+        return (match["log_ratio"] >= needed) & ~is_number_or_known
 
     found = F.concat(
         spans("assign", _ASSIGNMENT, has_long_value),

@@ -60,6 +60,20 @@ def test_the_chains_tell_unseen_keys_from_unseen_identifiers(spark, models):
     assert spans[len(keys) :].count([]) >= 0.97 * len(names)
 
 
+def test_short_keys_are_found_and_short_identifiers_are_not(spark, models):
+    generator = random.Random(5)
+    alphabet = string.ascii_letters + string.digits
+    keys = ["".join(generator.choices(alphabet, k=length)) for length in range(8, 20) for _ in range(50)]
+    modules = F, pytest, spark.catalog, spark.range(0)
+    names = [name for module in modules for name in dir(module) if 8 <= len(name) < 20]
+    docs = documents(spark, [(n, f"Bearer {value}") for n, value in enumerate(keys + names)])
+    found = rows_of(scan_secrets(docs, models), "text", "secrets")
+    marked = {text[span["start"] : span["end"]] for text, spans in found for span in spans}
+    assert len(names) > 100
+    assert len(marked.intersection(keys)) >= 0.9 * len(keys)
+    assert len(marked.intersection(names)) <= 0.01 * len(names)
+
+
 def test_the_scan_is_one_native_projection(spark, models, small_sample, capsys):
     scan_secrets(spark.read.parquet(f"{small_sample}/documents.parquet"), models).explain()
     plan = capsys.readouterr().out

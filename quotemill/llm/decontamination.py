@@ -4,14 +4,13 @@ The words of each document stream through a suffix automaton of the test items,
 longest match at every word. The corpus is read once and not shuffled, as long as the benchmark fits
 one automaton. Words are compared exactly, not by hash.
 
-A larger benchmark is split into several automata. One more pass over the corpus then picks out the passages
-that may match, and only these stream through the further automata, however many there are.
+A larger benchmark is split into shards and never gathered. One more pass over the corpus then picks out the
+passages that may match. A join takes each to the shards that have one of its windows, and tasks build the automata.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.blocks import Columns, add_columns, map_blocks, readable, texts_of
+from quotemill.llm.blocks import Columns, add_columns, blocks, map_blocks, map_groups, owners_of, readable, texts_of
 from quotemill.llm.suffix_automaton import SuffixAutomaton
-from quotemill.llm.window_screen import WindowScreen
+from quotemill.llm.window_screen import WindowScreen, item_windows
 from quotemill.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from quotemill.operators.skew import lookup_join
 from quotemill.session import checkpointed
 
+# A shard with more bytes of passages than this is searched by several tasks.
+_LANE_BYTES = 16 << 20
+
 _FINDINGS = "array<struct<spans: array<array<long>>, items: array<string>, longest: long>>"
 _REPORT = (
     "n_words long, n_hit long, longest_match long, hit_spans array<struct<start: long, end: long>>, "
@@ -51,7 +53,7 @@ def decontaminate(
     is not listed. Repeated rows give repeated results, and columns with these names are replaced.
 
     An automaton takes some 100 times its text in memory. A benchmark above ``shard_bytes`` is therefore
-    split by item, at the price of a second pass over the corpus and of one join. The results are the same.
+    split by item, at the price of a second pass over the corpus and of some joins. The results are the same.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -59,24 +61,24 @@ def decontaminate(
     items = readable(benchmark.select(F.col("item_id").cast("string"), "text")).distinct()
     text_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = text_bytes // shard_bytes + 1
-    items = items if shards == 1 else checkpointed(items)
-    first, *further = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == n) for n in range(shards))
 
     earlier = "_" + max(docs.columns, key=len)
-    if further:
-        found, key = _screened_findings(docs, further, window, text_bytes), f"{earlier}_digest"
+    if shards > 1:
+        items = checkpointed(items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))))
+        found, key = _screened_findings(docs, items, window, text_bytes), f"{earlier}_digest"
         docs = lookup_join(docs.withColumn(key, F.sha2("text", 256)), found.toDF(key, earlier), [key], "left").drop(key)
+        matcher = None
     else:
         docs = docs.withColumn(earlier, F.lit(None).cast(_FINDINGS))
-    matcher = _Matcher(first.toArrow(), window)
+        matcher = _Matcher(items.toArrow(), window)
 
     def report(block: pa.RecordBatch) -> Columns:
         texts = texts_of(block)
         words = split_words(texts, NOT_ALPHANUMERIC)
-        findings = zip(matcher.findings(words), block.column(earlier).to_pylist())
+        findings = matcher.findings(words) if matcher else block.column(earlier).to_pylist()
         rows = [
-            _judge(texts[row].as_buffer().to_pybytes(), words, row, found + (before or []), window, limit)
-            for row, (found, before) in enumerate(findings)
+            _judge(texts[row].as_buffer().to_pybytes(), words, row, found, window, limit)
+            for row, found in enumerate(findings)
         ]
         return [list(column) for column in zip(*rows)]
 
@@ -120,33 +122,70 @@ def _item_words(items: pa.Table) -> Words:
     return split_words(items["text"].combine_chunks().fill_null(""), NOT_ALPHANUMERIC)
 
 
-def _screened_findings(docs: DataFrame, shards: list[DataFrame], window: int, text_bytes: int) -> DataFrame:
-    """Each text's ``digest`` with its findings in the shards, of which only one is in memory at a time."""
-    screen = WindowScreen(window, text_bytes)
-    for shard in shards:
-        screen.add(_item_words(shard.toArrow()))
+def _screened_findings(docs: DataFrame, items: DataFrame, window: int, text_bytes: int) -> DataFrame:
+    """Each text's ``digest`` with its findings in the items, of which a task holds one ``shard`` at a time."""
+
+    def list_windows(shard: pa.Table) -> Columns:
+        lengths, hashes = item_windows(_item_words(shard), window)
+        return pa.repeat(shard["shard"][0], len(hashes)), lengths, hashes.view(np.int64)
+
+    windows = checkpointed(map_groups(items, ["shard"], "shard long, length long, hash long", list_windows))
+    screen = _merged_screen(items, windows, window, text_bytes)
 
     def pick(block: pa.RecordBatch) -> Columns:
         rows, first_words, texts = screen.passages(split_words(texts_of(block), NOT_ALPHANUMERIC))
         return block.column("digest").take(rows), first_words, texts
 
+    def ask(block: pa.RecordBatch) -> Columns:
+        words = split_words(texts_of(block), NOT_ALPHANUMERIC)
+        ends, hashes = screen.known_windows(words)
+        return block.column("passage").take(owners_of(words.offsets)[ends]), hashes.view(np.int64)
+
     named = docs.select(F.sha2("text", 256).alias("digest"), "text")
-    passages = checkpointed(map_blocks(named, "text", "digest string, first_word long, text string", pick).distinct())
+    picked = map_blocks(named, "text", "digest string, first_word long, text string", pick).distinct()
+    places = checkpointed(picked.withColumn("passage", F.sha2("text", 256)))
+    passages = places.select("passage", "text").distinct()
+    asked = map_blocks(passages, "text", "passage string, hash long", ask)
+    routes = lookup_join(asked, windows, ["hash"]).select("passage", "shard").distinct()
+    found = _search_shards(checkpointed(routes.join(passages, "passage")), items, window)
 
     def in_document(finding: Column) -> Column:
         spans = F.transform(finding["spans"], lambda span: F.transform(span, lambda word: word + F.col("first_word")))
         return finding.withField("spans", spans)
 
-    def search(shard: DataFrame) -> DataFrame:
-        matcher = _Matcher(shard.toArrow(), window)
+    placed = lookup_join(places, found, ["passage"]).select("digest", F.transform("found", in_document).alias("found"))
+    return placed.groupBy("digest").agg(F.flatten(F.collect_list("found")))
+
+
+def _merged_screen(items: DataFrame, windows: DataFrame, window: int, text_bytes: int) -> WindowScreen:
+    """Fill a screen for each shard and unite them. Only the cells of that one bounded filter are collected."""
+
+    def fill(shard: pa.Table) -> Columns:
+        own = WindowScreen(window, text_bytes)
+        own.add(_item_words(shard))
+        return own.filled_cells()
+
+    cells = map_groups(items, ["shard"], "place int, bits long", fill).groupBy("place").agg(F.bit_or("bits"))
+    lengths = windows.agg(F.collect_set("length")).first()[0]
+    screen = WindowScreen(window, text_bytes)
+    screen.merge(lengths, *(column.to_numpy() for column in cells.toArrow().columns))
+    return screen
+
 
-        def find(block: pa.RecordBatch) -> Columns:
-            return [matcher.findings(split_words(texts_of(block), NOT_ALPHANUMERIC))]
+def _search_shards(passages: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """What is ``found`` in each ``passage`` by its shard's automaton. A busy shard is copied to several lanes."""
 
-        found = add_columns(passages, "text", f"found {_FINDINGS}", find).where(F.size("found") > 0)
-        return checkpointed(found.select("digest", F.transform("found", in_document).alias("found")))
+    def search(lane: pa.Table) -> Columns:
+        matcher = _Matcher(lane.filter(lane["passage"].is_null()), window)
+        own = lane.filter(lane["passage"].is_valid())
+        words = (split_words(texts_of(block), NOT_ALPHANUMERIC) for block in blocks(own.to_batches(), "text"))
+        return own["passage"].combine_chunks(), [found for some in words for found in matcher.findings(some)]
 
-    return reduce(DataFrame.union, map(search, shards)).groupBy("digest").agg(F.flatten(F.collect_list("found")))
+    lanes = passages.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("text")) / _LANE_BYTES).alias("lanes"))
+    dealt = lookup_join(passages, lanes, ["shard"]).withColumn("lane", F.pmod(F.xxhash64("passage"), "lanes"))
+    copied = lookup_join(items, lanes, ["shard"]).withColumn("lane", F.explode(F.expr("sequence(0, lanes - 1)")))
+    both = dealt.unionByName(copied, allowMissingColumns=True)
+    return map_groups(both, ["shard", "lane"], f"passage string, found {_FINDINGS}", search)
 
 
 def _judge(text: bytes, words: Words, row: int, findings: list[dict], window: int, coverage: Fraction) -> tuple:

@@ -1,6 +1,6 @@
 """Finding the few passages of a corpus that may quote a benchmark, with a Bloom filter of its windows of words."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -20,24 +20,38 @@ class WindowScreen:
     def __init__(self, window: int, text_bytes: int):
         self._window = window
         self._lengths: set[int] = set()
-        self._bits = np.zeros(min(_BITS_PER_TEXT_BYTE * text_bytes // 8 + 1, MAX_SCREEN_BYTES), np.uint8)
+        self._bits = np.zeros(min(_BITS_PER_TEXT_BYTE * text_bytes // 64 + 1, MAX_SCREEN_BYTES // 8), np.uint64)
 
     def add(self, items: Words) -> None:
-        own_length = np.minimum(np.diff(items.offsets), self._window)[owners_of(items.offsets)]
-        self._lengths.update(np.unique(own_length).tolist())
-        for length, ends, hashes in self._runs(items):
-            for probe in range(_PROBES):
-                np.bitwise_or.at(self._bits, *self._cells(hashes[own_length[ends] == length], probe))
+        lengths, hashes = item_windows(items, self._window)
+        for probe in range(_PROBES):
+            self.merge(np.unique(lengths).tolist(), *self._cells(hashes, probe))
+
+    def filled_cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places and the bits of the cells that are not empty."""
+        places = np.flatnonzero(self._bits)
+        return places, self._bits[places].view(np.int64)
+
+    def merge(self, lengths: Iterable[int], places: np.ndarray, bits: np.ndarray) -> None:
+        """Take over the cells that windows of these ``lengths`` have filled in a screen of the same size."""
+        self._lengths.update(lengths)
+        np.bitwise_or.at(self._bits, places, bits.view(np.uint64))
+
+    def known_windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The last word and the hash of each run of words that passes for a window."""
+        all_ends, all_hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for _, ends, hashes in _runs(words, self._lengths):
+            known = self._known(hashes)
+            all_ends.append(ends[known])
+            all_hashes.append(hashes[known])
+        return np.concatenate(all_ends), np.concatenate(all_hashes)
 
     def passages(self, words: Words) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """The row, the number of the first word, and the bytes of passages that hold all known windows of some texts.
 
         A passage has a full window of words before the end of each, so that the longest match there is not cut.
         """
-        is_end = np.zeros(words.offsets[-1], bool)
-        for _, ends, hashes in self._runs(words):
-            is_end[ends[self._known(hashes)]] = True
-        ends = np.flatnonzero(is_end)
+        ends = np.unique(self.known_windows(words)[0])
         rows = owners_of(words.offsets)[ends]
         starts = np.maximum(ends - self._window + 1, words.offsets[rows])
         opens = run_starts(rows) | (starts > np.roll(ends, 1) + 1)
@@ -45,16 +59,6 @@ class WindowScreen:
         spans = zip(words.edges[2 * starts], words.edges[2 * ends + 1])
         return rows, starts - words.offsets[rows], [words.data[start:end].tobytes() for start, end in spans]
 
-    def _runs(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length that a window has, the words that end a run of that length, and the hashes of those runs."""
-        hashes = singles = words.hashes()
-        words_so_far = np.arange(len(singles)) + 1 - words.offsets[owners_of(words.offsets)]
-        for length in range(1, max(self._lengths, default=0) + 1):
-            if length in self._lengths:
-                ends = np.flatnonzero(words_so_far >= length)
-                yield length, ends, hashes[ends]
-            hashes = chain(np.roll(hashes, 1), singles)
-
     def _known(self, hashes: np.ndarray) -> np.ndarray:
         passing = np.arange(len(hashes))
         for probe in range(_PROBES):
@@ -63,5 +67,26 @@ class WindowScreen:
         return passing
 
     def _cells(self, hashes: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
-        places, bits = np.divmod(chain(hashes, probe) % (8 * len(self._bits)), 8)
-        return places, (1 << bits).astype(np.uint8)
+        places, bits = np.divmod(chain(hashes, probe) % (64 * len(self._bits)), 64)
+        return places, 1 << bits
+
+
+def item_windows(items: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The length and the hash of each distinct window of some items."""
+    own_length = np.minimum(np.diff(items.offsets), window)[owners_of(items.offsets)]
+    lengths, windows = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for length, ends, hashes in _runs(items, set(np.unique(own_length).tolist())):
+        windows.append(np.unique(hashes[own_length[ends] == length]))
+        lengths.append(np.full(len(windows[-1]), length))
+    return np.concatenate(lengths), np.concatenate(windows)
+
+
+def _runs(words: Words, lengths: set[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of the lengths, the words that end a run of that length, and the hashes of those runs."""
+    hashes = singles = words.hashes()
+    words_so_far = np.arange(len(singles)) + 1 - words.offsets[owners_of(words.offsets)]
+    for length in range(1, max(lengths, default=0) + 1):
+        if length in lengths:
+            ends = np.flatnonzero(words_so_far >= length)
+            yield length, ends, hashes[ends]
+        hashes = chain(np.roll(hashes, 1), singles)

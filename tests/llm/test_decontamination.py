@@ -3,6 +3,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quotemill.llm import decontamination
 from quotemill.llm.decontamination import decontaminate
 from quotemill.llm.queries import contamination_report
 from quotemill.llm.suffix_automaton import SuffixAutomaton
@@ -73,6 +74,18 @@ def test_a_sharded_benchmark_gives_the_same_result(spark):
     assert_rows(rows_of(result, "doc_id", "n_words", "n_hit", "item_ids", "contaminated"), _brute_force(rows, items, 4))
 
 
+def test_a_sharded_benchmark_is_never_gathered(spark, sample, monkeypatch):
+    docs, benchmark = (spark.read.parquet(f"{sample}/{name}.parquet") for name in ("documents", "benchmark"))
+    expected = rows_of(decontaminate(docs, benchmark))
+    gathered, to_arrow = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda rows: gathered.extend(rows.columns) or to_arrow(rows))
+    monkeypatch.setattr(decontamination, "_LANE_BYTES", 200)
+    text_bytes = sum(len(text or "") for (text,) in read(sample, "benchmark", "text"))
+    result = decontaminate(docs, benchmark, shard_bytes=text_bytes // 3)
+    assert "text" not in gathered
+    assert_rows(result, expected)
+
+
 def test_spans_are_cut_for_their_length_or_for_coverage(spark):
     benchmark, filler = spark.createDataFrame(table(BENCHMARK, [(1, "a b ç d e"), (2, "tiny")])), " zz" * 200
     texts = [f"É: A, b ç-d! so tiny{filler}", "so tiny.", None]

@@ -35,9 +35,6 @@ _PARTITION_NGRAMS = 2_000_000
 # A chunk or relay is cut into at most so many ranges, which leaves some hundred n-grams in each row.
 _FAN_OUT = 1 << 14
 
-# An n-gram's key has so many more bits than it takes to number all n-grams, within these limits.
-_SPARE_BITS, _MIN_KEY_BITS, _MAX_KEY_BITS = 20, 48, 64
-
 # Among the counts that return to a chunk, its own documents travel under this partition number.
 _DOCUMENTS = -1
 
@@ -65,8 +62,8 @@ def backoff_scores(
     The result has ``doc_id``, ``n_words``, ``n_backed_off`` (words whose longest n-gram is unseen),
     ``n_unseen`` (unknown words), ``log_score`` (the sum of base-10 logarithms) and ``perplexity``. A null
     or blank text has no words, a log score of 0 and no perplexity. Repeated rows each count and are each
-    scored. Other columns are ignored. N-grams are known by hashes, wide enough that at most about one
-    lookup in a million meets another n-gram's count, for up to 10**13 n-grams.
+    scored. Other columns are ignored. N-grams are known by 64-bit hashes, so among n distinct n-grams a
+    lookup meets another one's count with a chance of about n in 2**64.
     """
     if order < 1 or not 0 < penalty <= 1:
         raise ValueError("order must be at least 1, and penalty above 0 and at most 1")
@@ -133,10 +130,6 @@ class _Model:
     counted_words: int
     leaves_out_own: bool
 
-    @property
-    def key_bits(self) -> int:
-        return min(max(self.all_ngrams.bit_length() + _SPARE_BITS, _MIN_KEY_BITS), _MAX_KEY_BITS)
-
     def count_chunk(self, row: pa.RecordBatch, ranges: int) -> Columns:
         """A chunk's distinct keys and their counts, cut into so many ranges."""
         sender = [row.column(name)[0].as_py() for name in ("chunk", "scored", "counted")]
@@ -158,7 +151,7 @@ class _Model:
         return pa.concat_arrays([part.doc_ids for part in parts]), *map(np.concatenate, columns)
 
     def _cut(self, sender: list, keys: np.ndarray, counts: np.ndarray, ranges: int) -> Columns:
-        partitions = keys // np.uint64(((1 << self.key_bits) - 1) // ranges)
+        partitions = keys // np.uint64(((1 << 64) - 1) // ranges)
         starts = np.flatnonzero(run_starts(partitions))
         pieces = list(pairwise([*starts, len(keys)]))
         return (
@@ -178,7 +171,7 @@ class _Model:
             for context in range(self.order):
                 hashes = chain(np.roll(hashes, 1), singles) if context else hashes
                 ends.append(words_before >= context)
-                keys.append(hashes[ends[-1]] >> (64 - self.key_bits))
+                keys.append(hashes[ends[-1]])
             parts.append(_Exploded(block.column("doc_id"), words.offsets, ends, keys))
         return parts
 

@@ -70,6 +70,11 @@ def test_scores_against_a_training_corpus_by_hand(spark, monkeypatch, partition_
     )
 
 
+def test_ngrams_whose_hashes_share_their_first_48_bits_keep_their_own_counts(spark):
+    rows = list(enumerate(["w1613 w6437", "w4244 w6716", "w955 w4861", "w2844 w4603"]))
+    assert_rows(backoff_scores(documents(spark, rows)), _brute_force(rows, 3))
+
+
 def test_no_documents_or_a_single_one(spark):
     assert backoff_scores(documents(spark, [])).collect() == []
     assert_rows(backoff_scores(documents(spark, [(1, "a a")]), order=1), _brute_force([(1, "a a")], 1))

@@ -107,6 +107,20 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """The size of the rows that a query has shuffled since its last checkpoint. It must have been run."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(child)) for child in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The files in use, without those that a rewrite has retired."""
     return {path for path in Path(folder).rglob("part-*") if "_retired" not in path.parts}

@@ -15,7 +15,7 @@ from quotemill.plans.models.compared import pairs_in_lists
 from quotemill.plans.models.factor import market_factor
 from quotemill.plans.models.garch import volatility_model_per_asset
 from quotemill.plans.models.groups import comovement_groups
-from quotemill.plans.models.peers import correlated_peers
+from quotemill.plans.models.peers import correlated_peers, find_peers
 from quotemill.plans.models.reach import TILE, tiles_in_reach
 from quotemill.plans.models.regimes import market_regimes
 from quotemill.plans.models.segments import FEATURES, asset_segments
@@ -25,7 +25,17 @@ from quotemill.plans.quality.prices import bad_price_ticks
 from quotemill.plans.warehouse.daily import daily_close
 from quotemill.schemas import ASSET_DIM, PRICE_FACT
 from quotemill.statements import read_statement, statement_for
-from tests.support import add_file, assert_matches_statement, assert_rows, at, query, rows_of, session_with, stored_rows
+from tests.support import (
+    add_file,
+    assert_matches_statement,
+    assert_rows,
+    at,
+    query,
+    rows_of,
+    session_with,
+    shuffled_bytes,
+    stored_rows,
+)
 
 
 def daily_returns(source):
@@ -86,6 +96,33 @@ def test_the_cell_search_finds_most_true_peers(spark, source):
     assert_rows(correlated_peers(scattered, source).drop("peer_rank"), found)
 
 
+def unrelated_series(spark, count):
+    returns = np.random.default_rng(3).normal(size=(count, 40)).tolist()
+    rows = [(key, list(range(40)), row, "stock") for key, row in enumerate(returns)]
+    return spark.createDataFrame(rows, "asset_id long, days array<int>, returns array<double>, asset_type string")
+
+
+def test_the_peer_search_shuffles_no_more_per_asset_in_a_larger_market(spark):
+    def per_asset(count):
+        peers = find_peers(unrelated_series(spark, count), 5)
+        assert len(peers.collect()) == 5 * count
+        return shuffled_bytes(peers) / count
+
+    assert 0 < per_asset(2500) <= 1.1 * per_asset(250)
+
+
+def test_peers_do_not_depend_on_the_blocks_or_the_grid(spark, monkeypatch):
+    series = unrelated_series(spark, 200)
+    expected = rows_of(find_peers(series, 5))
+    monkeypatch.setattr(correlation, "_BLOCK_RETURNS", 40 * 15)
+    monkeypatch.setattr(correlation, "_COLUMN_BYTES", 15_000)
+    assert_rows(find_peers(series, 5), expected)
+
+
+def test_an_empty_market_has_no_peers(spark):
+    assert find_peers(unrelated_series(spark, 0), 5).collect() == []
+
+
 def test_tight_groups_stay_together(spark, source):
     rng = np.random.default_rng(6)
     returns = np.repeat(rng.normal(size=(40, 40)), 10, axis=0) + rng.normal(0, 0.2, size=(400, 40))

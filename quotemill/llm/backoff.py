@@ -1,6 +1,6 @@
 """Scoring documents with a stupid-backoff n-gram model (Brants et al., 2007), as a distributed hash join.
 
-1. Documents are stored in chunks of a few megabytes.
+1. Documents are stored in chunks of a few megabytes, bucketed so that they are never shuffled.
 2. Each chunk is exploded into its n-grams, which are counted and partitioned by their hash.
 3. Each partition sums its part of the count table, and joins it to the n-grams that the chunks asked for.
 4. The counts return to their chunks, where the words' scores are summed per document.
@@ -25,9 +25,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.blocks import Columns, blocks, map_blocks, map_groups, owners_of, run_starts, texts_of
+from quotemill.llm.blocks import Columns, blocks, map_blocks, map_cogroups, map_groups, owners_of, run_starts, texts_of
 from quotemill.llm.words import WHITE_SPACE, chain, split_words
 from quotemill.session import checkpointed
+from quotemill.sources.scratch import bucketed
 
 # A partition of the count table is summed from at most about so many n-grams.
 _PARTITION_NGRAMS = 2_000_000
@@ -35,9 +36,6 @@ _PARTITION_NGRAMS = 2_000_000
 # A chunk or relay is cut into at most so many ranges, which leaves some hundred n-grams in each row.
 _FAN_OUT = 1 << 14
 
-# Among the counts that return to a chunk, its own documents travel under this partition number.
-_DOCUMENTS = -1
-
 _PIECES = "chunk long, scored boolean, counted boolean, partition long, keys binary, counts binary"
 _ANSWERS = "chunk long, partition long, data binary"
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unseen long, log_score double"
@@ -63,7 +61,7 @@ def backoff_scores(
     ``n_unseen`` (unknown words), ``log_score`` (the sum of base-10 logarithms) and ``perplexity``. A null
     or blank text has no words, a log score of 0 and no perplexity. Repeated rows each count and are each
     scored. Other columns are ignored. N-grams are known by 64-bit hashes, so among n distinct n-grams a
-    lookup meets another one's count with a chance of about n in 2**64.
+    lookup meets another one's count with a chance of about n in 2**64. The result is checkpointed.
     """
     if order < 1 or not 0 < penalty <= 1:
         raise ValueError("order must be at least 1, and penalty above 0 and at most 1")
@@ -71,17 +69,21 @@ def backoff_scores(
     if training is not None:
         counted = _chunks(training.withColumn("doc_id", F.lit(None)), chunk_bytes)
         chunks = chunks.union(counted.withColumns({"scored": F.lit(False), "counted": F.lit(True)}))
-    chunks = checkpointed(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    with bucketed(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunk") as stored:
+        scores = checkpointed(_chunk_scores(stored, order, penalty, leaves_out_own=training is None))
+    return scores.withColumn("perplexity", F.pow(10, F.try_divide(-F.col("log_score"), F.col("n_words"))))
+
+
+def _chunk_scores(chunks: DataFrame, order: int, penalty: float, leaves_out_own: bool) -> DataFrame:
     all_words, counted_words = chunks.agg(F.sum("n_words"), F.sum(F.when(F.col("counted"), F.col("n_words")))).first()
-    model = _Model(order, penalty, order * (all_words or 0), counted_words or 0, leaves_out_own=training is None)
+    model = _Model(order, penalty, order * (all_words or 0), counted_words or 0, leaves_out_own)
 
     partitions = model.all_ngrams // _PARTITION_NGRAMS + 1
     ranges = min(partitions, _FAN_OUT)
     pieces = map_blocks(chunks, "data", _PIECES, partial(model.count_chunk, ranges=ranges), size=1)
     answers = _corpus_counts(pieces, ranges, partitions, model)
-    documents = chunks.where("scored").select("chunk", F.lit(_DOCUMENTS).alias("partition"), "data")
-    scores = map_groups(answers.union(documents), ["chunk"], _SCORES, model.score_chunk)
-    return scores.withColumn("perplexity", F.pow(10, F.try_divide(-F.col("log_score"), F.col("n_words"))))
+    documents = chunks.where("scored").select("chunk", "data")
+    return map_cogroups(documents, answers, "chunk", _SCORES, model.score_chunk)
 
 
 def _corpus_counts(pieces: DataFrame, ranges: int, partitions: int, model: "_Model") -> DataFrame:
@@ -141,12 +143,11 @@ class _Model:
         sender = [pieces["relay"][0].as_py(), any(pieces["scored"].to_pylist()), True]
         return self._cut(sender, keys, _summed_counts(pieces, rows), ranges)
 
-    def score_chunk(self, rows: pa.Table) -> Columns:
+    def score_chunk(self, documents: pa.Table, answers: pa.Table) -> Columns:
         """The counts come back without their keys, in the order in which the chunk sent these."""
-        documents, *answers = rows.sort_by("partition")["data"].to_pylist()
-        parts = self._explode(documents)
+        parts = self._explode(documents["data"][0].as_py())
         keys, _ = _distinct_keys(parts)
-        counts = _concatenate(map(_unpack, answers)).view(np.int64)
+        counts = _concatenate(map(_unpack, answers.sort_by("partition")["data"].to_pylist())).view(np.int64)
         columns = zip(*(self._score(part, keys, counts) for part in parts))
         return pa.concat_arrays([part.doc_ids for part in parts]), *map(np.concatenate, columns)
 
@@ -247,9 +248,20 @@ def _concatenate(arrays: Iterable[np.ndarray]) -> np.ndarray:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers byte plane by byte plane, so that their unused high bytes cost nothing."""
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Compress whole numbers byte plane by byte plane, after one byte that says how many planes are in use.
+
+    Each plane is coded on its own, since one code for random and for predictable planes suits neither.
+    """
+    numbers = numbers.astype("<u8")
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    stream = zstandard.ZstdCompressor(level=1).compressobj(width * len(numbers))
+    planes = numbers.view(np.uint8).reshape(-1, 8).T[:width]
+    coded = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([bytes([width]), *coded, stream.flush()])
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, : len(planes)] = planes.T
+    return numbers.view("<u8").ravel()

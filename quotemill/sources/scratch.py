@@ -31,3 +31,22 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
         yield store
     finally:
         folder.remove()
+
+
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Store rows so that grouping or joining them by ``key`` needs no shuffle, and remove them afterwards.
+
+    Spark knows buckets only of tables, so the new folder is in the catalog, under a unique name, while the block
+    lasts. Whatever outlives the block must be checkpointed inside it.
+    """
+    spark, table = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    folder = Folder(spark, scratch_folder(spark, "buckets")).absolute()
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(setting)) for setting in limits)
+    try:
+        rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=folder.path)
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        folder.remove()

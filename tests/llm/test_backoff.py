@@ -2,13 +2,16 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quotemill.llm import backoff
 from quotemill.llm.backoff import backoff_scores
 from quotemill.llm.queries import fluency_scores
+from quotemill.session import checkpointed, shared_folder
+from quotemill.sources.folders import Folder
 from tests.llm.corpus import DOCUMENTS, documents, random_words, read, spaced_words, with_odd_rows, write
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_bytes
 
 
 def _ngrams(text, order):
@@ -78,3 +81,29 @@ def test_ngrams_whose_hashes_share_their_first_48_bits_keep_their_own_counts(spa
 def test_no_documents_or_a_single_one(spark):
     assert backoff_scores(documents(spark, [])).collect() == []
     assert_rows(backoff_scores(documents(spark, [(1, "a a")]), order=1), _brute_force([(1, "a a")], 1))
+
+
+def test_ngrams_are_shuffled_but_texts_are_not(spark, monkeypatch):
+    # Made-up words, so few and so long that nearly all bytes are text.
+    generator = random.Random(15)
+    rows = [(n, " ".join(generator.randbytes(2000).hex() for _ in range(3))) for n in range(50)]
+    stored = []
+    monkeypatch.setattr(backoff, "checkpointed", lambda frame: stored.append(frame) or checkpointed(frame))
+    scores = backoff_scores(checkpointed(documents(spark, rows)))
+    assert len(scores.collect()) == len(rows)
+    assert 0 < sum(map(shuffled_bytes, [*stored, scores])) < 0.05 * sum(len(text) for _, text in rows)
+
+
+def test_chunks_without_words_are_scored_and_nothing_is_left_behind(spark):
+    rows, tables = [(1, None), (2, " ")], spark.catalog.listTables()
+    scores = backoff_scores(documents(spark, rows))
+    assert spark.catalog.listTables() == tables and not Folder(spark, shared_folder(spark)).names("buckets-*")
+    assert_rows(scores, _brute_force(rows, 3))
+
+
+@pytest.mark.parametrize("bits", [0, 8, 9, 43, 64])
+def test_packed_numbers_come_back_whole_and_take_little_more_than_their_bits(bits):
+    numbers = np.random.default_rng(16).integers(1 << bits, size=9000, dtype=np.uint64)
+    packed = backoff._pack(numbers)
+    assert backoff._unpack(packed).tolist() == numbers.tolist()
+    assert 8 * len(packed) < (bits + 1) * len(numbers)

@@ -125,10 +125,11 @@ def load_batch(house: Warehouse, arrived: DataFrame, batch_id: int) -> None:
         names.merge_greatest(staged, NAME_PRECEDENCE)
         merge_assets(house, names.read())
 
+    # This step runs alone and fills the batch's cache. Steps that start together would each set out to fill it.
+    untimed.upsert(missing_values(tickers, ["ingestion_time"]).withColumns(stamp))
     run_together(
         house.spark,
         merge_names,
-        lambda: untimed.upsert(missing_values(tickers, ["ingestion_time"]).withColumns(stamp)),
         lambda: deliveries.merge_greatest(timed_snapshots(staged).withColumns(stamp), DELIVERY_PRECEDENCE),
     )
     merge_snapshots(house, deliveries.read_near(staged, "snapshot_ts").where(F.col("batch_id") == batch_id))

@@ -18,6 +18,7 @@ from quotemill.plans.serving.series import price_points
 from quotemill.plans.warehouse.daily import daily_close
 from quotemill.schemas import API_REQUESTS, ASSET_DIM, PRICE_FACT
 from quotemill.sources.warehouse import STAR_SCHEMA, Warehouse
+from quotemill.streaming.loads import stream_intraday_load
 from tests.support import add_file, at, data_files, executed_plan, needs_arguments, session_with
 
 JOBS = {name: job for name, job in all_jobs().items() if not needs_arguments(job)}
@@ -88,6 +89,13 @@ def test_pricing_in_the_lead_coin_scans_the_fact_three_times(small_sample, plans
     assert len(re.findall(r"FileScan .*intraday_price_fact", plans_of(prices_in_lead_coin, small_sample))) == 3
 
 
+def test_a_streamed_load_reads_its_deliveries_and_compares_its_names_once(small_sample, plans_of):
+    plans = plans_of(stream_intraday_load, small_sample)
+    assert len(re.findall(r"FileScan .*streamed_deliveries", plans)) == 1
+    (numbering,) = (plan for plan in plans.split("== Physical Plan ==") if "rangepartitioning" in plan)
+    assert "Join" not in numbering
+
+
 @pytest.mark.parametrize(("job", "rows"), [(price_points, 1), (indexed_comparison, 1), (request_coverage, 2)])
 def test_requests_do_not_open_the_days_between_them(spark, source, warehouse, job, rows):
     add_file(source, ASSET_DIM, [(1, "stock", "A")])

@@ -90,6 +90,15 @@ def test_a_merge_writes_only_new_rows_and_the_files_of_changed_ones(spark, wareh
     assert_rows(table.read(), [MONDAY, TUESDAY, (*second[:2], None), third])
 
 
+def test_a_first_merge_replaces_all_copies_in_the_seed_and_matches_no_null_key(spark, tmp_path):
+    keyless = [(None, MONDAY[1], 3.0), (1, None, 4.0)]
+    seed, revised = [MONDAY, MONDAY, TUESDAY, TUESDAY, *keyless], (*TUESDAY[:2], None)
+    for rows, expected in (([], seed), ([revised, *keyless], [MONDAY, MONDAY, revised, *keyless, *keyless])):
+        table = Table(Folder(spark, str(tmp_path / str(len(rows)))), SPEC, seed=frame(spark, SPEC, seed))
+        table.merge(frame(spark, SPEC, rows))
+        assert_rows(table.read(), expected)
+
+
 def test_appending_again_adds_only_what_is_missing(spark, warehouse):
     table = Table(Folder(spark, warehouse), SPEC)
     for rows in ([MONDAY], [MONDAY, TUESDAY], [TUESDAY], []):

@@ -8,13 +8,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from quotemill import schemas
+from quotemill.operators.keyed import union_all
 from quotemill.plans.ingest.feeds import LEDGER
 from quotemill.plans.serving.publish import publish_latest_batches, published_batches
 from quotemill.plans.warehouse.assets import upsert_asset_dim
 from quotemill.plans.warehouse.load import load_intraday_snapshot
 from quotemill.schemas import ASSET_DIM, CRYPTO_TICKERS, PRICE_FACT, STOCK_OHLCV
+from quotemill.session import cached, run_together
 from quotemill.sources.inputs import FILES_PER_BATCH_SETTING, read_table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.statements import statement_for
@@ -123,6 +126,23 @@ def add_ticks(source, *ticks, coin="a"):
     add_file(source, CRYPTO_TICKERS, rows)
 
 
+def test_a_batch_is_cached_before_the_steps_of_a_load_run_side_by_side(spark, source, warehouse, monkeypatch):
+    add_file(source, STOCK_OHLCV)
+    add_ticks(source, ("03-09 10:00", 1.0))
+    arrived = union_all(read_table(spark, source, spec).select(F.struct("*").alias(spec.name)) for spec in STAGING)
+    filled = []
+
+    def note_and_run(*arguments):
+        filled.append(arrived._jdf.queryExecution().withCachedData().cacheBuilder().isCachedColumnBuffersLoaded())
+        return run_together(*arguments)
+
+    monkeypatch.setattr(loads, "run_together", note_and_run)
+    with cached(arrived):
+        loads.load_batch(Warehouse(spark, warehouse), arrived, 0)
+    assert filled == [True]
+    assert_rows(read_table(spark, warehouse, PRICE_FACT), [(1, at("03-09 10:00"), 1.0, None, None, 0.01)])
+
+
 def test_a_late_tick_unites_two_sessions_across_midnight(spark, source, warehouse):
     add_ticks(source, ("03-09 23:52", 1.0), ("03-10 00:12", None))
     assert coins.stream_feed_sessions(spark, source, warehouse=warehouse).count() == 2

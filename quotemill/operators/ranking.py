momentum_backtest: sort only the returns near a portfolio's edge

Symptom: Cutting each day into five portfolios shuffled most daily returns three times and sorted them all.
Evidence: On 0.07 GB, finding every return's exact place wrote 44 of the 75 MB shuffled, though only 10,436 of 830,280 returns lie in a bucket that an edge divides.
Fix: with_band can now give whole buckets their band from the bucket counts and place only the rows of divided buckets; its lookup has under two rows per band and group, and is broadcast only after a count shows it small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 442 -> 382 s, shuffle 0.65 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 189 -> 115 MB; at 6 GB of input CPU 1353 -> 899 s, shuffle 3.21 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 608 -> 473 MB; with hot keys, at 1 GB of input CPU 436 -> 383 s, shuffle 0.65 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 189 -> 115 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import ColumnLike
 from quotemill.functions.numbers import divide_up
-from quotemill.operators.skew import hot_keys_by_count, lookup_join
+from quotemill.operators.skew import broadcast_if_few, hot_keys_by_count, lookup_join
 from quotemill.session import checkpointed
 from quotemill.sources.scratch import Store
 
@@ -80,15 +80,21 @@ def running_totals(
     )
 
 
-def with_band(rows: DataFrame, group: Sequence[str], value: str, tie: str, bands: int) -> DataFrame:
+def with_band(
+    rows: DataFrame, group: Sequence[str], value: str, tie: str, bands: int, *, sort_all: bool = True
+) -> DataFrame:
     """Add a ``band`` from 1: for the i-th of a group's n rows by ``value`` and ``tie``, ``bands * i / n`` rounded up.
 
-    The rows are read several times, so costly ones are best checkpointed first.
+    The rows are read several times, so costly ones are best checkpointed first. Without ``sort_all``, only those
+    near a band's edge are shuffled and sorted. The bands are the same, but the rows come in another order, which
+    can move the last bit of a sum over them.
     """
     if bands < 1:
         raise ValueError("there must be at least one band")
+    if not sort_all:
+        return _band_by_bucket(rows, group, value, tie, bands)
     placed = running_totals(rows.withColumn("place", F.lit(1)), group, value, ["place"], ties=[tie])
-    band = divide_up(F.col("place_through") * bands, F.col("place_total")).cast("int")
+    band = _band_at(F.col("place_through"), F.col("place_total"), bands)
     return placed.select(*rows.columns, band.alias("band"))
 
 
@@ -115,6 +121,43 @@ def with_descending_rank(rows: DataFrame, group: Sequence[str], value: str, name
     return lookup_join(rows, ranks, [*group, value], "left").select(*rows.columns, name)
 
 
+def _band_by_bucket(rows: DataFrame, group: Sequence[str], value: str, tie: str, bands: int) -> DataFrame:
+    """Give whole buckets their band by their counts, and place single rows only where an edge divides a bucket."""
+    bucketed = rows.withColumn("_bucket", _magnitude_bucket(F.col(value)))
+    spans = broadcast_if_few(_band_spans(bucketed, group, bands))
+    located = bucketed.join(spans, list(group)).where("_bucket BETWEEN _first_bucket AND _last_bucket")
+    in_one_band = F.col("_first_band") == F.col("_last_band")
+    settled = located.where(in_one_band).select(*rows.columns, F.col("_first_band").alias("band"))
+
+    divided = checkpointed(located.where(~in_one_band).select(*rows.columns, "_before", "_total"))
+    placed = running_totals(divided.withColumn("place", F.lit(1)), [*group, "_before"], value, ["place"], ties=[tie])
+    band = _band_at(F.col("_before") + F.col("place_through"), F.col("_total"), bands)
+    return settled.unionByName(placed.select(*rows.columns, band.alias("band")))
+
+
+def _band_spans(bucketed: DataFrame, group: Sequence[str], bands: int) -> DataFrame:
+    """Each group's buckets as fewer than ``2 * bands`` spans: runs within one band, and single buckets across several.
+
+    Of the group's ``_total`` rows, ``_before`` lie in earlier spans.
+    """
+    whole_group = Window.partitionBy(*group)
+    size, before, total = F.col("_size"), F.col("_before"), F.col("_total")
+    buckets = (
+        bucketed.groupBy(*group, "_bucket")
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_before", F.sum(size).over(whole_group.orderBy("_bucket")) - size)
+        .withColumn("_total", F.sum(size).over(whole_group))
+    )
+    first, last = _band_at(before + 1, total, bands), _band_at(before + size, total, bands)
+    return buckets.groupBy(*group, total, first.alias("_first_band"), last.alias("_last_band")).agg(
+        F.min("_bucket").alias("_first_bucket"), F.max("_bucket").alias("_last_bucket"), F.min(before).alias("_before")
+    )
+
+
+def _band_at(place: Column, total: Column, bands: int) -> Column:
+    return divide_up(place * bands, total).cast("int")
+
+
 def _slice_hot_values(bucketed: DataFrame, bucket: Sequence[str], value: str, tie: str) -> DataFrame:
     """Cut each ``_bucket`` at its hot values, and a hot value's rows by ``tie``, keeping the buckets in order."""
     counts = bucketed.groupBy(*bucket, value).agg(F.count("*").alias("count"), F.min(tie).alias("_least"))

@@ -28,7 +28,7 @@ def holdings(returns: DataFrame, portfolios: int) -> DataFrame:
     A class's market days are those on which any of its assets has a return. Equal returns go by asset id.
     """
     calendar = returns.select(*CLASS_DAY).distinct().withColumn("next_date", F.lead("price_date").over(class_days()))
-    banded = with_band(returns, CLASS_DAY, "return_1d", "asset_id", portfolios)
+    banded = with_band(returns, CLASS_DAY, "return_1d", "asset_id", portfolios, sort_all=False)
     held = banded.join(F.broadcast(calendar.where(F.col("next_date").isNotNull())), list(CLASS_DAY))
     return held.selectExpr("asset_type", "asset_id", "next_date AS price_date", "band AS portfolio")
 

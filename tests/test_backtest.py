@@ -2,11 +2,13 @@ import math
 import random
 from datetime import date
 
+import pytest
+
 from quotemill.operators.ranking import with_band
 from quotemill.operators.skew import HOT_KEY_ROWS_SETTING
-from quotemill.plans.analytics.backtest import momentum_backtest
+from quotemill.plans.analytics.backtest import holdings, momentum_backtest
 from quotemill.schemas import ASSET_DIM, PRICE_FACT
-from tests.support import NAN, add_file, assert_rows, at, session_with
+from tests.support import INF, NAN, add_file, assert_rows, at, session_with, shuffled_bytes
 
 
 def add_returns(source, returns_by_day):
@@ -26,10 +28,43 @@ def test_portfolios_are_chosen_on_one_market_day_and_earn_on_the_next(spark, sou
     assert_rows(momentum_backtest(spark, source, portfolios=2), monday + tuesday)
 
 
-def test_bands_are_exact_where_hot_values_share_a_bucket_with_others(spark):
+@pytest.mark.parametrize("sort_all", [True, False])
+def test_bands_are_exact_where_hot_values_share_a_bucket_with_others(spark, sort_all):
     chance = random.Random(1)
     values = [0.0] * 150 + [-0.0] * 30 + [1.001] * 90 + [1.003] * 40 + [1 + n / 10_000 for n in range(-20, 70)]
     rows = [("day", value, key) for value, key in zip(values, chance.sample(range(-500, 500), len(values)))]
     frame = session_with(spark, {HOT_KEY_ROWS_SETTING: 20}).createDataFrame(rows, "day string, value double, id long")
     expected = [(*row, math.ceil(97 * place / len(rows))) for place, row in enumerate(sorted(rows), 1)]
-    assert_rows(with_band(frame, ["day"], "value", "id", 97), expected)
+    assert_rows(with_band(frame, ["day"], "value", "id", 97, sort_all=sort_all), expected)
+
+
+@pytest.mark.parametrize("sort_all", [True, False])
+@pytest.mark.parametrize("bands", [1, 3, 20])
+def test_bands_count_nulls_and_repeated_rows_and_leave_out_a_null_group(spark, bands, sort_all):
+    ascending = [(-INF, 1), (-2.0, 2), (None, 3), (0.0, None), (0.0, 4), *[(1.0, 5)] * 3, (INF, 7), (NAN, 6)]
+    groups = {"many": ascending, "one": [(1.0, 1)], None: [(1.0, 1)]}
+    placed = [
+        (day, *row, math.ceil(bands * place / len(rows)))
+        for day, rows in groups.items()
+        for place, row in enumerate(rows, 1)
+    ]
+    frame = spark.createDataFrame([row[:3] for row in placed], "day string, value double, id long")
+    assert_rows(with_band(frame, ["day"], "value", "id", bands, sort_all=sort_all), [row for row in placed if row[0]])
+
+
+def test_no_rows_have_no_bands(spark):
+    frame = spark.createDataFrame([], "day string, value double, id long")
+    assert_rows(with_band(frame, ["day"], "value", "id", 5, sort_all=False), [])
+
+
+def test_only_the_returns_near_a_portfolios_edge_are_shuffled(spark):
+    count = 25_000
+    returns = spark.range(count).selectExpr(
+        "'stock' AS asset_type",
+        "id AS asset_id",
+        "explode(array(DATE '2024-01-08', DATE '2024-01-09')) AS price_date",
+        "exp(id / 2500) AS return_1d",
+    )
+    held = holdings(returns, 5)
+    assert {row.asset_id: row.portfolio for row in held.collect()} == {n: 1 + 5 * n // count for n in range(count)}
+    assert shuffled_bytes(held) < 16 * count

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.aggregates import weighted_mean
 from quotemill.jobs import job
 from quotemill.operators.ranking import with_band
 from quotemill.plans.warehouse.daily import ASSET_DAY, CLASS_DAY, class_days, read_daily, with_return
@@ -18,28 +19,48 @@ def momentum_backtest(spark: SparkSession, source: str, *, portfolios: int = 5)
     trading costs nothing.
     """
     daily = with_return(read_daily(spark, source, "asset_type"))
-    returns = checkpointed(daily.select("asset_type", *ASSET_DAY, "return_1d"))
-    return equity_curves(holdings(returns, portfolios), returns)
+    returns = checkpointed(with_later_return(daily.select("asset_type", *ASSET_DAY, "return_1d")))
+    return equity_curves(holdings(returns, portfolios))
+
+
+def with_later_return(returns: DataFrame) -> DataFrame:
+    """Add the asset's next return as ``later_return``, with its ``later_date``.
+
+    ``copies`` counts the asset's rows per day, which is one unless the dimension repeats its id.
+    """
+    backwards = Window.partitionBy("asset_id").orderBy(F.unix_date("price_date").desc())
+    later = backwards.rangeBetween(Window.unboundedPreceding, -1)
+    return returns.select(
+        "*",
+        F.last("price_date").over(later).alias("later_date"),
+        F.last("return_1d").over(later).alias("later_return"),
+        F.count("*").over(backwards.rangeBetween(0, 0)).alias("copies"),
+    )
 
 
 def holdings(returns: DataFrame, portfolios: int) -> DataFrame:
     """The ``portfolio`` that holds each asset on ``price_date``, by its return on the market day before.
 
     A class's market days are those on which any of its assets has a return. Equal returns go by asset id.
+    ``returns`` come from ``with_later_return``; the result's ``return_1d`` is that of the day held, or null.
     """
     calendar = returns.select(*CLASS_DAY).distinct().withColumn("next_date", F.lead("price_date").over(class_days()))
     banded = with_band(returns, CLASS_DAY, "return_1d", "asset_id", portfolios, sort_all=False)
     held = banded.join(F.broadcast(calendar.where(F.col("next_date").isNotNull())), list(CLASS_DAY))
-    return held.selectExpr("asset_type", "asset_id", "next_date AS price_date", "band AS portfolio")
+    earned = F.when(F.col("later_date") == F.col("next_date"), F.col("later_return"))
+    return held.withColumn("return_1d", earned).selectExpr(
+        "asset_type", "asset_id", "next_date AS price_date", "band AS portfolio", "return_1d", "copies"
+    )
 
 
-def equity_curves(held: DataFrame, returns: DataFrame) -> DataFrame:
+def equity_curves(held: DataFrame) -> DataFrame:
     """Each portfolio's members, mean return and compounded ``equity`` on every day on which it has members."""
-    outcomes = held.join(returns.select(*ASSET_DAY, "return_1d"), list(ASSET_DAY), "left")
-    days = outcomes.groupBy(*CLASS_DAY, "portfolio").agg(
-        F.count("*").alias("assets"),
-        F.count("return_1d").alias("priced"),
-        F.avg(F.zeroifnull("return_1d")).alias("portfolio_return"),
+    priced = F.when(F.col("return_1d").isNotNull(), F.col("copies")).otherwise(0)
+    weight = F.greatest(priced, F.lit(1))
+    days = held.groupBy(*CLASS_DAY, "portfolio").agg(
+        F.sum(weight).alias("assets"),
+        F.sum(priced).alias("priced"),
+        weighted_mean(F.zeroifnull("return_1d"), weight).alias("portfolio_return"),
     )
     so_far = Window.partitionBy("asset_type", "portfolio").orderBy("price_date")
     return days.withColumn("equity", 100.0 * F.product(1 + F.col("portfolio_return")).over(so_far))

@@ -122,9 +122,12 @@ def outline_points(fact: DataFrame, width: timedelta) -> DataFrame:
         .agg(
             F.struct(F.min(time), F.min_by(close, time)).alias("first"),
             F.struct(F.max(time), F.max_by(close, time)).alias("last"),
-            F.struct(F.min_by(time, F.struct(close, time)), F.min(close)).alias("lowest"),
-            F.struct(F.min_by(time, F.struct(-close, time)), F.max(close)).alias("highest"),
+            # An extreme's sort key already holds the whole point, so nothing else is shuffled for it.
+            F.min(F.struct(close, time)).alias("low"),
+            F.min(F.struct((-close).alias("negated_close"), time)).alias("high"),
         )
+        .withColumn("lowest", F.struct("low.snapshot_ts", "low.close_price"))
+        .withColumn("highest", F.struct("high.snapshot_ts", -F.col("high.negated_close")))
     )
     point = columns(snapshot_ts=INSTANT, close_price=DOUBLE)
     corners = F.array(*(F.col(role).cast(point) for role in ("first", "last", "lowest", "highest")))

@@ -6,8 +6,9 @@ import pytest
 
 from quotemill.operators.ranking import with_band
 from quotemill.operators.skew import HOT_KEY_ROWS_SETTING
-from quotemill.plans.analytics.backtest import holdings, momentum_backtest
+from quotemill.plans.analytics.backtest import holdings, momentum_backtest, with_later_return
 from quotemill.schemas import ASSET_DIM, PRICE_FACT
+from quotemill.session import checkpointed
 from tests.support import INF, NAN, add_file, assert_rows, at, session_with, shuffled_bytes
 
 
@@ -28,6 +29,14 @@ def test_portfolios_are_chosen_on_one_market_day_and_earn_on_the_next(spark, sou
     assert_rows(momentum_backtest(spark, source, portfolios=2), monday + tuesday)
 
 
+def test_a_repeated_asset_counts_per_pair_of_copies_and_null_keys_count_for_nothing(spark, source):
+    add_file(source, ASSET_DIM, [(1, "stock", "A"), (1, "stock", "A"), (2, "stock", "B"), (3, None, "C")])
+    add_returns(source, {5: {1: 0.1, 2: 0.3, 3: 0.2, None: 0.9}, 8: {1: 0.5, 3: 0.1}, 9: {2: 0.7}})
+    add_file(source, PRICE_FACT, [(2, None, 1.0, 1.0, 1.0, 0.4)])
+    expected = [("stock", date(2024, 1, 8), 1, 5, 4, 0.4, 140.0), ("stock", date(2024, 1, 9), 1, 2, 0, 0.0, 140.0)]
+    assert_rows(momentum_backtest(spark, source, portfolios=1), expected)
+
+
 @pytest.mark.parametrize("sort_all", [True, False])
 def test_bands_are_exact_where_hot_values_share_a_bucket_with_others(spark, sort_all):
     chance = random.Random(1)
@@ -65,6 +74,6 @@ def test_only_the_returns_near_a_portfolios_edge_are_shuffled(spark):
         "explode(array(DATE '2024-01-08', DATE '2024-01-09')) AS price_date",
         "exp(id / 2500) AS return_1d",
     )
-    held = holdings(returns, 5)
+    held = holdings(checkpointed(with_later_return(returns)), 5)
     assert {row.asset_id: row.portfolio for row in held.collect()} == {n: 1 + 5 * n // count for n in range(count)}
     assert shuffled_bytes(held) < 16 * count
